@@ -24,6 +24,9 @@ _THROUGH_WHOLE_FRACTION = (
     rf'\G(?:{_STRING}|[^"\d]++|(?!{_WHOLE_FRACTION})\d[\d.eE+-]*+)*+{_WHOLE_FRACTION}'
 )
 
+#: Any variant can be cast to text, but only a JSON string can be cast to this type.
+STRICT_STRING = "binary"
+
 # By default Spark writes times to the millisecond, and instants in the session's zone.
 _EXACT_TIMES = {
     "timeZone": "UTC",
@@ -39,29 +42,29 @@ def allow_repeated_members(spark: SparkSession) -> None:
 
 def _keep_fractions(text: Column) -> Column:
     """Give numbers such as ``250.0`` an exponent, or a variant would write them as integers."""
-    affected = text.contains(".0") & text.rlike(_ZERO_FRACTION)
-    return F.when(affected, F.regexp_replace(text, _THROUGH_WHOLE_FRACTION, "$0e0")).otherwise(text)
+    marked = F.regexp_replace(text, _THROUGH_WHOLE_FRACTION, "$0e0")
+    return F.when(text.rlike(_ZERO_FRACTION), marked).otherwise(text)
 
 
 def parse_sealed(text: Column) -> Column:
-    """Parse ``text`` as the array ``[text, hash of text]``, to be opened by :func:`unseal`.
+    """Parse ``text`` as the first element of an array whose second is a hash of it.
 
-    The hash is the second element only if ``text`` was exactly one value. That exposes
-    trailing garbage and run-together messages without a second pass.
+    The hash comes second only if ``text`` was exactly one value, which :func:`is_intact` tests.
+    That exposes trailing garbage and run-together messages without another pass.
     """
     elements = F.concat(_keep_fractions(text), F.lit(","), F.xxhash64(text).cast("string"))
     return F.try_parse_json(F.concat(F.lit("["), elements, F.lit("]")))
 
 
-def unseal(sealed: Column, text: Column, as_type: str = "variant") -> Column:
-    """The value that ``text`` holds; null unless it is one complete value of that type."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", as_type))
+def is_intact(sealed: Column, text: Column) -> Column:
+    """Whether ``text`` is one complete JSON value, given what :func:`parse_sealed` made of it."""
+    return F.to_json(F.try_variant_get(sealed, "$[1]", "variant")) == F.xxhash64(text).cast("string")
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object. Never null."""
-    return value.try_cast("struct<>").isNotNull()
+def object_at(value: Column, path: str) -> Column:
+    """The variant at ``path`` if it is a JSON object; else null."""
+    is_object = F.try_variant_get(value, path, "struct<>").isNotNull()
+    return F.when(is_object, F.try_variant_get(value, path, "variant"))
 
 
 def has_value(value: Column) -> Column:
@@ -82,14 +85,17 @@ def typed(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, VariantType):
         return F.when(has_value(value), value)
     if isinstance(data_type, IntegralType):
-        fits = F.schema_of_variant(value) == "BIGINT"
-    elif isinstance(data_type, FractionalType):
-        fits = kind(value) == "number"
-    elif isinstance(data_type, StringType | BooleanType):
-        fits = F.schema_of_variant(value) == data_type.typeName().upper()
-    else:
-        return value.try_cast(data_type.simpleString())
-    return F.when(fits, value.try_cast(data_type.simpleString()))
+        # By way of its digits, which takes a fraction of the time of a cast from variant.
+        number = F.to_json(value).try_cast(data_type.simpleString())
+        return F.when(F.schema_of_variant(value) == "BIGINT", number)
+    if isinstance(data_type, StringType):
+        return value.try_cast(STRICT_STRING).cast("string")
+    converted = value.try_cast(data_type.simpleString())
+    if isinstance(data_type, FractionalType):
+        return F.when(kind(value) == "number", converted)
+    if isinstance(data_type, BooleanType):
+        return F.when(kind(value) == "boolean", converted)
+    return converted
 
 
 def integer(value: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Nothing here depends on the session's time zone. Values travel as ``TIMESTAMP_NTZ`` clock
 readings, because ``date_format`` would first turn them into instants and so shift any reading
-that daylight saving skips.
+that daylight saving skips. The ``clock_from`` functions give null for years outside 1 to 9999.
 """
 
 from datetime import datetime
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-# The epoch days of 0001-01-01 and 9999-12-31, the range that has a four-digit year.
-FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+# The first microsecond of the year 1 and the last of the year 9999.
+_FIRST_MICRO, _LAST_MICRO = -719_162 * MICROS_PER_DAY, 2_932_897 * MICROS_PER_DAY - 1
 
 # The largest epoch millisecond that Spark's microsecond timestamps can hold.
-MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+_MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def instant(moment: datetime) -> Column:
@@ -29,7 +29,7 @@ def instant(moment: datetime) -> Column:
 
 def instant_from_millis(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp; null if no timestamp can hold them."""
-    return F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
+    return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(millis))
 
 
 def period_number(moment: Column, period_micros: int) -> Column:
@@ -48,25 +48,29 @@ def utc_date(moment: Column) -> Column:
     return F.date_from_unix_date(period_number(moment, MICROS_PER_DAY).cast("int"))
 
 
-def _clock(count: Column, micros_each: int) -> Column:
-    """The clock reading ``count`` units after 1970-01-01 00:00.
+def _clock(micros: Column) -> Column:
+    """The clock reading that many microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
-    The range check has a day to spare at both ends, for a later shift to another zone.
-    """
-    per_day = MICROS_PER_DAY // micros_each
-    in_range = count.between((FIRST_DAY - 1) * per_day, (LAST_DAY + 2) * per_day)
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.when(in_range, F.timestamp_add("MICROSECOND", count.cast("long") * micros_each, epoch))
+
+def _clock_from_count(count: Column, micros_each: int) -> Column:
+    in_range = count.between(_FIRST_MICRO // micros_each, _LAST_MICRO // micros_each)
+    return F.when(in_range, _clock(count.cast("long") * micros_each))
 
 
 def clock_from_days(days: Column) -> Column:
     """Midnight of an epoch day."""
-    return _clock(days, MICROS_PER_DAY)
+    return _clock_from_count(days, MICROS_PER_DAY)
 
 
 def clock_from_millis(millis: Column) -> Column:
     """A wall-clock value that was encoded as epoch milliseconds."""
-    return _clock(millis, 1000)
+    return _clock_from_count(millis, 1000)
+
+
+def clock_from_local(reading: Column) -> Column:
+    """A wall-clock value that is a ``TIMESTAMP_NTZ`` already."""
+    return F.when(reading.between(_clock(F.lit(_FIRST_MICRO)), _clock(F.lit(_LAST_MICRO))), reading)
 
 
 def is_out_of_day(micros: Column) -> Column:
@@ -78,34 +82,33 @@ def clock_from_time(micros: Column, strict: bool = False) -> Column:
     """A time of day. One out of range never wraps: it is null, or an error if ``strict``."""
     problem = F.concat(F.lit("TIME is not within one day: "), micros.cast("string"), F.lit(" us"))
     fallback = F.raise_error(problem) if strict else F.lit(None)
-    return F.when(is_out_of_day(micros), fallback).otherwise(_clock(micros, 1))
+    return F.when(is_out_of_day(micros), fallback).otherwise(_clock(micros))
 
 
 def clock_from_instant(moment: Column, zone: str) -> Column:
     """What clocks in ``zone`` showed at a timestamp."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), _clock(F.unix_micros(moment), 1))
+    ends = (F.timestamp_micros(F.lit(end)) for end in (_FIRST_MICRO, _LAST_MICRO))
+    in_range = moment.between(*(F.to_utc_timestamp(end, zone) for end in ends))
+    return F.when(in_range, _clock(F.unix_micros(F.from_utc_timestamp(moment, zone))))
 
 
-def clock_from_utc_text(text: Column, zone: str) -> Column:
-    """What clocks in ``zone`` showed at a time like ``2023-01-17T03:31:43Z``; else null."""
-    reading = F.regexp_extract(text, r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z\z", 1)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), reading.try_cast("timestamp_ntz"))
+def instant_from_utc_text(text: Column) -> Column:
+    """A valid time written like ``2023-01-17T03:31:43Z``, fraction optional; else null."""
+    shaped = F.regexp_extract(text, r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z\z", 0)
+    return shaped.try_cast("timestamp_ltz")
 
 
 def clock_text(clock: Column, part: str, pattern: str | None = None) -> Column:
-    """A clock reading as text; null if its year is outside 1 to 9999.
+    """A clock reading as text.
 
     Without a ``pattern`` the text is the ISO form of ``part`` (``date``, ``time`` or
     ``datetime``): seconds always appear, and a fraction has no trailing zeros.
     """
-    first = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    last = F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'")
     if pattern:
         # The CSV writer is Spark's only formatter that takes a clock reading as it is.
         unquoted = {"quote": "", "sep": "\x01", "escapeQuotes": "false"}
         text = F.to_csv(F.struct(clock), {"timestampNTZFormat": pattern, **unquoted})
-    elif part == "datetime":
-        text = F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
-    else:
-        text = F.substring_index(clock.cast("string"), " ", 1 if part == "date" else -1)
-    return F.when(clock.between(first, last), text)
+        return F.when(clock.isNotNull(), text)
+    if part == "datetime":
+        return F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
+    return F.substring_index(clock.cast("string"), " ", 1 if part == "date" else -1)

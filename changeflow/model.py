@@ -11,6 +11,7 @@ A *change frame* is a batch or streaming DataFrame with one row per delivered re
 ``changed_at``      Source time. It can run backwards, so it selects rows but never orders them.
 ``source_ts_ms``    The same in epoch milliseconds.
 ``before, after``   Row images: structs for one known table, variants for a feed of many.
+                    An image is absent if it is null, or a struct of nothing but nulls.
 ``reject_reason``   Null for a usable change, else why the record is set aside.
 ``raw``             The record as delivered, for the quarantine.
 ==================  ==========================================================================
@@ -26,6 +27,7 @@ from functools import cached_property
 from pyspark.sql.types import StructType
 
 OPERATIONS = ("r", "c", "u", "d")
+IMAGES = ("before", "after")
 
 
 @dataclass(frozen=True)

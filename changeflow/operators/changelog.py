@@ -9,14 +9,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from changeflow.functions.columns import all_of, field_names, fields
+from changeflow.functions.columns import all_of, any_of, field_names, fields
 from changeflow.operators.rejects import is_usable, reject_unless, rejected, usable
 
 DELETED = "_deleted"
 ORDER = "_order"
 
 
+def null_if_absent(changes: DataFrame, image: str) -> Column:
+    """An image, or null if it is absent."""
+    if not isinstance(changes.schema[image].dataType, StructType):
+        return F.col(image)
+    values = fields(image, field_names(changes, image))
+    return F.when(any_of(value.isNotNull() for value in values), F.col(image))
+
+
 def has_key(image: str, key: Sequence[str]) -> Column:
     """Whether an image holds the whole key."""
     return all_of(F.col(image)[name].isNotNull() for name in key)
@@ -104,12 +113,18 @@ def distinct_log(changes: DataFrame, *extra: str) -> DataFrame:
 
 
 def _sides(changes: DataFrame, removes: Column, writes: Column) -> DataFrame:
-    """A row with ``_deleted`` for each side of a change that counts; ``_row`` is its image."""
+    """A row with ``_deleted`` for each side of a change that counts."""
     sides = changes.withColumn(DELETED, F.explode(F.lit([True, False])))
-    deleted = F.col(DELETED)
-    return sides.where(F.when(deleted, removes).otherwise(writes)).withColumn(
-        "_row", F.when(deleted, F.col("before")).otherwise(F.col("after"))
-    )
+    return sides.where(F.when(F.col(DELETED), removes).otherwise(writes))
+
+
+def _side_values(changes: DataFrame) -> list[Column]:
+    """The columns of a side's image, chosen one by one so that unused ones are never read."""
+    deleted, before, after = F.col(DELETED), F.col("before"), F.col("after")
+    return [
+        F.when(deleted, before[name]).otherwise(after[name]).alias(name)
+        for name in field_names(changes, "after")
+    ]
 
 
 def actions(changes: DataFrame, key: Sequence[str], **carried: Column) -> DataFrame:
@@ -120,7 +135,7 @@ def actions(changes: DataFrame, key: Sequence[str], **carried: Column) -> DataFr
     """
     is_delete = F.col("op") == "d"
     return _sides(changes, is_delete | moves_key(key), ~is_delete).select(
-        "_row.*",
+        *_side_values(changes),
         DELETED,
         log_order().alias(ORDER),
         *(column.alias(name) for name, column in carried.items()),
@@ -155,7 +170,10 @@ def retractions(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     An update gives both, or only the add if its old row was not logged.
     """
     return _sides(changes, retracts(key), F.col("op") != "d").select(
-        "delivery_id", "position", (~F.col(DELETED)).alias("is_add"), F.col("_row").alias("row")
+        "delivery_id",
+        "position",
+        (~F.col(DELETED)).alias("is_add"),
+        F.struct(*_side_values(changes)).alias("row"),
     )
 
 

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from changeflow.functions import json_values as js
 from changeflow.functions.columns import field_names, fields
 from changeflow.functions.names import topic_pieces
+from changeflow.model import IMAGES
+from changeflow.operators.changelog import null_if_absent
 from changeflow.operators.rejects import reject_unless
-from changeflow.sources.messages import section
 
 
 def label_by_topic(changes: DataFrame) -> DataFrame:
@@ -77,8 +78,7 @@ def full_envelope(
     captured_at = F.current_timestamp() if captured_at is None else captured_at
     return js.lossless_json(
         F.struct(
-            "before",
-            "after",
+            *(null_if_absent(changes, image).alias(image) for image in IMAGES),
             _source_block(changes, log_name).alias("source"),
             "op",
             F.unix_millis(captured_at).alias("ts_ms"),
@@ -99,13 +99,13 @@ def open_envelopes(messages: DataFrame, row_type: str = "map<string,variant>") -
 
 
 def section_members(messages: DataFrame) -> DataFrame:
-    """One row per decoded message and member of its ``before``, ``after`` or ``source``.
+    """One row per bare message and member of its ``before``, ``after`` or ``source``.
 
     ``value_type`` is the JSON type, so ``1`` and ``"1"`` stay apart. ``value_text`` is a string's
     content or else JSON text, in which the members of a nested object are sorted by name.
     """
     sections = (
-        F.struct(F.lit(name).alias("section"), js.members(section(name)).alias("members"))
+        F.struct(F.lit(name).alias("section"), js.members(F.col(name)).alias("members"))
         for name in ("before", "after", "source")
     )
     return (

@@ -25,6 +25,7 @@ from changeflow.operators.changelog import (
     value_names,
 )
 from changeflow.operators.skew import Timeline, earlier, later
+from changeflow.session import materialized
 from changeflow.sources.snapshots import Snapshot
 
 
@@ -88,9 +89,10 @@ def row_versions(snapshot: Snapshot, log: DataFrame) -> DataFrame:
     """
     timeline = key_timeline(snapshot, log)
     steps = transitions(snapshot, log, timeline, _at=F.col("changed_at"))
+    steps = steps.where(_has_effect()).drop("_old")
     starts_version = F.col("_new").isNotNull()
     versions = timeline.scan(
-        steps.where(_has_effect()).drop("_old"),
+        materialized(steps, "transitions") if timeline.has_hot_keys else steps,
         _versions_before=earlier(F.sum, starts_version.cast("long")),
         _end=later(F.min, F.struct(ORDER, "_at")),
     )

@@ -15,7 +15,7 @@ from changeflow.functions import json_values as js
 from changeflow.functions.columns import with_computed
 from changeflow.functions.ddl import edit_of, split_statement
 from changeflow.operators import table_eras
-from changeflow.operators.changelog import applicable, replay
+from changeflow.operators.changelog import actions, applicable, last_per_key, live_rows
 from changeflow.operators.graphs import connected_components
 from changeflow.operators.schemas import TABLE, catalog_keys, integer_key, is_schema_change
 from changeflow.session import materialized
@@ -132,22 +132,22 @@ def migrated_tables(changes: DataFrame, eras: DataFrame) -> DataFrame:
     in_era = (F.col("since").isNull() | (position > F.col("since"))) & (
         F.col("until").isNull() | (position <= F.col("until"))
     )
-    mapped = changes.withColumn("_members", js.members(F.col("after"))).join(eras, TABLE)
-    values = F.transform("columns", lambda column: _migrated_value(F.col("_members"), column))
-    row_json = js.lossless_json(F.map_from_arrays(F.col("columns.name"), values))
-
-    def keyed(image: str, content: Column) -> Column:
-        return F.struct(
-            integer_key(F.col(image), F.col("key_members")).alias("row_key"),
-            F.col("target_db").alias("db"),
-            F.col("target_table").alias("table_name"),
-            content.alias("row_json"),
-        )
-
-    key = ["row_key", *TABLE]
-    migrated = with_computed(
-        mapped.where(in_era),
-        before=keyed("before", F.lit(None).cast("string")),
-        after=keyed("after", row_json),
+    located = changes.join(eras.drop("columns"), TABLE).where(in_era)
+
+    def keyed(image: str) -> Column:
+        row_key = integer_key(F.col(image), F.col("key_members"))
+        return F.struct(row_key.alias("row_key"), "target_db", "target_table")
+
+    key = ["row_key", "target_db", "target_table"]
+    rekeyed = with_computed(located, before=keyed("before"), after=keyed("after"), row=F.col("after"))
+    era = F.struct(*TABLE, "since")
+    steps = actions(applicable(rekeyed, key), key, row=F.col("row"), era=era)
+    survivors = live_rows(last_per_key(steps, key)).withColumn("row", js.members(F.col("row")))
+
+    values = F.transform("columns", lambda column: _migrated_value(F.col("row"), column))
+    return survivors.join(eras.select(era.alias("era"), "columns"), "era").select(
+        F.col("target_db").alias("db"),
+        F.col("target_table").alias("table_name"),
+        "row_key",
+        js.lossless_json(F.map_from_arrays(F.col("columns.name"), values)).alias("row_json"),
     )
-    return replay(applicable(migrated, key), key).select(*TABLE, "row_key", "row_json")

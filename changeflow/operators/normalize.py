@@ -17,8 +17,9 @@ from pyspark.sql.types import (
 
 from changeflow.functions import json_values as js
 from changeflow.functions import temporal
+from changeflow.functions.columns import with_computed
 from changeflow.functions.numeric import unsigned_to_long
-from changeflow.model import TableSpec
+from changeflow.model import IMAGES, TableSpec
 
 # The setting that configures each field of Conversions.
 _SETTINGS = {
@@ -90,7 +91,7 @@ class Conversions:
             case "TIME", IntegralType():
                 clock = temporal.clock_from_time(value, self.strict_times)
             case "DATETIME", TimestampNTZType():
-                clock = value
+                clock = temporal.clock_from_local(value)
             case "TIMESTAMP", TimestampType():
                 clock = temporal.clock_from_instant(value, self.zone)
             case "DATE" | "TIME" | "DATETIME" | "TIMESTAMP", _:
@@ -103,14 +104,17 @@ class Conversions:
                 return value
         return self.text(sql_type, clock)
 
-    def convert_json(self, value: Column, sql_type: Column) -> Column:
-        """A temporal value as a JSON message encodes it, converted by a type that varies by row."""
-        number = js.integer(value)
+    def convert_encoded(self, sql_type: Column, number: Column, moment: Column) -> Column:
+        """A temporal value of a JSON message, converted by a type that varies from row to row.
+
+        A ``TIMESTAMP`` is given as ``moment``. The others are a ``number`` of epoch days, of
+        microseconds since midnight and of epoch milliseconds.
+        """
         clocks = {
             "DATE": temporal.clock_from_days(number),
             "TIME": temporal.clock_from_time(number, self.strict_times),
             "DATETIME": temporal.clock_from_millis(number),
-            "TIMESTAMP": temporal.clock_from_utc_text(js.string(value), self.zone),
+            "TIMESTAMP": temporal.clock_from_instant(moment, self.zone),
         }
         return F.coalesce(
             *(F.when(sql_type == name, self.text(name, clock)) for name, clock in clocks.items())
@@ -139,7 +143,10 @@ def normalize_changes(changes: DataFrame, table: TableSpec, conversions: Convers
     def convert(image: Column) -> Column:
         return F.when(image.isNotNull(), F.struct(*_converted(image, table, conversions)))
 
-    return changes.withColumns({image: convert(F.col(image)) for image in ("before", "after")})
+    # Spelled out for each image, the rules generate a method too long for the JVM to compile.
+    both = changes.withColumn("_both", F.transform(F.array(*IMAGES), convert))
+    images = {image: F.col("_both")[index] for index, image in enumerate(IMAGES)}
+    return with_computed(both, **images).drop("_both")
 
 
 def times_out_of_range(row: Column, table: TableSpec) -> Column:
@@ -166,17 +173,16 @@ def temporal_fields(changes: DataFrame, catalog: DataFrame, conversions: Convers
         .groupBy(F.col("db_name").alias("db"), "table_name", "column_name")
         .agg(F.min_by(F.upper("type_name"), "column_id").alias("sql_type"))
     )
-    listed = changes.select("msg_id", "db", "table_name", "after").join(columns, ["db", "table_name"])
-    member = F.try_element_at(js.members(F.col("after")), "column_name")
-    return (
-        listed.withColumn("value", F.explode(F.array(member)))
-        .where(js.has_value(F.col("value")))
-        .select(
-            "msg_id",
-            "db",
-            "table_name",
-            "column_name",
-            "sql_type",
-            conversions.convert_json(F.col("value"), F.col("sql_type")).alias("value_text"),
-        )
+    listed = changes.join(columns, ["db", "table_name"]).select(
+        *("msg_id", "db", "table_name", "column_name", "sql_type"),
+        F.try_element_at(js.members(F.col("after")), "column_name").alias("value"),
+    )
+    value = F.col("value")
+    decoded = with_computed(
+        listed,
+        value=js.has_value(value),
+        number=js.integer(value),
+        moment=temporal.instant_from_utc_text(js.string(value)),
     )
+    text = conversions.convert_encoded(F.col("sql_type"), F.col("number"), F.col("moment"))
+    return decoded.where(value).withColumn("value_text", text).drop("value", "number", "moment")

@@ -7,6 +7,8 @@ A bad record is never dropped on the spot. It keeps its place in the frame with
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.json_values import lossless_json
+
 # Reasons given to messages that have no content at all.
 NO_CONTENT = ("null_payload", "empty")
 
@@ -38,8 +40,9 @@ def in_scope(changes: DataFrame, condition: Column) -> DataFrame:
 
 
 def rejected() -> Column:
-    """The ``rejected`` column that sinks look for: reason and raw record, null if usable."""
-    details = F.struct(F.col("reject_reason").alias("reason"), F.col("raw").alias("record"))
+    """The column that sinks look for: ``reason`` and the raw ``record`` as JSON; null if usable."""
+    record = lossless_json(F.col("raw"))
+    details = F.struct(F.col("reject_reason").alias("reason"), record.alias("record"))
     return F.when(~is_usable(), details).alias("rejected")
 
 

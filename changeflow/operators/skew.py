@@ -81,29 +81,42 @@ class Timeline:
         self.order = order
         point = F.struct(F.xxhash64(*key).alias("key"), F.col(order).alias("order"))
         points = like.select(point.alias("point")).select("point.*")
-        cuts = _sample_cuts(points)
-        self._piece = None
-        if cuts:
-            as_json = f"[{','.join(text for _, _, text in cuts)}]"
-            bounds = F.from_json(F.lit(as_json), ArrayType(points.schema))
-            is_hot = point["key"].isin({cut.key for cut in cuts})
-            self._piece = F.when(is_hot, _count_up_to(bounds, len(cuts), point))
+        self._point = point
+        self._cuts = _sample_cuts(points)
+        as_json = f"[{','.join(text for _, _, text in self._cuts)}]"
+        self._bounds = F.from_json(F.lit(as_json), ArrayType(points.schema))
+        self._is_hot = F.xxhash64(*key).isin({cut.key for cut in self._cuts})
+
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether any key is cut. If so, :meth:`scan` reads its input twice."""
+        return bool(self._cuts)
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column per fold. The order must be non-null, and unique within a key."""
         rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
         group = self.key
-        if self._piece is not None:
+        if self.has_hot_keys:
             group = [*self.key, _PIECE]
-            rows = rows.withColumn(_PIECE, self._piece)
+            rows = self._with_pieces(rows)
             rows = rows.unionByName(self._other_pieces(rows, folds), allowMissingColumns=True)
         window = Window.partitionBy(*group)
         results = {name: fold.over(name, window, self.order) for name, fold in folds.items()}
         return rows.withColumns(results).where(F.col(self.order).isNotNull()).drop(_PIECE)
 
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Number a hot key's pieces by a binary search of the cuts, a projection per step."""
+        piece = F.col(_PIECE)
+        rows = rows.withColumns({"_point": F.when(self._is_hot, self._point), _PIECE: F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            further = piece + (1 << bit)
+            reached = F.col("_point") >= F.get(self._bounds, further - 1)
+            rows = rows.withColumn(_PIECE, F.when(reached, further).otherwise(piece))
+        return rows.drop("_point")
+
     def _other_pieces(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         totals = (
-            rows.where(F.col(_PIECE).isNotNull())
+            rows.where(self._is_hot)
             .groupBy(*self.key, _PIECE)
             .agg(*(fold.combine(F.col(name)).alias(name) for name, fold in folds.items()))
         )
@@ -113,16 +126,6 @@ class Timeline:
         )
 
 
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array do not exceed ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has at most one row per key, salting hot keys.
 

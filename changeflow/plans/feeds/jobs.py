@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import json_values as js
 from changeflow.functions.columns import fields
+from changeflow.model import IMAGES
 from changeflow.operators.envelopes import open_envelopes
 from changeflow.operators.routing import keyed_messages
 from changeflow.operators.selection import OwnerTables
@@ -23,18 +24,9 @@ from changeflow.streaming.deduplication import CleanFeed
 from changeflow.streaming.fanout import Fanout
 from changeflow.streaming.startup import EARLIEST
 
-_IMAGES = ("before", "after")
-
 
 def _member_counts() -> list[Column]:
-    return [F.size(image).alias(f"{image}_fields") for image in _IMAGES]
-
-
-def _user_members(image: str, *names: str) -> list[Column]:
-    return [
-        js.typed(F.col(image)[name], USERS.schema[name].dataType).alias(f"{image}_{name}")
-        for name in names
-    ]
+    return [F.size(image).alias(f"{image}_fields") for image in IMAGES]
 
 
 def _routed_rows(topics: TopicFolders) -> DataFrame:
@@ -53,14 +45,13 @@ def compact_feed_job(spark: SparkSession, data_dir: str, work_dir: str | None =
     lines = JsonLines(spark, site.folder("lines"))
     query = feeds.start_compact_feed(site.job, site.user_log, lines, site.from_user_snapshot, USERS)
     query.awaitTermination()
-    return open_envelopes(lines.read()).select(
-        "message",
-        "db",
-        "table_name",
-        "op",
-        *_member_counts(),
-        *_user_members("before", *USERS.schema.names),
-        *_user_members("after", *USERS.schema.names),
+    values = (
+        F.col(image)[column.name].cast(column.dataType).alias(f"{image}_{column.name}")
+        for image in IMAGES
+        for column in USERS.schema
+    )
+    return open_envelopes(lines.read(), "map<string,string>").select(
+        "message", "db", "table_name", "op", *_member_counts(), *values
     )
 
 
@@ -74,7 +65,7 @@ def full_feed_job(spark: SparkSession, data_dir: str, work_dir: str | None = Non
         "message",
         "op",
         *fields("source", ["file", "pos", "row", "ts_ms"], "source_"),
-        *(F.col(image).isNotNull().alias(f"has_{image}") for image in _IMAGES),
+        *(F.col(image).isNotNull().alias(f"has_{image}") for image in IMAGES),
         *fields("before", USERS.schema.names, "before_"),
         *fields("after", USERS.schema.names, "after_"),
     )
@@ -96,15 +87,9 @@ def fixed_topic_sink(spark: SparkSession, data_dir: str, work_dir: str | None =
     topics = TopicFolders(spark, site.folder("topics"))
     source = BareMessages(site.mysql.feed)
     feeds.start_compact_feed(site.job, source, topics, topic="cdc_test").awaitTermination()
+    ids = (js.integer(F.col(image)["id"]).alias(f"{image}_id") for image in IMAGES)
     return open_envelopes(topics.read()).select(
-        "topic",
-        "message",
-        "db",
-        "table_name",
-        "op",
-        *_member_counts(),
-        *_user_members("before", "id"),
-        *_user_members("after", "id"),
+        "topic", "message", "db", "table_name", "op", *_member_counts(), *ids
     )
 
 

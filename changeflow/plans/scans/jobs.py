@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import json_values as js
 from changeflow.functions.columns import fields
+from changeflow.model import IMAGES
 from changeflow.operators import envelopes, routing, selection
 from changeflow.operators.changelog import require_key
 from changeflow.operators.rejects import rejected, usable
@@ -23,8 +24,6 @@ from changeflow.sources.messages import BareMessages, drop_empty
 from changeflow.streaming.feeds import start_decoded_feed
 from changeflow.streaming.startup import FromTimestamp, Startup
 
-_IMAGES = ("before", "after")
-
 
 def _delivery_as(name: str) -> Column:
     return F.col("delivery_id").alias(name)
@@ -36,8 +35,8 @@ def _both_images(names: list[str]) -> list[Column]:
 
 def _images_as_text() -> list[Column]:
     return [
-        *(F.col(image).isNotNull().alias(f"has_{image}") for image in _IMAGES),
-        *(F.col(image).alias(f"{image}_json") for image in _IMAGES),
+        *(F.col(image).isNotNull().alias(f"has_{image}") for image in IMAGES),
+        *(F.col(image).alias(f"{image}_json") for image in IMAGES),
     ]
 
 
@@ -172,7 +171,7 @@ def split_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both images of each ``user_info`` record as JSON objects, ``{}`` if absent."""
     changes = usable(Site(spark, data_dir).user_log.read(spark))
-    images = (js.compact_json(envelopes.compact_image(changes, image)) for image in _IMAGES)
+    images = (js.compact_json(envelopes.compact_image(changes, image)) for image in IMAGES)
     return changes.select("record_id", *images).toDF("record_id", "before_json", "after_json")
 
 

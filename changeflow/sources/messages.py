@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from changeflow.functions import json_values as js
 from changeflow.functions.columns import all_of, any_of, with_computed
 from changeflow.functions.temporal import instant_from_millis
-from changeflow.model import OPERATIONS, TableSpec
+from changeflow.model import IMAGES, OPERATIONS, TableSpec
 from changeflow.operators.rejects import in_scope
 from changeflow.sources.base import BINLOG_POSITION, ChangeSource
 
@@ -40,7 +40,7 @@ def may_mention(word: str, ignore_case: bool = False) -> Column:
         return F.lit(True)
     payload = F.col("payload")
     if ignore_case:
-        return payload.rlike(rf"(?i){word}|\\u|[^\x00-\x7f]")
+        return F.upper(payload).contains(word.upper()) | payload.contains(r"\u")
     return payload.contains(word) | payload.contains(r"\u00")
 
 
@@ -49,33 +49,42 @@ def payload_digest() -> Column:
     return F.unhex(F.sha2("payload", 256))
 
 
-def section(name: str) -> Column:
-    """A top-level member of a decoded message as a variant; null unless it is an object."""
-    value = F.try_variant_get("_document", f"$[0].{name}", "variant")
-    shape = F.try_variant_get("_document", f"$[0].{name}", "struct<>")
-    return F.when(F.col("_complete") & shape.isNotNull(), value)
-
-
 def with_typed_images(changes: DataFrame, table: TableSpec) -> DataFrame:
-    """Read both images as rows of ``table``. ``mistyped`` flags values that did not fit."""
-    schema, images = table.schema, ("before", "after")
-    named = {f"_{image}": js.named_members(F.col(image), schema.names) for image in images}
+    """Read both images as rows of ``table``.
+
+    ``mistyped`` flags values that did not fit, and ``logged_after`` keeps the new image as it was.
+    """
+    schema = table.schema
+    named = {f"_{image}": js.named_members(F.col(image), schema.names) for image in IMAGES}
     typed = with_computed(
-        changes.withColumns(named),
-        **{image: js.typed_row(F.col(f"_{image}"), schema) for image in images},
+        changes.withColumns({**named, "logged_after": F.col("after")}),
+        **{image: js.typed_row(F.col(f"_{image}"), schema) for image in IMAGES},
     )
     lost = (
         js.has_value(F.col(f"_{image}")[name]) & F.col(image)[name].isNull()
-        for image in images
+        for image in IMAGES
         for name in schema.names
     )
-    return typed.withColumn("mistyped", any_of(lost)).drop(*named)
+    kept = (name for name in typed.columns if name not in named)
+    return typed.select(*kept, any_of(lost).alias("mistyped"))
 
 
 def _all_present(*names: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
+def _source_text(member: str) -> Column:
+    return F.col(f"_head.source.{member}").cast("string")
+
+
+def _source_integer(member: str) -> Column:
+    return js.integer(F.col(f"_head.source.{member}"))
+
+
+def _section(name: str) -> Column:
+    return F.when(F.col("_complete"), js.object_at(F.col("_document"), f"$[0].{name}"))
+
+
 @dataclass(frozen=True)
 class Messages(ChangeSource):
     """A feed of JSON messages with ``msg_id``, ``payload`` and ``arrived_at``.
@@ -103,24 +112,22 @@ class Messages(ChangeSource):
         splits = size // _SMALLEST_SPLIT_BYTES + 1
         return messages.repartition(tasks, "msg_id") if tasks > 2 * splits else messages
 
-    def _parse(self, messages: DataFrame, members: list[str], **source: Column) -> DataFrame:
-        """Parse payloads and compute ``source`` columns from the struct ``_source``."""
+    def _parse(
+        self, messages: DataFrame, texts: list[str], integers: list[str], **source: Column
+    ) -> DataFrame:
+        """Parse payloads, and compute columns from the named members of their ``source``."""
         js.allow_repeated_members(messages.sparkSession)
-        payload = F.col("payload")
-        source_type = ",".join(f"`{name}`:variant" for name in members)
-        head_type = f"struct<op:variant,ddl:variant,source:struct<{source_type}>>"
-        parsed = (
-            self._spread(messages)
-            .withColumn("_document", js.parse_sealed(payload))
-            .withColumn("_head", js.unseal(F.col("_document"), payload, head_type))
-            .withColumn("_source", F.col("_head.source"))
-        )
+        payload, document, text = F.col("payload"), F.col("_document"), js.STRICT_STRING
+        members = [*(f"{name}:{text}" for name in texts), *(f"{name}:variant" for name in integers)]
+        head_type = f"struct<op:{text}, ddl:{text}, source:struct<{','.join(members)}>>"
+        head = F.when(js.is_intact(document, payload), F.try_variant_get(document, "$[0]", head_type))
+        parsed = self._spread(messages).withColumn("_document", js.parse_sealed(payload))
         return with_computed(
-            parsed,
-            _document=F.col("_document"),
+            parsed.withColumn("_head", head),
+            _document=document,
             _complete=F.col("_head").isNotNull(),
-            op=js.string(F.col("_head.op")),
-            ddl=js.string(F.col("_head.ddl")),
+            op=F.col("_head.op").cast("string"),
+            ddl=F.col("_head.ddl").cast("string"),
             **source,
         )
 
@@ -129,36 +136,35 @@ class Messages(ChangeSource):
         parsed: DataFrame, own_columns: list[str], has_source: Column, **source: Column
     ) -> DataFrame:
         """Judge parsed messages. ``source`` columns are null where the source is unusable."""
-        known_op = F.col("op").isin(*OPERATIONS)
-        names = F.map_keys(F.try_variant_get("_document", "$[0]", "map<string,variant>"))
+        known_op = F.coalesce(F.col("op").isin(*OPERATIONS), F.lit(False))
+        payload = F.col("payload")
         reason = (
-            F.when(known_op & has_source, None)
-            .when(F.col("payload").isNull(), "null_payload")
-            .when(F.col("payload") == "", "empty")
+            F.when(payload.isNull(), "null_payload")
+            .when(payload == "", "empty")
             .when(~F.col("_complete"), "malformed")
             .when(F.col("ddl").isNotNull(), "schema_change")
-            .when(names == F.array(F.lit("ts_ms")), "heartbeat")
             .when(known_op, "bad_source")
+            .when(F.array_distinct(F.json_object_keys(payload)) == F.lit(["ts_ms"]), "heartbeat")
             .otherwise("bad_op")
         )
-        return parsed.select(
+        judged = with_computed(
+            parsed, _has_source=has_source, reject_reason=F.when(~(known_op & has_source), reason)
+        )
+        return judged.select(
             *own_columns,
             F.col("msg_id").alias("delivery_id"),
-            *(F.when(has_source, column).alias(name) for name, column in source.items()),
+            *(F.when(F.col("_has_source"), value).alias(name) for name, value in source.items()),
             "op",
-            section("before").alias("before"),
-            section("after").alias("after"),
+            *(_section(image).alias(image) for image in IMAGES),
             "ddl",
-            reason.alias("reject_reason"),
+            "reject_reason",
             F.struct(*own_columns).alias("raw"),
-            "_document",
-            "_complete",
         )
 
 
 @dataclass(frozen=True)
 class BareMessages(Messages):
-    """Messages of any server, read without looking at ``source``.
+    """Messages of any server, whose ``source`` is kept as a variant and not looked into.
 
     They have no position and no table but the one in their topic, so they can be passed on but
     not replayed.
@@ -168,7 +174,8 @@ class BareMessages(Messages):
         return F.col("topic").endswith(f".{table.db}.{table.name}")
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        return self._frame(self._parse(rows, []), rows.columns, has_source=F.lit(True))
+        parsed = self._parse(rows, texts=[], integers=[])
+        return self._frame(parsed, rows.columns, has_source=F.lit(True), source=_section("source"))
 
 
 @dataclass(frozen=True)
@@ -183,20 +190,20 @@ class MySqlMessages(Messages):
         return (F.col("db") == table.db) & (F.col("table_name") == table.name)
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        source = F.col("_source")
-        file_number = F.regexp_extract(js.string(source["file"]), r"\.([0-9]{1,9})\z", 1)
+        any_table = F.try_variant_get("_document", "$[0].source.table", "string")
         parsed = self._parse(
             rows,
-            ["db", "table", "file", "pos", "row", "ts_ms"],
-            db=js.string(source["db"]),
-            table_name=js.string(source["table"]),
-            _no_table=~js.has_value(source["table"]),
-            log_file=file_number.try_cast("int"),
-            log_pos=js.integer(source["pos"]),
-            log_row=js.integer(source["row"]),
-            source_ts_ms=js.integer(source["ts_ms"]),
+            texts=["db", "table", "file"],
+            integers=["pos", "row", "ts_ms"],
+            db=_source_text("db"),
+            table_name=_source_text("table"),
+            log_file=F.regexp_extract(_source_text("file"), r"\.([0-9]{1,9})\z", 1).try_cast("int"),
+            log_pos=_source_integer("pos"),
+            log_row=_source_integer("row"),
+            source_ts_ms=_source_integer("ts_ms"),
+            _about_database=F.col("_head.ddl").isNotNull() & any_table.isNull(),
         )
-        about_database = F.col("_no_table") & F.col("ddl").isNotNull()
+        about_database = F.col("_about_database")
         return self._frame(
             parsed.withColumn("op", F.when(~about_database, F.col("op"))),
             rows.columns,
@@ -230,21 +237,20 @@ class OracleMessages(Messages):
         )
 
     @staticmethod
-    def _scn(value: Column) -> Column:
-        return F.regexp_extract(js.string(value), r"\A([0-9]{1,18})\z", 1).try_cast("long")
+    def _scn(member: str) -> Column:
+        return F.regexp_extract(_source_text(member), r"\A([0-9]{1,18})\z", 1).try_cast("long")
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        source = F.col("_source")
         parsed = self._parse(
             rows,
-            ["db", "schema", "table", "scn", "commit_scn", "txId", "ts_ms"],
-            db=F.upper(js.string(source["db"])),
-            schema_name=F.upper(js.string(source["schema"])),
-            logged_table=js.string(source["table"]),
-            scn=self._scn(source["scn"]),
-            commit_scn=self._scn(source["commit_scn"]),
-            tx_id=js.string(source["txId"]),
-            source_ts_ms=js.integer(source["ts_ms"]),
+            texts=["db", "schema", "table", "scn", "commit_scn"],
+            integers=["ts_ms"],
+            db=F.upper(_source_text("db")),
+            schema_name=F.upper(_source_text("schema")),
+            logged_table=_source_text("table"),
+            scn=self._scn("scn"),
+            commit_scn=self._scn("commit_scn"),
+            source_ts_ms=_source_integer("ts_ms"),
         )
         return self._frame(
             parsed,
@@ -257,7 +263,7 @@ class OracleMessages(Messages):
             logged_table=F.col("logged_table"),
             full_name=F.concat_ws(".", "db", "schema_name", F.upper("logged_table")),
             position=F.struct(F.coalesce("commit_scn", "scn").alias("commit_scn"), "scn"),
-            tx_id=F.col("tx_id"),
+            tx_id=js.string(F.try_variant_get("_document", "$[0].source.txId", "variant")),
             source_ts_ms=F.col("source_ts_ms"),
             changed_at=instant_from_millis(F.col("source_ts_ms")),
         )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import any_of, fields
+from changeflow.functions.columns import fields
 from changeflow.model import OPERATIONS, TableSpec
 from changeflow.sources.base import BINLOG_POSITION, ChangeSource
 from changeflow.sources.feeds import FileFeed
@@ -41,7 +41,8 @@ class _Records(ChangeSource):
 class FlatRecords(_Records):
     """Records with a ``record_id`` and a ``before_x`` and ``after_x`` for each column ``x``.
 
-    An image whose values are all null is absent.
+    An absent image is a struct of nulls. Were it null instead, reading one of its fields would
+    mean reading all of them from storage.
     """
 
     @classmethod
@@ -56,9 +57,8 @@ class FlatRecords(_Records):
         return cls(FileFeed(path, f"{delivery}, {_HEADER}, {images}", options=options), table)
 
     def _image(self, image: str) -> Column:
-        values = {name: F.col(f"`{image}_{name}`") for name in self.table.schema.names}
-        row = F.struct(*(value.alias(name) for name, value in values.items()))
-        return F.when(any_of(value.isNotNull() for value in values.values()), row)
+        names = self.table.schema.names
+        return F.struct(*(F.col(f"`{image}_{name}`").alias(name) for name in names))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         return self._frame(

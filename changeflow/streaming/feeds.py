@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions.temporal import utc_date
-from changeflow.model import TableSpec
+from changeflow.model import IMAGES, TableSpec
 from changeflow.operators import envelopes, routing, selection
-from changeflow.operators.changelog import require_key, retractions
+from changeflow.operators.changelog import null_if_absent, require_key, retractions
 from changeflow.operators.normalize import Conversions, normalize_changes, times_out_of_range
 from changeflow.operators.rejects import (
     NO_CONTENT,
@@ -99,8 +99,10 @@ def start_decoded_feed(
     Images are rows if the source or ``table`` gives them a type, and JSON text otherwise.
     """
     changes = startup.open(job, source, table)
-    if dict(changes.dtypes)["after"] == "variant":
-        changes = changes.withColumns({image: F.to_json(image) for image in ("before", "after")})
+    is_typed = dict(changes.dtypes)["after"] != "variant"
+    changes = changes.withColumns(
+        {image: null_if_absent(changes, image) if is_typed else F.to_json(image) for image in IMAGES}
+    )
     names = ["delivery_id", "db", "schema_name", "table_name", "op", "tx_id", "changed_at"]
     present = [name for name in names if name in changes.columns]
     return output.start(job, changes.select(*present, "position.*", "before", "after", rejected()))
@@ -219,7 +221,7 @@ def start_normalized_feed(
     them per batch, as the observed metric ``normalization``.
     """
     changes = startup.open(job, source, table)
-    findings = F.concat(*(times_out_of_range(F.col(image), table) for image in ("before", "after")))
+    findings = F.concat(*(times_out_of_range(F.col(image), table) for image in IMAGES))
     converted = normalize_changes(
         changes.withColumn("times_out_of_range", findings), table, conversions
     )

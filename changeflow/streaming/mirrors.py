@@ -20,7 +20,6 @@ from changeflow.operators.normalize import Conversions, normalize_changes
 from changeflow.operators.schemas import is_schema_change
 from changeflow.sinks.tables import KeyedTable, MergeTable
 from changeflow.sources.base import ChangeSource
-from changeflow.sources.messages import section
 from changeflow.streaming.job import Job
 from changeflow.streaming.startup import EARLIEST, Startup
 
@@ -118,7 +117,7 @@ class PartialUpdateMirror(Mirror):
 
     def _actions(self, changes: DataFrame) -> DataFrame:
         is_update = F.col("op") == "u"
-        written = F.when(is_update, F.map_keys(js.members(section("after"))))
+        written = F.when(is_update, F.map_keys(js.members(F.col("logged_after"))))
         actions = actions_and_rejects(
             # An update is about its new key alone, whatever its old image says.
             changes.withColumn("before", F.when(~is_update, F.col("before"))),
@@ -182,7 +181,7 @@ class EvolvingMirror(Mirror):
         return f"{re.sub('[^a-z0-9]', '', member.lower())}__{member.encode().hex()}"
 
     def _actions(self, changes: DataFrame) -> DataFrame:
-        members = F.when(~F.col(DELETED), js.members(section("after")))
+        members = F.when(~F.col(DELETED), js.members(F.col("logged_after")))
         return actions_and_rejects(changes, self.table.key, _members=members)
 
     def _merge(self, actions: DataFrame, batch_id: int) -> None:

@@ -4,7 +4,7 @@ The table's name is part of the key, so the number of tables changes neither the
 number of Spark jobs, and a large table is spread over all tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,19 +65,16 @@ class DatabaseMirror:
         """Start following ``source``, or resume from the job's saved progress."""
         changes = startup.open(job, source).join(catalog_keys(catalog), TABLE, "left")
 
-        def keyed(image: str, row_json):
+        def keyed(image: str) -> Column:
             columns = F.col("key_columns")
             key = F.when(columns.isNull(), self._UNKNOWN_KEY)
             key = key.otherwise(integer_key(F.col(image), columns))
-            return F.struct(*TABLE, key.alias("row_key"), row_json.alias("row_json"))
+            return F.struct(*TABLE, key.alias("row_key"))
 
         changes = with_computed(
-            changes,
-            before=keyed("before", F.lit(None).cast("string")),
-            after=keyed("after", F.to_json("after")),
-            field_count=js.member_count(F.col("after")),
+            changes, before=keyed("before"), after=keyed("after"), row=F.col("after")
         )
-        actions = actions_and_rejects(changes, self.target.key, field_count=F.col("field_count"))
+        actions = actions_and_rejects(changes, self.target.key, row=F.col("row"))
         return job.for_each_batch(actions, self._merge, [self.target, self._skipped])
 
     def read(self, **table: str) -> DataFrame:
@@ -104,5 +101,8 @@ class DatabaseMirror:
 
     def _merge(self, actions: DataFrame, batch_id: int) -> None:
         unknown = F.col("row_key") == self._UNKNOWN_KEY
-        self.target.merge(actions.where(~unknown), batch_id)
+        # Only the rows that outlive the batch are turned into text.
+        as_text = {"row_json": F.to_json("row"), "field_count": js.member_count(F.col("row"))}
+        last = self.target.combine(actions.where(~unknown))
+        self.target.append(last.withColumns(as_text).drop("row"), batch_id)
         self._skipped.merge(actions.where(unknown).withColumn("skipped_changes", F.lit(1)), batch_id)

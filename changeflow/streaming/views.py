@@ -164,8 +164,7 @@ class Capture:
 def _pack(stream: DataFrame, name: str) -> DataFrame:
     """Put one table's actions into a column of their own, so that tables can share a stream."""
     action = F.struct(*(column for column in stream.columns if column != "rejected"))
-    reject = F.col("rejected").withField("record", js.lossless_json(F.col("rejected.record")))
-    return stream.select(action.alias(name), reject.alias("rejected"))
+    return stream.select(action.alias(name), "rejected")
 
 
 def _unpack(batch: DataFrame, name: str) -> DataFrame:
