@@ -88,15 +88,21 @@ def split_statement(ddl: Column, db: Column) -> Column:
         about = F.lit(kind).alias("kind"), names[0].alias("db"), names[1].alias("table_name")
         return F.transform(texts, lambda part: F.struct(*about, part.alias("text")))
 
+    def single_clauses(clause: Column) -> Column:
+        several = _Match(clause, r"ADD\s*(?:COLUMN\s*)?\((?<list>.*)\)")
+        each = F.transform(several.items("list"), lambda item: F.concat(F.lit("ADD "), item))
+        return F.when(several.found, each).otherwise(F.array(clause))
+
     alter = _Match(text, rf"{_ALTER}(?<list>.*?)")
     create_like = _Match(text, rf"{_CREATE}\(?\s*LIKE\b.*")
     create = _Match(text, rf"{_CREATE}\((?<list>(?:[^()'\"`]++|{_QUOTED}|{_BRACKETS})*+)\).*")
     rename = _Match(text, r"RENAME\s+TABLES?\s+(?<list>.*?)")
     drop = _Match(text, r"DROP\s+TABLES?\s+(?:IF\s+EXISTS\s+)?(?<list>.*?)")
     whole = parts("whole", F.array(text))
+    clauses = F.flatten(F.transform(alter.items("list"), single_clauses))
     define = F.when(create["optional"].isNull(), "define").otherwise("define_if_absent")
     return (
-        F.when(alter.found, parts("alter", alter.items("list"), alter))
+        F.when(alter.found, parts("alter", clauses, alter))
         .when(create_like.found, whole)
         .when(create.found, F.concat(whole, parts(define, create.items("list"), create)))
         .when(rename.found, parts("rename", rename.items("list")))

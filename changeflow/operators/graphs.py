@@ -1,36 +1,39 @@
 """Following links of any length in a logarithmic number of passes.
 
 Each pass is written to the shared folder, so a lost executor costs one pass and plans stay
-small. Both sides of every join are plain shuffles of such tables. That is the shape in which
-adaptive execution splits the partition of a node that very many others point to.
+small. Joins are salted, as very many nodes may point to the same one.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from changeflow.operators.skew import lookup
 from changeflow.session import materialized
 
-# Three hops against one written table multiply the distance covered by four per pass.
-_HOPS_PER_PASS = 3
+# So few walks cannot overload a task. They skip the salting, and take several hops in each pass.
+_FEW_WALKS = 20_000
+_HOPS_WHEN_FEW = 3
 
 
-def _written_and_counted(frame: DataFrame, purpose: str, counted) -> tuple[DataFrame, int]:
+def _written_and_counted(frame: DataFrame, purpose: str, counted: Column) -> tuple[DataFrame, int]:
     tally = Observation()
     table = materialized(frame.observe(tally, F.count_if(counted).alias("rows")), purpose)
     return table, tally.get["rows"]
 
 
-def _hop(walks: DataFrame, known: DataFrame) -> DataFrame:
+def _hop(walks: DataFrame, known: DataFrame, salted: bool) -> DataFrame:
     """Extend each open walk by the known walk that starts at the node it points to."""
     onward = known.select(
-        F.col("node").alias("_start"), F.struct("next", "end", "steps", "open").alias("_onward")
+        F.col("node").alias("next"), F.struct("next", "end", "steps", "open").alias("_onward")
     )
-    # A finished walk looks up its own node: as null keys, they would all meet in one task.
-    wanted = F.when(F.col("open"), F.col("next")).otherwise(F.col("node"))
-    joined = walks.join(onward, wanted == F.col("_start"), "left")
-    moves, found = F.col("open") & F.col("_start").isNotNull(), F.col("_onward")
+    if salted:
+        joined = lookup(walks, onward, ["next"], spread_by=F.col("node"))
+    else:
+        joined = walks.join(onward, "next", "left")
+    found = F.col("_onward")
+    moves = F.col("open") & found.isNotNull()
     return joined.select(
         "node",
         "label",
@@ -65,8 +68,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
         known = reduce(DataFrame.unionByName, finished, walks)
         finished.append(walks.where(~is_open))
         walks = walks.where(is_open)
-        for _ in range(_HOPS_PER_PASS):
-            walks = _hop(walks, known)
+        many = remaining > _FEW_WALKS
+        for _ in range(1 if many else _HOPS_WHEN_FEW):
+            walks = _hop(walks, known, salted=many)
         walks, still_open = _written_and_counted(walks, "walks", is_open)
         # The open walk that is nearest to an end always finishes. If none did, all are loops.
         remaining = still_open if still_open < remaining else 0
@@ -82,9 +86,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
 
 def _relabel(frame: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    mapping = roots.select(F.col("node").alias("_old"), F.col("component").alias("_new"))
-    joined = frame.join(mapping, F.col(column) == F.col("_old"), "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+    mapping = roots.toDF(column, "_root")
+    joined = lookup(frame, mapping, [column], spread_by=F.struct(*frame.columns))
+    return joined.withColumn(column, F.coalesce("_root", column)).select(*frame.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

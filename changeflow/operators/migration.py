@@ -18,6 +18,7 @@ from changeflow.operators import table_eras
 from changeflow.operators.changelog import actions, applicable, last_per_key, live_rows
 from changeflow.operators.graphs import connected_components
 from changeflow.operators.schemas import TABLE, catalog_keys, integer_key, is_schema_change
+from changeflow.operators.skew import broadcast_if_small
 from changeflow.session import materialized
 from changeflow.sources.messages import may_mention
 
@@ -128,7 +129,7 @@ def _migrated_value(members: Column, column: Column) -> Column:
 
 def migrated_tables(changes: DataFrame, eras: DataFrame) -> DataFrame:
     """The rows of all tables with an integer key, as ``row_json`` under their final schemas."""
-    position = F.col("position")
+    eras, position = broadcast_if_small(eras), F.col("position")
     in_era = (F.col("since").isNull() | (position > F.col("since"))) & (
         F.col("until").isNull() | (position <= F.col("until"))
     )

@@ -20,6 +20,7 @@ from changeflow.functions import temporal
 from changeflow.functions.columns import with_computed
 from changeflow.functions.numeric import unsigned_to_long
 from changeflow.model import IMAGES, TableSpec
+from changeflow.operators.skew import broadcast_if_small
 
 # The setting that configures each field of Conversions.
 _SETTINGS = {
@@ -173,7 +174,7 @@ def temporal_fields(changes: DataFrame, catalog: DataFrame, conversions: Convers
         .groupBy(F.col("db_name").alias("db"), "table_name", "column_name")
         .agg(F.min_by(F.upper("type_name"), "column_id").alias("sql_type"))
     )
-    listed = changes.join(columns, ["db", "table_name"]).select(
+    listed = changes.join(broadcast_if_small(columns), ["db", "table_name"]).select(
         *("msg_id", "db", "table_name", "column_name", "sql_type"),
         F.try_element_at(js.members(F.col("after")), "column_name").alias("value"),
     )

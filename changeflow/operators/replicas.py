@@ -1,11 +1,16 @@
 """Comparing a copy with its source, and dividing a table for copying."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import fields
+from changeflow.functions.columns import any_of, fields
+
+# The quantile sketch holds doubles. From this size on they skip integers, up to this many at once.
+_EXACT_IN_DOUBLE, _DOUBLE_SPACING = 2**53, 2**10
 
 
 def _both_sides(source: DataFrame, copy: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def range_check(source: DataFrame, copy: DataFrame, key: str, width: int) -> Dat
         F.sha2(as_text, 256).alias("_digest"),
     )
 
-    def cancels(offset: int):
+    def cancels(offset: int) -> Column:
         part = F.conv(F.substring("_digest", offset, 15), 16, 10).cast("long")
         return F.sum(F.when(in_source, part).otherwise(-part).cast("decimal(28,0)")) == 0
 
@@ -64,16 +69,32 @@ def range_check(source: DataFrame, copy: DataFrame, key: str, width: int) -> Dat
     )
 
 
+def _range_number(key: str, upper_ends: Sequence[int]) -> Column:
+    ends = F.lit(sorted(set(upper_ends))[:-1]).cast("array<bigint>")
+    return (F.array_size(F.filter(ends, lambda end: end < F.col(key))) + 1).alias("range_no")
+
+
+def _sharpened(rows: DataFrame, key: str, rough_ends: Sequence[int]) -> list[int]:
+    """Exact keys for boundaries that were rounded to doubles, from the few keys around each."""
+    exact = F.col(key).cast("decimal(20,0)")
+    is_near = any_of(F.abs(exact - end) <= _DOUBLE_SPACING for end in set(rough_ends))
+    cells = rows.groupBy(_range_number(key, rough_ends), F.when(is_near, F.col(key)))
+    ends, sizes = zip(*sorted(cell[2:] for cell in cells.agg(F.max(key), F.count("*")).collect()))
+    ranks, count = np.cumsum(sizes), len(rough_ends)
+    wanted = (math.ceil(ranks[-1] * number / count) for number in range(1, count + 1))
+    return [ends[np.abs(ranks - rank).argmin()] for rank in wanted]
+
+
 def key_ranges(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Cut a table with a unique numeric key into ``count`` ranges of nearly equal size.
+    """Cut a table with a unique integer key into ``count`` ranges of nearly equal size.
 
     Boundaries come from a mergeable quantile sketch that is off by at most 1% of a range, so the
-    table is scanned twice and never sorted. A table with fewer keys gets one range per key.
+    table is never sorted or shuffled. A table with fewer keys gets one range per key.
     """
     shares = [number / count for number in range(1, count + 1)]
-    sketch = F.percentile_approx(key, shares, accuracy=200 * count)
-    upper_ends = sorted(set(rows.agg(sketch).first()[0] or [0]))[:-1]
-    below = F.filter(F.lit(upper_ends).cast("array<bigint>"), lambda end: end < F.col(key))
-    return rows.groupBy((F.array_size(below) + 1).alias("range_no")).agg(
+    upper_ends = rows.agg(F.percentile_approx(key, shares, accuracy=200 * count)).first()[0] or []
+    if any(abs(end) >= _EXACT_IN_DOUBLE for end in upper_ends):
+        upper_ends = _sharpened(rows, key, upper_ends)
+    return rows.groupBy(_range_number(key, upper_ends)).agg(
         F.min(key).alias("low_id"), F.max(key).alias("high_id"), F.count("*").alias("row_count")
     )

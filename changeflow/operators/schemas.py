@@ -1,8 +1,7 @@
 """Watching the schemas of captured MySQL tables.
 
 A *catalog* lists a server's columns: ``column_id``, ``db_name``, ``table_name``, ``column_name``,
-``type_name`` and ``is_key``. Joins to it carry no broadcast hint; Spark broadcasts it while its
-files are under the session's threshold, and shuffles otherwise.
+``type_name`` and ``is_key``.
 """
 
 from pyspark.sql import Column, DataFrame

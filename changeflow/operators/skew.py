@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from changeflow.operators.changelog import ORDER
+from changeflow.session import materialized
 
 # A hot key is cut into pieces of a quarter of a task's fair share, so that they pack evenly.
 _PIECES_PER_TASK = 4
@@ -133,7 +134,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Colu
     keys' table rows are copied. The ``on`` columns must have the same types on both sides.
     """
     for name in on:
-        if rows.schema[name].dataType != table.schema[name].dataType:
+        if dict(rows.dtypes)[name] != dict(table.dtypes)[name]:
             raise ValueError(f"join column {name} has different types on its two sides")
     key = F.xxhash64(*on)
     cuts = _sample_cuts(rows.select(key.alias("key"), F.lit(0).alias("order")))
@@ -143,3 +144,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Colu
     scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [*on, "_salt"], "left").drop("_salt")
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
+    """Prepare settings or a catalog to be joined to a feed, whose rows have few distinct keys.
+
+    The table is measured, and broadcast only if its rows take at most ``max_bytes`` as JSON. A
+    larger one is written out, which gives a shuffled join whose hot partitions Spark can split.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(table) if (size or 0) <= max_bytes else materialized(table, "join-side")

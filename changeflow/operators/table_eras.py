@@ -27,6 +27,11 @@ class _Table:
     def find(self, name: str) -> _Column | None:
         return next((c for c in self.columns if c.name.lower() == name.lower()), None)
 
+    def find_as_logged(self, name: str) -> _Column | None:
+        """The column that had ``name`` before the current statement, whose clauses mean that one."""
+        logged = self.eras[-1]["logged"] if self.eras else {}
+        return next((c for c, (was, _) in logged.items() if was.lower() == name.lower()), None)
+
     def end_era(self, name: tuple[str, str], position: dict | None) -> None:
         logged = {column: (column.name, column.type_name) for column in self.columns}
         self.eras.append({"name": name, "since": self.since, "until": position, "logged": logged})
@@ -37,13 +42,13 @@ class _Table:
         return _Table(list(copies.values()), [copies[column] for column in self.key], since)
 
     def edit_columns(self, edit: dict) -> None:
-        column = self.find(edit["column"] or "")
-        if edit["action"] == "add_column" and not column:
+        column = self.find_as_logged(edit["column"] or "")
+        if edit["action"] == "add_column" and not self.find(edit["column"]):
             self.columns.append(_Column(edit["column"], edit["type_name"], edit["default"]))
         elif edit["action"] == "change_column" and column:
             column.name = edit["new_name"] or column.name
             column.type_name = edit["type_name"] or column.type_name
-        elif edit["action"] == "drop_column" and column:
+        elif edit["action"] == "drop_column" and column in self.columns:
             self.columns.remove(column)
         key = [self.find(name) for name in edit["key_columns"] or []] or self.key
         self.key = [column for column in key if column in self.columns]
@@ -70,15 +75,23 @@ def _apply(tables: dict[tuple[str, str], _Table], edit: dict) -> None:
             table.edit_columns(edit)
 
 
+def _order(edit: dict) -> tuple:
+    """Log order. Within a statement, names are given up before they are taken again."""
+    step = {"add_column": 1, "set_key": 2, "rename_table": 3}.get(edit["action"], 0)
+    return list((edit["position"] or {}).values()), step, edit["part"]
+
+
 def find_eras(edits: pa.Table, schema: pa.Schema) -> pa.Table:
     """The eras of a table and of those that it traded names with, given all their edits."""
     tables: dict[tuple[str, str], _Table] = {}
-    for edit in sorted(edits.to_pylist(), key=lambda e: ([*(e["position"] or {}).values()], e["part"])):
+    for edit in sorted(edits.to_pylist(), key=_order):
         _apply(tables, edit)
 
     rows = []
     for name, table in tables.items():
         table.end_era(name, None)
+        # After a lost statement two columns can share a name. The later one is kept.
+        table.columns = list({column.name: column for column in table.columns}.values())
         for era in table.eras:
             logged = {column: era["logged"].get(column, (None, None)) for column in table.columns}
             columns = [(c.name, c.type_name, c.default, *logged[c]) for c in table.columns]

@@ -22,11 +22,11 @@ from changeflow.sources.messages import BareMessages
 from changeflow.streaming import feeds
 from changeflow.streaming.deduplication import CleanFeed
 from changeflow.streaming.fanout import Fanout
-from changeflow.streaming.startup import EARLIEST
+from changeflow.streaming.startup import EARLIEST, FromTimestamp
 
 
 def _member_counts() -> list[Column]:
-    return [F.size(image).alias(f"{image}_fields") for image in IMAGES]
+    return [F.array_size(F.map_keys(image)).alias(f"{image}_fields") for image in IMAGES]
 
 
 def _routed_rows(topics: TopicFolders) -> DataFrame:
@@ -128,7 +128,7 @@ def multi_db_replay_job(
         output,
         databases=["cdc_test", "school_test"],
         tables=[r"cdc_test\.user_info", r"school_test\.teacher_info"],
-        epoch_millis=REPLAY_FROM_MILLIS,
+        start=FromTimestamp(REPLAY_FROM_MILLIS),
     ).awaitTermination()
     return output.read()
 

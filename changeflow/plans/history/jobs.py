@@ -11,7 +11,7 @@ from changeflow.operators import history, lineage, transactions
 from changeflow.operators.changelog import applicable, compact_buffers, has_key, replay
 from changeflow.plans.site import DEPARTMENTS, EMPLOYEES, REPLAY_FROM_MILLIS, USERS, Site
 from changeflow.session import materialized
-from changeflow.sinks.folders import replace_partitions
+from changeflow.sinks.tables import DailyTable
 from changeflow.sources.messages import may_mention, with_typed_images
 
 
@@ -39,8 +39,9 @@ def daily_table_snapshots(
     """Backfill a full copy of ``user_info`` per day. A rerun replaces only the days it builds."""
     site = Site(spark, data_dir, work_dir)
     log = site.user_changes_since_snapshot()
-    copies = history.daily_snapshots(site.user_snapshot, log, first, last)
-    return replace_partitions(copies, site.folder("daily_user_info"), "snapshot_date")
+    table = DailyTable(spark, site.folder("daily_user_info"), "snapshot_date")
+    table.replace(history.daily_snapshots(site.user_snapshot, log, first, last), first, last)
+    return table.read()
 
 
 def net_changes_between(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Decoding, selecting and reshaping changes."""
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,7 @@ from changeflow.functions import json_values as js
 from changeflow.functions.columns import fields
 from changeflow.model import IMAGES
 from changeflow.operators import envelopes, routing, selection
-from changeflow.operators.changelog import require_key
-from changeflow.operators.rejects import rejected, usable
+from changeflow.operators.rejects import usable
 from changeflow.plans.site import (
     DEFAULT_ORACLE_TABLES,
     FROM_FIRST_START,
@@ -20,6 +18,7 @@ from changeflow.plans.site import (
     USERS,
     Site,
 )
+from changeflow.sinks.exports import export_snapshots, export_typed_changes
 from changeflow.sources.messages import BareMessages, drop_empty
 from changeflow.streaming.feeds import start_decoded_feed
 from changeflow.streaming.startup import FromTimestamp, Startup
@@ -43,9 +42,8 @@ def _images_as_text() -> list[Column]:
 def snapshot_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export two tables as snapshot reads of one shape, each with the log file to go on from."""
     site = Site(spark, data_dir, work_dir)
-    exports = (snapshot.export(spark) for snapshot in (site.user_snapshot, site.teacher_snapshot))
-    reads = reduce(DataFrame.unionByName, exports)
-    return site.publish("snapshots", reads, "db", "table_name", "next_log_file")
+    snapshots = [site.user_snapshot, site.teacher_snapshot]
+    return export_snapshots(spark, snapshots, site.folder("snapshots")).read()
 
 
 def mysql_change_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -71,13 +69,8 @@ def oracle_change_scan(
 def typed_cdc_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Type one table of the JSON feed, and offer it to SQL as the view ``user_info_changes``."""
     site = Site(spark, data_dir, work_dir)
-    changes = require_key(site.mysql.read(spark, USERS), USERS.key)
-    typed = changes.select(
-        "msg_id", "op", "position.*", *_both_images(USERS.schema.names), "mistyped", rejected()
-    )
-    view = f"{USERS.name}_changes"
-    site.output(f"{view}/{uuid.uuid4().hex}").write(typed).read().createOrReplaceTempView(view)
-    return spark.table(view)
+    output = site.output(f"typed/{uuid.uuid4().hex}")
+    return export_typed_changes(site.mysql, USERS, output, view_name="user_info_changes")
 
 
 def _user_changes_from(site: Site, startup: Startup) -> DataFrame:

@@ -20,11 +20,13 @@ def _shared_tables(sql: str, found: dict[str, str]) -> dict[str, str]:
     return found
 
 
+def with_shared_tables(sql: str) -> str:
+    """A query that reads shared tables, made self-contained."""
+    shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _shared_tables(sql, {}).items())
+    return f"WITH {shared}\nSELECT * FROM (\n{sql})" if shared else sql
+
+
 def equivalent_sql(job_name: str) -> str | None:
     """One self-contained query for a job's result; ``None`` if SQL cannot state it."""
     files = [file for file in _PLANS.glob(f"*/{job_name}.sql") if file.parent != _SHARED]
-    if not files:
-        return None
-    sql = files[0].read_text(encoding="utf-8")
-    shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _shared_tables(sql, {}).items())
-    return f"WITH {shared}\nSELECT * FROM (\n{sql})" if shared else sql
+    return with_shared_tables(files[0].read_text(encoding="utf-8")) if files else None

@@ -41,12 +41,11 @@ class OutputFolder:
         writer = stored.writeStream.format(self.file_format).partitionBy(folder_columns)
         return job.start(writer.option("path", self.path), [f"{self.path}/_spark_metadata"])
 
-    def write(self, rows: DataFrame) -> "OutputFolder":
+    def write(self, rows: DataFrame) -> None:
         """Write a batch result. The folder must not exist yet."""
         stored, folder_columns = self._lay_out(rows)
         stored.write.save(self.path, self.file_format, partitionBy=folder_columns)
         self._describe(rows, stored)
-        return self
 
     def read(self, **folders: object) -> DataFrame:
         """The output, optionally only that with the given values in folder columns."""
@@ -73,10 +72,3 @@ class OutputFolder:
         schema = StructType.fromJson(layout["schema"])
         stored = self.spark.read.load(self.path, self.file_format, schema)
         return stored.where(F.col("outlet") == outlet), layout["columns"]
-
-
-def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Write one folder per value of ``column``, replacing only those folders; return the table."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -40,12 +40,17 @@ class JsonLines(OutputFolder):
 
     def read(self) -> DataFrame:
         """The lines, as ``value``."""
-        return self._load("output")[0].select("value")
+        return self._lines("output")
 
     def rejects(self) -> DataFrame:
         """The quarantine, as ``reason`` and the raw ``record`` in JSON."""
-        lines, _ = self._load("quarantine")
-        return lines.select(F.json_tuple("value", "reason", "record").alias("reason", "record"))
+        details = F.json_tuple("value", "reason", "record").alias("reason", "record")
+        return self._lines("quarantine").select(details)
+
+    def _lines(self, outlet: str) -> DataFrame:
+        lines = self.spark.read.text(self.path)
+        is_empty = "outlet" not in lines.columns
+        return lines if is_empty else lines.where(F.col("outlet") == outlet).select("value")
 
 
 class TopicFolders(OutputFolder):

@@ -7,7 +7,9 @@ deleted, so the tables also work on object stores. A table has one writer.
 
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,15 +62,19 @@ class BatchTable:
     def _commit_file(self, span: Span) -> str:
         return f"{self.commit_log}/{span[0]}-{span[1]}"
 
-    def _commit(self, rows: DataFrame, span: Span) -> None:
+    def _commit(self, rows: DataFrame, span: Span, notes: Any = None) -> None:
         if storage.exists(self.spark, self._commit_file(span)):
             return
         folder = f"_batches={span[0]}-{span[1]}-{uuid.uuid4().hex}"
         labelled, folder_columns = with_folder_columns(rows, self.partition_by)
         labelled.write.parquet(f"{self.path}/{folder}", partitionBy=folder_columns or None)
-        commit = {"folder": folder, "schema": labelled.schema.jsonValue(), "columns": rows.columns}
+        schema = labelled.schema.jsonValue()
+        commit = {"folder": folder, "schema": schema, "columns": rows.columns, "notes": notes}
         storage.publish_json(self.spark, self._commit_file(span), commit)
 
+    def _read_commit(self, span: Span) -> dict[str, Any]:
+        return storage.read_json(self.spark, self._commit_file(span))
+
     def _all_spans(self) -> list[Span]:
         names = storage.list_names(self.spark, self.commit_log)
         return [(int(first), int(last)) for first, last in (name.split("-") for name in names)]
@@ -84,11 +90,11 @@ class BatchTable:
     def _scan(self, spans: Sequence[Span], numbered: bool = False, **folders: object) -> DataFrame:
         if not spans:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        commits = [storage.read_json(self.spark, self._commit_file(span)) for span in spans]
+        commits = [self._read_commit(span) for span in spans]
         schemas = (StructType.fromJson(commit["schema"]) for commit in commits)
         widest = {field.name: field for schema in schemas for field in schema}
         rows = (
-            self.spark.read.schema(StructType(list(widest.values())))
+            self.spark.read.schema(StructType(list(widest.values())).add("_batches", "string"))
             .option("basePath", self.path)
             .parquet(*(f"{self.path}/{commit['folder']}" for commit in commits))
         )
@@ -101,17 +107,41 @@ class BatchTable:
 class VersionedTable(BatchTable):
     """A table that each run replaces whole. Readers keep the old version until the new is done."""
 
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as the next version, and return that version."""
+    def publish(self, rows: DataFrame, notes: Any = None) -> DataFrame:
+        """Commit ``rows`` and a small JSON value about them as the next version; return its rows."""
         last = self.last_batch()
         version = 0 if last is None else last + 1
-        self.append(rows, version)
+        self._commit(rows, (version, version), notes)
         return self.batch(version)
 
     def read(self, **folders: object) -> DataFrame:
         """The newest complete version."""
         return self._scan(self._spans()[-1:], **folders)
 
+    def notes(self) -> Any:
+        """The notes of the newest complete version."""
+        return self._read_commit(self._spans()[-1])["notes"]
+
+
+class DailyTable(VersionedTable):
+    """A table with a folder per date, of which each run replaces a range of dates."""
+
+    def __init__(self, spark: SparkSession, path: str, date_column: str):
+        super().__init__(spark, path, [date_column])
+
+    def replace(self, rows: DataFrame, first: date, last: date) -> None:
+        """Make ``rows`` the content of the dates from ``first`` to ``last``, all at once."""
+        self.publish(rows, notes=[first.isoformat(), last.isoformat()])
+
+    def read(self, **folders: object) -> DataFrame:
+        """Each date from the newest run that built it. Older folders of that date are not read."""
+        day, spans = F.col(self.partition_by[0]), self._spans()
+        covering = (
+            F.when(day.between(*self._read_commit(span)["notes"]), span[0]) for span in spans[::-1]
+        )
+        rows = self._scan(spans, numbered=True, **folders)
+        return rows.where(F.col("_batch") == F.coalesce(*covering)).drop("_batch")
+
 
 class MergeTable(BatchTable):
     """A table whose content is ``combine`` applied to everything merged into it.
@@ -176,9 +206,9 @@ class MergeTable(BatchTable):
         """
         last = self.last_batch() or 0
         needed = {*self._spans(), *self._spans(last - 1), (last, last)}
-        files = [self._commit_file(span) for span in self._all_spans() if span not in needed]
-        folders = (storage.read_json(self.spark, file)["folder"] for file in files)
-        return [*files, *(f"{self.path}/{folder}" for folder in folders)]
+        spans = [span for span in self._all_spans() if span not in needed]
+        folders = (f"{self.path}/{self._read_commit(span)['folder']}" for span in spans)
+        return [*map(self._commit_file, spans), *folders]
 
     def _fold(self, spans: Sequence[Span], keep: Column | None = None) -> None:
         if len(spans) > 1:

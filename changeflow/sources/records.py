@@ -1,6 +1,8 @@
 """Logs of one MySQL table that a capture tool has already decoded into columns."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +48,7 @@ class FlatRecords(_Records):
     """
 
     @classmethod
-    def at(cls, path: str, table: TableSpec, **options: str) -> "FlatRecords":
+    def at(cls, path: str, table: TableSpec, options: Mapping[str, str] | None = None) -> Self:
         """Parquet records at ``path``, with the schema that follows from ``table``."""
         images = ", ".join(
             f"`{image}_{column.name}` {column.dataType.simpleString()}"
@@ -54,7 +56,7 @@ class FlatRecords(_Records):
             for column in table.schema
         )
         delivery = "record_id bigint, topic string, tx_id bigint, arrived_at timestamp"
-        return cls(FileFeed(path, f"{delivery}, {_HEADER}, {images}", options=options), table)
+        return cls(FileFeed(path, f"{delivery}, {_HEADER}, {images}", options=options or {}), table)
 
     def _image(self, image: str) -> Column:
         names = self.table.schema.names
@@ -83,14 +85,18 @@ class KeyedRecords(_Records):
 
     @classmethod
     def at(
-        cls, path: str, table: TableSpec, key_columns: tuple[str, ...], **options: str
-    ) -> "KeyedRecords":
+        cls,
+        path: str,
+        table: TableSpec,
+        key_columns: tuple[str, ...],
+        options: Mapping[str, str] | None = None,
+    ) -> Self:
         """Parquet records at ``path``, with the schema that follows from ``table``."""
         types = {column.name: column.dataType.simpleString() for column in table.schema}
         key = ", ".join(f"`{a}` {types[b]}" for a, b in zip(key_columns, table.key, strict=True))
         values = ", ".join(f"`{name}`: {types[name]}" for name in types if name not in table.key)
         schema = f"{key}, {_HEADER}, before_row struct<{values}>, after_row struct<{values}>"
-        return cls(FileFeed(path, schema, options=options), table, key_columns)
+        return cls(FileFeed(path, schema, options=options or {}), table, key_columns)
 
     def record_key(self, table: TableSpec) -> Column:
         pairs = zip(self.key_columns, table.key, strict=True)

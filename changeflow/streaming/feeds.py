@@ -25,12 +25,13 @@ from changeflow.operators.rejects import (
 )
 from changeflow.operators.schemas import accept_schema_changes, is_schema_change
 from changeflow.operators.selection import OwnerTables
+from changeflow.operators.skew import broadcast_if_small
 from changeflow.sinks.folders import OutputFolder
 from changeflow.sinks.messages import MessageSink
 from changeflow.sources.base import ChangeSource
 from changeflow.sources.messages import MySqlMessages, OracleMessages, may_mention
 from changeflow.streaming.job import Job
-from changeflow.streaming.startup import EARLIEST, LATEST, FromTimestamp, Startup
+from changeflow.streaming.startup import EARLIEST, LATEST, Startup
 
 #: The folders of a landing area.
 LANDING_FOLDERS = ("db", "table_name", "change_date")
@@ -114,13 +115,13 @@ def start_replay(
     output: OutputFolder,
     databases: Sequence[str],
     tables: Sequence[str],
-    epoch_millis: int,
+    start: Startup,
 ) -> StreamingQuery:
-    """Pass on the row and schema changes of chosen tables from a source time on, unchanged.
+    """Pass on the row and schema changes of chosen tables unchanged, such as ``FromTimestamp``.
 
     The lists hold patterns, as for ``selection.is_captured``. Statements have the ``op`` ``ddl``.
     """
-    changes = accept_schema_changes(FromTimestamp(epoch_millis).open(job, source))
+    changes = accept_schema_changes(start.open(job, source))
     kept = source.where(changes, selection.is_captured(databases, tables))
     columns = ["msg_id", "db", "table_name", "op", "source_ts_ms", "payload"]
     return output.start(job, kept.select(*columns, rejected()))
@@ -157,19 +158,21 @@ def start_configured_feeds(
 
     See ``selection.configured_tables`` for the settings. Give ``output`` folders by ``job_id``.
     """
-    routes = selection.configured_tables(settings, defaults)
+    routes = broadcast_if_small(selection.configured_tables(settings, defaults))
     routed = startup.open(job, source).join(routes, ["db", "schema_name", "table_name"], "left")
     wanted = routed.where(F.col("job_id").isNotNull() | ~is_usable())
     columns = ["job_id", "msg_id", "table_name", "op", "payload"]
     return output.start(job, wanted.select(*columns, rejected()))
 
 
-def start_landing(job: Job, source: MySqlMessages, output: OutputFolder) -> StreamingQuery:
+def start_landing(
+    job: Job, source: MySqlMessages, output: OutputFolder, startup: Startup = EARLIEST
+) -> StreamingQuery:
     """Land a raw feed by table and UTC date of change; give ``output`` the ``LANDING_FOLDERS``.
 
     Rebalancing gives each folder a few large files per batch, and still splits a busy table's.
     """
-    landed = source.stream(job.spark).select(
+    landed = startup.open(job, source).select(
         "msg_id",
         "db",
         "table_name",
@@ -234,5 +237,6 @@ def start_normalized_feed(
         "times_out_of_range",
         rejected(),
     )
-    total = F.sum(F.array_size("times_out_of_range")).alias("times_out_of_range")
+    found = F.when(F.col("rejected").isNull(), F.array_size("times_out_of_range"))
+    total = F.sum(found).alias("times_out_of_range")
     return output.start(job, records.observe("normalization", total))

@@ -28,13 +28,20 @@ class HourlyCounts:
     def start(self, job: Job, source: MySqlMessages) -> StreamingQuery:
         """Count in Spark's state store, and store the hours that each batch altered."""
         counts = hourly_counts(usable(source.stream(job.spark)))
-        writer = counts.writeStream.outputMode("update").foreachBatch(self.target.put)
+        writer = counts.writeStream.outputMode("update").foreachBatch(self._store)
         return job.start(writer, [self.target.commit_log])
 
     def read(self) -> DataFrame:
         """The counts as of the last complete batch."""
         return self.target.read()
 
+    def _store(self, counts: DataFrame, batch_id: int) -> None:
+        if self.target.has(batch_id):
+            # Nothing is left to write, but the state store only advances if the batch is run.
+            counts.write.save(format="noop", mode="append")
+        else:
+            self.target.put(counts, batch_id)
+
 
 class ActivitySpans:
     """Each Oracle table's stretches of deliveries with no pause longer than ``max_gap``."""

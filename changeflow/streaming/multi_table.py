@@ -14,6 +14,7 @@ from changeflow.functions.names import matches_any
 from changeflow.model import TableSpec
 from changeflow.operators.changelog import DELETED, ORDER, actions_and_rejects
 from changeflow.operators.schemas import TABLE, catalog_keys, integer_key
+from changeflow.operators.skew import broadcast_if_small
 from changeflow.sinks.tables import KeyedTable, MergeTable
 from changeflow.sources.messages import MySqlMessages, with_typed_images
 from changeflow.streaming.job import Job
@@ -63,7 +64,8 @@ class DatabaseMirror:
         self, job: Job, source: MySqlMessages, catalog: DataFrame, startup: Startup = EARLIEST
     ) -> StreamingQuery:
         """Start following ``source``, or resume from the job's saved progress."""
-        changes = startup.open(job, source).join(catalog_keys(catalog), TABLE, "left")
+        keys = broadcast_if_small(catalog_keys(catalog))
+        changes = startup.open(job, source).join(keys, TABLE, "left")
 
         def keyed(image: str) -> Column:
             columns = F.col("key_columns")

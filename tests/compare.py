@@ -1,12 +1,16 @@
 """Comparing Spark results with DuckDB's."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from changeflow.plans.sql import equivalent_sql
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table in ``data_dir``."""
@@ -37,3 +41,24 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
         f"{len(surplus)} surplus rows, such as {surplus[:2]}; "
         f"{len(missing)} missing, such as {missing[:2]}"
     )
+
+
+def assert_matches_sql(result: DataFrame, job_name: str, data_dir: str, ignore=()) -> None:
+    """Check a job's result against its SQL, which must not be empty."""
+    with duckdb_over(data_dir) as connection:
+        expected = connection.sql(equivalent_sql(job_name)).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(result, expected.drop_columns(list(ignore)))
+
+
+def rows_of(frame: DataFrame, *columns) -> list[tuple]:
+    """Some or all columns of a frame as sorted tuples, with nulls first."""
+    rows = (tuple(row) for row in frame.select(*columns or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
