@@ -40,6 +40,11 @@ def _choose(setting: str, value: str, choices: Mapping[str, Any]) -> Any:
     return choices[value]
 
 
+def _from_environment(value: str) -> str:
+    """Fill in each ``${NAME}``, so that descriptions need hold no secrets."""
+    return string.Template(value).substitute(os.environ)
+
+
 def _table(key: Sequence[str] = ("id",), **spec: Any) -> TableSpec:
     return TableSpec(key=tuple(key), **spec)
 
@@ -52,8 +57,8 @@ def _source(table: TableSpec | None, type: str, via: str = "parquet", **feed: An
         transports = {"parquet": FileFeed, "lines": LineFeed, "kafka": KafkaFeed}
         return lambda: server(_choose("source.via", via, transports)(**feed))
 
-    types = {"records": records, "mysql": messages(MySqlMessages), "oracle": messages(OracleMessages)}
-    return _choose("source.type", type, types)()
+    types = {"mysql": messages(MySqlMessages), "oracle": messages(OracleMessages)}
+    return _choose("source.type", type, {**types, "records": records})()
 
 
 def _startup(spark: SparkSession, table: TableSpec | None, mode: str, **settings: Any) -> Startup:
@@ -95,7 +100,7 @@ class _Parts:
         return self.mirror(mirrors.NormalizedMirror, path, conversions=conversions)
 
     def database_sync(self, properties: Section | None = None, **table: Any) -> StreamingQuery:
-        filled = {k: string.Template(v).substitute(os.environ) for k, v in (properties or {}).items()}
+        filled = {name: _from_environment(value) for name, value in (properties or {}).items()}
         target = JdbcTable(self.job.spark, key=self.table.key, properties=filled, **table)
         return start_database_sync(self.job, self.source, self.table, target, self.startup)
 
@@ -105,7 +110,9 @@ class _Parts:
 
     def route_inserts(self, topic_prefix: str, **sink: Any) -> StreamingQuery:
         topics, tables = _message_sink(self.job.spark, **sink), OwnerTables(**self.capture)
-        return feeds.start_routing(self.job, self.source, topics, tables, topic_prefix, self.startup)
+        return feeds.start_routing(
+            self.job, self.source, topics, tables, topic_prefix, self.startup
+        )
 
     def oracle_feed(self, path: str) -> StreamingQuery:
         output, tables = OutputFolder(self.job.spark, path), OwnerTables(**self.capture)

@@ -1,14 +1,14 @@
 """Recognising the MySQL statements that change a table's structure, with regular expressions.
 
-A statement gives a list of *edits*, each with an ``action`` and some of these fields:
+A statement gives a list of *edits*. Each has ``db``, ``table_name`` and one of these actions:
 
 ====================  =========================================================================
-``create_table``      Starts an empty table; a copy of ``other_db.other_table``'s columns if set.
+``create_table``      Starts an empty table; with the columns of ``other_db.other_table`` if set.
 ``rename_table``      Renames the table to ``other_db.other_table``.
 ``truncate``          Empties the table.
 ``drop_table``        Removes the table.
 ``drop_database``     Removes all tables of ``db``.
-``add_column``        Adds ``column`` of ``type_name``; older rows take ``default``.
+``add_column``        Adds ``column`` of ``type_name``; older rows take its constant ``default``.
 ``change_column``     Gives ``column`` a ``new_name``, a new ``type_name`` or both.
 ``drop_column``       Removes ``column``.
 ``set_key``           Makes ``key_columns`` the primary key. A column edit may set them too.
@@ -22,28 +22,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NAME = r"(?:`[^`]+`|[\w$]+)"
-_TABLE = rf"(?:(?<db>{_NAME})\s*\.\s*)?(?<table>{_NAME})"
-_OTHER = rf"(?:(?<otherDb>{_NAME})\s*\.\s*)?(?<other>{_NAME})"
 _QUOTED = r"(?:'(?:[^'\\]++|\\.|'')*+'|\"(?:[^\"\\]++|\\.)*+\"|`[^`]*+`)"
 _COMMENT = r"/\*.*?\*/|(?:--\s|#)[^\n]*"
-_CREATE = rf"CREATE\s+TABLE\s+(?<optional>IF\s+NOT\s+EXISTS\s+)?{_TABLE}\s*"
-_ALTER = rf"ALTER\s+TABLE\s+{_TABLE}\s+"
 
-# Words that start something other than a column in a table's definition.
-_NOT_COLUMN = r"(?!(?:PRIMARY|UNIQUE|KEY|INDEX|CONSTRAINT|FOREIGN|FULLTEXT|SPATIAL|CHECK|PARTITION)\b)"
-_COLUMN = rf"(?:COLUMN\s+)?+{_NOT_COLUMN}(?<column>{_NAME})"
-_TYPE = r"\s+(?<type>[a-z]+)(?<options>.*)"
 
-_TEXT_FIELDS = ("other_db", "other_table", "column", "new_name", "type_name", "default")
+def _balanced(depth: int) -> str:
+    """A pattern for text with balanced brackets that nest no deeper than ``depth``."""
+    inner = rf"|\({_balanced(depth - 1)}\)" if depth else ""
+    return rf"(?:[^()'\"`]++|{_QUOTED}{inner})*+"
 
 
-def _brackets(depth: int) -> str:
-    inner = f"|{_brackets(depth - 1)}" if depth else ""
-    return rf"\((?:[^()'\"`]++|{_QUOTED}{inner})*+\)"
+_BALANCED = _balanced(8)
+_LIST_ITEM = rf"(?s)(?:[^,()'\"`]++|{_QUOTED}|\({_BALANCED}\))++"
 
+_TABLE = rf"(?:(?<db>{_NAME})\s*\.\s*)?(?<table>{_NAME})"
+_OTHER = rf"(?:(?<otherDb>{_NAME})\s*\.\s*)?(?<other>{_NAME})"
+_CREATE = rf"CREATE\s+TABLE\s+(?<optional>IF\s+NOT\s+EXISTS\s+)?{_TABLE}\s*"
 
-_BRACKETS = _brackets(8)
-_LIST_ITEM = rf"(?s)(?:[^,()'\"`]++|{_QUOTED}|{_BRACKETS})++"
+# Words that start something other than a column in a table's definition.
+_NO_COLUMNS = "PRIMARY|UNIQUE|KEY|INDEX|CONSTRAINT|FOREIGN|FULLTEXT|SPATIAL|CHECK|PARTITION"
+_COLUMN = rf"(?:COLUMN\s+)?+(?!(?:{_NO_COLUMNS})\b)(?<column>{_NAME})"
+_TYPE = r"\s+(?<type>[a-z]+)(?<options>.*)"
+
+# The action of a statement's part, by a pattern for the part's kind followed by its text.
+_ACTIONS = {
+    rf"whole\s+{_CREATE}(?:\(?\s*LIKE\s+{_OTHER}\s*\)?|\(.*)": "create_table",
+    rf"whole\s+TRUNCATE\s+(?:TABLE\s+)?{_TABLE}": "truncate",
+    rf"whole\s+DROP\s+(?:DATABASE|SCHEMA)\s+(?:IF\s+EXISTS\s+)?(?<db>{_NAME})": "drop_database",
+    rf"drop\s+{_TABLE}(?:\s+(?:CASCADE|RESTRICT))?": "drop_table",
+    rf"rename\s+{_TABLE}\s+TO\s+{_OTHER}": "rename_table",
+    rf"alter\s+RENAME\s+(?:(?:TO|AS)\s+)?{_OTHER}": "rename_table",
+    rf"alter\s+ADD\s+(?:CONSTRAINT\s+(?:{_NAME}\s+)?)?PRIMARY\s+KEY\s*\((?<key>.*)\).*": "set_key",
+    rf"alter\s+ADD\s+{_COLUMN}{_TYPE}": "add_column",
+    rf"alter\s+DROP\s+{_COLUMN}": "drop_column",
+    rf"alter\s+MODIFY\s+{_COLUMN}{_TYPE}": "change_column",
+    rf"alter\s+CHANGE\s+{_COLUMN}\s+(?<to>{_NAME}){_TYPE}": "change_column",
+    rf"alter\s+RENAME\s+(?=COLUMN\s){_COLUMN}\s+TO\s+(?<to>{_NAME})": "change_column",
+}
 
 
 class _Match:
@@ -54,128 +69,102 @@ class _Match:
         self._pattern = rf"(?is)\A\s*{pattern}[\s;]*\z"
         self.found = text.rlike(self._pattern)
 
+    def __contains__(self, group: str) -> bool:
+        return f"(?<{group}>" in self._pattern
+
     def __getitem__(self, group: str) -> Column:
+        """What a group matched; null if it took no part, or the pattern has no such group."""
+        if group not in self:
+            return F.lit(None).cast("string")
         return F.nullif(F.regexp_replace(self._text, self._pattern, f"${{{group}}}"), F.lit(""))
 
     def name(self, group: str) -> Column:
+        """A group that holds a name, without its quotes."""
         return F.btrim(self[group], F.lit("`"))
 
     def items(self, group: str) -> Column:
+        """A group that holds a comma list, as an array."""
         return F.regexp_extract_all(self[group], F.lit(_LIST_ITEM), 0)
 
 
-def _edit(action: str, db: Column, table: Column, **given: Column) -> Column:
-    return F.struct(
-        F.lit(action).alias("action"),
-        db.alias("db"),
-        table.alias("table_name"),
-        *(given.get(name, F.lit(None)).cast("string").alias(name) for name in _TEXT_FIELDS),
-        given.get("key_columns", F.lit(None)).cast("array<string>").alias("key_columns"),
-        given.get("if_absent", F.lit(False)).alias("if_absent"),
-    )
+def _single_clauses(clause: Column) -> Column:
+    """An ``ALTER TABLE`` clause as a list, which for ``ADD (a ..., b ...)`` has several."""
+    several = _Match(clause, r"ADD\s*(?:COLUMN\s*)?\((?<list>.*)\)")
+    each = F.transform(several.items("list"), lambda item: F.concat(F.lit("ADD "), item))
+    return F.when(several.found, each).otherwise(F.array(clause))
 
 
 def split_statement(ddl: Column, db: Column) -> Column:
-    """A statement's parts in order, as ``(kind, db, table_name, text)``; null if it has none.
+    """A statement's parts in order, each of which makes at most one edit.
 
     ``db`` is the database of names that the statement does not qualify.
     """
     text = F.regexp_replace(ddl, rf"(?s)({_QUOTED})|{_COMMENT}", "$1 ")
-    no_table = F.lit(None).cast("string")
 
-    def parts(kind: str | Column, texts: Column, head: _Match | None = None) -> Column:
-        names = (F.coalesce(head.name("db"), db), head.name("table")) if head else (db, no_table)
-        about = F.lit(kind).alias("kind"), names[0].alias("db"), names[1].alias("table_name")
-        return F.transform(texts, lambda part: F.struct(*about, part.alias("text")))
-
-    def single_clauses(clause: Column) -> Column:
-        several = _Match(clause, r"ADD\s*(?:COLUMN\s*)?\((?<list>.*)\)")
-        each = F.transform(several.items("list"), lambda item: F.concat(F.lit("ADD "), item))
-        return F.when(several.found, each).otherwise(F.array(clause))
-
-    alter = _Match(text, rf"{_ALTER}(?<list>.*?)")
-    create_like = _Match(text, rf"{_CREATE}\(?\s*LIKE\b.*")
-    create = _Match(text, rf"{_CREATE}\((?<list>(?:[^()'\"`]++|{_QUOTED}|{_BRACKETS})*+)\).*")
+    def parts(kind: str, texts: Column, head: _Match) -> Column:
+        about = (
+            F.coalesce(head.name("db"), db).alias("db"),
+            head.name("table").alias("table_name"),
+            head["optional"].isNotNull().alias("if_absent"),
+        )
+        return F.transform(
+            texts, lambda part: F.struct(*about, F.concat(F.lit(f"{kind} "), part).alias("text"))
+        )
+
+    alter = _Match(text, rf"ALTER\s+TABLE\s+{_TABLE}\s+(?<list>.*?)")
+    create = _Match(text, rf"{_CREATE}\((?!\s*LIKE\b)(?<list>{_BALANCED})\).*")
     rename = _Match(text, r"RENAME\s+TABLES?\s+(?<list>.*?)")
     drop = _Match(text, r"DROP\s+TABLES?\s+(?:IF\s+EXISTS\s+)?(?<list>.*?)")
-    whole = parts("whole", F.array(text))
-    clauses = F.flatten(F.transform(alter.items("list"), single_clauses))
-    define = F.when(create["optional"].isNull(), "define").otherwise("define_if_absent")
+    whole = parts("whole", F.array(text), _Match(text, ".*"))
+    clauses = F.flatten(F.transform(alter.items("list"), _single_clauses))
     return (
         F.when(alter.found, parts("alter", clauses, alter))
-        .when(create_like.found, whole)
-        .when(create.found, F.concat(whole, parts(define, create.items("list"), create)))
-        .when(rename.found, parts("rename", rename.items("list")))
-        .when(drop.found, parts("drop", drop.items("list")))
+        # A line of CREATE TABLE says the same as an ADD clause of ALTER TABLE.
+        .when(create.found, F.concat(whole, parts("alter ADD", create.items("list"), create)))
+        .when(rename.found, parts("rename", rename.items("list"), rename))
+        .when(drop.found, parts("drop", drop.items("list"), drop))
         .otherwise(whole)
     )
 
 
-def _definition(match: _Match, name: Column) -> dict[str, Column]:
-    """What a column definition says beyond the column's name."""
-    options = F.coalesce(match["options"], F.lit(""))
+def _option(match: _Match, pattern: str) -> Column:
+    """The first group of ``pattern`` among a column's options, outside quotes; else null."""
     outside_quotes = rf"(?is)\A(?:{_QUOTED}|[^'\"`])*?"
-    literal = F.regexp_extract(options, rf"{outside_quotes}\bDEFAULT\s+({_QUOTED}|-?[\d.]+)", 1)
-    content = F.regexp_replace(literal, r"(?s)\A['\"](.*)['\"]\z", "$1")
-    return {
-        "type_name": F.upper(match["type"]),
-        "default": F.when(literal != "", F.regexp_replace(content, r"'(')|\\(.)", "$1$2")),
-        "key_columns": F.when(options.rlike(rf"{outside_quotes}\bPRIMARY\s+KEY\b"), F.array(name)),
-    }
+    return F.nullif(F.regexp_extract(match["options"], outside_quotes + pattern, 1), F.lit(""))
 
 
-def edit_of(part: Column) -> Column:
-    """The edit that a part from :func:`split_statement` makes; null if it makes none."""
-    db, table = part["db"], part["table_name"]
-    # A line of CREATE TABLE says the same as an ADD clause of ALTER TABLE.
-    lead = F.when(part["kind"].startswith("define"), "alter ADD").otherwise(part["kind"])
-    if_absent = part["kind"] == "define_if_absent"
-    text = F.concat_ws(" ", lead, part["text"])
+def _default(match: _Match) -> Column:
+    literal = _option(match, rf"\bDEFAULT\s+({_QUOTED}|-?[\d.]+)")
+    content = F.regexp_replace(literal, r"(?s)\A['\"](.*)['\"]\z", "$1")
+    return F.regexp_replace(content, r"'(')|\\(.)", "$1$2")
+
 
-    def named(match: _Match) -> tuple[Column, Column]:
-        return F.coalesce(match.name("db"), db), match.name("table")
+def _key_columns(match: _Match) -> Column:
+    if "key" in match:
+        first_name = r"\A\s*`?((?<=`)[^`]+|[\w$]+)"
+        return F.transform(match.items("key"), lambda item: F.regexp_extract(item, first_name, 1))
+    own_name = F.coalesce(match.name("to"), match.name("column"))
+    return F.when(_option(match, r"\b(PRIMARY\s+KEY)\b").isNotNull(), F.array(own_name))
 
-    def other(match: _Match) -> dict[str, Column]:
-        return {"other_db": F.coalesce(match.name("otherDb"), db), "other_table": match.name("other")}
 
-    def create(m: _Match, **given: Column) -> Column:
-        return _edit("create_table", *named(m), if_absent=m["optional"].isNotNull(), **given)
+def _edit(action: str, match: _Match, part: Column) -> Column:
+    other = match.name("other")
+    return F.struct(
+        F.lit(action).alias("action"),
+        F.coalesce(match.name("db"), part["db"]).alias("db"),
+        F.coalesce(match.name("table"), part["table_name"]).alias("table_name"),
+        F.when(other.isNotNull(), F.coalesce(match.name("otherDb"), part["db"])).alias("other_db"),
+        other.alias("other_table"),
+        match.name("column").alias("column"),
+        match.name("to").alias("new_name"),
+        F.upper(match["type"]).alias("type_name"),
+        _default(match).alias("default"),
+        _key_columns(match).alias("key_columns"),
+        (part["if_absent"] | match["optional"].isNotNull()).alias("if_absent"),
+    )
 
-    def column_edit(action: str, m: _Match, **given: Column) -> Column:
-        return _edit(action, db, table, column=m.name("column"), if_absent=if_absent, **given)
 
-    def key_names(m: _Match) -> Column:
-        first_name = r"\A\s*`?((?<=`)[^`]+|[\w$]+)"
-        return F.transform(m.items("list"), lambda item: F.regexp_extract(item, first_name, 1))
-
-    rules = {
-        rf"whole\s+{_CREATE}\(?\s*LIKE\s+{_OTHER}\s*\)?": lambda m: create(m, **other(m)),
-        rf"whole\s+{_CREATE}\(.*": create,
-        rf"whole\s+TRUNCATE\s+(?:TABLE\s+)?{_TABLE}": lambda m: _edit("truncate", *named(m)),
-        rf"whole\s+DROP\s+(?:DATABASE|SCHEMA)\s+(?:IF\s+EXISTS\s+)?(?<db>{_NAME})": lambda m: _edit(
-            "drop_database", m.name("db"), table
-        ),
-        rf"drop\s+{_TABLE}(?:\s+(?:CASCADE|RESTRICT))?": lambda m: _edit("drop_table", *named(m)),
-        rf"rename\s+{_TABLE}\s+TO\s+{_OTHER}": lambda m: _edit("rename_table", *named(m), **other(m)),
-        rf"alter\s+ADD\s+(?:CONSTRAINT\s+(?:{_NAME}\s+)?)?PRIMARY\s+KEY\s*\((?<list>.*)\).*": (
-            lambda m: _edit("set_key", db, table, key_columns=key_names(m), if_absent=if_absent)
-        ),
-        rf"alter\s+ADD\s+{_COLUMN}{_TYPE}": lambda m: column_edit(
-            "add_column", m, **_definition(m, m.name("column"))
-        ),
-        rf"alter\s+DROP\s+{_COLUMN}": lambda m: column_edit("drop_column", m),
-        rf"alter\s+MODIFY\s+{_COLUMN}{_TYPE}": lambda m: column_edit(
-            "change_column", m, **_definition(m, m.name("column"))
-        ),
-        rf"alter\s+CHANGE\s+{_COLUMN}\s+(?<to>{_NAME}){_TYPE}": lambda m: column_edit(
-            "change_column", m, new_name=m.name("to"), **_definition(m, m.name("to"))
-        ),
-        rf"alter\s+RENAME\s+(?=COLUMN\s){_COLUMN}\s+TO\s+(?<to>{_NAME})": lambda m: column_edit(
-            "change_column", m, new_name=m.name("to")
-        ),
-        rf"alter\s+RENAME\s+(?:(?:TO|AS)\s+)?{_OTHER}": lambda m: _edit(
-            "rename_table", db, table, **other(m)
-        ),
-    }
-    matches = ((_Match(text, pattern), build) for pattern, build in rules.items())
-    return F.coalesce(*(F.when(match.found, build(match)) for match, build in matches))
+def edit_of(part: Column) -> Column:
+    """The edit that a part from :func:`split_statement` makes; null if it makes none."""
+    matches = ((action, _Match(part["text"], pattern)) for pattern, action in _ACTIONS.items())
+    return F.coalesce(*(F.when(m.found, _edit(action, m, part)) for action, m in matches))

@@ -58,7 +58,8 @@ def parse_sealed(text: Column) -> Column:
 
 def is_intact(sealed: Column, text: Column) -> Column:
     """Whether ``text`` is one complete JSON value, given what :func:`parse_sealed` made of it."""
-    return F.to_json(F.try_variant_get(sealed, "$[1]", "variant")) == F.xxhash64(text).cast("string")
+    seal = F.to_json(F.try_variant_get(sealed, "$[1]", "variant"))
+    return seal == F.xxhash64(text).cast("string")
 
 
 def object_at(value: Column, path: str) -> Column:

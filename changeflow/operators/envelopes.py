@@ -24,7 +24,7 @@ def label_by_topic(changes: DataFrame) -> DataFrame:
 
 
 def compact_image(changes: DataFrame, image: str) -> Column:
-    """An image in a form that :func:`compact_json` writes without nulls, and as ``{}`` if absent."""
+    """An image in a form that ``compact_json`` writes without nulls, and as ``{}`` if absent."""
     if isinstance(changes.schema[image].dataType, StructType):
         return F.struct(*fields(image, field_names(changes, image)))
     nothing = F.create_map().cast("map<string,variant>")

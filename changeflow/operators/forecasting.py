@@ -32,7 +32,7 @@ _PRIOR_WEIGHTS = {"bias": -1.0, "activity": 0.5, "recent": 0.0, "idle": 0.0, "de
 
 
 def forecast_volume(changes: DataFrame, start: datetime, training_weeks: int) -> DataFrame:
-    """Each table's hourly changes in the week after the training weeks: ``forecast`` and ``actual``.
+    """Each table's ``forecast`` and ``actual`` hourly changes in the week after the training weeks.
 
     The forecast is the table's weekly load times an hour-of-day share times a day-of-week share.
     Bursts are clipped before the shares are learnt, and a quiet table borrows the server's shares.

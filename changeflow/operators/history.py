@@ -142,7 +142,7 @@ def daily_snapshots(snapshot: Snapshot, log: DataFrame, first: date, last: date)
 def net_changes(
     snapshot: Snapshot, log: DataFrame, old_end: positions.Point, new_end: positions.Point
 ) -> DataFrame:
-    """The fewest changes that take a copy from just before ``old_end`` to just before ``new_end``."""
+    """The fewest changes that take a copy from ``old_end`` to ``new_end``, both exclusive."""
     key = snapshot.table.key
     changes = snapshot.followed_by(log.where(~positions.at_or_after(new_end)))
     in_old = F.col("delivery_id").isNull() | ~positions.at_or_after(old_end)

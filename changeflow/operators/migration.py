@@ -46,7 +46,8 @@ def schema_edits(messages: DataFrame) -> DataFrame:
     See ``functions.ddl`` for their fields. A redelivered statement counts once.
     """
     statements = messages.where(may_mention("ddl") & is_schema_change())
-    parts = statements.select("db", "position", "ddl").distinct().select(
+    distinct = statements.select("db", "position", "ddl").distinct()
+    parts = distinct.select(
         "position", F.posexplode(split_statement(F.col("ddl"), F.col("db"))).alias("part", "text")
     )
     return parts.select("position", "part", F.inline(F.array(edit_of(F.col("text"))))).where(
@@ -140,7 +141,9 @@ def migrated_tables(changes: DataFrame, eras: DataFrame) -> DataFrame:
         return F.struct(row_key.alias("row_key"), "target_db", "target_table")
 
     key = ["row_key", "target_db", "target_table"]
-    rekeyed = with_computed(located, before=keyed("before"), after=keyed("after"), row=F.col("after"))
+    rekeyed = with_computed(
+        located, before=keyed("before"), after=keyed("after"), row=F.col("after")
+    )
     era = F.struct(*TABLE, "since")
     steps = actions(applicable(rekeyed, key), key, row=F.col("row"), era=era)
     survivors = live_rows(last_per_key(steps, key)).withColumn("row", js.members(F.col("row")))

@@ -151,7 +151,7 @@ def normalize_changes(changes: DataFrame, table: TableSpec, conversions: Convers
 
 
 def times_out_of_range(row: Column, table: TableSpec) -> Column:
-    """The ``TIME`` values of a row that are no time of day, as ``(column_name, micros)`` structs."""
+    """A row's ``TIME`` values that are no time of day, as ``(column_name, micros)`` structs."""
     findings = (
         F.when(temporal.is_out_of_day(row[name]), F.struct(F.lit(name), row[name])).cast(
             "struct<column_name:string,micros:bigint>"

@@ -28,7 +28,7 @@ class _Table:
         return next((c for c in self.columns if c.name.lower() == name.lower()), None)
 
     def find_as_logged(self, name: str) -> _Column | None:
-        """The column that had ``name`` before the current statement, whose clauses mean that one."""
+        """The column that had ``name`` before the current statement, as its clauses assume."""
         logged = self.eras[-1]["logged"] if self.eras else {}
         return next((c for c, (was, _) in logged.items() if was.lower() == name.lower()), None)
 

@@ -21,7 +21,8 @@ def reject_triage(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     mysql, oracle = (
         source.read(spark)
         .where(~is_usable())
-        .select(F.lit(feed).alias("feed"), "msg_id", F.col("reject_reason").alias("reason"), "payload")
+        .withColumns({"feed": F.lit(feed), "reason": F.col("reject_reason")})
+        .select("feed", "msg_id", "reason", "payload")
         for feed, source in (("mysql", site.mysql), ("oracle", site.oracle))
     )
     folders = ("feed", "reason")

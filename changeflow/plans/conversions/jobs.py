@@ -29,7 +29,8 @@ def normalize_table(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Rewrite the dates and times of ``teacher_info`` as text, and report impossible times."""
     site = Site(spark, data_dir, work_dir)
     teachers = site.teacher_snapshot.rows(spark)
-    converted = normalize.normalize_rows(teachers, TEACHERS, Conversions.from_settings(FORMAT_SETTINGS))
+    conversions = Conversions.from_settings(FORMAT_SETTINGS)
+    converted = normalize.normalize_rows(teachers, TEACHERS, conversions)
     findings = normalize.times_out_of_range(F.struct(*teachers.columns), TEACHERS)
     site.publish("times_out_of_range", teachers.select(*TEACHERS.key, F.inline(findings)))
     return site.publish(TEACHERS.name, converted)
@@ -37,7 +38,8 @@ def normalize_table(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``DATE`` columns as ISO text, whether they arrive as dates or as epoch days."""
-    return _teachers(spark, data_dir).select("id", _converted("born_on"), _converted("contract_end"))
+    dates = _converted("born_on"), _converted("contract_end")
+    return _teachers(spark, data_dir).select("id", *dates)
 
 
 def normalize_times(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -179,8 +179,9 @@ def retract_stream(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Publish ``user_info`` as add and retract rows, so that consumers can undo old values."""
     site = Site(spark, data_dir, work_dir)
     output = site.output("rows")
-    query = feeds.start_retract_feed(site.job, site.user_log, USERS, output, site.from_user_snapshot)
-    query.awaitTermination()
+    feeds.start_retract_feed(
+        site.job, site.user_log, USERS, output, site.from_user_snapshot
+    ).awaitTermination()
     rows = output.read().select(
         F.col("delivery_id").alias("record_id"), "position.*", "is_add", "row.*"
     )

@@ -4,7 +4,8 @@ WITH RECURSIVE touches AS (
     )
     WHERE tx_id IS NOT NULL AND id IS NOT NULL
 ), links AS (
-    SELECT DISTINCT log_file, a.tx_id, b.tx_id AS other FROM touches a JOIN touches b USING (log_file, id)
+    SELECT DISTINCT log_file, a.tx_id, b.tx_id AS other
+    FROM touches a JOIN touches b USING (log_file, id)
 ), reach AS (
     SELECT log_file, tx_id, min(other) AS origin FROM links GROUP BY ALL HAVING origin = tx_id
     UNION
@@ -15,4 +16,5 @@ WITH RECURSIVE touches AS (
 SELECT log_file, tx_id, group_id, count(*) OVER (PARTITION BY log_file, group_id) AS group_size,
     key_count
 FROM grouped
-JOIN (SELECT log_file, tx_id, count(*) AS key_count FROM touches GROUP BY ALL) USING (log_file, tx_id)
+JOIN (SELECT log_file, tx_id, count(*) AS key_count FROM touches GROUP BY ALL)
+    USING (log_file, tx_id)

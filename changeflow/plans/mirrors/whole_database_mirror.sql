@@ -2,7 +2,9 @@ WITH table_keys AS (
     SELECT db_name AS db, table_name, list(column_name ORDER BY column_id) AS names
     FROM source_columns WHERE is_key GROUP BY ALL
 ), keyed AS (
-    SELECT *, [before_integers[n] FOR n IN names] AS old_key, [after_integers[n] FOR n IN names] AS new_key
+    SELECT *,
+        [before_integers[n] FOR n IN names] AS old_key,
+        [after_integers[n] FOR n IN names] AS new_key
     FROM mysql_changes JOIN table_keys USING (db, table_name)
 ), usable AS (
     SELECT * FROM keyed WHERE list_count(if(op = 'd', old_key, new_key)) = len(names)

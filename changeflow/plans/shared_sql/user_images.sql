@@ -6,7 +6,8 @@ SELECT *,
     json_merge_patch('{}', to_json(before)) AS before_json,
     json_merge_patch('{}', to_json(after)) AS after_json,
     json_object(
-        'db', pieces[2], 'tableName', pieces[3], 'before', before_json, 'after', after_json, 'op', op
+        'db', pieces[2], 'tableName', pieces[3],
+        'before', before_json, 'after', after_json, 'op', op
     )::VARCHAR AS compact_message
 FROM (
     SELECT * FROM user_changes WHERE op IN ('r', 'c', 'u', 'd')

@@ -135,5 +135,5 @@ class StandInTable(UpsertTarget):
     def read(self) -> DataFrame:
         if self._touched.last_batch() is None:
             return self._original.stored()
-        untouched = self._original.stored().join(self._touched.stored(), list(self.key), "left_anti")
+        untouched = self._original.stored().join(self._touched.stored(), list(self.key), "anti")
         return self._touched.read().unionByName(untouched)

@@ -15,7 +15,9 @@ from changeflow.sources.messages import Messages
 from changeflow.sources.snapshots import Snapshot
 
 
-def export_snapshots(spark: SparkSession, snapshots: Sequence[Snapshot], path: str) -> VersionedTable:
+def export_snapshots(
+    spark: SparkSession, snapshots: Sequence[Snapshot], path: str
+) -> VersionedTable:
     """Write the rows of several tables as snapshot reads of one shape, in a folder per table.
 
     The version's notes give, per ``db.table``, the log position at which a consumer goes on.

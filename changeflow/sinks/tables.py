@@ -108,7 +108,7 @@ class VersionedTable(BatchTable):
     """A table that each run replaces whole. Readers keep the old version until the new is done."""
 
     def publish(self, rows: DataFrame, notes: Any = None) -> DataFrame:
-        """Commit ``rows`` and a small JSON value about them as the next version; return its rows."""
+        """Commit ``rows`` and a small JSON value about them as the next version, and read it."""
         last = self.last_batch()
         version = 0 if last is None else last + 1
         self._commit(rows, (version, version), notes)
@@ -231,9 +231,10 @@ class KeyedTable(MergeTable):
         return live_rows(self.state(upto, **folders))
 
     def put(self, rows: DataFrame, batch_id: int, deleted: Column | None = None) -> None:
-        """Store one row per key over whatever earlier batches wrote; remove it where ``deleted``."""
+        """Store one row per key over what earlier batches wrote, or remove it where ``deleted``."""
         flag = F.lit(False) if deleted is None else deleted
-        self.append(rows.withColumns({DELETED: flag, ORDER: F.lit(batch_id).cast("long")}), batch_id)
+        order = F.lit(batch_id).cast("long")
+        self.append(rows.withColumns({DELETED: flag, ORDER: order}), batch_id)
 
     def effect_of(self, batch_id: int) -> DataFrame:
         """The rows of the keys in a batch: ``_weight`` -1 as they were, and +1 as they are now."""

@@ -120,10 +120,10 @@ class Messages(ChangeSource):
         payload, document, text = F.col("payload"), F.col("_document"), js.STRICT_STRING
         members = [*(f"{name}:{text}" for name in texts), *(f"{name}:variant" for name in integers)]
         head_type = f"struct<op:{text}, ddl:{text}, source:struct<{','.join(members)}>>"
-        head = F.when(js.is_intact(document, payload), F.try_variant_get(document, "$[0]", head_type))
+        head = F.try_variant_get(document, "$[0]", head_type)
         parsed = self._spread(messages).withColumn("_document", js.parse_sealed(payload))
         return with_computed(
-            parsed.withColumn("_head", head),
+            parsed.withColumn("_head", F.when(js.is_intact(document, payload), head)),
             _document=document,
             _complete=F.col("_head").isNotNull(),
             op=F.col("_head.op").cast("string"),

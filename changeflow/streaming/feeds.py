@@ -102,7 +102,7 @@ def start_decoded_feed(
     changes = startup.open(job, source, table)
     is_typed = dict(changes.dtypes)["after"] != "variant"
     changes = changes.withColumns(
-        {image: null_if_absent(changes, image) if is_typed else F.to_json(image) for image in IMAGES}
+        {name: null_if_absent(changes, name) if is_typed else F.to_json(name) for name in IMAGES}
     )
     names = ["delivery_id", "db", "schema_name", "table_name", "op", "tx_id", "changed_at"]
     present = [name for name in names if name in changes.columns]

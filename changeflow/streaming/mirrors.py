@@ -97,7 +97,8 @@ class TruncateAwareMirror(Mirror):
         actions = actions_and_rejects(relevant, self.table.key, _truncates=truncates)
         is_row = ~F.col("_truncates")
         cleared = {n: F.when(is_row, F.col(n)) for n in [*self.table.schema.names, "rejected"]}
-        return actions.withColumns({**cleared, DELETED: F.col(DELETED) | ~is_row}).drop("_truncates")
+        cleared[DELETED] = F.col(DELETED) | ~is_row
+        return actions.withColumns(cleared).drop("_truncates")
 
 
 class PartialUpdateMirror(Mirror):

@@ -57,7 +57,8 @@ class ActivitySpans:
             F.col("arrived_at").alias("span_end"),
             F.lit(1).alias("messages"),
         )
-        return job.start(spans.writeStream.foreachBatch(self.target.merge), [self.target.commit_log])
+        writer = spans.writeStream.foreachBatch(self.target.merge)
+        return job.start(writer, [self.target.commit_log])
 
     def read(self) -> DataFrame:
         """The spans as of the last complete batch, the still open ones included."""

@@ -107,4 +107,5 @@ class DatabaseMirror:
         as_text = {"row_json": F.to_json("row"), "field_count": js.member_count(F.col("row"))}
         last = self.target.combine(actions.where(~unknown))
         self.target.append(last.withColumns(as_text).drop("row"), batch_id)
-        self._skipped.merge(actions.where(unknown).withColumn("skipped_changes", F.lit(1)), batch_id)
+        skipped = actions.where(unknown).withColumn("skipped_changes", F.lit(1))
+        self._skipped.merge(skipped, batch_id)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions import json_values as js
 from changeflow.functions.columns import all_of, any_of, matching
-from changeflow.model import TableSpec
+from changeflow.model import IMAGES, TableSpec
 from changeflow.operators.changelog import DELETED, ORDER, actions, actions_and_rejects
 from changeflow.operators.rejects import reject_unless, rejected
 from changeflow.operators.skew import lookup
@@ -121,7 +121,7 @@ class JoinedView:
         changes = source.where(startup.open(job, source), is_child | source.is_table(self.parent))
         keyed = F.when(is_child, _names_key(self.child)).otherwise(_names_key(self.parent))
         stream = reject_unless(changes, keyed, "no_key").select(
-            "op", "position", "delivery_id", "before", "after", is_child.alias("is_child"), rejected()
+            "op", "position", "delivery_id", *IMAGES, is_child.alias("is_child"), rejected()
         )
         return job.for_each_batch(stream, self._update, [self._children, self._parents, self._view])
 
@@ -198,7 +198,8 @@ class SqlView:
 
     def start(self, job: Job) -> StreamingQuery:
         """Start following the tables, or resume. A faulty query is refused at once."""
-        self._run({n: self.spark.createDataFrame([], c.table.schema) for n, c in self.tables.items()})
+        schemas = {name: capture.table.schema for name, capture in self.tables.items()}
+        self._run({name: self.spark.createDataFrame([], schemas[name]) for name in schemas})
         streams = []
         for name, capture in self.tables.items():
             changes = capture.startup.open(job, capture.source, capture.table)
@@ -213,12 +214,13 @@ class SqlView:
     def changes(self, since_version: int = 0) -> DataFrame:
         """What each version added (``is_add``) and retracted, with the number of ``copies``."""
         weight = F.col(_WEIGHT)
-        return self._result.batches(since_version).select(
+        published = self._result.batches(since_version).select(
             F.col("_batch").alias("version"),
             (weight > 0).alias("is_add"),
             F.abs(weight).alias("copies"),
             "*",
-        ).drop("_batch", _WEIGHT)
+        )
+        return published.drop("_batch", _WEIGHT)
 
     def _run(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         bound = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
@@ -238,9 +240,10 @@ class SqlView:
         tables = {name: mirror.read(version) for name, mirror in self._mirrors.items()}
         affected = None
         if version > 0 and self._result.key:
-            effects = (m.effect_of(version).select(self._result.key) for m in self._mirrors.values())
+            key = self._result.key
+            effects = (mirror.effect_of(version).select(key) for mirror in self._mirrors.values())
             affected = materialized(reduce(DataFrame.union, effects).distinct(), "affected-groups")
-            tables = {name: matching(rows, affected, self._result.key) for name, rows in tables.items()}
+            tables = {name: matching(rows, affected, key) for name, rows in tables.items()}
 
         difference = self._run(tables).withColumn(_WEIGHT, F.lit(1).cast("long"))
         if version > 0:

@@ -32,7 +32,7 @@ SCHEMAS = {
     "user_changes": {
         **{"record_id": _LONG, "topic": _TEXT, "tx_id": _LONG, "arrived_at": _INSTANT},
         **_HEADER,
-        **{f"{image}_{name}": kind for image in ("before", "after") for name, kind in _USER.items()},
+        **{f"{image}_{name}": _USER[name] for image in ("before", "after") for name in _USER},
     },
     "teacher_info": {"id": _LONG, **_TEACHER},
     "teacher_changes": {
@@ -50,7 +50,10 @@ SCHEMAS = {
         **{"column_id": _LONG, "db_name": _TEXT, "table_name": _TEXT},
         **{"column_name": _TEXT, "type_name": _TEXT, "is_key": pa.bool_()},
     },
-    "capture_jobs": {"job_id": _LONG, "service_name": _TEXT, "owner_name": _TEXT, "table_list": _TEXT},
+    "capture_jobs": {
+        "job_id": _LONG,
+        **dict.fromkeys(["service_name", "owner_name", "table_list"], _TEXT),
+    },
 }
 
 
@@ -138,7 +141,7 @@ class _OddRows:
         return self.pick(7, 7, 7, -1001, 0, 2**40, *range(1, 7))
 
     def moment(self) -> datetime:
-        edges = (datetime(2023, 1, 12, 19, tzinfo=UTC), datetime(2023, 1, 17, 3, 31, 43, tzinfo=UTC))
+        edges = datetime(2023, 1, 12, 19, tzinfo=UTC), datetime(2023, 1, 17, 3, 31, 43, tzinfo=UTC)
         day = START + timedelta(days=self.random.randrange(30))
         return self.pick(*edges, day, day) + timedelta(seconds=self.pick(-1, 0, 1800, 1801, 3600))
 
@@ -170,7 +173,7 @@ class _OddRows:
                 self.pick(0, 9, 10, 2**33, *range(100, 110)),
                 before if op in ("u", "d") else self.rarely(before, usually=()),
                 after if op != "d" else self.rarely(after, usually=()),
-                log_file=self.pick(999699, 999700, 999899, 999900, 999999, 1000000, 1000100, 1000300),
+                log_file=999700 + self.pick(-1, 0, 199, 200, 299, 300, 400, 600),
                 log_row=self.pick(0, 1, 2),
                 tx_id=self.rarely(None, usually=self.random.randrange(200)),
                 topic=self.rarely(None, "", "a.b", "a.b..", "a..c", "a.b.c.d", usually="s.d.t"),
@@ -186,7 +189,9 @@ class _OddRows:
             "born_on": self.pick(date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 31), None),
             "contract_end": self.pick(-1, 19374, 2932896, None),
             "shift_start": self.pick(-1, 0, 3_723_120_000, 86_399_999_999, 86_400_000_000, None),
-            "hired_at": self.pick(datetime(2023, 3, 12, 2, 30), datetime(1969, 1, 1, 0, 0, 9, 10), None),
+            "hired_at": self.pick(
+                datetime(2023, 3, 12, 2, 30), datetime(1969, 1, 1, 0, 0, 9, 10), None
+            ),
             "updated_at": self.pick(datetime(2023, 11, 5, 5, 30, 0, 500, UTC), self.moment(), None),
             "salary": self.pick(Decimal("1.50"), Decimal("-9999999999.99"), None),
             "fund_units": self.pick(Decimal("123775215019316287.2787270894"), None),
@@ -232,7 +237,8 @@ class _OddRows:
         tables = (
             *("cdc_test.user_info", "cdc_test.user_info_bak", "cdc_test2.user_info"),
             *("school_test.teacher_info", "school_test.class_seat", "CDC_TEST.user_info"),
-            *("shop_1.order_info_00", "shop_10.order_info_00", "shop_1_old.order_info_00", ".表/=%"),
+            *("shop_1.order_info_00", "shop_10.order_info_00", "shop_1_old.order_info_00"),
+            ".表/=%",
         )
         members = {
             "name": ("Ada", 'B"o\n1.0}', "李", 5, None),
@@ -247,13 +253,15 @@ class _OddRows:
         for n in range(700):
             db, table = self.pick(*tables).split(".")
             when = int(self.moment().timestamp() * 1000)
-            source = mysql_source(n % 350 // 20, table, db, file=f"b.{999999 + n // 350}", ts_ms=when)
+            file = f"b.{999999 + n // 350}"
+            source = mysql_source(n % 350 // 20, table, db, file=file, ts_ms=when)
             ddl = self.pick("ALTER TABLE t COMMENT 'truncate'", " \ttruncate t" if n < 450 else "")
             about = {**source, "table": self.pick(table, table, None, 5)}
-            content = self.change(source, "id", members)
+            change = self.change(source, "id", members)
+            content = self.rarely({"ddl": ddl, "source": about}, usually=change)
             rows.append(
                 {
-                    "payload": self.payload(self.rarely({"ddl": ddl, "source": about}, usually=content)),
+                    "payload": self.payload(content),
                     "topic": self.rarely(None, "a.b", "a..c.", usually=f"s.{db}.{table}"),
                     "msg_key": self.rarely(None, "", usually=f'{{"id":{self.key()}}}'),
                 }
@@ -289,7 +297,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     """All input tables, small and full of odd rows."""
     odd = _OddRows(seed)
     users = [user(odd.user(key)) for key in (-1001, -1, 0, 1, 2, 7, 999, 1000, 2000, 3000)]
-    settings = [(1, None, " ", ""), (2, "orcl ", "Hr", ",dz_employee , DZ_EMPLOYEE"), (3, "", "", ",")]
+    settings = [
+        (1, None, " ", ""),
+        (2, "orcl ", "Hr", ",dz_employee , DZ_EMPLOYEE"),
+        (3, "", "", ","),
+    ]
     return {
         "user_info": users,
         "user_info2": [*users[1:], users[-1], *(user(odd.user(key)) for key in (2, 5000, 5000))],

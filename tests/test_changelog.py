@@ -12,7 +12,7 @@ from changeflow.sources.records import FlatRecords
 from tests.compare import rows_of
 from tests.samples import record
 
-SEATS = TableSpec("school", "seats", "class_id int, seat string, pupil string", ("class_id", "seat"))
+SEATS = TableSpec("school", "seats", "class int, seat string, pupil string", ("class", "seat"))
 
 
 def changes_of(spark, records, table=USERS):

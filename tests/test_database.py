@@ -47,7 +47,8 @@ def test_a_database_table_ends_like_the_stand_in(spark, odd_dir, url):
 
 
 def test_a_late_change_in_a_later_batch_is_not_sent(spark, tmp_path, url):
-    spark.createDataFrame([(1, "Ada", 1, ""), (1, "Ada", 2, "")], USERS.schema).write.jdbc(url, "copy")
+    first_rows = spark.createDataFrame([(1, "Ada", 1, ""), (1, "Ada", 2, "")], USERS.schema)
+    first_rows.write.jdbc(url, "copy")
     site = Site(spark, tmp_path, tmp_path / "work")
     target = JdbcTable(spark, url, "copy", USERS.key)
     late_and_new = [record(2, "u", 10, (1,), (1, "Old")), record(3, "c", 5, after=(2, "Bo"))]

@@ -108,7 +108,8 @@ def test_oracle_positions_are_numbers_and_names_ignore_case(decode):
 
 
 def test_members_are_listed_with_their_json_types(decode):
-    payload = '{"after": {"a": 1, "A": "1", "b": null, "c": [ 1, "x" ], "d": 0, "d": true}, "source": 5}'
+    after = '{"a": 1, "A": "1", "b": null, "c": [ 1, "x" ], "d": 0, "d": true}'
+    payload = f'{{"after": {after}, "source": 5}}'
     members = envelopes.section_members(decode([payload, payload + "x"], BareMessages))
     assert rows_of(members, "field", "value_type", "value_text") == [
         ("A", "string", "1"),
@@ -141,7 +142,8 @@ def test_a_quarantined_record_can_be_restored(decode):
 def test_full_envelopes_decode_to_the_same_changes(spark, odd_dir, server):
     source = getattr(Site(spark, odd_dir), server)
     changes = usable(source.read(spark))
-    again = source.decode(changes.select("msg_id", envelopes.full_envelope(changes).alias("payload")))
+    published = changes.select("msg_id", envelopes.full_envelope(changes).alias("payload"))
+    again = source.decode(published)
     columns = ["msg_id", "db", "table_name", "op", "position", "source_ts_ms", "reject_reason"]
     columns += [F.to_json("before"), F.to_json("after")]
     assert rows_of(again, *columns) == rows_of(changes, *columns)

@@ -134,10 +134,11 @@ def test_tables_without_a_key_are_reported(spark, tmp_path):
 
 def test_a_mirror_widens_without_rewriting_its_files(spark, tmp_path):
     site = Site(spark, tmp_path, tmp_path)
-    mirror = EvolvingMirror(spark, site.folder("t"), TableSpec("cdc_test", "user_info", "id bigint"))
+    mirror = EvolvingMirror(spark, site.folder("t"), TableSpec(USERS.db, USERS.name, "id bigint"))
     files = []
     for pos, row in enumerate([{"id": 1, "room": "A"}, {"id": 2, "Room": 5, "e.mail": "x"}]):
-        samples.deliver(tmp_path, "mysql_feed", samples.messages([mysql_change("c", pos, after=row)]))
+        delivery = samples.messages([mysql_change("c", pos, after=row)], first_id=pos)
+        samples.deliver(tmp_path, "mysql_feed", delivery)
         mirror.start(site.job, site.mysql).awaitTermination()
         files.append(set(mirror.read().inputFiles()))
 
@@ -161,13 +162,14 @@ def test_a_sql_view_over_two_tables_publishes_just_the_differences(spark, tmp_pa
         "a": Capture(site.user_log, USERS, site.from_user_snapshot),
         "b": Capture(site.mysql, USERS),
     }
-    view = SqlView(spark, site.folder("view"), query.format("{}", a="a", b="b"), captures, independent_by)
+    named = query.format("{}", a="a", b="b")
+    view = SqlView(spark, site.folder("view"), named, captures, independent_by)
     for delivery in tables["user_changes"][:200], tables["user_changes"][200:]:
         samples.deliver(tmp_path, "user_changes", delivery)
         view.start(site.job).awaitTermination()
 
-    mirrors = {"a": JOBS["mirror_table"](spark, tmp_path), "b": JOBS["json_feed_mirror"](spark, tmp_path)}
-    direct = spark.sql(query.replace("{}", "{{}}"), **mirrors)
+    a, b = (JOBS[name](spark, tmp_path) for name in ("mirror_table", "json_feed_mirror"))
+    direct = spark.sql(query.replace("{}", "{{}}"), a=a, b=b)
     expected = rows_of(direct.groupBy(direct.columns).count())
     signed = F.sum(F.when(F.col("is_add"), 1).otherwise(-1) * F.col("copies")).alias("net")
     summed = view.changes().groupBy(direct.columns).agg(signed).where("net <> 0")

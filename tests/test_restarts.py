@@ -67,7 +67,7 @@ def test_shuffled_deliveries_with_repeated_batches(spark, tmp_path, table, name)
     assert_matches_sql(result, name, data_dir, ignore=any_copy)
 
 
-def test_a_failure_between_two_sinks_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_failure_between_sinks_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch):
     append = BatchTable.append
 
     def fail_at_topics(table, rows, batch_id):
@@ -89,7 +89,8 @@ def test_a_restart_reads_neither_the_snapshot_nor_old_records_again(spark, tmp_p
     site = Site(spark, samples.write_tables(tmp_path, tables), tmp_path / "work")
     mirror = Mirror(spark, site.folder("users"), USERS)
     mirror.start(site.job, site.user_log, site.from_user_snapshot).awaitTermination()
-    samples.deliver(tmp_path, "user_changes", [record(2, "c", 2, after=(2, "Bo")), record(3, "d", 3)])
+    delivery = [record(2, "c", 2, after=(2, "Bo")), record(3, "d", 3)]
+    samples.deliver(tmp_path, "user_changes", delivery)
     for _ in range(2):
         mirror.start(site.job, site.user_log, site.from_user_snapshot).awaitTermination()
 
@@ -113,10 +114,10 @@ def test_the_first_starting_position_is_kept(spark, tmp_path):
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     site = Site(spark, samples.write_tables(tmp_path, {}), tmp_path / "work")
     mirror = Mirror(spark, site.folder("users"), USERS)
-    query = mirror.start(Job(spark, site.folder("state"), interval="100 milliseconds"), site.user_log)
+    query = mirror.start(Job(spark, site.folder("state"), "100 milliseconds"), site.user_log)
     try:
         for number in 1, 2:
-            samples.deliver(tmp_path, "user_changes", [record(number, "c", number, after=(number,))])
+            samples.deliver(tmp_path, "user_changes", [record(number, "c", number, (), (number,))])
             query.processAllAvailable()
             assert mirror.read().count() == number
     finally:

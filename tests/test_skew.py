@@ -22,7 +22,7 @@ def skewed(spark):
     """Rows of which a third have the key 7, and another third no key."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 1000)
     value = F.when(F.col("id") % 5 != 0, F.hash("id").cast("long"))
-    return spark.range(ROWS).select(key.alias("key"), F.struct("id").alias("at"), value.alias("value"))
+    return spark.range(ROWS).select(key, F.struct("id"), value).toDF("key", "at", "value")
 
 
 def largest_task_share(frame) -> float:
@@ -54,7 +54,8 @@ def test_a_timeline_planned_on_other_rows_is_still_right(skewed):
     timeline = Timeline(skewed, ["key"], "at")
     sparse = skewed.where("key = 7 AND (at.id < 10 OR at.id > 29990)")
     counted = timeline.scan(sparse, before=earlier(F.sum, F.lit(1)))
-    assert [before for _, before in rows_of(counted, "at", "before")] == [None, *range(1, sparse.count())]
+    counts = [before for _, before in rows_of(counted, "at", "before")]
+    assert counts == [None, *range(1, sparse.count())]
 
 
 def test_without_hot_keys_a_timeline_is_one_shuffle(spark):
@@ -72,7 +73,7 @@ def test_a_lookup_equals_a_left_join_but_spreads_hot_keys(spark, skewed, many_ta
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, skewed, many_tasks):
     table = spark.range(500).toDF("key")
-    small, large = (skewed.join(broadcast_if_small(table, limit), "key") for limit in (10_000, 1000))
+    small, large = (skewed.join(broadcast_if_small(table, limit), "key") for limit in (9999, 999))
     assert "BroadcastHashJoin" in physical_plan(small)
     assert "Broadcast" not in physical_plan(large)
     assert small.count() == large.count()
