@@ -127,14 +127,15 @@ def split_statement(ddl: Column, db: Column) -> Column:
     )
 
 
-def _option(match: _Match, pattern: str) -> Column:
-    """The first group of ``pattern`` among a column's options, outside quotes; else null."""
-    outside_quotes = rf"(?is)\A(?:{_QUOTED}|[^'\"`])*?"
-    return F.nullif(F.regexp_extract(match["options"], outside_quotes + pattern, 1), F.lit(""))
+def _option(match: _Match, keyword: str, value: str) -> Column:
+    """The ``value`` after ``keyword`` among a column's options, outside quotes; else null."""
+    option = rf"\b{keyword}\s+"
+    pattern = rf"(?is)\A(?:{_QUOTED}|(?!{option})[^'\"`])*+{option}({value})"
+    return F.nullif(F.regexp_extract(match["options"], pattern, 1), F.lit(""))
 
 
 def _default(match: _Match) -> Column:
-    literal = _option(match, rf"\bDEFAULT\s+({_QUOTED}|-?[\d.]+)")
+    literal = _option(match, "DEFAULT", rf"{_QUOTED}|-?[\d.]+")
     content = F.regexp_replace(literal, r"(?s)\A['\"](.*)['\"]\z", "$1")
     return F.regexp_replace(content, r"'(')|\\(.)", "$1$2")
 
@@ -144,7 +145,7 @@ def _key_columns(match: _Match) -> Column:
         first_name = r"\A\s*`?((?<=`)[^`]+|[\w$]+)"
         return F.transform(match.items("key"), lambda item: F.regexp_extract(item, first_name, 1))
     own_name = F.coalesce(match.name("to"), match.name("column"))
-    return F.when(_option(match, r"\b(PRIMARY\s+KEY)\b").isNotNull(), F.array(own_name))
+    return F.when(_option(match, "PRIMARY", "KEY").isNotNull(), F.array(own_name))
 
 
 def _edit(action: str, match: _Match, part: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from changeflow.operators.changelog import ORDER
-from changeflow.session import materialized
+from changeflow.session import materialized, shuffle_partitions
 
 # A hot key is cut into pieces of a quarter of a task's fair share, so that they pack evenly.
 _PIECES_PER_TASK = 4
@@ -25,7 +25,7 @@ def _sample_cuts(points: DataFrame) -> list[Row]:
 
     There are about ``_PIECES_PER_TASK`` per shuffle partition at most, whatever the data's size.
     """
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(points.sparkSession)
     total = points.count()
     if total == 0:
         return []

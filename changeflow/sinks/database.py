@@ -7,10 +7,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from changeflow.operators.changelog import DELETED, ORDER
 from changeflow.sinks.tables import BatchTable, KeyedTable
@@ -30,6 +31,25 @@ class UpsertTarget(Protocol):
         """The table's rows."""
 
 
+def _quoted(connection: JavaObject, name: str) -> str:
+    quote = connection.getMetaData().getIdentifierQuoteString().strip()
+    return quote + name.replace(quote, quote * 2) + quote
+
+
+@contextmanager
+def _dropped_afterwards(connection: JavaObject, stage: str) -> Iterator[None]:
+    """Drop the staging table that this write made, whether or not the write succeeds."""
+    try:
+        yield
+    finally:
+        try:
+            connection.rollback()
+            connection.createStatement().executeUpdate(f"DROP TABLE {stage}")
+            connection.commit()
+        except Py4JJavaError:
+            logger.warning("could not drop the staging table %s", stage)
+
+
 @dataclass(frozen=True)
 class JdbcTable(UpsertTarget):
     """A table in a database that every executor can reach.
@@ -48,21 +68,28 @@ class JdbcTable(UpsertTarget):
     max_connections: int = 16
 
     def read(self) -> DataFrame:
-        """The table over one connection. ``read_database_table`` reads a large one in parallel."""
-        return self.spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
+        """The table's rows, read in parallel ranges if its key begins with a number."""
+        whole = self._open(self.table)
+        first = next(f for f in whole.schema if f.name.lower() == self.key[0].lower())
+        if not isinstance(first.dataType, NumericType):
+            return whole
+        with self._connection() as connection:
+            key = _quoted(connection, first.name)
+        bounds = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {self.table}) bounds"
+        lowest, highest = (int(bound or 0) for bound in self._open(bounds).first())
+        return self._open(self.table, first.name, lowest, highest, self.max_connections)
 
     def apply(self, actions: DataFrame, batch_id: int) -> None:
         # Staging columns are numbered, which sidesteps each database's rules for quoting and case.
         names = [name for name in actions.columns if name not in (DELETED, ORDER)]
         staged = {name: f"C{number}" for number, name in enumerate([DELETED, *names])}
-        as_declared = {name.lower(): name for name in self.read().columns}
+        as_declared = {name.lower(): name for name in self._open(self.table).columns}
         stage = f"changeflow_{uuid.uuid4().hex[:16]}"
 
-        with self._connection() as connection, self._dropped_afterwards(connection, stage):
+        with self._connection() as connection, _dropped_afterwards(connection, stage):
             self._load(actions, staged, stage)
-            quote = connection.getMetaData().getIdentifierQuoteString().strip()
-            source = {name: f"{quote}{column}{quote}" for name, column in staged.items()}
-            target = {name: f"{quote}{as_declared[name.lower()]}{quote}" for name in names}
+            source = {name: _quoted(connection, column) for name, column in staged.items()}
+            target = {name: _quoted(connection, as_declared[name.lower()]) for name in names}
             staged_key = ", ".join(source[name] for name in self.key)
             same_key = " AND ".join(f"s.{source[k]} = {self.table}.{target[k]}" for k in self.key)
 
@@ -80,6 +107,9 @@ class JdbcTable(UpsertTarget):
             )
             connection.commit()
 
+    def _open(self, table: str, *ranges: str | int) -> DataFrame:
+        return self.spark.read.jdbc(self.url, table, *ranges, properties=dict(self.properties))
+
     def _load(self, actions: DataFrame, staged: Mapping[str, str], stage: str) -> None:
         rows = actions.withColumn(DELETED, F.col(DELETED).cast("int"))
         writer = rows.select(*(F.col(name).alias(to) for name, to in staged.items())).write
@@ -92,7 +122,7 @@ class JdbcTable(UpsertTarget):
         writer.jdbc(self.url, stage, properties=dict(self.properties))
 
     @contextmanager
-    def _connection(self) -> Iterator:
+    def _connection(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
@@ -105,19 +135,6 @@ class JdbcTable(UpsertTarget):
             connection.rollback()
             connection.close()
 
-    @staticmethod
-    @contextmanager
-    def _dropped_afterwards(connection, stage: str) -> Iterator[None]:
-        try:
-            yield
-        finally:
-            try:
-                connection.rollback()
-                connection.createStatement().executeUpdate(f"DROP TABLE {stage}")
-                connection.commit()
-            except Py4JJavaError:
-                logger.warning("could not drop the staging table %s", stage)
-
 
 class StandInTable(UpsertTarget):
     """A Parquet table that behaves like a :class:`JdbcTable`, for running without a database."""

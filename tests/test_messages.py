@@ -92,6 +92,12 @@ def test_images_keep_their_values_and_types(decode):
     assert exactly(text) == exactly(image)
 
 
+def test_a_very_long_text_full_of_escapes_passes_whole(decode):
+    image = {"note": '{"a": 1.0, "b": "\\"} ' * 100_000, "salary": 250.0}
+    (text,) = column(decode([with_after(json.dumps(image))]), F.to_json("after"))
+    assert text == json.dumps(image, separators=(",", ":"))
+
+
 def test_oracle_positions_are_numbers_and_names_ignore_case(decode):
     def change(**source):
         names = {"db": "orcl", "schema": "Ods", "table": "t"}
