@@ -7,7 +7,7 @@ from changeflow.functions.temporal import MICROS_PER_HOUR, period_number
 from changeflow.operators.monitoring import with_lag
 from changeflow.session import materialized
 
-#: The ``table_name`` under which a feed as a whole is judged.
+#: The ``table_name`` under which a feed as a whole is reported.
 ALL_TABLES = "*"
 
 _SERIES = ["feed", "table_name"]

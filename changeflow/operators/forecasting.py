@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.temporal import MICROS_PER_DAY, MICROS_PER_HOUR, instant, period_number
@@ -31,16 +31,13 @@ _CHANGES_FOR_OWN_RHYTHM = 5000
 _PRIOR_WEIGHTS = {"bias": -1.0, "activity": 0.5, "recent": 0.0, "idle": 0.0, "deleted": -3.0}
 
 
-def forecast_volume(changes: DataFrame, start: datetime, training_weeks: int) -> DataFrame:
-    """Each table's ``forecast`` and ``actual`` hourly changes in the week after the training weeks.
+def _weekly_slots(changes: DataFrame, first_hour: Column, weeks: int) -> DataFrame:
+    """Counts per table and hour of the week (``slot``).
 
-    The forecast is the table's weekly load times an hour-of-day share times a day-of-week share.
-    Bursts are clipped before the shares are learnt, and a quiet table borrows the server's shares.
+    ``load`` is the sum over the training weeks, ``steady`` the same with a burst clipped, and
+    ``actual`` the count in the week after.
     """
-    if training_weeks < 2:
-        raise ValueError("telling bursts from rhythm takes at least two training weeks")
-    trained_hours = training_weeks * _HOURS_PER_WEEK
-    first_hour = period_number(instant(start), MICROS_PER_HOUR)
+    trained_hours = weeks * _HOURS_PER_WEEK
     hour, count = F.col("hour"), F.col("count")
     hourly = (
         changes.withColumn("hour", period_number(F.col("changed_at"), MICROS_PER_HOUR) - first_hour)
@@ -50,47 +47,70 @@ def forecast_volume(changes: DataFrame, start: datetime, training_weeks: int) ->
     )
     trained = F.when(hour < trained_hours, count).otherwise(0)
     rest = F.sum(trained) - F.max(trained)
-    ceiling = F.ceil(_BURST_FACTOR * rest / (training_weeks - 1)) + _BURST_MARGIN
-    slots = hourly.groupBy(*TABLE, (hour % _HOURS_PER_WEEK).cast("int").alias("slot")).agg(
+    ceiling = F.ceil(_BURST_FACTOR * rest / (weeks - 1)) + _BURST_MARGIN
+    return hourly.groupBy(*TABLE, (hour % _HOURS_PER_WEEK).cast("int").alias("slot")).agg(
         F.sum(trained).alias("load"),
         (rest + F.least(F.max(trained), ceiling)).alias("steady"),
         F.sum(count - trained).alias("actual"),
     )
-    slots = materialized(slots, "weekly-slots")
 
-    slot, steady = F.col("slot"), F.col("steady")
-    hour_of_day, day_of_week = slot % 24, (slot / 24).cast("int")
 
-    def rhythm(part: Column, parts: int) -> Column:
+def _hour_of_day() -> Column:
+    return F.col("slot") % 24
+
+
+def _day_of_week() -> Column:
+    return (F.col("slot") / 24).cast("int")
+
+
+def _rhythm() -> Column:
+    """An aggregate of slots: their steady load by hour of day, by day of week and in total."""
+
+    def sums(part: Column, parts: int) -> Column:
+        steady = F.col("steady")
         return F.array(*(F.sum(F.when(part == n, steady).otherwise(0)) for n in range(parts)))
 
-    profile = F.struct(
-        rhythm(hour_of_day, 24).alias("hours"),
-        rhythm(day_of_week, 7).alias("days"),
-        F.sum(steady).alias("total"),
+    return F.struct(
+        sums(_hour_of_day(), 24).alias("hours"),
+        sums(_day_of_week(), 7).alias("days"),
+        F.sum("steady").alias("total"),
     )
+
+
+def forecast_volume(changes: DataFrame, start: datetime, training_weeks: int) -> DataFrame:
+    """Each table's ``forecast`` and ``actual`` hourly changes in the week after the training weeks.
+
+    The forecast is the table's weekly load times an hour-of-day share times a day-of-week share.
+    Bursts are clipped before the shares are learnt, and a quiet table borrows the server's shares.
+    """
+    if training_weeks < 2:
+        raise ValueError("telling bursts from rhythm takes at least two training weeks")
+    first_hour = period_number(instant(start), MICROS_PER_HOUR)
+    slots = materialized(_weekly_slots(changes, first_hour, training_weeks), "weekly-slots")
     tables = slots.groupBy(*TABLE).agg(
-        profile.alias("own"),
+        _rhythm().alias("own"),
         F.sum("load").alias("load"),
-        F.map_from_entries(F.collect_list(F.struct(slot, "actual"))).alias("actuals"),
+        F.map_from_entries(F.collect_list(F.struct("slot", "actual"))).alias("actuals"),
     )
     own, server = F.col("own"), F.col("server")
     trust = own["total"] / (own["total"] + _CHANGES_FOR_OWN_RHYTHM)
 
     def share(name: str, part: Column) -> Column:
-        shares = [F.get(of[name], part) / of["total"] for of in (own, server)]
-        return trust * shares[0] + (1 - trust) * shares[1]
+        own_share, server_share = (F.get(of[name], part) / of["total"] for of in (own, server))
+        return trust * own_share + (1 - trust) * server_share
 
     weekly = F.greatest(own["total"], _LEAST_LOAD_SHARE * F.col("load")) / training_weeks
+    forecast = weekly * share("hours", _hour_of_day()) * share("days", _day_of_week())
+    hour = first_hour + training_weeks * _HOURS_PER_WEEK + F.col("slot")
     return (
         tables.where(F.col("load") > 0)
-        .withColumn("server", slots.agg(profile.alias("server")).scalar())
+        .withColumn("server", slots.agg(_rhythm().alias("server")).scalar())
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))))
         .select(
             *TABLE,
-            F.timestamp_seconds((first_hour + trained_hours + slot) * 3600).alias("hour_start"),
-            F.coalesce(F.try_element_at("actuals", slot), F.lit(0)).alias("actual"),
-            (weekly * share("hours", hour_of_day) * share("days", day_of_week)).alias("forecast"),
+            F.timestamp_seconds(hour * 3600).alias("hour_start"),
+            F.coalesce(F.try_element_at("actuals", "slot"), F.lit(0)).alias("actual"),
+            forecast.alias("forecast"),
         )
     )
 
@@ -138,7 +158,7 @@ def change_likelihood(
 
     The model learns from the last horizon before the cutoff, given what came before that. Only
     counts per distinct feature value leave Spark. ``changed`` is what really happened afterwards,
-    for judging the score; it has no part in it.
+    for testing the score; it has no part in it.
     """
     at = F.col("changed_at")
 

@@ -1,8 +1,8 @@
 """Converting temporal, decimal and unsigned columns to types that any consumer can read."""
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +51,7 @@ class Conversions:
         decimals_as_double: Turn ``DECIMAL`` into the nearest double.
         unsigned_as_long: Turn ``BIGINT UNSIGNED`` into the signed integer with the same bits.
         strict_times: Fail on a ``TIME`` that is no time of day, instead of giving null.
+        own_rules: Conversions of your own by upper-case type name. They take precedence.
     """
 
     date_format: str | None = None
@@ -61,12 +62,13 @@ class Conversions:
     decimals_as_double: bool = False
     unsigned_as_long: bool = False
     strict_times: bool = False
+    own_rules: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, str | None], **flags: bool) -> "Conversions":
         """Read ``format.*`` settings. Values are trimmed, and empty ones take the default."""
-        given = {field: (settings.get(name) or "").strip() for name, field in _SETTINGS.items()}
-        return cls(**{field: value for field, value in given.items() if value}, **flags)
+        given = {name: (settings.get(setting) or "").strip() for setting, name in _SETTINGS.items()}
+        return cls(**{name: value for name, value in given.items() if value}, **flags)
 
     def check(self, spark: SparkSession) -> None:
         """Raise ``ValueError`` for a bad pattern or zone, by trying them on a constant."""
@@ -84,6 +86,8 @@ class Conversions:
     def convert(self, value: Column, data_type: DataType, type_name: str) -> Column:
         """One column after its rule. A temporal column in an unexpected form becomes null."""
         sql_type = _base_type(type_name)
+        if sql_type in self.own_rules:
+            return self.own_rules[sql_type](value)
         match sql_type, data_type:
             case "DATE", DateType():
                 clock = temporal.clock_from_days(F.unix_date(value))
@@ -175,7 +179,8 @@ def temporal_fields(changes: DataFrame, catalog: DataFrame, conversions: Convers
         .agg(F.min_by(F.upper("type_name"), "column_id").alias("sql_type"))
     )
     listed = changes.join(broadcast_if_small(columns), ["db", "table_name"]).select(
-        *("msg_id", "db", "table_name", "column_name", "sql_type"),
+        "msg_id",
+        *columns.columns,
         F.try_element_at(js.members(F.col("after")), "column_name").alias("value"),
     )
     value = F.col("value")

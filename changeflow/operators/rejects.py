@@ -34,6 +34,14 @@ def without_reasons(changes: DataFrame, *reasons: str) -> DataFrame:
     return changes.where(is_usable() | ~F.col("reject_reason").isin(*reasons))
 
 
+def fail_on(changes: DataFrame, *reasons: str) -> DataFrame:
+    """Make the query fail at the first row that is rejected for one of ``reasons``."""
+    reason = F.col("reject_reason")
+    problem = F.raise_error(F.concat(reason, F.lit(": "), lossless_json(F.col("raw"))))
+    checked = F.when(reason.isin(*reasons), problem).otherwise(reason)
+    return changes.withColumn("reject_reason", checked)
+
+
 def in_scope(changes: DataFrame, condition: Column) -> DataFrame:
     """Keep rows that meet ``condition``, and rejects that are too damaged to tell."""
     return changes.where(F.coalesce(condition, ~is_usable()))

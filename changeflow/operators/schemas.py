@@ -51,25 +51,29 @@ def integer_key(image: Column, key_columns: Column) -> Column:
     return F.regexp_substr(joined, F.lit(r"\A[^?]+\z"))
 
 
-def drift_report(changes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How the members of each table's new rows compare with its catalogued columns.
-
-    ``status`` is the first that applies of ``unlisted``, ``never_seen``, ``sometimes_missing``,
-    ``mixed_types`` and ``ok``. Tables without any new row are left out.
-    """
+def _member_tallies(changes: DataFrame) -> DataFrame:
+    """How often, and when, each table's new rows had each member with each JSON type."""
     members = changes.where(F.col("after").isNotNull()).select(
         *TABLE,
         "changed_at",
         F.posexplode_outer(js.members(F.col("after"))).alias("index", "column_name", "value"),
     )
-    tallies = members.groupBy(*TABLE, "column_name", js.kind(F.col("value")).alias("kind")).agg(
+    return members.groupBy(*TABLE, "column_name", js.kind(F.col("value")).alias("kind")).agg(
         F.count("*").alias("values"),
         # Each image is counted at its first member, or at the one row that an empty image has.
         F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("images"),
         F.min("changed_at").alias("first_seen"),
         F.max("changed_at").alias("last_seen"),
     )
-    tallies = materialized(tallies, "member-tallies")
+
+
+def drift_report(changes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How the members of each table's new rows compare with its catalogued columns.
+
+    ``status`` is the first that applies of ``unlisted``, ``never_seen``, ``sometimes_missing``,
+    ``mixed_types`` and ``ok``. Tables without any new row are left out.
+    """
+    tallies = materialized(_member_tallies(changes), "member-tallies")
     listed = catalog.select(
         F.col("db_name").alias("db"), "table_name", "column_name", F.lit(True).alias("listed")
     )

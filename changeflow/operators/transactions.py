@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.columns import all_of, fields
 from changeflow.functions.json_values import lossless_json
 from changeflow.operators.graphs import connected_components
-from changeflow.operators.skew import Timeline, earlier, lookup
+from changeflow.operators.skew import Timeline, broadcast_if_small, earlier, lookup
 from changeflow.session import materialized
 from changeflow.sources.messages import payload_digest
 
@@ -64,9 +64,9 @@ def apply_groups(
     large_files = materialized(sizes.where(F.col("count") > max_task_changes), "large-files")
     if large_files.isEmpty():
         return _groups_in_memory(touches)
-    return _groups_in_memory(touches.join(large_files, "log_file", "left_anti")).unionByName(
-        _groups_distributed(touches.join(large_files, "log_file", "left_semi"))
-    )
+    large_files = broadcast_if_small(large_files)
+    in_small, in_large = (touches.join(large_files, "log_file", how) for how in ("anti", "semi"))
+    return _groups_in_memory(in_small).unionByName(_groups_distributed(in_large))
 
 
 def _groups_in_memory(touches: DataFrame) -> DataFrame:

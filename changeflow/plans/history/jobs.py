@@ -107,7 +107,7 @@ def enrich_changes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow updates of a user's id to the last one, so that old references can be repaired."""
+    """Follow updates of a user's id to the last one, so that rows with old ids can be repaired."""
     moves = lineage.key_moves(Site(spark, data_dir).user_changes(), USERS.key)
     return moves.withColumnRenamed("delivery_id", "record_id")
 

@@ -2,14 +2,14 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators import anomalies, forecasting, monitoring
 from changeflow.plans.site import USERS, Site
 from changeflow.streaming.monitors import ActivitySpans, HourlyCounts
 
-#: Models learn from this many weeks, counted from the start, and are judged on the next.
+#: Models learn from this many weeks, counted from the start, and are tested on the next.
 TRAINING_START, TRAINING_WEEKS = datetime(2023, 1, 2, tzinfo=UTC), 3
 
 
@@ -80,12 +80,10 @@ def feed_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag hours of both feeds that suggest mass deletes, runaway updates or broken capture."""
     site = Site(spark, data_dir)
 
-    def labelled(changes: DataFrame, feed: str, table_name) -> DataFrame:
-        return _without_snapshot_reads(changes).select(
-            F.lit(feed).alias("feed"),
-            table_name.alias("table_name"),
-            *("op", "changed_at", "source_ts_ms", "arrived_at"),
-        )
+    def labelled(changes: DataFrame, feed: str, table_name: Column) -> DataFrame:
+        series = F.lit(feed).alias("feed"), table_name.alias("table_name")
+        times = ["changed_at", "source_ts_ms", "arrived_at"]
+        return _without_snapshot_reads(changes).select(*series, "op", *times)
 
     mysql = labelled(site.mysql_changes(), "mysql", F.concat_ws(".", "db", "table_name"))
     oracle = labelled(site.oracle_changes(), "oracle", F.col("full_name"))

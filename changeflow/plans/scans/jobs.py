@@ -19,6 +19,7 @@ from changeflow.plans.site import (
     Site,
 )
 from changeflow.sinks.exports import export_snapshots, export_typed_changes
+from changeflow.sources.base import BINLOG_POSITION
 from changeflow.sources.messages import BareMessages, drop_empty
 from changeflow.streaming.feeds import start_decoded_feed
 from changeflow.streaming.startup import FromTimestamp, Startup
@@ -51,7 +52,7 @@ def mysql_change_scan(spark: SparkSession, data_dir: str, work_dir: str | None =
     site = Site(spark, data_dir, work_dir)
     output = site.output("changes")
     start_decoded_feed(site.job, site.mysql, output).awaitTermination()
-    columns = ["db", "table_name", "op", "log_file", "log_pos", "log_row", "changed_at"]
+    columns = ["db", "table_name", "op", *BINLOG_POSITION, "changed_at"]
     return output.read().select(_delivery_as("msg_id"), *columns, *_images_as_text())
 
 
@@ -76,11 +77,8 @@ def typed_cdc_table(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def _user_changes_from(site: Site, startup: Startup) -> DataFrame:
     output = site.output("changes")
     start_decoded_feed(site.job, site.user_log, output, startup).awaitTermination()
-    return output.read().select(
-        _delivery_as("record_id"),
-        *("op", "log_file", "log_pos", "log_row"),
-        *_both_images(USERS.schema.names),
-    )
+    images = _both_images(USERS.schema.names)
+    return output.read().select(_delivery_as("record_id"), "op", *BINLOG_POSITION, *images)
 
 
 def start_initial(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeflow import storage
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -44,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
@@ -53,15 +55,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialized(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``frame`` now and keep it as a table in the shared folder.
+    """Compute ``frame`` now and keep it as a table in the shared folder until the run ends.
 
     That cuts its lineage and survives lost executors. Unlike a checkpoint, it also tells the
     planner the true size, by which it decides between a broadcast and a shuffled join.
     """
-    path = scratch_folder(frame.sparkSession, purpose)
+    spark = frame.sparkSession
+    path = storage.temporary_folder(spark, shared_folder(spark), purpose)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

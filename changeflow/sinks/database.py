@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from changeflow.operators.changelog import DELETED, ORDER
+from changeflow.operators.changelog import DELETED, ORDER, live_rows
+from changeflow.operators.skew import lookup
 from changeflow.sinks.tables import BatchTable, KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -54,8 +55,8 @@ def _dropped_afterwards(connection: JavaObject, stage: str) -> Iterator[None]:
 class JdbcTable(UpsertTarget):
     """A table in a database that every executor can reach.
 
-    Executors load the actions into a staging table in parallel, ``batch_size`` rows per round
-    trip over at most ``max_connections``. The database then applies them with two set-based
+    Executors load the actions into a staging table in parallel, ``batch_size`` rows at a
+    time over at most ``max_connections``. The database then applies them with two set-based
     statements in one transaction, so its readers see all of a batch or none of it.
     """
 
@@ -152,5 +153,7 @@ class StandInTable(UpsertTarget):
     def read(self) -> DataFrame:
         if self._touched.last_batch() is None:
             return self._original.stored()
-        untouched = self._original.stored().join(self._touched.stored(), list(self.key), "anti")
-        return self._touched.read().unionByName(untouched)
+        original, touched = self._original.stored(), self._touched.state()
+        # The key is not enforced, so any number of original rows can share one.
+        marked = lookup(original, touched.select(*self.key, DELETED), self.key, F.struct("*"))
+        return live_rows(touched).unionByName(marked.where(F.col(DELETED).isNull()).drop(DELETED))

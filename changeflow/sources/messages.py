@@ -135,7 +135,7 @@ class Messages(ChangeSource):
     def _frame(
         parsed: DataFrame, own_columns: list[str], has_source: Column, **source: Column
     ) -> DataFrame:
-        """Judge parsed messages. ``source`` columns are null where the source is unusable."""
+        """Classify parsed messages. ``source`` columns are null where the source is unusable."""
         known_op = F.coalesce(F.col("op").isin(*OPERATIONS), F.lit(False))
         payload = F.col("payload")
         reason = (
@@ -147,10 +147,10 @@ class Messages(ChangeSource):
             .when(F.array_distinct(F.json_object_keys(payload)) == F.lit(["ts_ms"]), "heartbeat")
             .otherwise("bad_op")
         )
-        judged = with_computed(
+        classified = with_computed(
             parsed, _has_source=has_source, reject_reason=F.when(~(known_op & has_source), reason)
         )
-        return judged.select(
+        return classified.select(
             *own_columns,
             F.col("msg_id").alias("delivery_id"),
             *(F.when(F.col("_has_source"), value).alias(name) for name, value in source.items()),

@@ -59,3 +59,12 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.close()
     if not files.rename(draft, location):
         raise OSError(f"could not publish {path}")
+
+
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """A new, unused path in ``parent``. What is written there is removed when the run ends."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return f"{path}/data"

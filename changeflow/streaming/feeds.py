@@ -17,6 +17,7 @@ from changeflow.operators.changelog import null_if_absent, require_key, retracti
 from changeflow.operators.normalize import Conversions, normalize_changes, times_out_of_range
 from changeflow.operators.rejects import (
     NO_CONTENT,
+    fail_on,
     is_usable,
     rejected,
     usable,
@@ -44,14 +45,18 @@ def start_compact_feed(
     startup: Startup = EARLIEST,
     table: TableSpec | None = None,
     topic: str | None = None,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Publish changes as compact messages, which name their table as their topic does.
 
     Without a ``table`` the whole feed is published, with no row schemas. All messages go to
-    ``topic`` if one is given. Null payloads, which only mark a key as deleted, are skipped.
+    ``topic`` if one is given. Null payloads, which only mark a key as deleted, are skipped. A
+    ``strict`` job fails on a topic that names no table, instead of setting the record aside.
     """
     changes = without_reasons(startup.open(job, source, table), "null_payload")
     changes = envelopes.label_by_topic(changes)
+    if strict:
+        changes = fail_on(changes, "bad_topic")
     return sink.start(job, _messages(changes, envelopes.compact_envelope(changes), topic))
 
 

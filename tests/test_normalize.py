@@ -56,6 +56,7 @@ def converted(spark, conversions, type_name, literal):
         (PLAIN_TYPES, "BIGINT UNSIGNED", "18446744073709551616", None),
         (ISO, "BIGINT UNSIGNED", "18446744073709551615", 2**64 - 1),
         (PLAIN_TYPES, "YEAR", "1999", 1999),
+        (Conversions(own_rules={"YEAR": lambda year: year % 100}), "year(4)", "1999", 99),
     ],
 )
 def test_a_value_is_converted_by_its_source_type(spark, conversions, type_name, literal, expected):

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from changeflow.model import TableSpec
 from changeflow.plans.catalog import ready_jobs
 from changeflow.plans.site import TEACHERS, USERS, Site
-from changeflow.sinks.messages import JsonLines, KafkaTopics, TopicFolders
+from changeflow.sinks.messages import Console, JsonLines, KafkaTopics, TopicFolders
 from changeflow.sinks.tables import VersionedTable
 from changeflow.sources.feeds import LineFeed
 from changeflow.sources.messages import MySqlMessages
+from changeflow.streaming.feeds import start_compact_feed
 from changeflow.streaming.mirrors import EvolvingMirror, Mirror, WarehouseTable
 from changeflow.streaming.multi_table import DatabaseMirror
 from changeflow.streaming.views import Capture, SqlView
@@ -54,6 +55,13 @@ def test_a_compact_feed_has_plain_lines_and_a_quarantine(spark, tmp_path):
     assert rows_of(rejects, record_id, "reason") == [("2", "bad_topic"), ("3", "bad_op")]
 
 
+def test_a_strict_feed_fails_on_a_short_topic(spark, odd_dir, tmp_path):
+    site = Site(spark, odd_dir, tmp_path)
+    with pytest.raises(Exception, match="bad_topic: .*record_id"):
+        start_compact_feed(site.job, site.user_log, Console(1), strict=True).awaitTermination()
+    start_compact_feed(site.job, site.user_log, Console(1)).awaitTermination()
+
+
 def test_every_landed_message_is_in_the_output_or_the_quarantine(spark, odd_dir, tmp_path):
     site = Site(spark, odd_dir, tmp_path)
     landed = JOBS["resumable_feed"](spark, odd_dir, tmp_path).select("msg_id")
