@@ -12,8 +12,8 @@ from changeflow.session import build_session
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in ready_jobs().items():
-        print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in ready_jobs().items()}
+    print("\n".join(f"{name:33}{text.replace('``', '')}" for name, text in summaries.items()))
 
 
 def _run(arguments: argparse.Namespace) -> None:

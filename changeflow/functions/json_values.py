@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     FractionalType,
     IntegralType,
-    LongType,
     StringType,
     StructType,
+    TimestampNTZType,
+    TimestampType,
     VariantType,
 )
 
+from changeflow.functions import temporal
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _ZERO_FRACTION = r"\.0++(?=[\s,\]}])"
 _WHOLE_FRACTION = rf"\d{{1,15}}{_ZERO_FRACTION}"
+# Everything up to and including the next whole number with a fraction that is not in a string.
 _THROUGH_WHOLE_FRACTION = (
     rf'\G(?:{_STRING}|[^"\d]++|(?!{_WHOLE_FRACTION})\d[\d.eE+-]*+)*+{_WHOLE_FRACTION}'
 )
@@ -81,37 +86,57 @@ def kind(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(found, F.lit("number")))
 
 
-def typed(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type``; null if its JSON type or its size does not fit."""
-    if isinstance(data_type, VariantType):
-        return F.when(has_value(value), value)
-    if isinstance(data_type, IntegralType):
-        # By way of its digits, which takes a fraction of the time of a cast from variant.
-        number = F.to_json(value).try_cast(data_type.simpleString())
-        return F.when(F.schema_of_variant(value) == "BIGINT", number)
-    if isinstance(data_type, StringType):
-        return value.try_cast(STRICT_STRING).cast("string")
-    converted = value.try_cast(data_type.simpleString())
-    if isinstance(data_type, FractionalType):
-        return F.when(kind(value) == "number", converted)
-    if isinstance(data_type, BooleanType):
-        return F.when(kind(value) == "boolean", converted)
-    return converted
-
-
 def integer(value: Column) -> Column:
     """A number written without quotes, fraction or exponent that fits 64 bits; else null."""
-    return typed(value, LongType())
+    # By way of its digits, which takes a fraction of the time of a cast from variant.
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).cast("long"))
 
 
 def string(value: Column) -> Column:
     """The content of a JSON string; null for any other value."""
-    return typed(value, StringType())
+    return value.try_cast(STRICT_STRING).cast("string")
+
 
+def typed(value: Column, data_type: DataType) -> Column:
+    """A variant as ``data_type``; null if its JSON type or its size does not fit.
 
-def text(value: Column) -> Column:
-    """A string's content, null for null, and otherwise JSON text without spacing."""
-    return value.cast("string")
+    A date may be an epoch day and a timestamp epoch milliseconds. Either may be ISO text, which
+    for an instant must be in UTC.
+    """
+    converted = value.try_cast(data_type)
+    match data_type:
+        case VariantType():
+            return F.when(has_value(value), value)
+        case StringType():
+            return string(value)
+        case IntegralType():
+            return integer(value).try_cast(data_type)
+        case FractionalType():
+            return F.when(kind(value) == "number", converted)
+        case BooleanType():
+            return F.when(kind(value) == "boolean", converted)
+        case DateType():
+            return F.coalesce(temporal.clock_from_days(integer(value)).cast("date"), converted)
+        case TimestampNTZType():
+            return F.coalesce(temporal.clock_from_millis(integer(value)), converted)
+        case TimestampType():
+            from_text = temporal.instant_from_utc_text(string(value))
+            return F.coalesce(temporal.instant_from_millis(integer(value)), from_text)
+    return converted
+
+
+def member_text(value: Column, document: Column, section: Column, name: Column) -> Column:
+    """The ``value`` of ``section.name`` in a document: a string's content, or else JSON text.
+
+    A variant sorts members and rounds integers of over 38 digits. Values where that can show are
+    copied from the document instead, unless the copy would differ in content.
+    """
+    text = value.cast("string")
+    path = F.concat(F.lit("$."), section, F.lit("['"), name, F.lit("']"))
+    copy = F.call_function("get_json_object", document, path)
+    may_differ = F.substring(F.schema_of_variant(value), 1, 3).isin("OBJ", "ARR", "DOU")
+    is_faithful = F.to_json(F.try_parse_json(_keep_fractions(copy))) == text
+    return F.when(may_differ & is_faithful, copy).otherwise(text)
 
 
 def members(value: Column) -> Column:

@@ -134,15 +134,12 @@ def column_changes(changes: DataFrame, **labels: Column) -> DataFrame:
         _old=js.members(F.col("before")),
         _labels=F.struct(*(column.alias(name) for name, column in labels.items())),
     )
-    pairs = updates.select(
-        "msg_id",
-        "_digest",
-        "_labels",
-        "_old",
-        F.explode(js.members(F.col("after"))).alias("column_name", "_new"),
-    )
+    pairs = updates.select("*", F.explode(js.members(F.col("after"))).alias("column_name", "_new"))
     old, new = F.try_element_at("_old", "column_name"), F.col("_new")
-    values = js.text(old).alias("old_value"), js.text(new).alias("new_value")
+    values = (
+        js.member_text(value, F.col("payload"), F.lit(image), F.col("column_name")).alias(name)
+        for value, image, name in [(old, "before", "old_value"), (new, "after", "new_value")]
+    )
     return (
         pairs.where(F.to_json(old) != F.to_json(new))
         .groupBy("_digest", "_labels", "column_name", *values)

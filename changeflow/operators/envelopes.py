@@ -102,21 +102,21 @@ def section_members(messages: DataFrame) -> DataFrame:
     """One row per bare message and member of its ``before``, ``after`` or ``source``.
 
     ``value_type`` is the JSON type, so ``1`` and ``"1"`` stay apart. ``value_text`` is a string's
-    content or else JSON text, in which the members of a nested object are sorted by name.
+    content or else JSON text without spacing.
     """
     sections = (
         F.struct(F.lit(name).alias("section"), js.members(F.col(name)).alias("members"))
         for name in ("before", "after", "source")
     )
+    section, field, value = F.col("section"), F.col("field"), F.col("value")
     return (
-        messages.select("msg_id", F.inline(F.array(*sections)))
-        .select("msg_id", "section", F.explode_outer("members").alias("field", "value"))
-        .where(F.col("field").isNotNull())
+        messages.select("msg_id", "payload", F.inline(F.array(*sections)))
+        .select("*", F.explode("members").alias("field", "value"))
         .select(
             "msg_id",
-            "section",
-            "field",
-            js.kind(F.col("value")).alias("value_type"),
-            js.text(F.col("value")).alias("value_text"),
+            section,
+            field,
+            js.kind(value).alias("value_type"),
+            js.member_text(value, F.col("payload"), section, field).alias("value_text"),
         )
     )

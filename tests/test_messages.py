@@ -126,6 +126,27 @@ def test_members_are_listed_with_their_json_types(decode):
     ]
 
 
+def test_member_text_keeps_the_order_and_all_digits(decode):
+    texts = ['{"z":1.0,"a":[{"y":2,"x":null}]}', "1234567890" * 5, "[0.12345678901234567890123]"]
+    payloads = [with_after(f'{{"value": {text.replace(",", " , ")}}}') for text in texts]
+    payloads += [with_after('{"it\'s": [1]}'), with_after('{"twice": [1], "twice": [2]}')]
+    members = envelopes.section_members(decode(payloads, BareMessages)).where("section = 'after'")
+    assert column(members.sort("msg_id"), "value_text") == [*texts, "[1]", "[2]"]
+
+
+def test_dates_and_times_are_read_as_numbers_or_as_text(decode):
+    table = replace(USERS, columns="id int, day date, clock timestamp_ntz, moment timestamp")
+    images = [
+        {"day": 19428, "clock": 1678588200000, "moment": 1678588200000},
+        {"day": "2023-03-12", "clock": "2023-03-12T02:30:00", "moment": "2023-03-12T02:30:00Z"},
+        {"day": "0000-00-00", "clock": 1.5, "moment": "2023-03-12 02:30:00"},
+    ]
+    rows = decode((mysql_change("c", 4, after=image) for image in images), table=table)
+    shown = rows.selectExpr("string(after.day)", "string(after.clock)", "unix_millis(after.moment)")
+    expected = ("2023-03-12", "2023-03-12 02:30:00", 1678588200000)
+    assert rows_of(shown) == [(None, None, None), expected, expected]
+
+
 def test_a_new_row_is_told_by_its_old_image_and_not_its_operation(decode):
     cases = [("r", None), ("c", None), ("u", {}), ("u", {"id": None}), ("d", {"id": 1})]
     changes = decode(mysql_change(op, 4, before) for op, before in cases)

@@ -33,9 +33,15 @@ def test_jobs_shuffle_no_more_than_they_must_and_stay_in_the_jvm(spark, odd_dir,
     assert not re.search("Python|Arrow|Pandas|Window|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["capture_filter", "insert_only", "column_change_audit"])
-def test_a_payload_is_parsed_once_however_many_filters_follow(spark, odd_dir, name):
-    assert physical_plan(JOBS[name](spark, odd_dir)).count("parseJson") == 1
+@pytest.mark.parametrize(
+    ("name", "nested_copies"),
+    [("capture_filter", 0), ("insert_only", 0), ("route_by_table", 0), ("column_change_audit", 2)],
+)
+def test_a_payload_is_parsed_once_however_many_filters_follow(spark, odd_dir, name, nested_copies):
+    """The audit goes back to the payload only to copy an old or new value that is nested."""
+    plan = physical_plan(JOBS[name](spark, odd_dir))
+    assert plan.count("parseJson(concat(") == 1
+    assert plan.count("parseJson") == 1 + nested_copies
 
 
 def test_position_and_time_filters_reach_the_scan(spark, odd_dir):
