@@ -22,6 +22,9 @@ from changeflow.sinks.layout import in_folders, with_folder_columns
 
 #: The first and last batch that one committed folder covers.
 Span = tuple[int, int]
+Scan = Callable[[Sequence[Span]], DataFrame]
+
+_FIRST_BATCH = (0, 0)
 
 
 class BatchTable:
@@ -150,6 +153,7 @@ class MergeTable(BatchTable):
     on each ``key`` separately. A merge then writes only the combined batch, so its cost does not
     grow with the table. Every ``fan_in`` batches, recent folders are combined into one, and so on
     upwards: a row is rewritten a logarithmic number of times, and readers open few folders.
+    The first batch, which usually holds a whole table, is rewritten only by :meth:`compact`.
     """
 
     def __init__(
@@ -178,19 +182,20 @@ class MergeTable(BatchTable):
         while batch_id and batch_id % (width * self.fan_in) == 0:
             width *= self.fan_in
         if width > 1:
-            earlier = self._spans(batch_id - 1)
-            self._fold([span for span in earlier if span[0] >= batch_id - width])
+            recent = [span for span in self._spans(batch_id - 1) if span[0] >= batch_id - width]
+            self._fold([span for span in recent if span != _FIRST_BATCH])
         super().append(rows, batch_id)
 
     def state(
         self, upto: int | None = None, among: DataFrame | None = None, **folders: object
     ) -> DataFrame:
         """The table's content, optionally as of a batch, or only for the keys in ``among``."""
-        spans = self._spans(upto)
-        rows = self._scan(spans, **folders)
-        if among is not None:
-            rows = matching(rows, among, self.key)
-        return self.combine(rows) if len(spans) > 1 else rows
+
+        def scan(spans: Sequence[Span]) -> DataFrame:
+            rows = self._scan(spans, **folders)
+            return rows if among is None else matching(rows, among, self.key)
+
+        return self._combined(self._spans(upto), scan)
 
     def compact(self, keep: Column | None = None) -> None:
         """Combine all folders into one, so that reading the table is a plain scan.
@@ -210,9 +215,12 @@ class MergeTable(BatchTable):
         folders = (f"{self.path}/{self._read_commit(span)['folder']}" for span in spans)
         return [*map(self._commit_file, spans), *folders]
 
+    def _combined(self, spans: Sequence[Span], scan: Scan) -> DataFrame:
+        return self.combine(scan(spans)) if len(spans) > 1 else scan(spans)
+
     def _fold(self, spans: Sequence[Span], keep: Column | None = None) -> None:
         if len(spans) > 1:
-            rows = self.combine(self._scan(spans))
+            rows = self._combined(spans, self._scan)
             self._commit(rows if keep is None else rows.where(keep), (spans[0][0], spans[-1][1]))
 
 
@@ -226,6 +234,13 @@ class KeyedTable(MergeTable):
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **layout):
         super().__init__(spark, path, key, lambda rows: last_per_key(rows, key), **layout)
 
+    def load(self, snapshot: DataFrame) -> None:
+        """Write a snapshot's actions as batch 0, unless that is done. Later batches supersede them.
+
+        They are one per key already, so they go to storage without a shuffle.
+        """
+        self._commit(snapshot, _FIRST_BATCH, notes="snapshot")
+
     def read(self, upto: int | None = None, **folders: object) -> DataFrame:
         """The table's rows."""
         return live_rows(self.state(upto, **folders))
@@ -244,3 +259,10 @@ class KeyedTable(MergeTable):
             states[1] = self.combine(states[-1].unionByName(states[1]))
         weighted = (live_rows(rows).withColumn("_weight", F.lit(w)) for w, rows in states.items())
         return reduce(DataFrame.unionByName, weighted)
+
+    def _combined(self, spans: Sequence[Span], scan: Scan) -> DataFrame:
+        if len(spans) < 2 or self._read_commit(spans[0])["notes"] != "snapshot":
+            return super()._combined(spans, scan)
+        # While the changed keys are few enough for Spark to broadcast, the snapshot is just read.
+        unchanged = scan(spans[:1]).join(scan(spans[1:]), self.key, "anti")
+        return super()._combined(spans[1:], scan).unionByName(unchanged)

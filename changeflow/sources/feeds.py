@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import storage
+from changeflow.session import shuffle_partitions
 
 MESSAGE_SCHEMA = "msg_id bigint, topic string, msg_key string, payload string, arrived_at timestamp"
 
+_BATCH_BYTES_PER_PARTITION = 256 << 20
+
 
 class Feed(Protocol):
     """Rows with a declared schema."""
@@ -30,7 +33,9 @@ class Feed(Protocol):
 class FileFeed(Feed):
     """A single file, or a folder that receives new files.
 
-    ``options`` go to Spark's reader; ``maxBytesPerTrigger`` bounds the size of a batch.
+    ``options`` go to Spark's reader. Unless they set a limit per trigger, a stream works through a
+    backlog in batches sized to the session's shuffle partitions. Each then fits the executors'
+    disks, and a failure costs one of them.
     """
 
     path: str
@@ -41,13 +46,15 @@ class FileFeed(Feed):
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.load(self.path, self.format, self.schema, **self.options)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        path = self.path
+    def stream(self, spark: SparkSession, bounded: bool = True) -> DataFrame:
+        path, options = self.path, dict(self.options)
+        if bounded and not any(name.lower().endswith("pertrigger") for name in options):
+            options["maxBytesPerTrigger"] = shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION
         if self.fixed_size(spark) is not None:
             # A stream wants a folder or a pattern, so name the file by a pattern for it alone.
             folder, slash, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path).rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return spark.readStream.load(path, self.format, self.schema, **self.options)
+        return spark.readStream.load(path, self.format, self.schema, **options)
 
     def fixed_size(self, spark: SparkSession) -> int | None:
         return storage.file_size(spark, self.path)

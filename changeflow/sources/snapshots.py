@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import storage
+from changeflow.functions.columns import field_names
 from changeflow.functions.json_values import lossless_json
 from changeflow.model import TableSpec
 from changeflow.operators.positions import Point
@@ -29,7 +31,7 @@ class Snapshot:
     server: str = "snapshot"
 
     @classmethod
-    def save(cls, rows: DataFrame, path: str, table: TableSpec, resume_at: Point) -> "Snapshot":
+    def save(cls, rows: DataFrame, path: str, table: TableSpec, resume_at: Point) -> Self:
         """Write ``rows`` to a new folder and record the log position beside them.
 
         Note the position *before* reading the table. The ranges of a parallel read see different
@@ -40,14 +42,14 @@ class Snapshot:
         return cls(path, table, resume_at)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, table: TableSpec) -> "Snapshot":
+    def load(cls, spark: SparkSession, path: str, table: TableSpec) -> Self:
         """The snapshot that :meth:`save` completed at ``path``."""
         return cls(path, table, storage.read_json(spark, f"{path}/{_POSITION_FILE}"))
 
     def rows(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
-        """The table's rows."""
+        """The table's rows. As a stream they are one batch, so no change is sent ahead of them."""
         feed = FileFeed(self.path, self.table.columns)
-        return feed.stream(spark) if streaming else feed.read(spark)
+        return feed.stream(spark, bounded=False) if streaming else feed.read(spark)
 
     def export(self, spark: SparkSession) -> DataFrame:
         """The rows as snapshot reads with a lossless JSON image, a shape that all tables share.
@@ -66,35 +68,32 @@ class Snapshot:
             sum(F.col(name).isNull().cast("int") for name in names).alias("null_count"),
         )
 
-    def changes_like(self, log: DataFrame) -> DataFrame:
-        """The rows as changes that can be united with ``log``, and streaming if it is.
+    def changes_like(self, log: DataFrame, streaming: bool = False) -> DataFrame:
+        """The rows as changes with the columns of ``log``, null where a snapshot has nothing.
 
-        Position fields that ``resume_at`` leaves out are null, as is ``delivery_id``. Nulls sort
-        first, so these changes precede everything logged from that point on.
+        That goes for ``delivery_id``, and for position fields that ``resume_at`` leaves out. Nulls
+        sort first, so these changes precede everything logged from that point on.
         """
         position = (
             F.lit(self.resume_at.get(field.name)).cast(field.dataType).alias(field.name)
             for field in log.schema["position"].dataType
         )
-        names = {
-            "topic": f"{self.server}.{self.table.db}.{self.table.name}",
-            "db": self.table.db,
-            "schema_name": self.table.owner,
-            "table_name": self.table.name,
+        known = {
+            "topic": F.lit(f"{self.server}.{self.table.db}.{self.table.name}"),
+            "db": F.lit(self.table.db),
+            "schema_name": F.lit(self.table.owner),
+            "table_name": F.lit(self.table.name),
+            "op": F.lit("r"),
+            "position": F.struct(*position),
+            "after": F.struct(*field_names(log, "after")),
         }
-        return self.rows(log.sparkSession, log.isStreaming).select(
-            *(F.lit(value).alias(name) for name, value in names.items() if name in log.columns),
-            F.lit(None).cast("long").alias("delivery_id"),
-            F.lit("r").alias("op"),
-            F.struct(*position).alias("position"),
-            F.lit(None).cast("timestamp").alias("changed_at"),
-            F.lit(None).cast(self.table.schema).alias("before"),
-            F.struct(*self.table.schema.names).alias("after"),
+        return self.rows(log.sparkSession, streaming).select(
+            *(known.get(c.name, F.lit(None).cast(c.dataType)).alias(c.name) for c in log.schema)
         )
 
     def followed_by(self, log: DataFrame) -> DataFrame:
-        """The snapshot's rows and the changes of ``log``, as one change frame."""
-        return log.unionByName(self.changes_like(log), allowMissingColumns=True)
+        """The snapshot's rows and the changes of ``log``, as one change frame or stream."""
+        return log.union(self.changes_like(log, log.isStreaming))
 
 
 def read_database_table(

@@ -35,10 +35,6 @@ class Job:
         """The records that :meth:`for_each_batch` set aside, as ``reason`` and ``record``."""
         return BatchTable(self.spark, f"{self.state_dir}/quarantine")
 
-    @property
-    def _checkpoint(self) -> str:
-        return f"{self.state_dir}/checkpoint"
-
     def remember(self, name: str, compute: Callable[[], Any]) -> Any:
         """Compute a small JSON value at the first start, and return that one ever after."""
         path = f"{self.state_dir}/{name}.json"
@@ -47,28 +43,28 @@ class Job:
         return storage.read_json(self.spark, path)
 
     def start(self, writer: DataStreamWriter, commit_logs: Sequence[str] = ()) -> StreamingQuery:
-        """Start ``writer``, or resume it from the saved progress.
-
-        ``commit_logs`` are where the outputs note which batch numbers they hold. A job without
-        saved progress numbers its batches from 0 again, so such an output would skip them all.
-        """
-        if not storage.exists(self.spark, self._checkpoint):
-            for log in commit_logs:
-                if storage.list_names(self.spark, log):
-                    raise ValueError(f"{log} was not written by the job in {self.state_dir}")
+        """Start ``writer``, or resume it. ``commit_logs`` are where its outputs note batches."""
+        self._claim(commit_logs)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", f"{self.state_dir}/checkpoint")
+        return writer.trigger(**trigger).start()
 
     def for_each_batch(
-        self, stream: DataFrame, handle: BatchHandler, outputs: Sequence[BatchTable]
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        outputs: Sequence[BatchTable],
+        load: Callable[[], None] | None = None,
     ) -> StreamingQuery:
-        """Pass each batch to ``handle``, which writes it to ``outputs``.
+        """Pass each batch and its number to ``handle``, which writes it to ``outputs``.
 
+        ``load`` writes a snapshot as batch 0 beforehand; the stream's batches then count from 1.
         If the stream has a ``rejected`` column, the rows that have a value in it go to the
         quarantine instead. The batch is cached, so several writes decode it only once.
         """
 
-        def run(batch: DataFrame, batch_id: int) -> None:
+        def run(batch: DataFrame, stream_batch_id: int) -> None:
+            batch_id = stream_batch_id + 1 if load else stream_batch_id
             accepted = batch.persist()
             try:
                 if "rejected" in batch.columns:
@@ -79,6 +75,25 @@ class Job:
             finally:
                 batch.unpersist()
 
-        return self.start(
-            stream.writeStream.foreachBatch(run), [output.commit_log for output in outputs]
-        )
+        self._claim([output.commit_log for output in outputs])
+        if load:
+            load()
+        return self.start(stream.writeStream.foreachBatch(run))
+
+    def _claim(self, commit_logs: Sequence[str]) -> None:
+        """Make sure that the outputs hold this job's batches, all of them and no others.
+
+        Batches are told by their numbers. An output that another job has written would skip this
+        one's, and a new output of a resumed job would lack the earlier ones.
+        """
+
+        def refuse(foreign: list[str]) -> None:
+            if foreign:
+                raise ValueError(f"{foreign[0]} was not written by the job in {self.state_dir}")
+
+        def at_first_start() -> Sequence[str]:
+            refuse([log for log in commit_logs if storage.list_names(self.spark, log)])
+            return commit_logs
+
+        claimed = self.remember("outputs", at_first_start)
+        refuse([log for log in commit_logs if log not in claimed])

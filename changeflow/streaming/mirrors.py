@@ -1,13 +1,14 @@
 """Jobs that keep a keyed copy of one source table.
 
-Each batch is reduced to its last action per key and merged into a :class:`KeyedTable`, while
-unusable records go to the job's quarantine. Actions carry their place in the log, so delivery
-order, redeliveries, batch boundaries and restarts have no effect on the copy.
+A snapshot is loaded once. Then each batch is reduced to its last action per key and merged into a
+:class:`KeyedTable`, while unusable records go to the job's quarantine. Actions carry their place in
+the log, so delivery order, redeliveries, batch boundaries and restarts have no effect on the copy.
 """
 
 import re
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -33,8 +34,9 @@ class Mirror:
 
     def start(self, job: Job, source: ChangeSource, startup: Startup = EARLIEST) -> StreamingQuery:
         """Start following ``source``, or resume from the job's saved progress."""
-        changes = startup.open(job, source, self.table)
-        return job.for_each_batch(self._actions(changes), self._merge, [self.target])
+        snapshot, changes = startup.open_apart(job, source, self.table)
+        load = None if snapshot is None else partial(self._load, snapshot)
+        return job.for_each_batch(self._actions(changes), self._merge, [self.target], load)
 
     def read(self) -> DataFrame:
         """The copy as of the last complete batch."""
@@ -43,6 +45,9 @@ class Mirror:
     def _actions(self, changes: DataFrame) -> DataFrame:
         return actions_and_rejects(changes, self.table.key)
 
+    def _load(self, snapshot: DataFrame) -> None:
+        self.target.load(self._actions(snapshot).drop("rejected"))
+
     def _merge(self, actions: DataFrame, batch_id: int) -> None:
         self.target.merge(actions, batch_id)
 
@@ -134,6 +139,10 @@ class PartialUpdateMirror(Mirror):
         }
         return actions.withColumns(cells).drop("_written")
 
+    def _load(self, snapshot: DataFrame) -> None:
+        # An update leaves some of a snapshot row's values in force, so it cannot supersede the row.
+        self.target.append(self._actions(snapshot).drop("rejected"), 0)
+
     def _last_per_column(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.table.key).agg(
             *(F.max_by(name, F.col(name)[ORDER]).alias(name) for name in self._values),
@@ -161,7 +170,7 @@ class EvolvingMirror(Mirror):
         if columns is None:
             return rows
 
-        def stored(member: str):
+        def stored(member: str) -> Column:
             name = self.column_for(member)
             return F.col(name) if name in rows.columns else F.lit(None).cast("variant")
 
@@ -185,6 +194,9 @@ class EvolvingMirror(Mirror):
         members = F.when(~F.col(DELETED), js.members(F.col("logged_after")))
         return actions_and_rejects(changes, self.table.key, _members=members)
 
+    def _load(self, snapshot: DataFrame) -> None:
+        raise ValueError("a mirror without declared columns needs its snapshot reads in the feed")
+
     def _merge(self, actions: DataFrame, batch_id: int) -> None:
         names = actions.select(F.explode(F.map_keys("_members"))).distinct()
         found = sorted(name for (name,) in names.take(self.max_columns + 1))

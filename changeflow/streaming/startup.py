@@ -21,6 +21,12 @@ class Startup(Protocol):
     def open(self, job: Job, source: ChangeSource, table: TableSpec | None = None) -> DataFrame:
         """The stream of changes from the starting point on, of one table or of all."""
 
+    def open_apart(
+        self, job: Job, source: ChangeSource, table: TableSpec
+    ) -> tuple[DataFrame | None, DataFrame]:
+        """The same changes in two parts: the snapshot as a batch, if any, and the stream after."""
+        return None, self.open(job, source, table)
+
 
 @dataclass(frozen=True)
 class Earliest(Startup):
@@ -34,17 +40,24 @@ class Earliest(Startup):
 class Initial(Startup):
     """Load a snapshot, and follow the log from where it was taken, with no gap or overlap.
 
-    The snapshot is part of the first batch. The job's saved progress therefore covers it, and a
-    restart does not load it again.
+    Mirrors load the snapshot before they start the stream. In a feed it is part of the first
+    batch, and so covered by the saved progress. Either way a restart does not read it again.
     """
 
     snapshot: Snapshot
 
     def open(self, job: Job, source: ChangeSource, table: TableSpec | None = None) -> DataFrame:
-        log = source.stream(job.spark, table or self.snapshot.table)
-        return self.snapshot.followed_by(
-            source.where(log, positions.at_or_after(self.snapshot.resume_at))
-        )
+        return self.snapshot.followed_by(self._log(job, source, table or self.snapshot.table))
+
+    def open_apart(
+        self, job: Job, source: ChangeSource, table: TableSpec
+    ) -> tuple[DataFrame, DataFrame]:
+        log = self._log(job, source, table)
+        return self.snapshot.changes_like(log), log
+
+    def _log(self, job: Job, source: ChangeSource, table: TableSpec) -> DataFrame:
+        log = source.stream(job.spark, table)
+        return source.where(log, positions.at_or_after(self.snapshot.resume_at))
 
 
 @dataclass(frozen=True)

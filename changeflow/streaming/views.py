@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions import json_values as js
-from changeflow.functions.columns import all_of, any_of, matching
+from changeflow.functions.columns import all_of, matching
 from changeflow.model import IMAGES, TableSpec
-from changeflow.operators.changelog import DELETED, ORDER, actions, actions_and_rejects
+from changeflow.operators.changelog import DELETED, actions, actions_and_rejects, live_rows
 from changeflow.operators.rejects import reject_unless, rejected
+from changeflow.operators.selection import project
 from changeflow.operators.skew import lookup
 from changeflow.session import materialized
 from changeflow.sinks.tables import KeyedTable, MergeTable
@@ -51,12 +52,19 @@ class GroupedSummary:
 
     def start(self, job: Job, source: ChangeSource, startup: Startup = EARLIEST) -> StreamingQuery:
         """Start following ``source``, or resume from the job's saved progress."""
-        stream = actions_and_rejects(startup.open(job, source, self.table), self.table.key)
-        needed = dict.fromkeys([*self.table.key, *self.groups, self.measure])
+        snapshot, changes = startup.open_apart(job, source, self.table)
+        key = self.table.key
+        needed = list(dict.fromkeys([*key, *self.groups, self.measure]))
+
+        def load() -> None:
+            self._mirror.load(actions(project(snapshot, needed, key), key))
+            self._summarize(0)
+
         return job.for_each_batch(
-            stream.select(*needed, DELETED, ORDER, "rejected"),
+            actions_and_rejects(project(changes, needed, key), key),
             self._update,
             [self._mirror, self._value_counts, self._summary],
+            None if snapshot is None else load,
         )
 
     def read(self) -> DataFrame:
@@ -65,6 +73,9 @@ class GroupedSummary:
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         self._mirror.merge(batch, batch_id)
+        self._summarize(batch_id)
+
+    def _summarize(self, batch_id: int) -> None:
         effect = self._mirror.effect_of(batch_id).select(*self.groups, self.measure, _WEIGHT)
         self._value_counts.merge(effect, batch_id)
 
@@ -198,14 +209,24 @@ class SqlView:
 
     def start(self, job: Job) -> StreamingQuery:
         """Start following the tables, or resume. A faulty query is refused at once."""
-        schemas = {name: capture.table.schema for name, capture in self.tables.items()}
-        self._run({name: self.spark.createDataFrame([], schemas[name]) for name in schemas})
-        streams = []
+        snapshots, streams = {}, []
         for name, capture in self.tables.items():
-            changes = capture.startup.open(job, capture.source, capture.table)
-            streams.append(_pack(actions_and_rejects(changes, capture.table.key), name))
+            key = capture.table.key
+            snapshot, changes = capture.startup.open_apart(job, capture.source, capture.table)
+            if snapshot is None:
+                snapshot = capture.source.read(self.spark, capture.table).limit(0)
+            snapshots[name] = actions(snapshot, key)
+            streams.append(_pack(actions_and_rejects(changes, key), name))
+        self._run({name: live_rows(rows) for name, rows in snapshots.items()})
+
+        def load() -> None:
+            for name, mirror in self._mirrors.items():
+                mirror.load(snapshots[name])
+            self._publish(0)
+
         united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
-        return job.for_each_batch(united, self._update, [*self._mirrors.values(), self._result])
+        outputs = [*self._mirrors.values(), self._result]
+        return job.for_each_batch(united, self._update, outputs, load)
 
     def read(self) -> DataFrame:
         """The current result: each distinct row with its number of ``copies``."""
@@ -228,15 +249,11 @@ class SqlView:
         return self.spark.sql(f"WITH {bound} SELECT * FROM (\n{query}\n)", **tables)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            from_log = any_of(F.col(n)[ORDER]["delivery_id"].isNotNull() for n in self.tables)
-            self._publish(batch.where(~from_log), 0)
-            batch = batch.where(from_log)
-        self._publish(batch, batch_id + 1)
-
-    def _publish(self, batch: DataFrame, version: int) -> None:
         for name, mirror in self._mirrors.items():
-            mirror.merge(_unpack(batch, name), version)
+            mirror.merge(_unpack(batch, name), batch_id)
+        self._publish(batch_id)
+
+    def _publish(self, version: int) -> None:
         tables = {name: mirror.read(version) for name, mirror in self._mirrors.items()}
         affected = None
         if version > 0 and self._result.key:

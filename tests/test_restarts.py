@@ -9,6 +9,7 @@ import pytest
 from changeflow.plans.catalog import ready_jobs
 from changeflow.plans.site import USERS, Site
 from changeflow.sinks.tables import BatchTable
+from changeflow.sources import feeds
 from changeflow.streaming.job import Job
 from changeflow.streaming.mirrors import Mirror
 from changeflow.streaming.startup import Latest
@@ -94,8 +95,8 @@ def test_a_restart_reads_neither_the_snapshot_nor_old_records_again(spark, tmp_p
     for _ in range(2):
         mirror.start(site.job, site.user_log, site.from_user_snapshot).awaitTermination()
 
-    assert mirror.target.last_batch() == 1
-    assert rows_of(mirror.target.batch(1), "id") == [(2,)]
+    assert mirror.target.last_batch() == 2
+    assert rows_of(mirror.target.batches(), "_batch", "id") == [(0, 1), (2, 2)]
     assert rows_of(mirror.read(), "id", "name") == [(1, "Ada"), (2, "Bo")]
     assert rows_of(site.job.quarantine.stored(), "reason") == [("bad_op",), ("no_key",)]
 
@@ -111,6 +112,17 @@ def test_the_first_starting_position_is_kept(spark, tmp_path):
     assert rows_of(mirror.read(), "id") == [(3,)]
 
 
+def test_a_backlog_is_worked_through_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "_BATCH_BYTES_PER_PARTITION", 1)
+    tables = samples.odd_tables(seed=4)
+    data_dir = samples.write_tables(tmp_path, {**tables, "user_changes": []})
+    for start in range(9):
+        samples.deliver(data_dir, "user_changes", tables["user_changes"][start::9])
+    totals = JOBS["stream_city_totals"](spark, data_dir, tmp_path)
+    assert_matches_sql(totals, "stream_city_totals", data_dir)
+    assert BatchTable(spark, f"{tmp_path}/city_totals/summary").last_batch() == 10
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     site = Site(spark, samples.write_tables(tmp_path, {}), tmp_path / "work")
     mirror = Mirror(spark, site.folder("users"), USERS)
@@ -124,9 +136,11 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
         query.stop()
 
 
-def test_a_job_without_progress_refuses_a_target_that_has_batches(spark, odd_dir, tmp_path):
+def test_progress_and_target_must_belong_together(spark, odd_dir, tmp_path):
     site = Site(spark, odd_dir, tmp_path)
     mirror = Mirror(spark, site.folder("users"), USERS)
     mirror.start(site.job, site.user_log).awaitTermination()
     with pytest.raises(ValueError, match="was not written by"):
         mirror.start(Job(spark, site.folder("other_state")), site.user_log)
+    with pytest.raises(ValueError, match="was not written by"):
+        Mirror(spark, site.folder("other_users"), USERS).start(site.job, site.user_log)

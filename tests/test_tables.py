@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.plans.history import jobs
 from changeflow.sinks.tables import BatchTable, DailyTable, KeyedTable, VersionedTable
-from tests.compare import rows_of
+from tests.compare import physical_plan, rows_of
 
 
 def actions(spark, *rows):
@@ -60,11 +60,27 @@ def test_folders_are_combined_as_batches_pile_up(spark, tmp_path):
 
     for path in map(Path, table.superseded()):
         shutil.rmtree(path) if path.is_dir() else path.unlink()
-    assert sorted(file.name for file in tmp_path.glob("_commits/[0-9]*")) == ["0-7", "10-10", "8-9"]
+    commits = {file.name for file in tmp_path.glob("_commits/[0-9]*")}
+    assert commits == {"0-0", "1-7", "8-9", "10-10"}
     table.merge(actions(spark, (1, 10, False)), 10)
     assert dict(table.read().collect()) == expected
 
 
+def test_a_snapshot_is_neither_shuffled_nor_rewritten_while_few_keys_change(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], fan_in=2)
+    table.load(actions(spark, (1, 0, False), (2, 0, False), (3, 0, False)))
+    table.merge(actions(spark, (1, 5, True), (2, 6, False)), 1)
+    assert "Exchange hashpartitioning" not in physical_plan(table.read())
+    for batch in range(2, 5):
+        table.merge(actions(spark, (1, batch, False)), batch)
+    assert set(table.batch(0).inputFiles()) < set(table.read().inputFiles())
+
+    before = rows_of(table.read())
+    table.compact()
+    assert rows_of(table.read()) == before == [(2, 6), (3, 0)]
+    assert "Exchange" not in physical_plan(table.read())
+
+
 def test_a_tombstone_holds_until_it_is_purged(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.merge(actions(spark, (1, 5, True), (2, 50, True), (3, 1, False)), 0)
