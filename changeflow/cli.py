@@ -1,4 +1,4 @@
-"""The command line: start a described job, or list and run the ready-made ones."""
+"""The command line: start a described job, run a ready-made one, or inspect a table."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from pathlib import Path
 from changeflow.config import start_job
 from changeflow.plans.catalog import ready_jobs
 from changeflow.session import build_session
+from changeflow.sinks.tables import BatchTable
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -32,6 +33,11 @@ def _start(arguments: argparse.Namespace) -> None:
     start_job(build_session(arguments.file.stem), **description).awaitTermination()
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    for path in BatchTable(build_session(), arguments.table).superseded():
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("changeflow", description="Change data capture on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -48,6 +54,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--work-dir", help="where the job keeps its outputs and its progress")
     run.add_argument("--output", help="a new folder for the result; by default a sample is shown")
     run.set_defaults(command=_run)
+
+    superseded = commands.add_parser("superseded", help="list what a table no longer needs")
+    superseded.add_argument("table", help="a folder that has a _commits folder")
+    superseded.set_defaults(command=_superseded)
     return parser
 
 

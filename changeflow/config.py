@@ -21,7 +21,7 @@ from changeflow.sinks.database import JdbcTable
 from changeflow.sinks.folders import OutputFolder
 from changeflow.sinks.messages import Console, JsonLines, KafkaTopics, MessageSink, TopicFolders
 from changeflow.sources.base import ChangeSource
-from changeflow.sources.feeds import FileFeed, KafkaFeed, LineFeed
+from changeflow.sources.feeds import Feed, FileFeed, KafkaFeed, LineFeed
 from changeflow.sources.messages import MySqlMessages, OracleMessages
 from changeflow.sources.records import FlatRecords
 from changeflow.sources.snapshots import Snapshot
@@ -49,16 +49,15 @@ def _table(key: Sequence[str] = ("id",), **spec: Any) -> TableSpec:
     return TableSpec(key=tuple(key), **spec)
 
 
-def _source(table: TableSpec | None, type: str, via: str = "parquet", **feed: Any) -> ChangeSource:
-    def records() -> ChangeSource:
-        return FlatRecords.at(table=table, **feed)
+def _feed(via: str = "parquet", **settings: Any) -> Feed:
+    transports = {"parquet": FileFeed, "lines": LineFeed, "kafka": KafkaFeed}
+    return _choose("source.via", via, transports)(**settings)
 
-    def messages(server: Callable[..., ChangeSource]) -> Callable[[], ChangeSource]:
-        transports = {"parquet": FileFeed, "lines": LineFeed, "kafka": KafkaFeed}
-        return lambda: server(_choose("source.via", via, transports)(**feed))
 
-    types = {"mysql": messages(MySqlMessages), "oracle": messages(OracleMessages)}
-    return _choose("source.type", type, {**types, "records": records})()
+def _source(table: TableSpec | None, type: str, **feed: Any) -> ChangeSource:
+    types = {"mysql": MySqlMessages, "oracle": OracleMessages, "records": FlatRecords}
+    source = _choose("source.type", type, types)
+    return FlatRecords.at(table=table, **feed) if source is FlatRecords else source(_feed(**feed))
 
 
 def _startup(spark: SparkSession, table: TableSpec | None, mode: str, **settings: Any) -> Startup:

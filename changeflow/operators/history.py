@@ -192,24 +192,19 @@ def join_as_of(
     Facts and changes are merged into one timeline, so no fact is paired with a key's versions.
     """
     key = list(on.values())
-    versions = actions(changes, key, _new=_new_state()).dropna(subset=key)
-    log_order = F.col(ORDER)
-    no_log_order = F.lit(None).cast(versions.schema[ORDER].dataType.toNullable())
 
-    def place(commit: Column, is_fact: bool, order: Column) -> Column:
-        parts = commit.alias("commit"), F.lit(is_fact).alias("is_fact"), order.alias("log")
-        return F.struct(*parts, F.col("_tie").alias("tie"))
+    def place(commit: Column, is_fact: bool, *identity: str) -> Column:
+        # Order within a commit is of no consequence. The hash lets a huge one be cut in pieces.
+        parts = {"commit": commit, "is_fact": F.lit(is_fact), "hash": F.xxhash64(*identity)}
+        return F.struct(*(part.alias(name) for name, part in parts.items())).alias("_place")
 
-    versions = versions.withColumn("_tie", F.lit(0).cast("long")).select(
+    steps = actions(changes, key, _new=_new_state()).dropna(subset=key)
+    versions = steps.select(
         *(F.col(name).alias(fact_name) for fact_name, name in on.items()),
-        place(log_order[commit_field], False, log_order).alias("_place"),
+        place(F.col(ORDER)[commit_field], False, ORDER),
         F.struct(ORDER, "_new").alias("_version"),
     )
-    # Facts add nothing to the aggregate, so ties among them are harmless. The hash only lets the
-    # facts of one huge commit be divided.
-    probes = facts.withColumn("_tie", F.xxhash64(*facts.columns)).withColumn(
-        "_place", place(F.col(commit_field), True, no_log_order)
-    )
+    probes = facts.select("*", place(F.col(commit_field), True, *facts.columns))
     merged = probes.unionByName(versions, allowMissingColumns=True)
     scanned = Timeline(merged, list(on), "_place").scan(
         merged, _version=earlier(F.max, F.col("_version"))

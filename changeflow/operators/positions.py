@@ -8,11 +8,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import fields
+from changeflow.functions.columns import field_names, fields
 
 Point = Mapping[str, int]
 
 
+def check_point(point: Point, changes: DataFrame) -> None:
+    """Raise ``ValueError`` unless ``point`` gives leading position fields in their order."""
+    names = field_names(changes, "position")
+    if list(point) != names[: len(point)]:
+        raise ValueError(f"{dict(point)} must give the first fields of {names}, in that order")
+
+
 def _compare(point: Point, on_tie: bool) -> Column:
     """Spell the comparison out field by field, which a Parquet scan can use to skip data."""
     result = F.lit(on_tie)

@@ -4,6 +4,7 @@ Hot keys are found from a sample. The sample only decides how work is divided: e
 processed, and the result is the same whichever keys it picks.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -80,9 +81,8 @@ class Timeline:
         """Plan for rows spread like those of ``like``, which is read twice and should be cheap."""
         self.key = list(key)
         self.order = order
-        point = F.struct(F.xxhash64(*key).alias("key"), F.col(order).alias("order"))
-        points = like.select(point.alias("point")).select("point.*")
-        self._point = point
+        self._point = F.struct(F.xxhash64(*key).alias("key"), F.col(order).alias("order"))
+        points = like.select(self._point.alias("point")).select("point.*")
         self._cuts = _sample_cuts(points)
         as_json = f"[{','.join(text for _, _, text in self._cuts)}]"
         self._bounds = F.from_json(F.lit(as_json), ArrayType(points.schema))
@@ -94,7 +94,7 @@ class Timeline:
         return bool(self._cuts)
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add a column per fold. The order must be non-null, and unique within a key."""
+        """Add a column per fold. The order must not be null; ties in it fall either way."""
         rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
         group = self.key
         if self.has_hot_keys:
@@ -140,7 +140,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Colu
     cuts = _sample_cuts(rows.select(key.alias("key"), F.lit(0).alias("order")))
     if not cuts:
         return rows.join(table, list(on), "left")
-    salts = F.when(key.isin({cut.key for cut in cuts}), len(cuts)).otherwise(1)
+    # Each key gets about as many salts as it has pieces, in powers of two to keep the cases few.
+    keys_by_salts = defaultdict(list)
+    for hot_key, pieces in Counter(cut.key for cut in cuts).items():
+        keys_by_salts[1 << pieces.bit_length()].append(hot_key)
+    salts = F.coalesce(*(F.when(key.isin(keys), n) for n, keys in keys_by_salts.items()), F.lit(1))
     scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [*on, "_salt"], "left").drop("_salt")

@@ -76,7 +76,7 @@ class Job:
                 batch.unpersist()
 
         self._claim([output.commit_log for output in outputs])
-        if load:
+        if load and any(output.last_batch() is None for output in outputs):
             load()
         return self.start(stream.writeStream.foreachBatch(run))
 

@@ -57,6 +57,7 @@ class Initial(Startup):
 
     def _log(self, job: Job, source: ChangeSource, table: TableSpec) -> DataFrame:
         log = source.stream(job.spark, table)
+        positions.check_point(self.snapshot.resume_at, log)
         return source.where(log, positions.at_or_after(self.snapshot.resume_at))
 
 

@@ -150,7 +150,8 @@ class JoinedView:
         parents = self._parents.batch(batch_id).select(*self._as_foreign_key())
         # Superseded versions match too. That only adds children, and saves combining them all.
         of_changed = self._children.stored(batch_id).join(parents, self.foreign_key, "left_semi")
-        return self._children.state(batch_id, among=changed.unionByName(of_changed))
+        affected = self._children.state(batch_id, among=changed.unionByName(of_changed))
+        return materialized(affected, "affected-children")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         for table, mirror in (self.child, self._children), (self.parent, self._parents):

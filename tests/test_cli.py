@@ -99,6 +99,7 @@ def test_the_other_kinds_run_on_a_json_feed(spark, odd_dir, tmp_path, kind, sett
     ("section", "mistake", "error"),
     [
         ("startup", {"mode": "newest"}, "startup.mode must be one of"),
+        ("startup", {"resume_at": {"log_pos": 4, "log_file": 1}}, "in that order"),
         ("table", {"keys": ["id"]}, "keys"),
         ("target", {"pth": "/elsewhere"}, "pth"),
     ],

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow import cli
 from changeflow.plans.history import jobs
 from changeflow.sinks.tables import BatchTable, DailyTable, KeyedTable, VersionedTable
 from tests.compare import physical_plan, rows_of
@@ -51,14 +52,15 @@ def test_any_text_can_name_a_folder(spark, tmp_path):
     assert rows_of(table.stored(name="../a=b")) == [("../a=b",)]
 
 
-def test_folders_are_combined_as_batches_pile_up(spark, tmp_path):
+def test_folders_are_combined_as_batches_pile_up(spark, tmp_path, capsys):
     table, expected = KeyedTable(spark, str(tmp_path), ["id"], fan_in=2), {}
     for batch in range(11):
         table.merge(actions(spark, (batch % 3, batch, False), (9, 20 - batch, False)), batch)
         assert batch == 0 or dict(table.read(upto=batch - 1).collect()) == expected
         expected |= {batch % 3: batch, 9: 20}
 
-    for path in map(Path, table.superseded()):
+    cli.main(["superseded", str(tmp_path)])
+    for path in map(Path, capsys.readouterr().out.splitlines()):
         shutil.rmtree(path) if path.is_dir() else path.unlink()
     commits = {file.name for file in tmp_path.glob("_commits/[0-9]*")}
     assert commits == {"0-0", "1-7", "8-9", "10-10"}
