@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from changeflow.model import TableSpec
 from changeflow.operators.normalize import Conversions
 from changeflow.operators.selection import OwnerTables
-from changeflow.sinks.database import JdbcTable
+from changeflow.sinks.connectors import CompactedTopic, WarehouseConnector
+from changeflow.sinks.database import JdbcTable, UpsertTarget
 from changeflow.sinks.folders import OutputFolder
 from changeflow.sinks.messages import Console, JsonLines, KafkaTopics, MessageSink, TopicFolders
 from changeflow.sources.base import ChangeSource
@@ -40,9 +41,10 @@ def _choose(setting: str, value: str, choices: Mapping[str, Any]) -> Any:
     return choices[value]
 
 
-def _from_environment(value: str) -> str:
+def _from_environment(settings: Section | None) -> dict[str, str]:
     """Fill in each ``${NAME}``, so that descriptions need hold no secrets."""
-    return string.Template(value).substitute(os.environ)
+    templates = {name: string.Template(str(value)) for name, value in (settings or {}).items()}
+    return {name: template.substitute(os.environ) for name, template in templates.items()}
 
 
 def _table(key: Sequence[str] = ("id",), **spec: Any) -> TableSpec:
@@ -99,10 +101,16 @@ class _Parts:
         return self.mirror(mirrors.NormalizedMirror, path, conversions=conversions)
 
     def database_sync(self, properties: Section | None = None, **table: Any) -> StreamingQuery:
-        filled = {name: _from_environment(value) for name, value in (properties or {}).items()}
+        filled = _from_environment(properties)
         target = JdbcTable(self.job.spark, key=self.table.key, properties=filled, **table)
         return start_database_sync(self.job, self.source, self.table, target, self.startup)
 
+    def connector_sync(
+        self, kind: Callable[..., UpsertTarget], options: Section, **settings: Any
+    ) -> StreamingQuery:
+        target = kind(self.table.key, options=_from_environment(options), **settings)
+        return start_database_sync(self.job, self.source, self.table, target, self.startup)
+
     def feed(self, start: Callable, topic: str | None = None, **sink: Any) -> StreamingQuery:
         destination = _message_sink(self.job.spark, **sink)
         return start(self.job, self.source, destination, self.startup, self.table, topic)
@@ -140,6 +148,8 @@ _KINDS = {
     "shard_mirror": (_Parts.mirror, ShardMirror),
     "normalized_mirror": (_Parts.normalized_mirror,),
     "database_sync": (_Parts.database_sync,),
+    "warehouse_sync": (_Parts.connector_sync, WarehouseConnector),
+    "compacted_topic": (_Parts.connector_sync, CompactedTopic),
     "compact_feed": (_Parts.feed, feeds.start_compact_feed),
     "full_feed": (_Parts.feed, feeds.start_full_feed),
     "route_inserts": (_Parts.route_inserts,),

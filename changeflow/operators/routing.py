@@ -36,6 +36,15 @@ def route_inserts(changes: DataFrame, prefix: str) -> DataFrame:
     return route_by_table(changes.where(~is_usable() | is_new_row()), prefix)
 
 
+def keyed_message(topic: str, key: Sequence[str], columns: Sequence[str]) -> list[Column]:
+    """An action as ``topic``, ``key`` and ``value``, which is null for a delete."""
+    return [
+        F.lit(topic).alias("topic"),
+        js.lossless_json(F.struct(*key)).alias("key"),
+        F.when(~F.col(DELETED), js.lossless_json(F.struct(*columns))).alias("value"),
+    ]
+
+
 def keyed_messages(changes: DataFrame, key: Sequence[str], topic: str) -> DataFrame:
     """Messages for a topic that keeps each key's last one, and so comes to equal the table.
 
@@ -46,10 +55,7 @@ def keyed_messages(changes: DataFrame, key: Sequence[str], topic: str) -> DataFr
     numbered = Timeline(actions(changes, key), key).scan(
         actions(distinct_log(changes), key), _sent=earlier(F.sum, F.lit(1).cast("long"))
     )
-    row = js.lossless_json(F.struct(*field_names(changes, "after")))
     return numbered.orderBy(*key, "_sent").select(
-        F.lit(topic).alias("topic"),
-        js.lossless_json(F.struct(*key)).alias("key"),
-        F.when(~F.col(DELETED), row).alias("value"),
+        *keyed_message(topic, key, field_names(changes, "after")),
         (F.coalesce("_sent", F.lit(0)) + 1).alias("seq"),
     )

@@ -8,7 +8,7 @@ from changeflow.model import TableSpec
 from changeflow.operators import migration
 from changeflow.operators.schemas import TABLE
 from changeflow.plans.site import EMPLOYEES, FROM_FIRST_START, PLAIN_TYPES, TEACHERS, USERS, Site
-from changeflow.sinks.database import StandInTable, UpsertTarget
+from changeflow.sinks.database import JdbcTable, StandInTable
 from changeflow.streaming.database_sync import start_database_sync
 from changeflow.streaming.mirrors import (
     EvolvingMirror,
@@ -47,7 +47,7 @@ def jdbc_upsert_sink(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    target: UpsertTarget | None = None,
+    target: JdbcTable | None = None,
 ) -> DataFrame:
     """Apply new changes of ``user_info`` to a copy that already exists, without a snapshot.
 

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +69,12 @@ def materialized(frame: DataFrame, purpose: str) -> DataFrame:
     path = storage.temporary_folder(spark, shared_folder(spark), purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` for several uses within one batch. It keeps its lineage, to be rebuilt."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

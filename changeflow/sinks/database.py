@@ -25,12 +25,14 @@ class UpsertTarget(Protocol):
 
     key: Sequence[str]
 
+    @property
+    def takes_deletes(self) -> bool:
+        """Whether rows can be removed from the table."""
+        return True
+
     def apply(self, actions: DataFrame, batch_id: int) -> None:
         """Remove all rows of each action's key, then add the upserts. Harmless to repeat."""
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-
 
 def _quoted(connection: JavaObject, name: str) -> str:
     quote = connection.getMetaData().getIdentifierQuoteString().strip()
@@ -151,6 +153,7 @@ class StandInTable(UpsertTarget):
         self._touched.merge(actions, batch_id)
 
     def read(self) -> DataFrame:
+        """The table's rows."""
         if self._touched.last_batch() is None:
             return self._original.stored()
         original, touched = self._original.stored(), self._touched.state()

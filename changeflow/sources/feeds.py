@@ -97,6 +97,8 @@ class KafkaFeed(Feed):
     """Kafka topics chosen by a pattern. Needs Spark's Kafka connector on the class path.
 
     ``msg_id`` is the offset. A key stays in one partition, so offsets order its messages.
+    The startup mode ``Latest`` reads the topics once to find the head of the log. To skip that and
+    take whatever arrives from now on, set the option ``startingOffsets`` to ``latest`` instead.
     """
 
     servers: str

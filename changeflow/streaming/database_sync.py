@@ -57,4 +57,6 @@ def start_database_sync(
         return target.apply(news, batch_id)
 
     changes = startup.open(job, source, table)
+    if not target.takes_deletes:
+        changes = changes.where(~F.col("op").eqNullSafe("d"))
     return job.for_each_batch(actions_and_rejects(changes, key), sync, [ledger])

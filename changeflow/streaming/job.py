@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changeflow import storage
+from changeflow.session import cached
 from changeflow.sinks.tables import BatchTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -65,15 +66,12 @@ class Job:
 
         def run(batch: DataFrame, stream_batch_id: int) -> None:
             batch_id = stream_batch_id + 1 if load else stream_batch_id
-            accepted = batch.persist()
-            try:
+            with cached(batch) as accepted:
                 if "rejected" in batch.columns:
                     rejects = batch.where(F.col("rejected").isNotNull()).select("rejected.*")
                     self.quarantine.append(rejects.hint("rebalance"), batch_id)
                     accepted = batch.where(F.col("rejected").isNull()).drop("rejected")
                 handle(accepted, batch_id)
-            finally:
-                batch.unpersist()
 
         self._claim([output.commit_log for output in outputs])
         if load and any(output.last_batch() is None for output in outputs):

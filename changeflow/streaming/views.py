@@ -18,8 +18,8 @@ from changeflow.model import IMAGES, TableSpec
 from changeflow.operators.changelog import DELETED, actions, actions_and_rejects, live_rows
 from changeflow.operators.rejects import reject_unless, rejected
 from changeflow.operators.selection import project
-from changeflow.operators.skew import lookup
-from changeflow.session import materialized
+from changeflow.operators.skew import broadcast_if_small, lookup
+from changeflow.session import cached
 from changeflow.sinks.tables import KeyedTable, MergeTable
 from changeflow.sources.base import ChangeSource
 from changeflow.sources.messages import Messages, with_typed_images
@@ -150,8 +150,7 @@ class JoinedView:
         parents = self._parents.batch(batch_id).select(*self._as_foreign_key())
         # Superseded versions match too. That only adds children, and saves combining them all.
         of_changed = self._children.stored(batch_id).join(parents, self.foreign_key, "left_semi")
-        affected = self._children.state(batch_id, among=changed.unionByName(of_changed))
-        return materialized(affected, "affected-children")
+        return self._children.state(batch_id, among=changed.unionByName(of_changed))
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         for table, mirror in (self.child, self._children), (self.parent, self._parents):
@@ -159,9 +158,9 @@ class JoinedView:
             mirror.merge(actions(with_typed_images(changes, table), table.key), batch_id)
         parents = self._parents.read(batch_id)
         parents = parents.select(*self._as_foreign_key(), F.struct("*").alias("parent"))
-        children = self._affected_children(batch_id)
-        joined = lookup(children, parents, self.foreign_key, spread_by=F.struct(*self.child.key))
-        self._view.put(joined, batch_id, deleted=F.col(DELETED))
+        with cached(self._affected_children(batch_id)) as children:
+            joined = lookup(children, parents, self.foreign_key, F.struct(*self.child.key))
+            self._view.put(joined, batch_id, deleted=F.col(DELETED))
 
 
 @dataclass(frozen=True)
@@ -252,15 +251,17 @@ class SqlView:
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         for name, mirror in self._mirrors.items():
             mirror.merge(_unpack(batch, name), batch_id)
-        self._publish(batch_id)
-
-    def _publish(self, version: int) -> None:
+        if key := self._result.key:
+            effects = (mirror.effect_of(batch_id).select(key) for mirror in self._mirrors.values())
+            with cached(reduce(DataFrame.union, effects).distinct()) as affected:
+                self._publish(batch_id, affected)
+        else:
+            self._publish(batch_id)
+
+    def _publish(self, version: int, affected: DataFrame | None = None) -> None:
         tables = {name: mirror.read(version) for name, mirror in self._mirrors.items()}
-        affected = None
-        if version > 0 and self._result.key:
-            key = self._result.key
-            effects = (mirror.effect_of(version).select(key) for mirror in self._mirrors.values())
-            affected = materialized(reduce(DataFrame.union, effects).distinct(), "affected-groups")
+        if affected is not None:
+            affected, key = broadcast_if_small(affected), self._result.key
             tables = {name: matching(rows, affected, key) for name, rows in tables.items()}
 
         difference = self._run(tables).withColumn(_WEIGHT, F.lit(1).cast("long"))

@@ -7,7 +7,7 @@ import pytest
 from changeflow.model import TableSpec
 from changeflow.plans.mirrors import jobs
 from changeflow.plans.site import FROM_FIRST_START, USERS, Site
-from changeflow.sinks.database import JdbcTable, StandInTable
+from changeflow.sinks.database import JdbcTable, StandInTable, UpsertTarget
 from changeflow.sources.snapshots import Snapshot, read_database_table
 from changeflow.streaming.database_sync import start_database_sync
 from changeflow.streaming.startup import EARLIEST
@@ -25,7 +25,7 @@ def table_names(spark, url):
     return rows_of(spark.read.jdbc(url, "SYS.SYSTABLES").where("TABLETYPE = 'T'"), "TABLENAME")
 
 
-class Flaky:
+class Flaky(UpsertTarget):
     """A target that does its work and then reports a failure, the first few times."""
 
     def __init__(self, target, failures: int):
