@@ -103,13 +103,12 @@ def split_statement(ddl: Column, db: Column) -> Column:
 
     def parts(kind: str, texts: Column, head: _Match) -> Column:
         about = (
+            F.lit(kind).alias("kind"),
             F.coalesce(head.name("db"), db).alias("db"),
             head.name("table").alias("table_name"),
             head["optional"].isNotNull().alias("if_absent"),
         )
-        return F.transform(
-            texts, lambda part: F.struct(*about, F.concat(F.lit(f"{kind} "), part).alias("text"))
-        )
+        return F.transform(texts, lambda part: F.struct(*about, part.alias("text")))
 
     alter = _Match(text, rf"ALTER\s+TABLE\s+{_TABLE}\s+(?<list>.*?)")
     create = _Match(text, rf"{_CREATE}\((?!\s*LIKE\b)(?<list>{_BALANCED})\).*")
@@ -167,5 +166,6 @@ def _edit(action: str, match: _Match, part: Column) -> Column:
 
 def edit_of(part: Column) -> Column:
     """The edit that a part from :func:`split_statement` makes; null if it makes none."""
-    matches = ((action, _Match(part["text"], pattern)) for pattern, action in _ACTIONS.items())
+    text = F.concat_ws(" ", part["kind"], part["text"])
+    matches = ((action, _Match(text, pattern)) for pattern, action in _ACTIONS.items())
     return F.coalesce(*(F.when(m.found, _edit(action, m, part)) for action, m in matches))

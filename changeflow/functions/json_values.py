@@ -136,7 +136,8 @@ def member_text(value: Column, document: Column, section: Column, name: Column)
     copy = F.call_function("get_json_object", document, path)
     may_differ = F.substring(F.schema_of_variant(value), 1, 3).isin("OBJ", "ARR", "DOU")
     is_faithful = F.to_json(F.try_parse_json(_keep_fractions(copy))) == text
-    return F.when(may_differ & is_faithful, copy).otherwise(text)
+    # Nested, not joined by "and": Spark would work out a repeated operand for every row up front.
+    return F.when(may_differ, F.when(is_faithful, copy).otherwise(text)).otherwise(text)
 
 
 def members(value: Column) -> Column:

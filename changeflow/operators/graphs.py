@@ -6,7 +6,7 @@ small. Joins are salted, as very many nodes may point to the same one.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.skew import lookup
@@ -17,12 +17,6 @@ _FEW_WALKS = 20_000
 _HOPS_WHEN_FEW = 3
 
 
-def _written_and_counted(frame: DataFrame, purpose: str, counted: Column) -> tuple[DataFrame, int]:
-    tally = Observation()
-    table = materialized(frame.observe(tally, F.count_if(counted).alias("rows")), purpose)
-    return table, tally.get["rows"]
-
-
 def _hop(walks: DataFrame, known: DataFrame, salted: bool) -> DataFrame:
     """Extend each open walk by the known walk that starts at the node it points to."""
     onward = known.select(
@@ -62,7 +56,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("steps"),
         F.col("next").isNotNull().alias("open"),
     )
-    walks, remaining = _written_and_counted(walks, "walks", is_open)
+    walks = materialized(walks, "walks")
+    remaining = walks.where(is_open).count()
     finished: list[DataFrame] = []
     while remaining:
         known = reduce(DataFrame.unionByName, finished, walks)
@@ -71,7 +66,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
         many = remaining > _FEW_WALKS
         for _ in range(1 if many else _HOPS_WHEN_FEW):
             walks = _hop(walks, known, salted=many)
-        walks, still_open = _written_and_counted(walks, "walks", is_open)
+        walks = materialized(walks, "walks")
+        still_open = walks.where(is_open).count()
         # The open walk that is nearest to an end always finishes. If none did, all are loops.
         remaining = still_open if still_open < remaining else 0
 
@@ -102,8 +98,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         links = edges.where(F.col("a") != F.col("b"))
         links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, remaining = _written_and_counted(links.distinct(), "edges", F.lit(True))
-        if not remaining:
+        edges = materialized(links.distinct(), "edges")
+        if edges.isEmpty():
             break
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
         hooks = ends.groupBy("node").agg(F.nullif(F.min("a"), F.col("node")).alias("next"))

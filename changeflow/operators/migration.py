@@ -41,18 +41,18 @@ _TYPE_FAMILIES = {
 
 
 def schema_edits(messages: DataFrame) -> DataFrame:
-    """The edits made by a feed's statements, in the order of ``position`` and ``part``.
+    """One row per ``part`` of each of a feed's statements, with its ``text`` and its edit.
 
-    See ``functions.ddl`` for their fields. A redelivered statement counts once.
+    See ``functions.ddl`` for an edit's fields. A part that was not taken as a structural change has
+    a null ``action``, so that one can check what was passed over. Redeliveries count once.
     """
     statements = messages.where(may_mention("ddl") & is_schema_change())
     distinct = statements.select("db", "position", "ddl").distinct()
     parts = distinct.select(
-        "position", F.posexplode(split_statement(F.col("ddl"), F.col("db"))).alias("part", "text")
-    )
-    return parts.select("position", "part", F.inline(F.array(edit_of(F.col("text"))))).where(
-        F.col("action").isNotNull()
+        "position", F.posexplode(split_statement(F.col("ddl"), F.col("db"))).alias("part", "_part")
     )
+    edit = F.inline(F.array(edit_of(F.col("_part"))))
+    return parts.select("position", "part", "_part.text", edit)
 
 
 def _catalog_edits(catalog: DataFrame) -> DataFrame:
@@ -81,6 +81,7 @@ def find_eras(edits: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Tables are worked out independently, except those linked by a rename or a copied definition.
     """
+    edits = edits.where(F.col("action").isNotNull()).drop("text")
     edits = edits.unionByName(_catalog_edits(catalog), allowMissingColumns=True)
     edits = materialized(edits, "schema-edits")
     name = F.struct(*TABLE)

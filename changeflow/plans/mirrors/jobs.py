@@ -164,9 +164,10 @@ def apply_ddl_to_targets(
     """Rebuild the MySQL server's tables with all schema statements applied in log order.
 
     Tables and columns are created, renamed, retyped, emptied and dropped as the source's were.
-    The job also publishes the catalog that results.
+    The job also publishes how it read each statement, and the catalog that results.
     """
     site = Site(spark, data_dir, work_dir)
-    eras = migration.find_eras(migration.schema_edits(site.mysql.read(spark)), site.catalog())
+    edits = site.publish("statements", migration.schema_edits(site.mysql.read(spark)))
+    eras = migration.find_eras(edits, site.catalog())
     site.publish("catalog", migration.final_catalog(eras))
     return site.publish("tables", migration.migrated_tables(site.mysql_changes(), eras), *TABLE)

@@ -8,6 +8,7 @@ import pytest
 
 from changeflow import cli
 from changeflow.config import start_job
+from changeflow.plans.catalog import ready_jobs
 from changeflow.plans.site import USERS, Site
 from changeflow.sinks.folders import OutputFolder
 from changeflow.sinks.messages import JsonLines
@@ -116,3 +117,8 @@ def test_ready_made_jobs_can_be_listed_and_run(spark, odd_dir, tmp_path, capsys)
     assert "mirror_table" in capsys.readouterr().out
     cli.main(["run", "row_history", odd_dir, "--output", f"{tmp_path}/result"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), "row_history", odd_dir)
+
+
+def test_the_readme_lists_every_ready_made_job():
+    readme = (EXAMPLES.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in ready_jobs() if f"| `{name}` |" not in readme] == []
