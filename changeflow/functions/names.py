@@ -10,7 +10,7 @@ from changeflow.functions.columns import any_of
 
 def topic_pieces(topic: Column) -> Column:
     """The dot-separated pieces of a ``server.db.table`` topic, without trailing empty ones."""
-    return F.split(F.rtrim(topic, F.lit(".")), r"\.")
+    return F.split(F.regexp_replace(topic, r"\.+\z", ""), r"\.")
 
 
 def matches_any(name: Column, patterns: Sequence[str]) -> Column:

@@ -29,6 +29,9 @@ from pyspark.sql.types import StructType
 OPERATIONS = ("r", "c", "u", "d")
 IMAGES = ("before", "after")
 
+# Columns that jobs keep beside a table's own.
+_RESERVED_NAMES = ("rejected", "_batch", "_batches", "_deleted", "_order", "_weight")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -52,8 +55,11 @@ class TableSpec:
 
     @cached_property
     def schema(self) -> StructType:
-        """The parsed row schema. Raises ``ValueError`` unless it holds the whole key."""
+        """The parsed row schema. Raises ``ValueError`` for a missing key or an unusable name."""
         schema = StructType.fromDDL(self.columns)
         if not self.key or not set(self.key) <= set(schema.names):
             raise ValueError(f"key {self.key} of {self.name} is not among {schema.names}")
+        for name in schema.names:
+            if name.lower() in _RESERVED_NAMES or "." in name or "`" in name:
+                raise ValueError(f"{self.name} cannot be captured with a column named {name}")
         return schema

@@ -82,13 +82,8 @@ def hot_keys(changes: DataFrame, key: Sequence[str], min_share: float) -> DataFr
     keys = keys.withColumn("hash", F.xxhash64("key"))
     candidates = keys.freqItems(["hash"], support=min_share / 2).first()[0]
     counts = keys.groupBy(F.when(F.col("hash").isin(candidates), F.col("key")).alias("key")).count()
-    # At most one row per candidate is left, and one for all other keys.
-    totals = counts.agg(
-        F.collect_list(F.struct("key", "count")).alias("counts"),
-        F.sum("count").alias("total_changes"),
-    )
     return (
-        totals.select(F.inline("counts"), "total_changes")
+        counts.withColumn("total_changes", counts.agg(F.sum("count")).scalar())
         .where(F.col("key").isNotNull() & (F.col("count") > min_share * F.col("total_changes")))
         .select("key.*", F.col("count").alias("estimated_changes"), "total_changes")
     )

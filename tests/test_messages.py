@@ -186,6 +186,10 @@ def test_kafka_records_become_messages(spark):
     assert rows_of(changes, "delivery_id", "op", "position") == [(41, "c", (1, 4, 0))]
 
 
-def test_a_table_must_hold_its_key(spark):
-    with pytest.raises(ValueError, match="is not among"):
-        assert replace(USERS, key=("code",)).schema
+@pytest.mark.parametrize(
+    ("columns", "error"),
+    [("code int", "is not among"), ("id int, _order int", "named"), ("id int, `a.b` int", "named")],
+)
+def test_a_table_must_have_its_key_and_usable_names(spark, columns, error):
+    with pytest.raises(ValueError, match=error):
+        assert replace(USERS, columns=columns).schema
