@@ -32,12 +32,10 @@ _ERAS = (
     f"target_table string, key_members array<string>, columns array<{_COLUMN}>"
 )
 
-# MySQL types by the Spark type that holds their values. Values of other types stay as logged.
-_TYPE_FAMILIES = {
-    "bigint": ("TINYINT", "SMALLINT", "MEDIUMINT", "INT", "INTEGER", "BIGINT", "YEAR"),
-    "double": ("DECIMAL", "NUMERIC", "FLOAT", "DOUBLE", "REAL"),
-    "string": ("CHAR", "VARCHAR", "TINYTEXT", "TEXT", "MEDIUMTEXT", "LONGTEXT", "ENUM", "SET"),
-}
+# The MySQL types to which values are converted. Values retyped to any other stay as logged.
+_INTEGER_TYPES = ("TINYINT", "SMALLINT", "MEDIUMINT", "INT", "INTEGER", "BIGINT", "YEAR")
+_NUMBER_TYPES = ("DECIMAL", "NUMERIC", "FLOAT", "DOUBLE", "REAL")
+_TEXT_TYPES = ("CHAR", "VARCHAR", "TINYTEXT", "TEXT", "MEDIUMTEXT", "LONGTEXT", "ENUM", "SET")
 
 
 def schema_edits(messages: DataFrame) -> DataFrame:
@@ -122,11 +120,15 @@ def _migrated_value(members: Column, column: Column) -> Column:
     """A final column's value: as logged, or its default if it is newer; converted if retyped."""
     logged = F.try_element_at(members, column["member"])
     value = F.when(column["member"].isNull(), column["default"].cast("variant")).otherwise(logged)
-    converted = F.when(column["logged_as"] == column["type_name"], value)
-    for spark_type, sql_types in _TYPE_FAMILIES.items():
-        is_family = column["type_name"].isin(*sql_types)
-        converted = converted.when(is_family, value.try_cast(spark_type).cast("variant"))
-    return converted.otherwise(value)
+    text, new_type = value.cast("string"), column["type_name"]
+    number = F.when(text.try_cast("double").isNotNull(), F.try_parse_json(text))
+    return (
+        F.when(column["logged_as"] == new_type, value)
+        .when(new_type.isin(*_INTEGER_TYPES), text.try_cast("decimal(20,0)").cast("variant"))
+        .when(new_type.isin(*_NUMBER_TYPES), number)
+        .when(new_type.isin(*_TEXT_TYPES), text.cast("variant"))
+        .otherwise(value)
+    )
 
 
 def migrated_tables(changes: DataFrame, eras: DataFrame) -> DataFrame:

@@ -155,7 +155,7 @@ class EvolvingMirror(Mirror):
     """A mirror of a JSON feed that finds its columns as they appear; ``table`` has just the key.
 
     A batch with a new member adds a column, which is null in the files written before, so nothing
-    is reloaded. Columns are never dropped. They are variants, as a member's type can change too.
+    is reloaded. Columns are never dropped. They hold JSON text, as a member's type can change too.
     """
 
     #: No MySQL or Oracle table has more columns. More member names mean that keys hold data.
@@ -172,7 +172,7 @@ class EvolvingMirror(Mirror):
 
         def stored(member: str) -> Column:
             name = self.column_for(member)
-            return F.col(name) if name in rows.columns else F.lit(None).cast("variant")
+            return F.parse_json(name) if name in rows.columns else F.lit(None).cast("variant")
 
         wanted = StructType.fromDDL(columns)
         return rows.select(
@@ -203,9 +203,9 @@ class EvolvingMirror(Mirror):
         if len(found) > self.max_columns:
             raise ValueError(f"{self.table.name} has over {self.max_columns} distinct members")
         columns = {
-            self.column_for(name): F.try_element_at("_members", F.lit(name))
+            self.column_for(name): F.to_json(F.try_element_at("_members", F.lit(name)))
             for name in found
             if name not in self.table.key
         }
-        widened = actions.select(*self.table.key, DELETED, ORDER, "_members").withColumns(columns)
-        self.target.merge(widened.drop("_members"), batch_id)
+        last = self.target.combine(actions.select(*self.table.key, DELETED, ORDER, "_members"))
+        self.target.append(last.withColumns(columns).drop("_members"), batch_id)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changeflow.functions import json_values as js
 from changeflow.functions.columns import with_computed
 from changeflow.functions.names import matches_any
-from changeflow.model import TableSpec
+from changeflow.model import IMAGES, TableSpec
 from changeflow.operators.changelog import DELETED, ORDER, actions_and_rejects
 from changeflow.operators.schemas import TABLE, catalog_keys, integer_key
 from changeflow.operators.skew import broadcast_if_small
@@ -38,7 +38,7 @@ class ShardMirror:
             F.col("table_name"), [self.shards.name]
         )
         changes = with_typed_images(source.where(startup.open(job, source), is_shard), self.shards)
-        with_shard = {image: F.struct(*TABLE, f"{image}.*") for image in ("before", "after")}
+        with_shard = {image: F.struct(*TABLE, f"{image}.*") for image in IMAGES}
         actions = actions_and_rejects(changes.withColumns(with_shard), self.target.key)
         return job.for_each_batch(actions, self.target.merge, [self.target])
 

@@ -97,6 +97,16 @@ def test_column_changes_reach_the_rows_logged_before_them(spark, tmp_path):
     ]
 
 
+def test_retyped_numbers_keep_their_digits(spark, tmp_path):
+    log = [
+        ("d.t", {"id": 1, "big": 2**63 - 1, "price": 2.5, "code": "12.5", "word": "true"}),
+        "ALTER TABLE t MODIFY big NUMERIC, MODIFY price INT, MODIFY code REAL, MODIFY word REAL",
+    ]
+    catalog = {"d.t": "*id INT, big BIGINT, price DECIMAL, code TEXT, word TEXT"}
+    ((_, row),) = migrate(spark, tmp_path, catalog, log)
+    assert row == {"id": 1, "big": 2**63 - 1, "price": 3, "code": 12.5, "word": None}
+
+
 def test_the_clauses_of_one_statement_take_effect_together(spark, tmp_path):
     log = [
         ("d.t", {"id": 1, "a": "A", "b": "B"}),

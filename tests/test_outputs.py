@@ -158,6 +158,19 @@ def test_a_mirror_widens_without_rewriting_its_files(spark, tmp_path):
     ]
 
 
+def test_found_columns_keep_the_json_type_of_each_value(spark, tmp_path):
+    values = [7, 7.5, 8.25, 7.0]
+    feed = [mysql_change("c", n, after={"id": n, "size": value}) for n, value in enumerate(values)]
+    samples.deliver(tmp_path, "mysql_feed", samples.messages(feed[:3]))
+    site = Site(spark, tmp_path, tmp_path)
+    mirror = EvolvingMirror(spark, site.folder("t"), TableSpec(USERS.db, USERS.name, "id bigint"))
+    mirror.start(site.job, site.mysql).awaitTermination()
+    samples.deliver(tmp_path, "mysql_feed", samples.messages(feed[3:], first_id=3))
+    mirror.start(site.job, site.mysql).awaitTermination()
+    assert rows_of(mirror.read("size int")) == [(0, 7), (1, None), (2, None), (3, None)]
+    assert rows_of(mirror.read("size double")) == list(enumerate(values))
+
+
 @pytest.mark.parametrize("independent_by", [(), ["city"]])
 def test_a_sql_view_over_two_tables_publishes_just_the_differences(spark, tmp_path, independent_by):
     tables = samples.odd_tables(seed=3)
