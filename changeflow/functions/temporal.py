@@ -16,8 +16,8 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 # The first microsecond of the year 1 and the last of the year 9999.
 _FIRST_MICRO, _LAST_MICRO = -719_162 * MICROS_PER_DAY, 2_932_897 * MICROS_PER_DAY - 1
 
-# The largest epoch millisecond that Spark's microsecond timestamps can hold.
-_MAX_MILLIS = (2**63 - 1) // 1000
+# The largest epoch millisecond that Spark's microsecond timestamps hold with a day to spare.
+_MAX_MILLIS = (2**63 - MICROS_PER_DAY) // 1000
 
 
 def instant(moment: datetime) -> Column:

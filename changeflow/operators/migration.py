@@ -63,14 +63,8 @@ def _catalog_edits(catalog: DataFrame) -> DataFrame:
         F.col("column_name").alias("column"),
         F.upper("type_name").alias("type_name"),
     )
-    tables = columns.groupBy(*TABLE).agg(F.min("part").alias("first"), F.max("part").alias("last"))
-    framing = tables.join(catalog_keys(catalog), TABLE, "left").select(
-        *TABLE,
-        "key_columns",
-        F.stack(
-            F.lit(2), F.lit("create_table"), F.col("first") - 1, F.lit("set_key"), F.col("last") + 1
-        ).alias("action", "part"),
-    )
+    tables = columns.select(*TABLE).distinct().join(catalog_keys(catalog), TABLE, "left")
+    framing = tables.withColumn("action", F.explode(F.lit(["create_table", "set_key"])))
     return columns.unionByName(framing, allowMissingColumns=True)
 
 

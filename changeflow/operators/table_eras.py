@@ -77,8 +77,8 @@ def _apply(tables: dict[tuple[str, str], _Table], edit: dict) -> None:
 
 def _order(edit: dict) -> tuple:
     """Log order. Within a statement, names are given up before they are taken again."""
-    step = {"add_column": 1, "set_key": 2, "rename_table": 3}.get(edit["action"], 0)
-    return list((edit["position"] or {}).values()), step, edit["part"]
+    steps = {"create_table": -1, "add_column": 1, "set_key": 2, "rename_table": 3}
+    return list((edit["position"] or {}).values()), steps.get(edit["action"], 0), edit["part"]
 
 
 def find_eras(edits: pa.Table, schema: pa.Schema) -> pa.Table:

@@ -1,5 +1,7 @@
 -- Snapshot rows and records with a known operation, with their topic's pieces and JSON images.
 SELECT *,
+    floor(epoch_us(changed_at) * 0.001)::BIGINT AS changed_ms,
+    floor(epoch_us(arrived_at) * 0.001)::BIGINT AS arrived_ms,
     string_split(rtrim(topic, '.'), '.') AS pieces,
     {'id': before_id, 'name': before_name, 'age': before_age, 'city': before_city} AS before,
     {'id': after_id, 'name': after_name, 'age': after_age, 'city': after_city} AS after,

@@ -187,7 +187,8 @@ class MySqlMessages(Messages):
     """
 
     def is_table(self, table: TableSpec) -> Column:
-        return (F.col("db") == table.db) & (F.col("table_name") == table.name)
+        same = (F.col("db") == table.db) & F.col("table_name").eqNullSafe(table.name)
+        return F.when(F.col("db").isNotNull(), same)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         any_table = F.try_variant_get("_document", "$[0].source.table", "string")

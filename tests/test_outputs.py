@@ -127,6 +127,21 @@ def test_the_warehouse_view_hides_marked_rows(spark, odd_dir, tmp_path):
     assert_matches_sql(table.read(), "mirror_table", odd_dir)
 
 
+def test_a_truncation_counts_only_for_the_table_that_it_names(spark, tmp_path):
+    feed = [mysql_change("c", 1, after={"id": 1}, table="user_info_bak")]
+    feed += [samples.statement("TRUNCATE t", 2, table=table) for table in (None, "user_info")]
+    data_dir = samples.write_tables(tmp_path, {"mysql_feed": samples.messages(feed)})
+    assert rows_of(JOBS["truncate_aware_mirror"](spark, data_dir), "id") == [(1,)]
+
+
+@pytest.mark.parametrize("name", ["resumable_feed", "mysql_change_scan", "deleted_row_archive"])
+def test_absurd_source_times_neither_stop_a_job_nor_lose_a_change(spark, tmp_path, name):
+    times = [-(2**63), -(2**63 // 1000), -1, 9 * 10**15, 2**63 - 1]
+    feed = [mysql_change("d", pos, {"id": 1}, ts_ms=time) for pos, time in enumerate(times)]
+    data_dir = samples.write_tables(tmp_path, {"mysql_feed": samples.messages(feed)})
+    assert JOBS[name](spark, data_dir).count() == len(times)
+
+
 def test_tables_without_a_key_are_reported(spark, tmp_path):
     feed = [mysql_change("c", 1, after={"id": 1}, table=table) for table in "abbc"]
     tables = {
