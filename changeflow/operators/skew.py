@@ -151,7 +151,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Colu
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
-    """Prepare settings or a catalog to be joined to a feed, whose rows have few distinct keys.
+    """Prepare a table that is usually small to be joined to rows with very uneven keys.
 
     The table is measured, and broadcast only if its rows take at most ``max_bytes`` as JSON. A
     larger one is written out, which gives a shuffled join whose hot partitions Spark can split.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow.functions.columns import all_of, field_names
 from changeflow.model import TableSpec
 from changeflow.operators.changelog import DELETED, ORDER, actions_and_rejects, last_per_key
 from changeflow.sinks.database import UpsertTarget
@@ -18,6 +19,21 @@ from changeflow.streaming.startup import LATEST, Startup
 logger = logging.getLogger(__name__)
 
 
+def _not_overtaken(actions: DataFrame, ledger: KeyedTable, batch_id: int) -> DataFrame:
+    """A batch's actions without those whose key got a newer one in an earlier batch.
+
+    Only ledger entries from the batch's oldest position on can be newer. The scan skips the files
+    of the others, so the cost follows how late changes come, and not how large the table is.
+    """
+    if batch_id == 0:
+        return actions
+    leading = F.col(ORDER)[field_names(actions, ORDER)[0]]
+    oldest = ledger.batch(batch_id).agg(F.min(leading)).first()[0]
+    recent = ledger.stored(batch_id - 1).where(leading >= oldest)
+    same_key = all_of(actions[name] == recent[name] for name in ledger.key)
+    return actions.join(recent, same_key & (recent[ORDER] >= actions[ORDER]), "anti")
+
+
 def start_database_sync(
     job: Job,
     source: ChangeSource,
@@ -36,18 +52,9 @@ def start_database_sync(
     key = list(target.key)
     ledger = KeyedTable(job.spark, f"{job.state_dir}/applied", key)
 
-    def news_in(actions: DataFrame, batch_id: int) -> DataFrame:
-        newest = last_per_key(actions, key)
-        if batch_id == 0:
-            return newest
-        applied = ledger.state(batch_id - 1, among=ledger.batch(batch_id))
-        compared = newest.join(applied.select(*key, F.col(ORDER).alias("_applied")), key, "left")
-        is_news = F.col("_applied").isNull() | (F.col(ORDER) > F.col("_applied"))
-        return compared.where(is_news).drop("_applied")
-
     def sync(actions: DataFrame, batch_id: int) -> None:
         ledger.merge(actions.select(*key, DELETED, ORDER), batch_id)
-        news = news_in(actions, batch_id)
+        news = _not_overtaken(last_per_key(actions, key), ledger, batch_id)
         for attempt in range(1, retries + 1):
             try:
                 return target.apply(news, batch_id)

@@ -147,18 +147,22 @@ class JoinedView:
         changed = self._children.batch(batch_id)
         if batch_id == 0:
             return changed
-        parents = self._parents.batch(batch_id).select(*self._as_foreign_key())
+        parents = broadcast_if_small(self._parents.batch(batch_id).select(*self._as_foreign_key()))
         # Superseded versions match too. That only adds children, and saves combining them all.
         of_changed = self._children.stored(batch_id).join(parents, self.foreign_key, "left_semi")
         return self._children.state(batch_id, among=changed.unionByName(of_changed))
 
+    def _parents_of(self, children: DataFrame, batch_id: int) -> DataFrame:
+        wanted = children.select(self.foreign_key).toDF(*self.parent.key).distinct()
+        parents = live_rows(self._parents.state(batch_id, among=wanted if batch_id else None))
+        return parents.select(*self._as_foreign_key(), F.struct("*").alias("parent"))
+
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         for table, mirror in (self.child, self._children), (self.parent, self._parents):
             changes = batch.where(F.col("is_child") == (table is self.child))
             mirror.merge(actions(with_typed_images(changes, table), table.key), batch_id)
-        parents = self._parents.read(batch_id)
-        parents = parents.select(*self._as_foreign_key(), F.struct("*").alias("parent"))
         with cached(self._affected_children(batch_id)) as children:
+            parents = self._parents_of(children, batch_id)
             joined = lookup(children, parents, self.foreign_key, F.struct(*self.child.key))
             self._view.put(joined, batch_id, deleted=F.col(DELETED))
 
