@@ -127,7 +127,9 @@ class _Parts:
 
     def replay(self, path: str) -> StreamingQuery:
         output = OutputFolder(self.job.spark, path)
-        return feeds.start_replay(self.job, self.source, output, **self.capture, start=self.startup)
+        return feeds.start_replay(
+            self.job, self.source, output, **self.capture, startup=self.startup
+        )
 
     def retract_feed(self, path: str) -> StreamingQuery:
         output = OutputFolder(self.job.spark, path)

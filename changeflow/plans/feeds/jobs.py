@@ -128,7 +128,7 @@ def multi_db_replay_job(
         output,
         databases=["cdc_test", "school_test"],
         tables=[r"cdc_test\.user_info", r"school_test\.teacher_info"],
-        start=FromTimestamp(REPLAY_FROM_MILLIS),
+        startup=FromTimestamp(REPLAY_FROM_MILLIS),
     ).awaitTermination()
     return output.read()
 

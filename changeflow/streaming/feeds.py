@@ -120,13 +120,13 @@ def start_replay(
     output: OutputFolder,
     databases: Sequence[str],
     tables: Sequence[str],
-    start: Startup,
+    startup: Startup,
 ) -> StreamingQuery:
-    """Pass on the row and schema changes of chosen tables unchanged, such as ``FromTimestamp``.
+    """Pass on the row and schema changes of chosen tables unchanged, usually from a timestamp.
 
     The lists hold patterns, as for ``selection.is_captured``. Statements have the ``op`` ``ddl``.
     """
-    changes = accept_schema_changes(start.open(job, source))
+    changes = accept_schema_changes(startup.open(job, source))
     kept = source.where(changes, selection.is_captured(databases, tables))
     columns = ["msg_id", "db", "table_name", "op", "source_ts_ms", "payload"]
     return output.start(job, kept.select(*columns, rejected()))
