@@ -30,7 +30,14 @@ from changeflow.streaming import feeds, mirrors
 from changeflow.streaming.database_sync import start_database_sync
 from changeflow.streaming.job import Job
 from changeflow.streaming.multi_table import ShardMirror
-from changeflow.streaming.startup import Earliest, FromTimestamp, Initial, Latest, Startup
+from changeflow.streaming.startup import (
+    Earliest,
+    FromTimestamp,
+    Initial,
+    Latest,
+    Startup,
+    TakeSnapshot,
+)
 
 Section = Mapping[str, Any]
 
@@ -62,8 +69,16 @@ def _source(table: TableSpec | None, type: str, **feed: Any) -> ChangeSource:
     return FlatRecords.at(table=table, **feed) if source is FlatRecords else source(_feed(**feed))
 
 
+def _database_table(
+    spark: SparkSession, spec: TableSpec, properties: Section | None = None, **settings: Any
+) -> JdbcTable:
+    return JdbcTable(spark, key=spec.key, properties=_from_environment(properties), **settings)
+
+
 def _startup(spark: SparkSession, table: TableSpec | None, mode: str, **settings: Any) -> Startup:
-    def initial(snapshot: str, resume_at: Section | None = None) -> Startup:
+    def initial(snapshot: str | Section, resume_at: Section | None = None) -> Startup:
+        if not isinstance(snapshot, str):
+            return TakeSnapshot(_database_table(spark, table, **snapshot).read)
         if resume_at is None:
             return Initial(Snapshot.load(spark, snapshot, table))
         return Initial(Snapshot(snapshot, table, resume_at))
@@ -100,9 +115,8 @@ class _Parts:
         conversions = Conversions.from_settings(formats, **flags)
         return self.mirror(mirrors.NormalizedMirror, path, conversions=conversions)
 
-    def database_sync(self, properties: Section | None = None, **table: Any) -> StreamingQuery:
-        filled = _from_environment(properties)
-        target = JdbcTable(self.job.spark, key=self.table.key, properties=filled, **table)
+    def database_sync(self, **settings: Any) -> StreamingQuery:
+        target = _database_table(self.job.spark, self.table, **settings)
         return start_database_sync(self.job, self.source, self.table, target, self.startup)
 
     def connector_sync(

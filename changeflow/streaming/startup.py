@@ -1,5 +1,7 @@
 """Startup modes: where in a log a job begins."""
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -61,6 +63,37 @@ class Initial(Startup):
         return source.where(log, positions.at_or_after(self.snapshot.resume_at))
 
 
+@dataclass(frozen=True)
+class TakeSnapshot(Startup):
+    """Like :class:`Initial`, with a snapshot that the job takes from the live table at first start.
+
+    The head of the feed is noted before ``read_table`` is called, and the log is replayed from
+    there. Changes that the snapshot has seen already are thus applied again, in order, so the
+    table needs no lock and a copy is right as soon as it has caught up.
+    """
+
+    read_table: Callable[[], DataFrame]
+
+    def open(self, job: Job, source: ChangeSource, table: TableSpec | None = None) -> DataFrame:
+        return self._initial(job, source, table).open(job, source, table)
+
+    def open_apart(
+        self, job: Job, source: ChangeSource, table: TableSpec
+    ) -> tuple[DataFrame, DataFrame]:
+        return self._initial(job, source, table).open_apart(job, source, table)
+
+    def _initial(self, job: Job, source: ChangeSource, table: TableSpec | None) -> Initial:
+        if table is None:
+            raise ValueError("a job can only take a snapshot if it captures one table")
+
+        def take() -> str:
+            head = positions.log_head(source.read(job.spark), source.commit_fields)
+            path = f"{job.state_dir}/snapshot-{uuid.uuid4().hex}"
+            return Snapshot.save(self.read_table(), path, table, head or {}).path
+
+        return Initial(Snapshot.load(job.spark, job.remember("snapshot", take), table))
+
+
 @dataclass(frozen=True)
 class Latest(Startup):
     """Take only what commits after the job's first start.

@@ -4,12 +4,14 @@ import uuid
 
 import pytest
 
+from changeflow.config import start_job
 from changeflow.model import TableSpec
 from changeflow.plans.mirrors import jobs
 from changeflow.plans.site import FROM_FIRST_START, USERS, Site
 from changeflow.sinks.database import JdbcTable, StandInTable, UpsertTarget
 from changeflow.sources.snapshots import Snapshot, read_database_table
 from changeflow.streaming.database_sync import start_database_sync
+from changeflow.streaming.mirrors import Mirror
 from changeflow.streaming.startup import EARLIEST
 from tests import samples
 from tests.compare import assert_matches_sql, rows_of
@@ -104,3 +106,27 @@ def test_a_table_is_snapshotted_in_parallel_ranges(spark, tmp_path, url):
     snapshot = Snapshot.load(spark, f"{tmp_path}/numbers", table)
     assert list(snapshot.resume_at.items()) == [("log_file", 3), ("log_pos", 120)]
     assert rows_of(snapshot.rows(spark)) == [(number,) for number in range(-50, 50)]
+
+
+def test_a_job_takes_its_snapshot_once_and_converges_as_the_feed_catches_up(spark, tmp_path, url):
+    live = spark.createDataFrame([(1, "Newest", 1, ""), (2, "Bo", 2, "")], USERS.schema)
+    live.write.jdbc(url, "user_info")
+    deliveries = [
+        [record(1, "c", 10, after=(3, "Deleted long ago")), record(2, "u", 20, (1,), (1, "Old"))],
+        [record(3, "u", 30, (1,), (1, "Newest")), record(4, "c", 40, after=(4, "Di"))],
+    ]
+    for delivery in deliveries:
+        samples.deliver(tmp_path, "user_changes", delivery)
+        start_job(
+            spark,
+            kind="mirror",
+            state_dir=f"{tmp_path}/state",
+            source={"type": "records", "path": f"{tmp_path}/user_changes.parquet"},
+            table={"db": USERS.db, "name": USERS.name, "columns": USERS.columns},
+            startup={"mode": "initial", "snapshot": {"url": url, "table": "user_info"}},
+            target={"path": f"{tmp_path}/copy"},
+        ).awaitTermination()
+        live.limit(0).write.jdbc(url, "user_info", mode="overwrite")
+
+    copy = Mirror(spark, f"{tmp_path}/copy", USERS).read()
+    assert rows_of(copy, "id", "name") == [(1, "Newest"), (2, "Bo"), (4, "Di")]
