@@ -15,10 +15,10 @@ from changeflow.functions import json_values as js
 from changeflow.functions.columns import with_computed
 from changeflow.functions.ddl import edit_of, split_statement
 from changeflow.operators import table_eras
-from changeflow.operators.changelog import actions, applicable, last_per_key, live_rows
+from changeflow.operators.changelog import ORDER, actions, applicable, last_per_key, live_rows
 from changeflow.operators.graphs import connected_components
 from changeflow.operators.schemas import TABLE, catalog_keys, integer_key, is_schema_change
-from changeflow.operators.skew import broadcast_if_small
+from changeflow.operators.skew import Timeline, broadcast_if_small, later
 from changeflow.session import materialized
 from changeflow.sources.messages import may_mention
 
@@ -68,12 +68,26 @@ def _catalog_edits(catalog: DataFrame) -> DataFrame:
     return columns.unionByName(framing, allowMissingColumns=True)
 
 
+def _without_repeated_truncations(edits: DataFrame) -> DataFrame:
+    """Drop each truncation that the table's next edit repeats.
+
+    Truncations are the one edit that recurs as a matter of routine. Without them, what is left
+    of a table's edits grows with its migrations and not with the length of the log.
+    """
+    truncates = F.col("action") == "truncate"
+    edits = edits.withColumn(ORDER, F.struct("position", "part"))
+    following = later(F.min, F.struct(ORDER, truncates.alias("truncates")))
+    scanned = Timeline(edits, TABLE).scan(edits, _next=following)
+    is_repeated = truncates & F.col("_next.truncates").eqNullSafe(True)
+    return scanned.where(~is_repeated).drop(ORDER, "_next")
+
+
 def find_eras(edits: DataFrame, catalog: DataFrame) -> DataFrame:
     """The eras of all tables that exist after ``edits``, starting from ``catalog``.
 
     Tables are worked out independently, except those linked by a rename or a copied definition.
     """
-    edits = edits.where(F.col("action").isNotNull()).drop("text")
+    edits = _without_repeated_truncations(edits.where(F.col("action").isNotNull()).drop("text"))
     edits = edits.unionByName(_catalog_edits(catalog), allowMissingColumns=True)
     edits = materialized(edits, "schema-edits")
     name = F.struct(*TABLE)

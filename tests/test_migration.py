@@ -1,7 +1,9 @@
 """Carrying schema statements over to mirrored tables."""
 
 import json
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from changeflow.functions.ddl import edit_of, split_statement
@@ -140,6 +142,56 @@ def test_tables_are_created_swapped_emptied_and_dropped(spark, tmp_path):
     ]
 
 
+def random_history(seed: int, steps: int) -> tuple[list, dict]:
+    """A random log, and the tables that result when each step is applied to every row at once."""
+    chance, log, tables = random.Random(seed), [], {}
+    for number in range(steps):
+        name, other = chance.sample("abcdefgh", 2)
+        column, new_column = chance.sample("vwxyz", 2)
+        if name not in tables:
+            tables[name] = {"columns": set(), "rows": {}}
+            log.append(f"CREATE TABLE {name} (id INT PRIMARY KEY)")
+        columns, rows = tables[name]["columns"], tables[name]["rows"]
+        (step,) = chance.choices(["write", "column", "truncate", "rename"], [20, 8, 1, 1])
+        if step == "write":
+            key = chance.randrange(20)
+            rows[key] = {"id": key, **{column: f"{column}{number}" for column in columns}}
+            log.append((f"d.{name}", dict(rows[key])))
+        elif step == "truncate":
+            rows.clear()
+            log += [f"TRUNCATE {name}", (f"d.{name}", {"id": 99}), f"TRUNCATE {name}"]
+        elif step == "rename":
+            tables[other] = tables.pop(name)
+            log += [f"DROP TABLE IF EXISTS {other}", f"RENAME TABLE {name} TO {other}"]
+        elif column not in columns:
+            columns.add(column)
+            log.append(f"ALTER TABLE {name} ADD {column} TEXT DEFAULT '{number}'")
+            for row in rows.values():
+                row[column] = str(number)
+        elif new_column in columns:
+            columns.remove(column)
+            log.append(f"ALTER TABLE {name} DROP {column}")
+            for row in rows.values():
+                del row[column]
+        else:
+            columns ^= {column, new_column}
+            log.append(f"ALTER TABLE {name} RENAME COLUMN {column} TO {new_column}")
+            for row in rows.values():
+                row[new_column] = row.pop(column)
+    return log, tables
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_random_history_equals_applying_each_statement_to_every_row(spark, tmp_path, seed):
+    log, tables = random_history(seed, steps=600)
+    expected = {
+        (f"d.{name}", key): row for name in tables for key, row in tables[name]["rows"].items()
+    }
+    migrated = migrate(spark, tmp_path, {}, log)
+    assert {(table, row["id"]): row for table, row in migrated} == expected
+    assert len(migrated) == len(expected) > 20
+
+
 def test_on_the_sample_feed_it_agrees_with_the_mirrors(spark, data_dir):
     def table(frame, db, name):
         rows = frame.where((F.col("db") == db) & (F.col("table_name") == name)).collect()
