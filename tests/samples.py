@@ -101,6 +101,12 @@ def mysql_change(op: str, pos: int, before=None, after=None, **source) -> dict:
     return {"op": op, "before": before, "after": after, "source": mysql_source(pos, **source)}
 
 
+def oracle_change(op: str, scn: int, table: str, row: dict) -> dict:
+    """The content of an Oracle change message that has only the image that it needs."""
+    source = {"db": "ORCL", "schema": "ODS", "table": table, "scn": str(scn), "ts_ms": 0}
+    return {"op": op, "before" if op == "d" else "after": row, "source": source}
+
+
 def statement(ddl: str, pos: int, **source) -> dict:
     """The content of a MySQL schema change message."""
     return {"ddl": ddl, "source": mysql_source(pos, **source)}

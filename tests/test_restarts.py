@@ -112,6 +112,31 @@ def test_the_first_starting_position_is_kept(spark, tmp_path):
     assert rows_of(mirror.read(), "id") == [(3,)]
 
 
+def test_a_copy_is_dropped_however_late_and_even_without_a_key(spark, tmp_path):
+    old, new = (samples.mysql_change("c", 4, after={"id": 1}, file=f"b.{n}") for n in (1, 5000))
+    never_seen = samples.mysql_change("c", 5, after={"id": 2}, file="b.1")
+    for number, delivery in enumerate([[old, old], [new], [old, never_seen]]):
+        samples.deliver(tmp_path, "mysql_feed", samples.messages(delivery, first_id=10 * number))
+        feed = JOBS["stream_drop_redeliveries"](spark, tmp_path, tmp_path / "work")
+    assert rows_of(feed, "msg_id", "msg_key") == [(0, None), (10, None), (21, None)]
+
+
+def test_a_change_of_a_department_reaches_employees_who_did_not_change(spark, tmp_path):
+    def run(*changes):
+        delivery = [samples.oracle_change(*change) for change in changes]
+        samples.deliver(tmp_path, "oracle_feed", samples.messages(delivery, first_id=changes[0][1]))
+        view = JOBS["stream_employee_department_view"](spark, tmp_path, tmp_path / "work")
+        return [name for _, name in rows_of(view, "employee_id", "dept_name")]
+
+    def department(op, scn, key, name=None):
+        return op, scn, "DZ_DEPARTMENT", {"ID": key, "NAME": name}
+
+    staff = [("c", key, "DZ_EMPLOYEE", {"ID": key, "DEPT_ID": key}) for key in (1, 2, 3)]
+    assert run(*staff, department("c", 4, 1, "A"), department("c", 5, 2, "B")) == ["A", "B", None]
+    assert run(department("u", 20, 1, "Z"), department("d", 21, 2)) == ["Z", None, None]
+    assert run(department("u", 10, 2, "Late"), department("c", 11, 3, "C")) == ["Z", None, "C"]
+
+
 def test_a_backlog_is_worked_through_in_bounded_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feeds, "_BATCH_BYTES_PER_PARTITION", 1)
     tables = samples.odd_tables(seed=4)
