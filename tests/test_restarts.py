@@ -137,6 +137,18 @@ def test_a_change_of_a_department_reaches_employees_who_did_not_change(spark, tm
     assert run(department("u", 10, 2, "Late"), department("c", 11, 3, "C")) == ["Z", None, "C"]
 
 
+def test_partial_updates_combine_across_batches_and_a_delete_forgets_all(spark, tmp_path):
+    def run(op, scn, **members):
+        change = samples.oracle_change(op, scn, "DZ_ASSET", {"ID": 1, **members})
+        samples.deliver(tmp_path, "oracle_feed", samples.messages([change], first_id=scn))
+        return rows_of(JOBS["partial_update_mirror"](spark, tmp_path, tmp_path / "work"))
+
+    assert run("u", 2, STATUS=None, HOLDER_ID=9) == [(1, None, 9, None)]
+    assert run("c", 1, LABEL="desk", HOLDER_ID=7, STATUS="new") == [(1, "desk", 9, None)]
+    assert run("u", 4, STATUS="found") == [(1, "desk", 9, "found")]
+    assert run("d", 3, LABEL="desk", HOLDER_ID=9) == [(1, None, None, "found")]
+
+
 def test_a_backlog_is_worked_through_in_bounded_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feeds, "_BATCH_BYTES_PER_PARTITION", 1)
     tables = samples.odd_tables(seed=4)
