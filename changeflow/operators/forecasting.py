@@ -87,6 +87,7 @@ def forecast_volume(changes: DataFrame, start: datetime, training_weeks: int) ->
         raise ValueError("telling bursts from rhythm takes at least two training weeks")
     first_hour = period_number(instant(start), MICROS_PER_HOUR)
     slots = materialized(_weekly_slots(changes, first_hour, training_weeks), "weekly-slots")
+    # A table has at most one slot per hour of the week, however many changes it has.
     tables = slots.groupBy(*TABLE).agg(
         _rhythm().alias("own"),
         F.sum("load").alias("load"),

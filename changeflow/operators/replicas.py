@@ -75,7 +75,10 @@ def _range_number(key: str, upper_ends: Sequence[int]) -> Column:
 
 
 def _sharpened(rows: DataFrame, key: str, rough_ends: Sequence[int]) -> list[int]:
-    """Exact keys for boundaries that were rounded to doubles, from the few keys around each."""
+    """Exact keys for boundaries that were rounded to doubles, from the keys around each.
+
+    Keys are unique, so no more than about two thousand rows per boundary are collected.
+    """
     exact = F.col(key).cast("decimal(20,0)")
     is_near = any_of(F.abs(exact - end) <= _DOUBLE_SPACING for end in set(rough_ends))
     cells = rows.groupBy(_range_number(key, rough_ends), F.when(is_near, F.col(key)))
