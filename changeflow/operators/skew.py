@@ -84,8 +84,7 @@ class Timeline:
         self._point = F.struct(F.xxhash64(*key).alias("key"), F.col(order).alias("order"))
         points = like.select(self._point.alias("point")).select("point.*")
         self._cuts = _sample_cuts(points)
-        as_json = f"[{','.join(text for _, _, text in self._cuts)}]"
-        self._bounds = F.from_json(F.lit(as_json), ArrayType(points.schema))
+        self._cuts_type = ArrayType(points.schema)
         self._is_hot = F.xxhash64(*key).isin({cut.key for cut in self._cuts})
 
     @property
@@ -106,13 +105,18 @@ class Timeline:
         return rows.withColumns(results).where(F.col(self.order).isNotNull()).drop(_PIECE)
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        """Number a hot key's pieces by a binary search of the cuts, a projection per step."""
+        """Number a hot key's pieces by a binary search of the cuts, a projection per step.
+
+        Each step holds only the cuts that it can probe, so the plan contains every cut just once.
+        """
         piece = F.col(_PIECE)
         rows = rows.withColumns({"_point": F.when(self._is_hot, self._point), _PIECE: F.lit(0)})
         for bit in reversed(range(len(self._cuts).bit_length())):
-            further = piece + (1 << bit)
-            reached = F.col("_point") >= F.get(self._bounds, further - 1)
-            rows = rows.withColumn(_PIECE, F.when(reached, further).otherwise(piece))
+            step = 1 << bit
+            probed = ",".join(text for _, _, text in self._cuts[step - 1 :: 2 * step])
+            cuts = F.from_json(F.lit(f"[{probed}]"), self._cuts_type)
+            reached = F.col("_point") >= F.get(cuts, F.shiftright(piece, bit + 1))
+            rows = rows.withColumn(_PIECE, F.when(reached, piece + step).otherwise(piece))
         return rows.drop("_point")
 
     def _other_pieces(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
