@@ -39,12 +39,14 @@ def resume_positions(changes: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(changes: DataFrame) -> DataFrame:
-    """Changes by kind, and payload bytes, per table and UTC hour of source time."""
+def hourly_tallies(changes: DataFrame) -> DataFrame:
+    """What each change adds to its table's counts for its UTC hour of source time."""
     counts = {"snapshot_reads": "r", "inserts": "c", "updates": "u", "deletes": "d"}
-    return changes.groupBy(*TABLE, hour_start(F.col("changed_at")).alias("hour_start")).agg(
-        *(F.count_if(F.col("op") == op).alias(name) for name, op in counts.items()),
-        F.sum(F.octet_length("payload")).alias("payload_bytes"),
+    return changes.select(
+        *TABLE,
+        hour_start(F.col("changed_at")).alias("hour_start"),
+        *((F.col("op") == op).cast("int").alias(name) for name, op in counts.items()),
+        F.octet_length("payload").alias("payload_bytes"),
     )
 
 

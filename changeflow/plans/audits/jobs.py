@@ -10,7 +10,6 @@ from changeflow.functions.temporal import hour_start, instant, utc_date
 from changeflow.operators import audits, replicas, schemas
 from changeflow.operators.rejects import is_usable
 from changeflow.plans.site import USERS, Site
-from changeflow.sinks.layout import clustered
 
 #: The hour in which a bulk run went wrong.
 BAD_RUN_HOUR = datetime(2023, 1, 12, 19, tzinfo=UTC)
@@ -69,7 +68,9 @@ def deleted_row_archive(
     rows = audits.deleted_rows(site.mysql_changes())
     folders = (*schemas.TABLE, "deleted_on")
     dated = rows.withColumn("deleted_on", utc_date(F.col("deleted_at")))
-    return site.publish("archive", clustered(dated, folders, "msg_id"), *folders).drop("deleted_on")
+    # Ranges give each folder few files, and still divide a day with a mass delete among tasks.
+    gathered = dated.repartitionByRange(*folders, "msg_id")
+    return site.publish("archive", gathered, *folders).drop("deleted_on")
 
 
 def replica_repair_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from changeflow.functions.names import folder_label
-from changeflow.session import shuffle_partitions
 
 _LABEL_SUFFIX = "_folder"
 
@@ -24,11 +23,6 @@ def with_folder_columns(rows: DataFrame, names: Sequence[str]) -> tuple[DataFram
     return (rows.withColumns(labels) if labels else rows), columns
 
 
-def clustered(rows: DataFrame, names: Sequence[str], unique: str) -> DataFrame:
-    """Gather each folder's rows for writing as few files; a large folder is cut by ``unique``."""
-    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *names, unique)
-
-
 def in_folders(rows: DataFrame, **values: object) -> DataFrame:
     """Select rows by the values of folder columns, so that other folders are not read."""
     for name, value in values.items():

@@ -40,10 +40,6 @@ class BatchTable:
         """Add a batch, unless the table has it already. It may bring new columns."""
         self._commit(rows, (batch_id, batch_id))
 
-    def has(self, batch_id: int) -> bool:
-        """Whether a batch was committed."""
-        return storage.exists(self.spark, self._commit_file((batch_id, batch_id)))
-
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self._scan([(batch_id, batch_id)])
@@ -224,6 +220,17 @@ class MergeTable(BatchTable):
             self._commit(rows if keep is None else rows.where(keep), (spans[0][0], spans[-1][1]))
 
 
+class CounterTable(MergeTable):
+    """A table with one row per key, whose other columns add up what is merged into it."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        super().__init__(spark, path, key, self._add_up)
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in self.key)
+        return rows.groupBy(*self.key).agg(*sums)
+
+
 class KeyedTable(MergeTable):
     """A table with one row per key, into which actions are merged.
 

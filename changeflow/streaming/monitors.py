@@ -1,7 +1,8 @@
 """Running statistics of a feed.
 
 Neither job has a watermark, as a late message must still count. What they keep grows with the
-number of tables and the calendar, not with the number of messages.
+number of tables and the calendar, not with the number of messages. That is too little to be worth a
+state store in every shuffle partition, so it is kept in the result table itself.
 """
 
 from datetime import timedelta
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.operators.monitoring import hourly_counts, merge_spans
+from changeflow.operators.monitoring import hourly_tallies, merge_spans
 from changeflow.operators.rejects import usable
 from changeflow.operators.schemas import TABLE
-from changeflow.sinks.tables import KeyedTable, MergeTable
+from changeflow.sinks.tables import CounterTable, MergeTable
 from changeflow.sources.messages import MySqlMessages, OracleMessages
 from changeflow.streaming.job import Job
 
@@ -23,24 +24,17 @@ class HourlyCounts:
     """Changes by kind per table and hour of source time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.target = KeyedTable(spark, path, [*TABLE, "hour_start"])
+        self.target = CounterTable(spark, path, [*TABLE, "hour_start"])
 
     def start(self, job: Job, source: MySqlMessages) -> StreamingQuery:
-        """Count in Spark's state store, and store the hours that each batch altered."""
-        counts = hourly_counts(usable(source.stream(job.spark)))
-        writer = counts.writeStream.outputMode("update").foreachBatch(self._store)
+        """Add each batch's changes to the counts of their hours."""
+        tallies = hourly_tallies(usable(source.stream(job.spark)))
+        writer = tallies.writeStream.foreachBatch(self.target.merge)
         return job.start(writer, [self.target.commit_log])
 
     def read(self) -> DataFrame:
         """The counts as of the last complete batch."""
-        return self.target.read()
-
-    def _store(self, counts: DataFrame, batch_id: int) -> None:
-        if self.target.has(batch_id):
-            # Nothing is left to write, but the state store only advances if the batch is run.
-            counts.write.save(format="noop", mode="append")
-        else:
-            self.target.put(counts, batch_id)
+        return self.target.state()
 
 
 class ActivitySpans:

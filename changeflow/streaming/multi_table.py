@@ -15,7 +15,7 @@ from changeflow.model import IMAGES, TableSpec
 from changeflow.operators.changelog import DELETED, ORDER, actions_and_rejects
 from changeflow.operators.schemas import TABLE, catalog_keys, integer_key
 from changeflow.operators.skew import broadcast_if_small
-from changeflow.sinks.tables import KeyedTable, MergeTable
+from changeflow.sinks.tables import CounterTable, KeyedTable
 from changeflow.sources.messages import MySqlMessages, with_typed_images
 from changeflow.streaming.job import Job
 from changeflow.streaming.startup import EARLIEST, Startup
@@ -58,7 +58,7 @@ class DatabaseMirror:
 
     def __init__(self, spark: SparkSession, path: str):
         self.target = KeyedTable(spark, f"{path}/tables", ["row_key", *TABLE], partition_by=TABLE)
-        self._skipped = MergeTable(spark, f"{path}/tables_without_key", TABLE, self._add_up)
+        self._skipped = CounterTable(spark, f"{path}/tables_without_key", TABLE)
 
     def start(
         self, job: Job, source: MySqlMessages, catalog: DataFrame, startup: Startup = EARLIEST
@@ -97,15 +97,11 @@ class DatabaseMirror:
         """The tables that could not be mirrored, with their number of ``skipped_changes``."""
         return self._skipped.state()
 
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*TABLE).agg(F.sum("skipped_changes").alias("skipped_changes"))
-
     def _merge(self, actions: DataFrame, batch_id: int) -> None:
         unknown = F.col("row_key") == self._UNKNOWN_KEY
         # Only the rows that outlive the batch are turned into text.
         as_text = {"row_json": F.to_json("row"), "field_count": js.member_count(F.col("row"))}
         last = self.target.combine(actions.where(~unknown))
         self.target.append(last.withColumns(as_text).drop("row"), batch_id)
-        skipped = actions.where(unknown).withColumn("skipped_changes", F.lit(1))
+        skipped = actions.where(unknown).select(*TABLE, F.lit(1).alias("skipped_changes"))
         self._skipped.merge(skipped, batch_id)

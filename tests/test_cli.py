@@ -93,7 +93,8 @@ def test_the_other_kinds_run_on_a_json_feed(spark, odd_dir, tmp_path, kind, sett
         target={"path": path, **settings},
     ).awaitTermination()
     table = BatchTable(spark, path)
-    assert (table.stored() if table.has(0) else OutputFolder(spark, path).read()).count() > 0
+    written = table.stored() if table.last_batch() == 0 else OutputFolder(spark, path).read()
+    assert written.count() > 0
 
 
 @pytest.mark.parametrize(

@@ -79,7 +79,7 @@ def test_a_failure_between_sinks_loses_and_repeats_nothing(spark, odd_dir, tmp_p
     with monkeypatch.context() as patch, pytest.raises(Exception, match="unreachable"):
         patch.setattr(BatchTable, "append", fail_at_topics)
         JOBS["stream_feed_fanout"](spark, odd_dir, tmp_path)
-    assert BatchTable(spark, f"{tmp_path}/archive").has(0)
+    assert BatchTable(spark, f"{tmp_path}/archive").last_batch() == 0
 
     totals = JOBS["stream_feed_fanout"](spark, odd_dir, tmp_path)
     assert_matches_sql(totals, "stream_feed_fanout", odd_dir)
