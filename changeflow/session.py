@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,10 @@ DEFAULT_SETTINGS = {
     # Noting each column's Python call site adds half again to the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Computes a frame, and returns it as a table in the shared folder.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def build_session(
@@ -59,6 +63,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    """Write and reread ``frame``. Nothing needs its shuffle files then, so Spark may free them."""
+    spark = frame.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialized(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` now and keep it as a table in the shared folder until the run ends.
 
@@ -66,9 +82,14 @@ def materialized(frame: DataFrame, purpose: str) -> DataFrame:
     planner the true size, by which it decides between a broadcast and a shuffled join.
     """
     spark = frame.sparkSession
-    path = storage.temporary_folder(spark, shared_folder(spark), purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, storage.temporary_folder(spark, shared_folder(spark), purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Give a function like :func:`materialized` whose tables last only until the block ends."""
+    with storage.short_lived_folder(spark, shared_folder(spark), purpose) as folder:
+        yield lambda frame: _stored(frame, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager

@@ -5,6 +5,8 @@ PySpark has no public file API, so this module is the one place that calls Hadoo
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -68,3 +70,15 @@ def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     files.mkdirs(location)
     files.deleteOnExit(location)
     return f"{path}/data"
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A new folder in ``parent``, which is removed with its contents when the block ends."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)
