@@ -1,25 +1,37 @@
 """Identifying documents, so that decisions can be made without their texts and applied later."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<unnamed: boolean, id: long, version: long>"
+
 
 def digest(*values: Column | str) -> Column:
     """A 128-bit hash, wide enough to stand for its input among trillions of others."""
     return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
 
 
-def document_key() -> Column:
-    """Tells rows apart even if ids are null or repeated. It sorts by ``doc_id``, nulls last."""
+def row_key(id_column: str, *content: str) -> Column:
+    """Tells rows apart even if their ids are null or repeated. It sorts by id, nulls last."""
     return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id").cast("long").alias("id"),
-        F.xxhash64("text").alias("version"),
+        F.col(id_column).isNull().alias("unnamed"),
+        F.col(id_column).cast("long").alias("id"),
+        F.xxhash64(*content).alias("version"),
     )
 
 
+def document_key() -> Column:
+    """The :func:`row_key` of a document."""
+    return row_key("doc_id", "text")
+
+
+def valid_text() -> Column:
+    """The ``text`` column with U+FFFD in place of bytes that are not UTF-8, which Python rejects."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Each row's key ``doc`` and its ``text``, and nothing else."""
     return docs.select(document_key().alias("doc"), F.col("text").cast("string").alias("text"))
@@ -62,3 +74,15 @@ def apply_decisions(
     same = (document_key() if key is None else key) == decision["doc"]
     joined = docs.join(decisions.select(F.struct("*").alias(name)), same, "left")
     return with_fields(joined, outputs(decision)).drop(name)
+
+
+def keeping_columns(
+    docs: DataFrame, used: Sequence[str], operator: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply an ``operator`` to the ``used`` columns, and return just the columns of ``docs``.
+
+    The other columns travel along packed, so that none is replaced by an output of the same name.
+    """
+    row = free_name(docs, "row")
+    result = operator(docs.select(*used, F.struct("*").alias(row)))
+    return result.select(*(c if c in used else F.col(row)[c].alias(c) for c in docs.columns))

@@ -14,7 +14,6 @@ phrases, so a suffix takes a few numbers and not its text.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,13 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.batches import slices, utf8, whole_groups
-from changeflow.llm.documents import apply_decisions, keyed_texts, with_text
+from changeflow.llm.documents import KEY_TYPE, apply_decisions, keyed_texts, with_text
 from changeflow.llm.ragged import from_arrow, owners, ranges, run_offsets, to_arrow
 from changeflow.llm.words import phrases_of
 from changeflow.session import Keep, materialized, scratch_tables
 
 _SHORTEST_PREFIX = 4
-_DOC = "struct<unnamed: boolean, id: long, version: long>"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RESULT = pa.struct(
     [
@@ -127,7 +125,7 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(cut, f"doc {_DOC}, anchor long, content long, start int, size int")
+    return texts.mapInArrow(cut, f"doc {KEY_TYPE}, anchor long, content long, start int, size int")
 
 
 def _in_several_documents(stretches: DataFrame) -> DataFrame:
