@@ -1,11 +1,21 @@
 """Ready-made jobs: each applies one operator, with its default settings, to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.bpe import WordBpe, decode_documents, encode_documents
+from changeflow.llm.chat import ChatEncoder, conversation_digests, format_conversations
+from changeflow.llm.embedding_dedup import near_duplicate_vectors
+from changeflow.llm.jaccard_join import similar_groups
 from changeflow.llm.line_dedup import remove_repeated_lines
 from changeflow.llm.mixing import mix_sources
+from changeflow.llm.neighbours import nearest_neighbours
+from changeflow.llm.pii.detection import find_personal_data
+from changeflow.llm.pii.patterns import PATTERN_KINDS
 from changeflow.llm.substring_dedup import remove_repeated_passages
+from changeflow.llm.subword_model import SubwordClassifier
+from changeflow.llm.tokenizer_files import read_tokenizer
+from changeflow.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from changeflow.llm.words import SPACE
 
 
@@ -33,3 +43,79 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws that give the sources nearly equal shares of as many tokens as the corpus has."""
     drawn = mix_sources(read_table(spark, data_dir, "documents"))
     return drawn.select("doc_id", "source", "n_tokens", "source_weight", "epoch", "position")
+
+
+def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.98, among those with its label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a Jaccard similarity of 0.8 over 5-word shingles."""
+    return similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format and mask conversations, and give the digests of what can be read back from them."""
+    encoder = ChatEncoder(read_tokenizer("byte_bpe_50k.json", tokenizer_dir))
+    return conversation_digests(format_conversations(turns, encoder), encoder.template)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that patterns find."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("long")
+
+    matches = F.filter("spans", lambda span: span["by_pattern"])
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for judging the toxicity model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
+    """The classifier that the corpus's labels give, less the held-out ones."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether the model could have seen its label."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def word_codec(tokenizer_dir: str | None = None) -> WordBpe:
+    """The tokenizer with which documents are encoded."""
+    return WordBpe(read_tokenizer("word_bpe_49k.json", tokenizer_dir))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of their ids and of their decoded text."""
+    codec = word_codec(tokenizer_dir)
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), codec)
+    return decode_documents(encoded, codec).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
