@@ -45,9 +45,9 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
         def advance(state: Column, step: Column) -> Column:
             equal = diagonals_where(lambda d: F.get(chars, step["at"] + d) == step["char"])
             matched = with_deletions(state).bitwiseAND(equal)
-            replaced, inserted = F.shiftleft(state, width), F.shiftleft(state, width - 1)
-            reached = _union([matched, replaced, inserted]).bitwiseAND(sum(diagonals.values()))
-            return F.when(state == 0, state).otherwise(reached)
+            may_err = state.bitwiseAND((1 << max_edits * width) - 1)
+            replaced, inserted = F.shiftleft(may_err, width), F.shiftleft(may_err, width - 1)
+            return F.when(state == 0, state).otherwise(_union([matched, replaced, inserted]))
 
         steps = F.transform(
             _characters(right), lambda char, at: F.struct(char.alias("char"), at.alias("at"))
