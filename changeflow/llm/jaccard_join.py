@@ -49,7 +49,7 @@ def drop_near_duplicates(
     key = free_name(docs, "key")
     firsts = _groups(docs, similarity, block_shingles).where("doc = component").select("doc")
     kept = docs.withColumn(key, document_key()).join(firsts.toDF(key), key, "left_semi")
-    return kept.dropDuplicates([key]).select(*(docs[i] for i in range(len(docs.columns))))
+    return kept.dropDuplicates([key]).drop(key)
 
 
 def similar_pairs(
