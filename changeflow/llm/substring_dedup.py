@@ -27,7 +27,7 @@ from changeflow.llm.ragged import from_arrow, owners, ranges, run_offsets, to_ar
 from changeflow.llm.words import phrases_of
 from changeflow.session import Keep, materialized, scratch_tables
 
-_SHORTEST_PREFIX = 4
+_PREFIX_LENGTHS = 4
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RESULT = pa.struct(
     [
@@ -59,14 +59,18 @@ def remove_repeated_passages(
         raise ValueError("window must be positive")
     texts = keyed_texts(docs).where(F.col("doc.id").isNotNull())
     with scratch_tables(docs.sparkSession, "substring-dedup") as keep:
-        stretches = keep(_in_several_documents(keep(_stretches(texts, window))))
-        leaves = keep(_leaves(stretches, texts, window))
+        stretches = _in_several_documents(_stretches(texts, window), keep)
+        distinct = keep(_distinct(stretches))
+        leaves = keep(_leaves(distinct, texts, window))
         subtrees = _partition_by_prefix(leaves, len(_edges(window)), max_subtree_leaves, keep)
         repeats = (
             subtrees.repartition("subtree")
             .sortWithinPartitions("subtree")
-            .mapInArrow(_repeated_leaves, "anchor long, content long, offset int, first_doc long")
+            .mapInArrow(_repeated_leaves, "stretch long, offset int, first_doc long")
         )
+        repeat = F.struct("offset", "first_doc")
+        repeats = repeats.groupBy("stretch").agg(F.collect_list(repeat).alias("repeats"))
+        repeats = keep(repeats.join(distinct, "stretch").select("anchor", "content", "repeats"))
         removals = materialized(_repeats_by_document(stretches, repeats), "repeated-windows")
 
     @F.arrow_udf(_RESULT_TYPE)
@@ -81,9 +85,8 @@ def remove_repeated_passages(
 
 
 def _edges(window: int) -> list[tuple[int, int]]:
-    """The word ranges of a suffix that make up its path. Prefix lengths double from one to the next."""
-    doubling = (_SHORTEST_PREFIX << level for level in range(window.bit_length()))
-    return list(pairwise([0, *(depth for depth in doubling if depth < window), window]))
+    """The word ranges that make up a suffix's path. Each one doubles the length of the prefix."""
+    return list(pairwise(sorted({0, *(window >> level for level in range(_PREFIX_LENGTHS))})))
 
 
 def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
@@ -128,18 +131,26 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(cut, f"doc {KEY_TYPE}, anchor long, content long, start int, size int")
 
 
-def _in_several_documents(stretches: DataFrame) -> DataFrame:
+def _in_several_documents(stretches: DataFrame, keep: Keep) -> DataFrame:
     """Prune the stretches whose anchor only one document has, as no repeat can start in them."""
-    spread = stretches.groupBy("anchor").agg((F.min("doc.id") < F.max("doc.id")).alias("shared"))
-    return stretches.join(spread.where("shared"), "anchor", "left_semi")
+    with scratch_tables(stretches.sparkSession, "stretches") as keep_briefly:
+        stretches = keep_briefly(stretches)
+        is_shared = (F.min("doc.id") < F.max("doc.id")).alias("shared")
+        shared = keep_briefly(stretches.groupBy("anchor").agg(is_shared).where("shared"))
+        return keep(stretches.join(shared, "anchor", "left_semi"))
 
 
-def _leaves(stretches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """A leaf per suffix of each distinct stretch: its ``path``, and its first and last document."""
+def _distinct(stretches: DataFrame) -> DataFrame:
+    """Number each distinct ``stretch``, and note its ``first`` place and its last document."""
     distinct = stretches.groupBy("anchor", "content").agg(
         F.min(F.struct("doc", "start", "size")).alias("first"), F.max("doc.id").alias("last_doc")
     )
-    stretch = F.struct("anchor", "content", "last_doc", "first.start", "first.size")
+    return distinct.withColumn("stretch", F.monotonically_increasing_id())
+
+
+def _leaves(distinct: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """A leaf per suffix of each distinct stretch: its ``path``, and its first and last document."""
+    stretch = F.struct("stretch", "last_doc", "first.start", "first.size")
     wanted = distinct.groupBy("first.doc").agg(F.collect_list(stretch).alias("stretches"))
     edges = _edges(window)
 
@@ -147,14 +158,13 @@ def _leaves(stretches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             phrases, offsets = phrases_of(utf8(rows["text"]))
             fields = map(np.asarray, rows["stretches"].flatten().flatten())
-            anchor, content, last_doc, start, size = fields
+            number, last_doc, start, size = fields
             row = np.repeat(np.arange(len(rows)), rows["stretches"].value_lengths())
             suffixes = ranges(offsets[row] + start, size)
             paths = np.column_stack([phrases.of(suffixes + a, b - a) for a, b in edges])
             yield pa.record_batch(
                 {
-                    "anchor": np.repeat(anchor, size),
-                    "content": np.repeat(content, size),
+                    "stretch": np.repeat(number, size),
                     "offset": ranges(np.zeros_like(size), size).astype(np.int32),
                     "first_doc": np.repeat(np.asarray(rows["id"])[row], size),
                     "last_doc": np.repeat(last_doc, size),
@@ -162,7 +172,7 @@ def _leaves(stretches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    schema = "anchor long, content long, offset int, first_doc long, last_doc long, path array<long>"
+    schema = "stretch long, offset int, first_doc long, last_doc long, path array<long>"
     return with_text(wanted, texts).select("doc.id", "text", "stretches").mapInArrow(spell, schema)
 
 
@@ -185,7 +195,7 @@ def _partition_by_prefix(leaves: DataFrame, levels: int, max_leaves: int, keep:
         if level < levels:
             extension = F.col("path")[level]
         else:
-            extension = F.pmod(F.xxhash64("content", "offset"), F.ceil(F.col("n") / max_leaves))
+            extension = F.pmod(F.xxhash64("stretch", "offset"), F.ceil(F.col("n") / max_leaves))
             leaves = leaves.withColumn("first_doc", F.least("first_doc", "earliest"))
         too_many = F.col("n").isNotNull()
         longer = F.when(too_many, F.xxhash64("subtree", extension)).otherwise(F.col("subtree"))
@@ -215,18 +225,15 @@ def _repeated_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         earliest = np.minimum.reduceat(np.asarray(leaves["first_doc"])[order], nodes[:-1])
         first_doc = earliest[owners(nodes)]
         repeated = first_doc < np.asarray(leaves["last_doc"])[order]
-        found = leaves.select(["anchor", "content", "offset"]).take(order[repeated])
+        found = leaves.select(["stretch", "offset"]).take(order[repeated])
         yield from found.append_column("first_doc", pa.array(first_doc[repeated])).to_batches()
 
 
 def _repeats_by_document(stretches: DataFrame, repeats: DataFrame) -> DataFrame:
     """Per document, the word numbers at which a window of an earlier document ``starts``."""
-    by_stretch = repeats.groupBy("anchor", "content").agg(
-        F.collect_list(F.struct("offset", "first_doc")).alias("repeats")
-    )
     seen_before = F.filter("repeats", lambda repeat: repeat["first_doc"] < F.col("doc.id"))
     starts = F.transform(seen_before, lambda repeat: F.col("start") + repeat["offset"])
-    found = stretches.join(by_stretch, ["anchor", "content"]).select("doc", starts.alias("starts"))
+    found = stretches.join(repeats, ["anchor", "content"]).select("doc", starts.alias("starts"))
     return found.groupBy("doc").agg(F.flatten(F.collect_set("starts")).alias("starts"))
 
 
