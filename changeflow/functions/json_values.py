@@ -2,8 +2,14 @@
 
 Spark's readers are forgiving: they ignore text after the first value and turn ``"7"`` or ``7.5``
 into the integer 7. A mirror must not guess, so here a value only counts if its JSON type fits.
+
+A variant also respells or rounds some numbers, such as ``250.0``, ``1e400`` and those of over 38
+digits. These are parsed as marked strings, which this module's functions treat as the numbers that
+they are. So use them, and not Spark's own, to read a variant or to turn it into text.
 """
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -21,13 +27,14 @@ from pyspark.sql.types import (
 
 from changeflow.functions import temporal
 
+# Unguessable, so that no string in a message can pass for a number.
+_NUMBER_MARK = uuid.uuid4().hex
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_ZERO_FRACTION = r"\.0++(?=[\s,\]}])"
-_WHOLE_FRACTION = rf"\d{{1,15}}{_ZERO_FRACTION}"
-# Everything up to and including the next whole number with a fraction that is not in a string.
-_THROUGH_WHOLE_FRACTION = (
-    rf'\G(?:{_STRING}|[^"\d]++|(?!{_WHOLE_FRACTION})\d[\d.eE+-]*+)*+{_WHOLE_FRACTION}'
-)
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NUMBER_KEPT_BY_VARIANT = r"-?(?:\d{1,38}+|[\d.]{1,38}+(?<!0))(?![\d.eE])"
+# Everything up to the next number that needs a mark, and that number.
+_NEXT_TO_MARK = rf'\G((?:{_STRING}|[^"\d-]++|{_NUMBER_KEPT_BY_VARIANT})*+)({_NUMBER})(?=\s*[,\]}}])'
 
 #: Any variant can be cast to text, but only a JSON string can be cast to this type.
 STRICT_STRING = "binary"
@@ -45,10 +52,29 @@ def allow_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _keep_fractions(text: Column) -> Column:
-    """Give numbers such as ``250.0`` an exponent, or a variant would write them as integers."""
-    marked = F.regexp_replace(text, _THROUGH_WHOLE_FRACTION, "$0e0")
-    return F.when(text.rlike(_ZERO_FRACTION), marked).otherwise(text)
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_TO_MARK, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+
+
+def parse(text: Column) -> Column:
+    """A JSON object or array that is known to be whole, as a variant that keeps every number."""
+    return F.try_parse_json(_marked(text))
+
+
+def to_text(value: Column) -> Column:
+    """A variant, or a map or array of them, as JSON with its numbers as they were written."""
+    return _unmarked(F.to_json(value))
+
+
+def differ(left: Column, right: Column) -> Column:
+    """Whether two variants differ in type or content. Zeros that pad a fraction do not count."""
+    padded = rf'("{_NUMBER_MARK}-?\d+\.\d+?)0+"'
+    left, right = (_unmarked(F.regexp_replace(F.to_json(v), padded, '$1"')) for v in (left, right))
+    return left != right
 
 
 def parse_sealed(text: Column) -> Column:
@@ -57,7 +83,7 @@ def parse_sealed(text: Column) -> Column:
     The hash comes second only if ``text`` was exactly one value, which :func:`is_intact` tests.
     That exposes trailing garbage and run-together messages without another pass.
     """
-    elements = F.concat(_keep_fractions(text), F.lit(","), F.xxhash64(text).cast("string"))
+    elements = F.concat(_marked(text), F.lit(","), F.xxhash64(text).cast("string"))
     return F.try_parse_json(F.concat(F.lit("["), elements, F.lit("]")))
 
 
@@ -83,7 +109,8 @@ def kind(value: Column) -> Column:
     by_prefix = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
     kinds = F.map_from_arrays(F.lit(list(by_prefix)), F.lit(list(by_prefix.values())))
     found = F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
-    return F.when(value.isNotNull(), F.coalesce(found, F.lit("number")))
+    is_marked = value.try_cast(STRICT_STRING).cast("string").startswith(_NUMBER_MARK)
+    return F.when(is_marked, "number").when(value.isNotNull(), F.coalesce(found, F.lit("number")))
 
 
 def integer(value: Column) -> Column:
@@ -93,8 +120,19 @@ def integer(value: Column) -> Column:
 
 
 def string(value: Column) -> Column:
-    """The content of a JSON string; null for any other value."""
-    return value.try_cast(STRICT_STRING).cast("string")
+    """The content of a JSON string, or of a ``STRICT_STRING``; null for any other value."""
+    content = value.try_cast(STRICT_STRING).cast("string")
+    return F.when(~content.startswith(_NUMBER_MARK), content)
+
+
+def is_number_text(text: Column) -> Column:
+    """Whether a text is a JSON number."""
+    return text.rlike(rf"\A{_NUMBER}\z")
+
+
+def plain_text(value: Column) -> Column:
+    """A string's content, null for null, and else the value's JSON text."""
+    return F.when(has_value(value), F.coalesce(string(value), to_text(value)))
 
 
 def typed(value: Column, data_type: DataType) -> Column:
@@ -103,10 +141,10 @@ def typed(value: Column, data_type: DataType) -> Column:
     A date may be an epoch day and a timestamp epoch milliseconds. Either may be ISO text, which
     for an instant must be in UTC.
     """
-    converted = value.try_cast(data_type)
+    converted = F.try_parse_json(to_text(value)).try_cast(data_type)
     match data_type:
         case VariantType():
-            return F.when(has_value(value), value)
+            return F.when(has_value(value), converted)
         case StringType():
             return string(value)
         case IntegralType():
@@ -128,16 +166,16 @@ def typed(value: Column, data_type: DataType) -> Column:
 def member_text(value: Column, document: Column, section: Column, name: Column) -> Column:
     """The ``value`` of ``section.name`` in a document: a string's content, or else JSON text.
 
-    A variant sorts members and rounds integers of over 38 digits. Values where that can show are
-    copied from the document instead, unless the copy would differ in content.
+    A variant sorts members. Values where that can show are copied from the document instead,
+    unless the copy would differ in content.
     """
-    text = value.cast("string")
+    text = plain_text(value)
     path = F.concat(F.lit("$."), section, F.lit("['"), name, F.lit("']"))
-    copy = F.call_function("get_json_object", document, path)
-    may_differ = F.substring(F.schema_of_variant(value), 1, 3).isin("OBJ", "ARR", "DOU")
-    is_faithful = F.to_json(F.try_parse_json(_keep_fractions(copy))) == text
+    copy = F.call_function("get_json_object", _marked(document), path)
+    may_differ = F.substring(F.schema_of_variant(value), 1, 3).isin("OBJ", "ARR")
+    faithful = F.when(F.to_json(F.try_parse_json(copy)) == F.to_json(value), _unmarked(copy))
     # Nested, not joined by "and": Spark would work out a repeated operand for every row up front.
-    return F.when(may_differ, F.when(is_faithful, copy).otherwise(text)).otherwise(text)
+    return F.coalesce(F.when(may_differ, faithful), text)
 
 
 def members(value: Column) -> Column:
@@ -174,9 +212,9 @@ def member_count(value: Column) -> Column:
 
 def lossless_json(row: Column) -> Column:
     """A struct as JSON with nulls written out."""
-    return F.to_json(row, {**_EXACT_TIMES, "ignoreNullFields": "false"})
+    return _unmarked(F.to_json(row, {**_EXACT_TIMES, "ignoreNullFields": "false"}))
 
 
 def compact_json(row: Column) -> Column:
     """A struct as JSON without its null fields."""
-    return F.to_json(row, {**_EXACT_TIMES, "ignoreNullFields": "true"})
+    return _unmarked(F.to_json(row, {**_EXACT_TIMES, "ignoreNullFields": "true"}))

@@ -141,7 +141,7 @@ def column_changes(changes: DataFrame, **labels: Column) -> DataFrame:
         for value, image, name in [(old, "before", "old_value"), (new, "after", "new_value")]
     )
     return (
-        pairs.where(F.to_json(old) != F.to_json(new))
+        pairs.where(js.differ(old, new))
         .groupBy("_digest", "_labels", "column_name", *values)
         .agg(F.min("msg_id").alias("msg_id"))
         .select("msg_id", "_labels.*", "column_name", "old_value", "new_value")
@@ -160,7 +160,7 @@ def deleted_rows(changes: DataFrame) -> DataFrame:
         "position",
         "delivery_id",
         F.when(is_delete, F.col("changed_at")).alias("deleted_at"),
-        F.when(is_delete, F.to_json("before")).alias("row_json"),
+        F.when(is_delete, js.to_text(F.col("before"))).alias("row_json"),
     )
     narrow = materialized(narrow, "deletes-and-writes")
     deletes = narrow.where(F.col("row_json").isNotNull())

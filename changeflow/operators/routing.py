@@ -27,7 +27,7 @@ def table_topic(prefix: str) -> Column:
 
 def route_by_table(changes: DataFrame, prefix: str) -> DataFrame:
     """Each change's new row, without its null members, as a message for its table's topic."""
-    new_row = F.coalesce(F.to_json(js.non_null_members(F.col("after"))), F.lit("null"))
+    new_row = F.coalesce(js.to_text(js.non_null_members(F.col("after"))), F.lit("null"))
     return changes.select(table_topic(prefix).alias("topic"), new_row.alias("value"), rejected())
 
 

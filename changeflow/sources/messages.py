@@ -2,7 +2,8 @@
 
 A message is ``{"before": ..., "after": ..., "source": {...}, "op": ...}``. Each payload is parsed
 once, with no row schema: images stay variants until a job asks for one table's types. Beside the
-columns of every change frame, these frames keep the message's own, such as ``payload``.
+columns of every change frame, these frames keep the message's own, such as ``payload``, and the
+whole of it as the variant ``envelope``.
 """
 
 import re
@@ -19,12 +20,6 @@ from changeflow.model import IMAGES, OPERATIONS, TableSpec
 from changeflow.operators.rejects import in_scope
 from changeflow.sources.base import BINLOG_POSITION, ChangeSource
 
-# Spark gives a scan task no less than this much of a file, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
-# Compressed JSON expands so far that this little already keeps a core busy.
-_PARSE_TASK_BYTES = 256 << 10
-
 
 def drop_empty(messages: DataFrame) -> DataFrame:
     """Drop messages with a null or zero-length payload. White space is content, and stays."""
@@ -74,7 +69,7 @@ def _all_present(*names: str) -> Column:
 
 
 def _source_text(member: str) -> Column:
-    return F.col(f"_head.source.{member}").cast("string")
+    return js.string(F.col(f"_head.source.{member}"))
 
 
 def _source_integer(member: str) -> Column:
@@ -104,14 +99,6 @@ class Messages(ChangeSource):
     def where(self, changes: DataFrame, condition: Column) -> DataFrame:
         return in_scope(changes, condition)
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Share out a file that is too small for Spark to split, as parsing is the main cost."""
-        spark = messages.sparkSession
-        size = self.feed.fixed_size(spark) or 0
-        tasks = min(spark.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
-        splits = size // _SMALLEST_SPLIT_BYTES + 1
-        return messages.repartition(tasks, "msg_id") if tasks > 2 * splits else messages
-
     def _parse(
         self, messages: DataFrame, texts: list[str], integers: list[str], **source: Column
     ) -> DataFrame:
@@ -121,13 +108,13 @@ class Messages(ChangeSource):
         members = [*(f"{name}:{text}" for name in texts), *(f"{name}:variant" for name in integers)]
         head_type = f"struct<op:{text}, ddl:{text}, source:struct<{','.join(members)}>>"
         head = F.try_variant_get(document, "$[0]", head_type)
-        parsed = self._spread(messages).withColumn("_document", js.parse_sealed(payload))
+        parsed = messages.withColumn("_document", js.parse_sealed(payload))
         return with_computed(
             parsed.withColumn("_head", F.when(js.is_intact(document, payload), head)),
             _document=document,
             _complete=F.col("_head").isNotNull(),
-            op=F.col("_head.op").cast("string"),
-            ddl=F.col("_head.ddl").cast("string"),
+            op=js.string(F.col("_head.op")),
+            ddl=js.string(F.col("_head.ddl")),
             **source,
         )
 
@@ -156,6 +143,7 @@ class Messages(ChangeSource):
             *(F.when(F.col("_has_source"), value).alias(name) for name, value in source.items()),
             "op",
             *(_section(image).alias(image) for image in IMAGES),
+            F.when(F.col("_complete"), js.object_at(F.col("_document"), "$[0]")).alias("envelope"),
             "ddl",
             "reject_reason",
             F.struct(*own_columns).alias("raw"),
@@ -202,7 +190,7 @@ class MySqlMessages(Messages):
             log_pos=_source_integer("pos"),
             log_row=_source_integer("row"),
             source_ts_ms=_source_integer("ts_ms"),
-            _about_database=F.col("_head.ddl").isNotNull() & any_table.isNull(),
+            _about_database=js.string(F.col("_head.ddl")).isNotNull() & any_table.isNull(),
         )
         about_database = F.col("_about_database")
         return self._frame(

@@ -100,7 +100,8 @@ class DatabaseMirror:
     def _merge(self, actions: DataFrame, batch_id: int) -> None:
         unknown = F.col("row_key") == self._UNKNOWN_KEY
         # Only the rows that outlive the batch are turned into text.
-        as_text = {"row_json": F.to_json("row"), "field_count": js.member_count(F.col("row"))}
+        row = F.col("row")
+        as_text = {"row_json": js.to_text(row), "field_count": js.member_count(row)}
         last = self.target.combine(actions.where(~unknown))
         self.target.append(last.withColumns(as_text).drop("row"), batch_id)
         skipped = actions.where(unknown).select(*TABLE, F.lit(1).alias("skipped_changes"))

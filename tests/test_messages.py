@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.functions import json_values as js
 from changeflow.operators import envelopes, routing
 from changeflow.operators.rejects import rejected, usable
 from changeflow.plans.site import USERS, Site
@@ -58,7 +59,9 @@ def test_each_message_gets_the_first_reason_that_applies(decode):
         *((mysql_change("c", pos), "bad_source") for pos in ("4", 4.0, 1e3, 2**63, None)),
         *((mysql_change("c", 4, file=name), "bad_source") for name in ("7", "b.", "b.1\n", 1.5)),
         (mysql_change("c", 4, file="b.1234567890"), "bad_source"),
-        (mysql_change("c", 4, db=5), "bad_source"),
+        *((mysql_change("c", 4, db=number), "bad_source") for number in (5, 5.0, 10**40)),
+        *((text, "malformed") for text in ("{1.0 : 1}", '{"a":01.0}', '{"a":1.0.0}', '{"a":1e}')),
+        ({"ddl": 1.0}, "bad_op"),
     ]
     reasons = column(decode(content for content, _ in cases), "reject_reason")
     assert list(zip((content for content, _ in cases), reasons, strict=True)) == cases
@@ -84,7 +87,7 @@ def test_images_keep_their_values_and_types(decode):
         r'{"a": 250.0, "b": [-3.00 , 1.50, 1e2], "c": "1.0, \"2.0]", "d": {"e": null},'
         r' "f": 123775215019316287.2787270894, "g": 18446744073709551615, "h": "\ud83d\ude00"}'
     )
-    (text,) = column(decode([with_after(image)]), F.to_json("after"))
+    (text,) = column(decode([with_after(image)]), js.to_text(F.col("after")))
 
     def exactly(document: str):
         return json.loads(document, parse_float=lambda digits: ("fraction", Decimal(digits)))
@@ -94,7 +97,7 @@ def test_images_keep_their_values_and_types(decode):
 
 def test_a_very_long_text_full_of_escapes_passes_whole(decode):
     image = {"note": '{"a": 1.0, "b": "\\"} ' * 100_000, "salary": 250.0}
-    (text,) = column(decode([with_after(json.dumps(image))]), F.to_json("after"))
+    (text,) = column(decode([with_after(json.dumps(image))]), js.to_text(F.col("after")))
     assert text == json.dumps(image, separators=(",", ":"))
 
 
@@ -172,7 +175,7 @@ def test_full_envelopes_decode_to_the_same_changes(spark, odd_dir, server):
     published = changes.select("msg_id", envelopes.full_envelope(changes).alias("payload"))
     again = source.decode(published)
     columns = ["msg_id", "db", "table_name", "op", "position", "source_ts_ms", "reject_reason"]
-    columns += [F.to_json("before"), F.to_json("after")]
+    columns += [js.to_text(F.col("before")), js.to_text(F.col("after"))]
     assert rows_of(again, *columns) == rows_of(changes, *columns)
 
 
