@@ -1,8 +1,9 @@
 """Where records come from. Every feed can be read whole or followed as a stream."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ MESSAGE_SCHEMA = "msg_id bigint, topic string, msg_key string, payload string, a
 
 _BATCH_BYTES_PER_PARTITION = 256 << 20
 
+# By default Spark skips files that are dated over a week before the newest one it has read.
+_ANY_FILE_AGE = "36500000d"
+
 
 class Feed(Protocol):
     """Rows with a declared schema."""
@@ -25,9 +29,6 @@ class Feed(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """Everything delivered so far and from now on."""
 
-    def fixed_size(self, spark: SparkSession) -> int | None:
-        """The size in bytes of a feed that cannot grow; ``None`` for any other."""
-
 
 @dataclass(frozen=True)
 class FileFeed(Feed):
@@ -35,7 +36,7 @@ class FileFeed(Feed):
 
     ``options`` go to Spark's reader. Unless they set a limit per trigger, a stream works through a
     backlog in batches sized to the session's shuffle partitions. Each then fits the executors'
-    disks, and a failure costs one of them.
+    disks, and a failure costs one of them. A new file is read however old its date is.
     """
 
     path: str
@@ -47,17 +48,28 @@ class FileFeed(Feed):
         return spark.read.load(self.path, self.format, self.schema, **self.options)
 
     def stream(self, spark: SparkSession, bounded: bool = True) -> DataFrame:
-        path, options = self.path, dict(self.options)
-        if bounded and not any(name.lower().endswith("pertrigger") for name in options):
+        path, options = self.path, {name.lower(): value for name, value in self.options.items()}
+        options.setdefault("maxfileage", _ANY_FILE_AGE)
+        if bounded and not any(name.endswith("pertrigger") for name in options):
             options["maxBytesPerTrigger"] = shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION
-        if self.fixed_size(spark) is not None:
+        if storage.is_file(spark, path):
             # A stream wants a folder or a pattern, so name the file by a pattern for it alone.
             folder, slash, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path).rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         return spark.readStream.load(path, self.format, self.schema, **options)
 
-    def fixed_size(self, spark: SparkSession) -> int | None:
-        return storage.file_size(spark, self.path)
+
+@dataclass(frozen=True)
+class CombinedFeed(Feed):
+    """Several feeds with the same columns that together carry one log."""
+
+    feeds: Sequence[Feed]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return reduce(DataFrame.unionByName, (feed.read(spark) for feed in self.feeds))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return reduce(DataFrame.unionByName, (feed.stream(spark) for feed in self.feeds))
 
 
 @dataclass(frozen=True)

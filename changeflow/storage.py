@@ -23,10 +23,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of the file at ``path``; ``None`` if it is not a single file."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
     files, location = _locate(spark, path)
-    return files.getFileStatus(location).getLen() if files.isFile(location) else None
+    return files.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
