@@ -30,7 +30,7 @@ OPERATIONS = ("r", "c", "u", "d")
 IMAGES = ("before", "after")
 
 # Columns that jobs keep beside a table's own.
-_RESERVED_NAMES = ("rejected", "_batch", "_batches", "_deleted", "_order", "_weight")
+_RESERVED_NAMES = ("rejected", "_batch", "_batches", "_bucket", "_deleted", "_order", "_weight")
 
 
 @dataclass(frozen=True)

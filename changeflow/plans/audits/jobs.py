@@ -26,7 +26,7 @@ def reject_triage(spark: SparkSession, data_dir: str, work_dir: str | None = Non
         for feed, source in (("mysql", site.mysql), ("oracle", site.oracle))
     )
     folders = ("feed", "reason")
-    return site.publish("quarantine", mysql.union(oracle).hint("rebalance", *folders), *folders)
+    return site.publish("quarantine", mysql.union(oracle), *folders)
 
 
 def change_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:

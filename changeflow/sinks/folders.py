@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from changeflow import storage
-from changeflow.sinks.layout import in_folders, with_folder_columns
+from changeflow.sinks.layout import gathered, in_folders, with_folder_columns
 from changeflow.streaming.job import Job
 
 
@@ -27,6 +27,9 @@ class OutputFolder:
 
     file_format = "parquet"
 
+    #: Whether each folder's rows are brought together first, so that it gets few files per batch.
+    gathers = True
+
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
@@ -59,7 +62,8 @@ class OutputFolder:
     def _lay_out(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         labelled, folder_columns = with_folder_columns(rows, self.partition_by)
         outlet = F.when(is_rejected(rows), "quarantine").otherwise("output")
-        return labelled.withColumn("outlet", outlet), ["outlet", *folder_columns]
+        stored = gathered(labelled, folder_columns if self.gathers else ())
+        return stored.withColumn("outlet", outlet), ["outlet", *folder_columns]
 
     def _describe(self, rows: DataFrame, stored: DataFrame) -> None:
         """Record the schema, so that the folder can be read even while it has no data files."""

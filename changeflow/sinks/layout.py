@@ -1,14 +1,20 @@
-"""Dividing output into folders by the values of columns."""
+"""Laying output out so that readers can skip most of it: in folders and in buckets."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from changeflow.functions.names import folder_label
 
+BUCKET = "_bucket"
+
 _LABEL_SUFFIX = "_folder"
+_BUCKETS = 1 << 16
+_RANGES_PER_SCAN = 256
 
 
 def with_folder_columns(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -30,3 +36,39 @@ def in_folders(rows: DataFrame, **values: object) -> DataFrame:
         if name + _LABEL_SUFFIX in rows.columns:
             rows = rows.where(F.col(name + _LABEL_SUFFIX) == folder_label(F.lit(value)))
     return rows
+
+
+def gathered(rows: DataFrame, folder_columns: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together, or every task would write a small file into every folder.
+
+    A busy folder is still split between tasks.
+    """
+    return rows.hint("rebalance", *folder_columns) if folder_columns else rows
+
+
+def _bucket(names: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in names)), F.lit(_BUCKETS))
+
+
+def in_bucket_order(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Sort each task's rows by a hash of the named columns, so that a value's rows lie together."""
+    return rows.withColumn(BUCKET, _bucket(names)).sortWithinPartitions(BUCKET)
+
+
+def buckets_of(wanted: DataFrame, names: Sequence[str]) -> Column:
+    """A test that all rows with the values in ``wanted`` pass, and by which Parquet skips pages.
+
+    It lists ranges of buckets, leaving out the widest gaps between the wanted ones.
+    """
+    buckets = sorted(wanted.agg(F.collect_set(_bucket(names))).first()[0])
+    gaps = [(before, after) for before, after in pairwise(buckets) if after > before + 1]
+    gaps = nlargest(_RANGES_PER_SCAN - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = sorted([*buckets[:1], *chain.from_iterable(gaps), *buckets[-1:]])
+
+    def any_range(ends: list[int]) -> str:
+        if len(ends) == 2:
+            return f"{BUCKET} >= {ends[0]} AND {BUCKET} <= {ends[1]}"
+        middle = len(ends) // 4 * 2
+        return f"({any_range(ends[:middle])}) OR ({any_range(ends[middle:])})"
+
+    return F.expr(any_range(ends) if ends else "false")

@@ -54,10 +54,14 @@ class JsonLines(OutputFolder):
 
 
 class TopicFolders(OutputFolder):
-    """A Parquet folder per topic, for deployments without a message broker."""
+    """A Parquet folder per topic, for deployments without a message broker.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A feed with ``few_topics`` is written without a shuffle, as a file per task and topic.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, few_topics: bool = False):
         super().__init__(spark, path, partition_by=["topic"])
+        self.gathers = not few_topics
 
 
 @dataclass(frozen=True)

@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow import storage
-from changeflow.functions.columns import matching
+from changeflow.functions.columns import all_of, matching
 from changeflow.operators.changelog import DELETED, ORDER, last_per_key, live_rows
-from changeflow.sinks.layout import in_folders, with_folder_columns
+from changeflow.sinks.layout import (
+    buckets_of,
+    gathered,
+    in_bucket_order,
+    in_folders,
+    with_folder_columns,
+)
 
 #: The first and last batch that one committed folder covers.
 Span = tuple[int, int]
@@ -26,19 +32,47 @@ Scan = Callable[[Sequence[Span]], DataFrame]
 
 _FIRST_BATCH = (0, 0)
 
+# A page is the least that Parquet reads of a file, so it is what looking up one value costs.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1024}
+
 
 class BatchTable:
-    """An append-only table, optionally in folders by the ``partition_by`` columns."""
+    """An append-only table, optionally in folders by the ``partition_by`` columns.
+
+    Every ``fan_in`` batches, recent commits are folded into one, and so on upwards, so a reader
+    opens a logarithmic number of them. With ``lookup_by``, files are laid out such that the rows
+    with a few values in those columns can be read without the rest.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        lookup_by: Sequence[str] = (),
+        fan_in: int = 8,
+    ):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.lookup_by = lookup_by
+        self.fan_in = fan_in
         self.commit_log = f"{path}/_commits"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless the table has it already. It may bring new columns."""
-        self._commit(rows, (batch_id, batch_id))
+    def append(self, rows: DataFrame, batch_id: int, notes: Any = None) -> None:
+        """Add a batch, and a small JSON value about it, unless the table has it already.
+
+        The batch may bring new columns.
+        """
+        width = 1
+        while batch_id and batch_id % (width * self.fan_in) == 0:
+            width *= self.fan_in
+        if width > 1:
+            recent = [span for span in self._spans(batch_id - 1) if span[0] >= batch_id - width]
+            self._fold([span for span in recent if span != _FIRST_BATCH])
+        self._commit(rows, (batch_id, batch_id), notes)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -46,7 +80,7 @@ class BatchTable:
 
     def batches(self, since: int = 0) -> DataFrame:
         """The rows that each batch from ``since`` on wrote, with its number as ``_batch``."""
-        spans = sorted(span for span in self._all_spans() if since <= span[0] == span[1])
+        spans = [span for span in self._spans_as_written() if span[1] >= since]
         return self._scan(spans or self._spans(), numbered=True).where(F.col("_batch") >= since)
 
     def last_batch(self) -> int | None:
@@ -54,9 +88,19 @@ class BatchTable:
         spans = self._spans()
         return spans[-1][1] if spans else None
 
-    def stored(self, upto: int | None = None, **folders: object) -> DataFrame:
-        """The stored rows, optionally as of a batch or from certain folders only."""
-        return self._scan(self._spans(upto), **folders)
+    def notes(self, upto: int | None = None) -> Any:
+        """The notes of the newest batch, optionally up to a certain one; ``None`` without any."""
+        spans = self._spans(upto)
+        return self._read_commit(spans[-1])["notes"] if spans else None
+
+    def stored(
+        self, upto: int | None = None, near: DataFrame | None = None, **folders: object
+    ) -> DataFrame:
+        """The stored rows, optionally as of a batch or from certain folders only.
+
+        With ``near``, they are those with its values in the ``lookup_by`` columns, and a few more.
+        """
+        return self._scan(self._spans(upto), within=self._buckets_of(near), **folders)
 
     def superseded(self) -> list[str]:
         """Folders and commit files that neither a new reader nor a restart needs any more.
@@ -65,9 +109,14 @@ class BatchTable:
         """
         last = self.last_batch() or 0
         needed = {*self._spans(), *self._spans(last - 1), (last, last)}
-        spans = [span for span in self._all_spans() if span not in needed]
-        folders = (f"{self.path}/{self._read_commit(span)['folder']}" for span in spans)
-        return [*map(self._commit_file, spans), *folders]
+        folders = {span: self._read_commit(span)["folders"] for span in self._all_spans()}
+        in_use = {name for span in needed for name in folders.get(span, ())}
+        spare = sorted({name for names in folders.values() for name in names} - in_use)
+        commits = (self._commit_file(span) for span in folders if span not in needed)
+        return [*commits, *(f"{self.path}/{name}" for name in spare)]
+
+    def _buckets_of(self, wanted: DataFrame | None) -> Column | None:
+        return buckets_of(wanted, self.lookup_by) if wanted is not None and self.lookup_by else None
 
     def _commit_file(self, span: Span) -> str:
         return f"{self.commit_log}/{span[0]}-{span[1]}"
@@ -76,12 +125,36 @@ class BatchTable:
         if storage.exists(self.spark, self._commit_file(span)):
             return
         folder = f"_batches={span[0]}-{span[1]}-{uuid.uuid4().hex}"
-        labelled, folder_columns = with_folder_columns(rows, self.partition_by)
-        labelled.write.parquet(f"{self.path}/{folder}", partitionBy=folder_columns or None)
-        schema = labelled.schema.jsonValue()
-        commit = {"folder": folder, "schema": schema, "columns": rows.columns, "notes": notes}
+        laid_out, folder_columns = with_folder_columns(rows, self.partition_by)
+        laid_out, options = gathered(laid_out, folder_columns), {}
+        if self.lookup_by:
+            laid_out, options = in_bucket_order(laid_out, self.lookup_by), _SMALL_PAGES
+        writer = laid_out.write.options(**options)
+        writer.parquet(f"{self.path}/{folder}", partitionBy=folder_columns or None)
+        schema = laid_out.schema.jsonValue()
+        commit = {"folders": [folder], "schema": schema, "columns": rows.columns, "notes": notes}
         storage.publish_json(self.spark, self._commit_file(span), commit)
 
+    def _fold(self, spans: Sequence[Span]) -> None:
+        """Name the folders of several commits in one. No row is rewritten."""
+        if len(spans) > 1:
+            file = self._commit_file((spans[0][0], spans[-1][1]))
+            storage.publish_json(self.spark, file, self._as_one_commit(spans))
+
+    def _as_one_commit(self, spans: Sequence[Span]) -> dict[str, Any]:
+        commits = [self._read_commit(span) for span in spans]
+        widest = {
+            field["name"]: field for commit in commits for field in commit["schema"]["fields"]
+        }
+        return {
+            "folders": [name for commit in commits for name in commit["folders"]],
+            "schema": {"type": "struct", "fields": list(widest.values())},
+            "columns": list(
+                dict.fromkeys(name for commit in commits for name in commit["columns"])
+            ),
+            "notes": commits[-1]["notes"],
+        }
+
     def _read_commit(self, span: Span) -> dict[str, Any]:
         return storage.read_json(self.spark, self._commit_file(span))
 
@@ -97,20 +170,29 @@ class BatchTable:
                 spans.append((first, last))
         return spans
 
-    def _scan(self, spans: Sequence[Span], numbered: bool = False, **folders: object) -> DataFrame:
+    def _spans_as_written(self) -> list[Span]:
+        """Commits in whose folders each batch's rows are still apart."""
+        return self._spans()
+
+    def _scan(
+        self,
+        spans: Sequence[Span],
+        numbered: bool = False,
+        within: Column | None = None,
+        **folders: object,
+    ) -> DataFrame:
         if not spans:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        commits = [self._read_commit(span) for span in spans]
-        schemas = (StructType.fromJson(commit["schema"]) for commit in commits)
-        widest = {field.name: field for schema in schemas for field in schema}
+        commit = self._as_one_commit(spans)
         rows = (
-            self.spark.read.schema(StructType(list(widest.values())).add("_batches", "string"))
+            self.spark.read.schema(StructType.fromJson(commit["schema"]).add("_batches", "string"))
             .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{commit['folder']}" for commit in commits))
+            .parquet(*(f"{self.path}/{name}" for name in commit["folders"]))
         )
-        columns = list(dict.fromkeys(name for commit in commits for name in commit["columns"]))
+        columns = commit["columns"]
         if numbered:
             columns.append(F.substring_index("_batches", "-", 1).cast("long").alias("_batch"))
+        rows = rows if within is None else rows.where(within)
         return in_folders(rows, **folders).select(*columns)
 
 
@@ -128,10 +210,6 @@ class VersionedTable(BatchTable):
         """The newest complete version."""
         return self._scan(self._spans()[-1:], **folders)
 
-    def notes(self) -> Any:
-        """The notes of the newest complete version."""
-        return self._read_commit(self._spans()[-1])["notes"]
-
 
 class DailyTable(VersionedTable):
     """A table with a folder per date, of which each run replaces a range of dates."""
@@ -156,11 +234,11 @@ class DailyTable(VersionedTable):
 class MergeTable(BatchTable):
     """A table whose content is ``combine`` applied to everything merged into it.
 
-    ``combine`` must give the same result however its input is divided and ordered, and must work
-    on each ``key`` separately. A merge then writes only the combined batch, so its cost does not
-    grow with the table. Every ``fan_in`` batches, recent folders are combined into one, and so on
-    upwards: a row is rewritten a logarithmic number of times, and readers open few folders.
-    The first batch, which usually holds a whole table, is rewritten only by :meth:`compact`.
+    ``combine`` must give the same result however its input is divided and ordered, and must work on
+    each ``key`` separately. A merge then writes only the combined batch, so its cost does not grow
+    with the table. Folding commits combines their rows too, so a row is rewritten a logarithmic
+    number of times and readers open few folders. The first batch, which usually holds a whole
+    table, is rewritten only by :meth:`compact`.
     """
 
     def __init__(
@@ -169,37 +247,27 @@ class MergeTable(BatchTable):
         path: str,
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        partition_by: Sequence[str] = (),
-        fan_in: int = 8,
+        **layout: Any,
     ):
-        if fan_in < 2:
-            raise ValueError("fan_in must be at least 2")
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, **layout)
         self.key = list(key)
         self.combine = combine
-        self.fan_in = fan_in
 
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table. Merging it again changes nothing."""
-        self.append(self.combine(rows), batch_id)
+    def merge(self, rows: DataFrame, batch_id: int, notes: Any = None) -> None:
+        """Merge a batch into the table. Merging it again changes nothing.
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch that is combined already."""
-        width = 1
-        while batch_id and batch_id % (width * self.fan_in) == 0:
-            width *= self.fan_in
-        if width > 1:
-            recent = [span for span in self._spans(batch_id - 1) if span[0] >= batch_id - width]
-            self._fold([span for span in recent if span != _FIRST_BATCH])
-        super().append(rows, batch_id)
+        A batch that is combined already can go straight to :meth:`append`.
+        """
+        self.append(self.combine(rows), batch_id, notes)
 
     def state(
         self, upto: int | None = None, among: DataFrame | None = None, **folders: object
     ) -> DataFrame:
         """The table's content, optionally as of a batch, or only for the keys in ``among``."""
+        within = self._buckets_of(among) if set(self.lookup_by) <= set(self.key) else None
 
         def scan(spans: Sequence[Span]) -> DataFrame:
-            rows = self._scan(spans, **folders)
+            rows = self._scan(spans, within=within, **folders)
             return rows if among is None else matching(rows, among, self.key)
 
         return self._combined(self._spans(upto), scan)
@@ -217,7 +285,11 @@ class MergeTable(BatchTable):
     def _fold(self, spans: Sequence[Span], keep: Column | None = None) -> None:
         if len(spans) > 1:
             rows = self._combined(spans, self._scan)
-            self._commit(rows if keep is None else rows.where(keep), (spans[0][0], spans[-1][1]))
+            span, notes = (spans[0][0], spans[-1][1]), self._read_commit(spans[-1])["notes"]
+            self._commit(rows if keep is None else rows.where(keep), span, notes)
+
+    def _spans_as_written(self) -> list[Span]:
+        return sorted(span for span in self._all_spans() if span[0] == span[1])
 
 
 class CounterTable(MergeTable):
@@ -273,3 +345,22 @@ class KeyedTable(MergeTable):
         # While the changed keys are few enough for Spark to broadcast, the snapshot is just read.
         unchanged = scan(spans[:1]).join(scan(spans[1:]), self.key, "anti")
         return super()._combined(spans[1:], scan).unionByName(unchanged)
+
+
+class TruncatableTable(KeyedTable):
+    """A keyed table in which the tombstone of the null key hides every row written before it."""
+
+    def read(self, upto: int | None = None, **folders: object) -> DataFrame:
+        return live_rows(self.state(upto, **folders).where(self._is_visible(upto)))
+
+    def compact(self, keep: Column | None = None) -> None:
+        """Also drop the hidden rows. The truncation always stays, to hide those that come late."""
+        kept = F.lit(True) if keep is None else keep | self._is_truncation()
+        super().compact(kept & self._is_visible())
+
+    def _is_truncation(self) -> Column:
+        return all_of(F.col(name).isNull() for name in self.key)
+
+    def _is_visible(self, upto: int | None = None) -> Column:
+        truncated_at = self.stored(upto).where(self._is_truncation()).agg(F.max(ORDER)).scalar()
+        return ~(F.col(ORDER) < truncated_at).eqNullSafe(True)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow import cli
+from changeflow import cli, storage
 from changeflow.plans.history import jobs
 from changeflow.sinks.tables import BatchTable, DailyTable, KeyedTable, VersionedTable
 from tests.compare import physical_plan, rows_of
@@ -68,6 +68,35 @@ def test_folders_are_combined_as_batches_pile_up(spark, tmp_path, capsys):
     assert dict(table.read().collect()) == expected
 
 
+def test_a_reader_opens_few_commits_of_a_table_that_is_never_combined(spark, tmp_path, monkeypatch):
+    table, opened = BatchTable(spark, str(tmp_path), fan_in=2), []
+    for batch in range(17):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    for path in table.superseded():
+        Path(path).unlink()
+    read_json = storage.read_json
+    monkeypatch.setattr(storage, "read_json", lambda *at: opened.append(at) or read_json(*at))
+    assert rows_of(table.batches()) == [(batch, batch) for batch in range(17)]
+    assert len(opened) == 3
+
+
+def test_a_batch_writes_a_file_per_folder_and_not_per_task_and_folder(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = BatchTable(spark, str(tmp_path), partition_by=["part"])
+    table.append(spark.range(960, numPartitions=16).withColumn("part", F.col("id") % 12), 0)
+    assert len(table.stored().inputFiles()) == 12
+
+
+@pytest.mark.parametrize("wanted", [0, 3, 5000])
+def test_a_lookup_finds_every_row_of_its_values(spark, tmp_path, wanted):
+    name = F.nullif(F.col("id") % 9000, F.lit(1)).cast("string").alias("name")
+    table = BatchTable(spark, str(tmp_path), lookup_by=["name"])
+    table.append(spark.range(18_000).select("id", name), 0)
+    found = table.stored(near=spark.range(wanted).select(name))
+    assert found.where(F.col("id") % 9000 < wanted).count() == 2 * wanted
+    assert found.count() <= 4 * wanted
+
+
 def test_a_snapshot_is_neither_shuffled_nor_rewritten_while_few_keys_change(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], fan_in=2)
     table.load(actions(spark, (1, 0, False), (2, 0, False), (3, 0, False)))
