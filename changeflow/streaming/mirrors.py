@@ -14,16 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from changeflow.functions import json_values as js
-from changeflow.functions.columns import all_of
 from changeflow.model import TableSpec
 from changeflow.operators.changelog import DELETED, ORDER, actions_and_rejects, live_rows
 from changeflow.operators.normalize import Conversions, normalize_changes
 from changeflow.operators.schemas import is_schema_change
-from changeflow.sinks.tables import KeyedTable, MergeTable
+from changeflow.sinks.tables import KeyedTable, MergeTable, TruncatableTable
 from changeflow.sources.base import ChangeSource
 from changeflow.streaming.job import Job
 from changeflow.streaming.startup import EARLIEST, Startup
 
+_OTHER_MEMBERS = "_other_members"
+
 
 class Mirror:
     """A copy of ``table`` at ``path`` that follows inserts, updates and deletes."""
@@ -91,10 +92,12 @@ class TruncateAwareMirror(Mirror):
     before it. Nothing is erased when it comes, so it may arrive early or late.
     """
 
+    def __init__(self, spark: SparkSession, path: str, table: TableSpec):
+        super().__init__(spark, path, table)
+        self.target = TruncatableTable(spark, path, table.key)
+
     def read(self) -> DataFrame:
-        no_key = all_of(F.col(name).isNull() for name in self.table.key)
-        truncated_at = self.target.stored().where(no_key).agg(F.max(ORDER)).scalar()
-        return live_rows(self.target.state().where(~(F.col(ORDER) < truncated_at).eqNullSafe(True)))
+        return self.target.read()
 
     def _actions(self, changes: DataFrame) -> DataFrame:
         truncates = is_schema_change() & F.col("ddl").rlike(r"(?i)\A\s*truncate")
@@ -156,10 +159,11 @@ class EvolvingMirror(Mirror):
 
     A batch with a new member adds a column, which is null in the files written before, so nothing
     is reloaded. Columns are never dropped. They hold JSON text, as a member's type can change too.
+    Once there are ``max_columns``, further members are kept in the map ``_other_members``.
     """
 
-    #: No MySQL or Oracle table has more columns. More member names mean that keys hold data.
-    max_columns = 4096
+    #: Hardly a source table has more columns. More member names mean that the names hold data.
+    max_columns = 1000
 
     def read(self, columns: str | None = None) -> DataFrame:
         """The key and all columns found so far, or just ``columns`` (DDL) in their types.
@@ -172,7 +176,8 @@ class EvolvingMirror(Mirror):
 
         def stored(member: str) -> Column:
             name = self.column_for(member)
-            return F.parse_json(name) if name in rows.columns else F.lit(None).cast("variant")
+            other = F.try_element_at(_OTHER_MEMBERS, F.lit(member))
+            return F.try_parse_json(name if name in rows.columns else other)
 
         wanted = StructType.fromDDL(columns)
         return rows.select(
@@ -197,15 +202,24 @@ class EvolvingMirror(Mirror):
     def _load(self, snapshot: DataFrame) -> None:
         raise ValueError("a mirror without declared columns needs its snapshot reads in the feed")
 
+    def _members_with_columns(self, actions: DataFrame) -> list[str]:
+        """The members that have a column, and the batch's commonest others while there is room."""
+        columns = [] if self.target.last_batch() is None else self.target.stored().columns
+        fixed = [*self.table.key, DELETED, ORDER, _OTHER_MEMBERS]
+        spellings = (name.partition("__") for name in columns if name not in fixed)
+        known = [bytes.fromhex(code).decode() if coded else name for name, coded, code in spellings]
+        names = actions.select(F.explode(F.map_keys("_members")).alias("name"))
+        new = names.where(~F.col("name").isin(*known, *self.table.key)).groupBy("name").count()
+        added = new.sort(F.desc("count"), "name").take(max(self.max_columns - len(known), 0))
+        return known + sorted(row.name for row in added)
+
     def _merge(self, actions: DataFrame, batch_id: int) -> None:
-        names = actions.select(F.explode(F.map_keys("_members"))).distinct()
-        found = sorted(name for (name,) in names.take(self.max_columns + 1))
-        if len(found) > self.max_columns:
-            raise ValueError(f"{self.table.name} has over {self.max_columns} distinct members")
+        names = self._members_with_columns(actions)
         columns = {
-            self.column_for(name): F.to_json(F.try_element_at("_members", F.lit(name)))
-            for name in found
-            if name not in self.table.key
+            self.column_for(name): js.to_text(F.try_element_at("_members", F.lit(name)))
+            for name in names
         }
+        others = F.map_filter("_members", lambda name, _: ~name.isin(*names, *self.table.key))
+        columns[_OTHER_MEMBERS] = F.transform_values(others, lambda _, value: js.to_text(value))
         last = self.target.combine(actions.select(*self.table.key, DELETED, ORDER, "_members"))
         self.target.append(last.withColumns(columns).drop("_members"), batch_id)

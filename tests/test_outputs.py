@@ -15,7 +15,7 @@ from changeflow.sinks.tables import VersionedTable
 from changeflow.sources.feeds import LineFeed
 from changeflow.sources.messages import MySqlMessages
 from changeflow.streaming.feeds import start_compact_feed
-from changeflow.streaming.mirrors import EvolvingMirror, Mirror, WarehouseTable
+from changeflow.streaming.mirrors import EvolvingMirror, TruncateAwareMirror, Mirror, WarehouseTable
 from changeflow.streaming.multi_table import DatabaseMirror
 from changeflow.streaming.views import Capture, SqlView
 from tests import samples
@@ -166,13 +166,47 @@ def test_a_mirror_widens_without_rewriting_its_files(spark, tmp_path):
         files.append(set(mirror.read().inputFiles()))
 
     assert files[0] < files[1]
-    assert mirror.read().columns == ["id", "room", *map(mirror.column_for, ["Room", "e.mail"])]
+    added = map(mirror.column_for, ["Room", "e.mail"])
+    assert mirror.read().columns == ["id", "room", "_other_members", *added]
     assert rows_of(mirror.read("room string, `e.mail` string, never int")) == [
         (1, "A", None, None),
         (2, None, "x", None),
     ]
 
 
+def test_any_number_of_members_neither_stops_the_mirror_nor_loses_a_value(spark, tmp_path):
+    site = Site(spark, tmp_path, tmp_path)
+    mirror = EvolvingMirror(spark, site.folder("t"), TableSpec(USERS.db, USERS.name, "id bigint"))
+    mirror.max_columns = 20
+    wide = {"id": 1, **{f"M{number}": number for number in range(5000)}}
+    for pos, row in enumerate([wide, {"id": 2, "M0": -1, "late": "x"}]):
+        delivery = samples.messages([mysql_change("c", pos, after=row)], first_id=pos)
+        samples.deliver(tmp_path, "mysql_feed", delivery)
+        mirror.start(site.job, site.mysql).awaitTermination()
+    assert rows_of(mirror.read(), "id", F.size("_other_members")) == [(1, 4980), (2, 1)]
+    assert rows_of(mirror.read("M0 int, M4999 int, late string")) == [
+        (1, 0, 4999, None),
+        (2, -1, None, "x"),
+    ]
+
+
+def test_a_purge_does_not_bring_truncated_rows_back(spark, tmp_path):
+    site = Site(spark, tmp_path, tmp_path)
+    mirror = TruncateAwareMirror(spark, site.folder("t"), USERS)
+
+    def run(pos: int, content: dict) -> list[tuple]:
+        samples.deliver(tmp_path, "mysql_feed", samples.messages([content], first_id=pos))
+        mirror.start(site.job, site.mysql).awaitTermination()
+        return rows_of(mirror.read(), "id")
+
+    run(1, mysql_change("c", 1, after={"id": 1}))
+    run(5, samples.statement("TRUNCATE user_info", 5))
+    assert run(6, mysql_change("c", 6, after={"id": 3})) == [(3,)]
+    mirror.target.compact(keep=~F.col("_deleted"))
+    assert rows_of(mirror.target.stored(), "id") == [(None,), (3,)]
+    assert run(2, mysql_change("c", 2, after={"id": 2})) == [(3,)]
+
+
 def test_found_columns_keep_the_json_type_of_each_value(spark, tmp_path):
     values = [7, 7.5, 8.25, 7.0]
     feed = [mysql_change("c", n, after={"id": n, "size": value}) for n, value in enumerate(values)]
