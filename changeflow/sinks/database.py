@@ -19,6 +19,8 @@ from changeflow.sinks.tables import BatchTable, KeyedTable
 
 logger = logging.getLogger(__name__)
 
+_CHUNK = "_batch"
+
 
 class UpsertTarget(Protocol):
     """A table that knows nothing of log positions, and whose key need not be enforced."""
@@ -59,7 +61,8 @@ class JdbcTable(UpsertTarget):
 
     Executors load the actions into a staging table in parallel, ``batch_size`` rows at a
     time over at most ``max_connections``. The database then applies them with two set-based
-    statements in one transaction, so its readers see all of a batch or none of it.
+    statements per transaction. That covers at most ``keys_per_transaction``, so that a backlog
+    cannot exhaust the database's undo log. Its readers never see a key between the two statements.
     """
 
     spark: SparkSession
@@ -69,6 +72,7 @@ class JdbcTable(UpsertTarget):
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 100
     max_connections: int = 16
+    keys_per_transaction: int = 100_000
 
     def read(self) -> DataFrame:
         """The table's rows, read in parallel ranges if its key begins with a number."""
@@ -85,7 +89,7 @@ class JdbcTable(UpsertTarget):
     def apply(self, actions: DataFrame, batch_id: int) -> None:
         # Staging columns are numbered, which sidesteps each database's rules for quoting and case.
         names = [name for name in actions.columns if name not in (DELETED, ORDER)]
-        staged = {name: f"C{number}" for number, name in enumerate([DELETED, *names])}
+        staged = {name: f"C{number}" for number, name in enumerate([DELETED, _CHUNK, *names])}
         as_declared = {name.lower(): name for name in self._open(self.table).columns}
         stage = f"changeflow_{uuid.uuid4().hex[:16]}"
 
@@ -100,21 +104,26 @@ class JdbcTable(UpsertTarget):
             repeats = f"SELECT {staged_key} FROM {stage} GROUP BY {staged_key} HAVING COUNT(*) > 1"
             if statement.executeQuery(repeats).next():
                 raise RuntimeError(f"a repeated task loaded its rows into {stage} twice")
-            statement.executeUpdate(
-                f"DELETE FROM {self.table} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {same_key})"
-            )
-            statement.executeUpdate(
-                f"INSERT INTO {self.table} ({', '.join(target.values())}) "
-                f"SELECT {', '.join(source[name] for name in names)} "
-                f"FROM {stage} WHERE {source[DELETED]} = 0"
-            )
-            connection.commit()
+            statement.executeUpdate(f"CREATE INDEX {stage}_i ON {stage} ({source[_CHUNK]})")
+            listing = statement.executeQuery(f"SELECT DISTINCT {source[_CHUNK]} FROM {stage}")
+            for chunk in [listing.getLong(1) for _ in iter(listing.next, False)]:
+                staged_rows = f"FROM {stage} s WHERE s.{source[_CHUNK]} = {chunk}"
+                statement.executeUpdate(
+                    f"DELETE FROM {self.table} WHERE EXISTS (SELECT 1 {staged_rows} AND {same_key})"
+                )
+                statement.executeUpdate(
+                    f"INSERT INTO {self.table} ({', '.join(target.values())}) "
+                    f"SELECT {', '.join(source[name] for name in names)} "
+                    f"{staged_rows} AND {source[DELETED]} = 0"
+                )
+                connection.commit()
 
     def _open(self, table: str, *ranges: str | int) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, *ranges, properties=dict(self.properties))
 
     def _load(self, actions: DataFrame, staged: Mapping[str, str], stage: str) -> None:
-        rows = actions.withColumn(DELETED, F.col(DELETED).cast("int"))
+        chunk = F.floor(F.monotonically_increasing_id() / self.keys_per_transaction)
+        rows = actions.withColumns({DELETED: F.col(DELETED).cast("int"), _CHUNK: chunk})
         writer = rows.select(*(F.col(name).alias(to) for name, to in staged.items())).write
         # Spark would declare text as a large object, which some databases cannot compare.
         text_keys = [k for k in self.key if isinstance(actions.schema[k].dataType, StringType)]

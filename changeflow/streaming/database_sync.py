@@ -3,11 +3,11 @@
 import logging
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.functions.columns import all_of, field_names
+from changeflow.functions.columns import all_of, field_names, fields
 from changeflow.model import TableSpec
 from changeflow.operators.changelog import DELETED, ORDER, actions_and_rejects, last_per_key
 from changeflow.sinks.database import UpsertTarget
@@ -19,19 +19,32 @@ from changeflow.streaming.startup import LATEST, Startup
 logger = logging.getLogger(__name__)
 
 
+def _record(actions: DataFrame, ledger: KeyedTable, batch_id: int) -> None:
+    """Enter a batch's actions, and note the furthest place in the log reached so far."""
+    places = ledger.notes(batch_id - 1), actions.agg(F.max(_place(actions))).first()[0]
+    furthest = max(filter(None, places), default=None)
+    ledger.merge(actions.select(*ledger.key, DELETED, ORDER), batch_id, notes=furthest)
+
+
+def _place(actions: DataFrame) -> Column:
+    """An action's place in log order as a list of numbers, which JSON can hold."""
+    parts = fields(ORDER, field_names(actions, ORDER))
+    return F.array(*(F.coalesce(part, F.lit(-(2**63))) for part in parts))
+
+
 def _not_overtaken(actions: DataFrame, ledger: KeyedTable, batch_id: int) -> DataFrame:
-    """A batch's actions without those whose key got a newer one in an earlier batch.
+    """A batch's last action per key, unless the key got a newer one in an earlier batch.
 
-    Only ledger entries from the batch's oldest position on can be newer. The scan skips the files
-    of the others, so the cost follows how late changes come, and not how large the table is.
+    Only a late action can have been overtaken, so just the keys of those are looked up. The cost
+    follows how many changes come late, and not how late they are or how large the table is.
     """
-    if batch_id == 0:
-        return actions
-    leading = F.col(ORDER)[field_names(actions, ORDER)[0]]
-    oldest = ledger.batch(batch_id).agg(F.min(leading)).first()[0]
-    recent = ledger.stored(batch_id - 1).where(leading >= oldest)
-    same_key = all_of(actions[name] == recent[name] for name in ledger.key)
-    return actions.join(recent, same_key & (recent[ORDER] >= actions[ORDER]), "anti")
+    last = last_per_key(actions, ledger.key)
+    if not (reached := ledger.notes(batch_id - 1)):
+        return last
+    late = actions.where(_place(actions) <= F.lit(reached).cast("array<bigint>"))
+    entries = ledger.stored(batch_id - 1, near=late)
+    same_key = all_of(last[name] == entries[name] for name in ledger.key)
+    return last.join(entries, same_key & (entries[ORDER] >= last[ORDER]), "anti")
 
 
 def start_database_sync(
@@ -50,11 +63,11 @@ def start_database_sync(
     write is tried again ``retries`` times before the job fails.
     """
     key = list(target.key)
-    ledger = KeyedTable(job.spark, f"{job.state_dir}/applied", key)
+    ledger = KeyedTable(job.spark, f"{job.state_dir}/applied", key, lookup_by=key)
 
     def sync(actions: DataFrame, batch_id: int) -> None:
-        ledger.merge(actions.select(*key, DELETED, ORDER), batch_id)
-        news = _not_overtaken(last_per_key(actions, key), ledger, batch_id)
+        _record(actions, ledger, batch_id)
+        news = _not_overtaken(actions, ledger, batch_id)
         for attempt in range(1, retries + 1):
             try:
                 return target.apply(news, batch_id)

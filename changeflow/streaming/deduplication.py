@@ -1,7 +1,6 @@
 """Turning an at-least-once MySQL feed into one that carries each change once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions.columns import all_of
@@ -19,13 +18,15 @@ class CleanFeed:
     """An append-only feed without redeliveries, however late they come.
 
     No watermark could promise that, and a state store would have to hold every change ever seen.
-    The identities are kept in a table sorted by log file instead. A copy has its original's
-    position, so a batch is compared only with the stretch of that table which its own files span.
+    The identities are kept in a table that is looked up by log file instead. A copy has its
+    original's position, so a batch reads only the identities of its own log files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.feed = BatchTable(spark, f"{path}/feed")
-        self._seen = MergeTable(spark, f"{path}/seen", _IDENTITY, self._by_log_file)
+        self._seen = MergeTable(
+            spark, f"{path}/seen", _IDENTITY, lambda rows: rows, lookup_by=["log_file"]
+        )
 
     def start(self, job: Job, source: MySqlMessages) -> StreamingQuery:
         """Start following ``source``, or resume from the job's saved progress."""
@@ -38,15 +39,10 @@ class CleanFeed:
         """Every distinct change so far."""
         return self.feed.stored()
 
-    @staticmethod
-    def _by_log_file(identities: DataFrame) -> DataFrame:
-        return identities.sortWithinPartitions("log_file")
-
     def _append_new(self, changes: DataFrame, batch_id: int) -> None:
         new = first_deliveries(changes, _IDENTITY).withColumnRenamed("delivery_id", "msg_id")
         if batch_id > 0:
-            lowest, highest = changes.agg(F.min("log_file"), F.max("log_file")).first()
-            seen = self._seen.stored(batch_id - 1).where(F.col("log_file").between(lowest, highest))
+            seen = self._seen.stored(batch_id - 1, near=changes)
             same = all_of(new[name].eqNullSafe(seen[name]) for name in _IDENTITY)
             new = new.join(seen, same, "left_anti")
         self.feed.append(new, batch_id)

@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from changeflow.config import start_job
 from changeflow.model import TableSpec
@@ -96,6 +97,26 @@ def test_rows_staged_twice_fail_the_write_and_leave_the_table_alone(spark, url):
     assert rows_of(target.read()) == [("a", 2)]
 
 
+def test_rows_are_sent_in_hundreds_and_applied_in_bounded_transactions(spark, url, monkeypatch):
+    spark.range(150).selectExpr("id AS ID", "0 AS N").write.jdbc(url, "counts")
+    set_options, write, sent = DataFrameWriter.options, DataFrameWriter.jdbc, {}
+
+    def options(writer, **given):
+        sent.update(given)
+        return set_options(writer, **given)
+
+    def jdbc(writer, to, stage, **settings):
+        write(writer, to, stage, **settings)
+        sent["transactions"] = rows_of(spark.read.jdbc(to, stage).groupBy("C1").count(), "count")
+
+    monkeypatch.setattr(DataFrameWriter, "options", options)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", jdbc)
+    target = JdbcTable(spark, url, "counts", ["id"], keys_per_transaction=120)
+    target.apply(spark.range(0, 250, 1, 1).selectExpr("id", "1 AS n", "id < 10 AS _deleted"), 0)
+    assert (sent["batchsize"], sent["transactions"]) == (100, [(10,), (120,), (120,)])
+    assert rows_of(target.read()) == [(number, 1) for number in range(10, 250)]
+
+
 def test_a_table_is_snapshotted_in_parallel_ranges(spark, tmp_path, url):
     spark.range(-50, 50).toDF("ID").write.jdbc(url, "numbers")
     rows = read_database_table(spark, url, "numbers", "ID", boundaries=[10, -10, 10, 500])
