@@ -15,7 +15,7 @@ from changeflow.operators.selection import OwnerTables
 from changeflow.session import scratch_folder
 from changeflow.sinks.folders import OutputFolder
 from changeflow.sinks.tables import VersionedTable
-from changeflow.sources.feeds import FileFeed
+from changeflow.sources.feeds import CombinedFeed, FileFeed
 from changeflow.sources.messages import MySqlMessages, OracleMessages
 from changeflow.sources.records import FlatRecords, KeyedRecords
 from changeflow.sources.snapshots import Snapshot
@@ -119,6 +119,11 @@ class Site:
         """``teacher_info`` as of just before log file 999600."""
         return Snapshot(self._input("teacher_info"), TEACHERS, {"log_file": 999600}, server="src1")
 
+    @property
+    def from_teacher_snapshot(self) -> Initial:
+        """The startup mode that loads that snapshot first. Its log holds nothing older."""
+        return Initial(self.teacher_snapshot, whole_log=True)
+
     @property
     def teacher_log(self) -> KeyedRecords:
         """The decoded log of ``teacher_info`` since its snapshot."""
@@ -129,6 +134,12 @@ class Site:
         """The raw messages of the second MySQL server."""
         return MySqlMessages(FileFeed(self._input("mysql_feed")))
 
+    @property
+    def mysql_with_migrations(self) -> MySqlMessages:
+        """The same server's whole log, with the databases whose tables are being migrated."""
+        migrations = FileFeed(self._input("migration_feed"))
+        return MySqlMessages(CombinedFeed([self.mysql.feed, migrations]))
+
     @property
     def oracle(self) -> OracleMessages:
         """The raw messages of the Oracle server."""

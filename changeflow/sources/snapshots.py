@@ -4,12 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import storage
+from changeflow.functions import json_values as js
 from changeflow.functions.columns import field_names
-from changeflow.functions.json_values import lossless_json
 from changeflow.model import TableSpec
 from changeflow.operators.positions import Point
 from changeflow.sources.feeds import FileFeed
@@ -22,13 +22,15 @@ class Snapshot:
     """Parquet files that hold a table as it stood just before ``resume_at``.
 
     The files must not change once a job has read them. ``server`` is the first piece of the
-    topic under which the rows are published.
+    topic under which the rows are published. A table without a known row schema may keep each whole
+    row as JSON text in ``json_column``; such a snapshot serves feeds of many tables.
     """
 
     path: str
     table: TableSpec
     resume_at: Point
     server: str = "snapshot"
+    json_column: str | None = None
 
     @classmethod
     def save(cls, rows: DataFrame, path: str, table: TableSpec, resume_at: Point) -> Self:
@@ -63,7 +65,7 @@ class Snapshot:
             F.lit("r").alias("op"),
             *self.table.key,
             *(F.lit(value).alias(f"next_{name}") for name, value in self.resume_at.items()),
-            lossless_json(F.struct(*names)).alias("after_json"),
+            js.lossless_json(F.struct(*names)).alias("after_json"),
             F.lit(len(names)).alias("field_count"),
             sum(F.col(name).isNull().cast("int") for name in names).alias("null_count"),
         )
@@ -78,19 +80,30 @@ class Snapshot:
             F.lit(self.resume_at.get(field.name)).cast(field.dataType).alias(field.name)
             for field in log.schema["position"].dataType
         )
+        # Oracle frames have their names in upper case.
+        names = [self.table.db, self.table.owner, self.table.name]
+        db, owner, name = map(F.lit, map(str.upper, names) if self.table.owner else names)
         known = {
             "topic": F.lit(f"{self.server}.{self.table.db}.{self.table.name}"),
-            "db": F.lit(self.table.db),
-            "schema_name": F.lit(self.table.owner),
-            "table_name": F.lit(self.table.name),
+            "db": db,
+            "schema_name": owner,
+            "table_name": name,
+            "logged_table": name,
+            "full_name": F.concat_ws(".", db, owner, name),
             "op": F.lit("r"),
             "position": F.struct(*position),
-            "after": F.struct(*field_names(log, "after")),
+            "after": self._image_like(log),
         }
         return self.rows(log.sparkSession, streaming).select(
             *(known.get(c.name, F.lit(None).cast(c.dataType)).alias(c.name) for c in log.schema)
         )
 
+    def _image_like(self, log: DataFrame) -> Column:
+        if dict(log.dtypes)["after"] != "variant":
+            return F.struct(*field_names(log, "after"))
+        as_json = js.lossless_json(F.struct(*self.table.schema.names))
+        return js.parse(F.col(self.json_column) if self.json_column else as_json)
+
     def followed_by(self, log: DataFrame) -> DataFrame:
         """The snapshot's rows and the changes of ``log``, as one change frame or stream."""
         return log.union(self.changes_like(log, log.isStreaming))

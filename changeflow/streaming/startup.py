@@ -1,18 +1,21 @@
 """Startup modes: where in a log a job begins."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.columns import any_of
 from changeflow.functions.temporal import instant
 from changeflow.model import TableSpec
 from changeflow.operators import positions
 from changeflow.sources.base import ChangeSource
+from changeflow.sources.messages import Messages
 from changeflow.sources.snapshots import Snapshot
 from changeflow.streaming.job import Job
 
@@ -44,11 +47,15 @@ class Initial(Startup):
 
     Mirrors load the snapshot before they start the stream. In a feed it is part of the first
     batch, and so covered by the saved progress. Either way a restart does not read it again.
+    Set ``whole_log`` for a log that was begun at the snapshot, so that all of it applies.
     """
 
     snapshot: Snapshot
+    whole_log: bool = False
 
     def open(self, job: Job, source: ChangeSource, table: TableSpec | None = None) -> DataFrame:
+        if table is None and isinstance(source, Messages):
+            return InitialTables([self.snapshot]).open(job, source)
         return self.snapshot.followed_by(self._log(job, source, table or self.snapshot.table))
 
     def open_apart(
@@ -60,7 +67,30 @@ class Initial(Startup):
     def _log(self, job: Job, source: ChangeSource, table: TableSpec) -> DataFrame:
         log = source.stream(job.spark, table)
         positions.check_point(self.snapshot.resume_at, log)
-        return source.where(log, positions.at_or_after(self.snapshot.resume_at))
+        is_new = positions.at_or_after(self.snapshot.resume_at)
+        return log if self.whole_log else source.where(log, is_new)
+
+
+@dataclass(frozen=True)
+class InitialTables(Startup):
+    """:class:`Initial` for several tables of one JSON feed, each from its own snapshot's position.
+
+    The feed is read once. Changes of tables that have no snapshot are left out.
+    """
+
+    snapshots: Sequence[Snapshot]
+
+    def open(self, job: Job, source: Messages, table: TableSpec | None = None) -> DataFrame:
+        log = source.stream(job.spark)
+        for snapshot in self.snapshots:
+            positions.check_point(snapshot.resume_at, log)
+        is_new = any_of(
+            source.is_table(snapshot.table) & positions.at_or_after(snapshot.resume_at)
+            for snapshot in self.snapshots
+        )
+        reads = (snapshot.changes_like(log, streaming=True) for snapshot in self.snapshots)
+        changes = reduce(DataFrame.union, reads, source.where(log, is_new))
+        return source.of_table(changes, table) if table else changes
 
 
 @dataclass(frozen=True)
@@ -132,3 +162,12 @@ class FromTimestamp(Startup):
 
 EARLIEST = Earliest()
 LATEST = Latest()
+
+
+@dataclass(frozen=True)
+class Capture:
+    """A table to follow, with its source and starting point."""
+
+    source: ChangeSource
+    table: TableSpec
+    startup: Startup = EARLIEST
