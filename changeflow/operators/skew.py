@@ -19,6 +19,7 @@ from changeflow.session import materialized, shuffle_partitions
 _PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 64
 _PIECE = "_piece"
+_BROADCAST_BYTES = 32 << 20
 
 
 def _sample_cuts(points: DataFrame) -> list[Row]:
@@ -154,11 +155,38 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Colu
     return scattered.join(copied, [*on, "_salt"], "left").drop("_salt")
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
-    """Prepare a table that is usually small to be joined to rows with very uneven keys.
+def having_key(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], spread_by: Column
+) -> DataFrame:
+    """The rows whose ``on`` columns occur in ``wanted``, null equal to null, salting hot keys."""
+    key = F.struct(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in on))
+    keys = wanted.select(key.alias("_key"), F.lit(True).alias("_wanted")).distinct()
+    marked = lookup(rows.withColumn("_key", key), keys, ["_key"], spread_by)
+    return marked.where("_wanted").drop("_key", "_wanted")
+
+
+def _is_small(table: DataFrame, max_bytes: int) -> bool:
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= max_bytes
+
+
+def lookup_catalog(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Column,
+    max_bytes: int = _BROADCAST_BYTES,
+) -> DataFrame:
+    """:func:`lookup` in a table that is usually small, which is broadcast if it measures so."""
+    if _is_small(table, max_bytes):
+        return rows.join(F.broadcast(table), list(on), "left")
+    return lookup(rows, table, on, spread_by)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+    """Prepare a table that is usually small to be joined to a stream with very uneven keys.
 
     The table is measured, and broadcast only if its rows take at most ``max_bytes`` as JSON. A
     larger one is written out, which gives a shuffled join whose hot partitions Spark can split.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(table) if (size or 0) <= max_bytes else materialized(table, "join-side")
+    return F.broadcast(table) if _is_small(table, max_bytes) else materialized(table, "join-side")

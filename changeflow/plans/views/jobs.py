@@ -1,12 +1,14 @@
 """Query results that are kept current as their tables change."""
 
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.plans.site import DEPARTMENTS, EMPLOYEES, USERS, Site
-from changeflow.streaming.views import Capture, GroupedSummary, JoinedView, SqlView
+from changeflow.streaming.startup import Capture
+from changeflow.streaming.views import GroupedSummary, JoinedView, SqlView
 
 #: A sample query for the SQL view: how each city's adults divide into decades of age.
 ADULTS_BY_DECADE = """
@@ -51,15 +53,19 @@ def continuous_sql_view(
     data_dir: str,
     work_dir: str | None = None,
     query: str | None = None,
+    **kind: Any,
 ) -> DataFrame:
-    """Run a SQL ``query`` over the changing ``user_info``, and publish add and retract rows."""
+    """Run a SQL ``query`` over the changing ``user_info``, and publish add and retract rows.
+
+    ``kind`` tells :class:`SqlView` what the query does, so that it need not be run in full.
+    """
     site = Site(spark, data_dir, work_dir)
     view = SqlView(
         spark,
         site.folder("view"),
         query or ADULTS_BY_DECADE,
         {"user_info": Capture(site.user_log, USERS, site.from_user_snapshot)},
-        independent_by=() if query else ["city"],
+        **(kind if query else {"independent_by": ["city", "decade"], "totals": ["users"]}),
     )
     view.start(site.job).awaitTermination()
     return view.changes()

@@ -1,11 +1,11 @@
 """Query results that are kept current as their tables change.
 
 Each view mirrors its tables, and takes old values from those mirrors. The old images in a log may
-be missing or stale, and withdrawing them would make a view drift.
+be missing or stale, and withdrawing them would make a view drift. The mirrors are laid out for
+lookups, so a batch reads about as much of them as it changes.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions import json_values as js
-from changeflow.functions.columns import all_of, matching
+from changeflow.functions.columns import all_of
 from changeflow.model import IMAGES, TableSpec
 from changeflow.operators.changelog import DELETED, actions, actions_and_rejects, live_rows
 from changeflow.operators.rejects import reject_unless, rejected
 from changeflow.operators.selection import project
-from changeflow.operators.skew import broadcast_if_small, lookup
+from changeflow.operators.skew import having_key, lookup
 from changeflow.session import cached
 from changeflow.sinks.tables import KeyedTable, MergeTable
 from changeflow.sources.base import ChangeSource
 from changeflow.sources.messages import Messages, with_typed_images
 from changeflow.streaming.job import Job
-from changeflow.streaming.startup import EARLIEST, Startup
+from changeflow.streaming.startup import EARLIEST, Capture, Startup
 
 _WEIGHT = "_weight"
 
@@ -46,8 +46,10 @@ class GroupedSummary:
         self, spark: SparkSession, path: str, table: TableSpec, groups: Sequence[str], measure: str
     ):
         self.table, self.groups, self.measure = table, list(groups), measure
-        self._mirror = KeyedTable(spark, f"{path}/mirror", table.key)
-        self._value_counts = MergeTable(spark, f"{path}/value_counts", groups, _net_weights)
+        self._mirror = KeyedTable(spark, f"{path}/mirror", table.key, lookup_by=table.key)
+        self._value_counts = MergeTable(
+            spark, f"{path}/value_counts", groups, _net_weights, lookup_by=groups
+        )
         self._summary = KeyedTable(spark, f"{path}/summary", groups)
 
     def start(self, job: Job, source: ChangeSource, startup: Startup = EARLIEST) -> StreamingQuery:
@@ -122,9 +124,9 @@ class JoinedView:
         foreign_key: Sequence[str],
     ):
         self.child, self.parent, self.foreign_key = child, parent, list(foreign_key)
-        self._children = KeyedTable(spark, f"{path}/children", child.key)
-        self._parents = KeyedTable(spark, f"{path}/parents", parent.key)
-        self._view = KeyedTable(spark, f"{path}/view", child.key)
+        self._children = KeyedTable(spark, f"{path}/children", child.key, lookup_by=child.key)
+        self._parents = KeyedTable(spark, f"{path}/parents", parent.key, lookup_by=parent.key)
+        self._view = KeyedTable(spark, f"{path}/view", child.key, lookup_by=foreign_key)
 
     def start(self, job: Job, source: Messages, startup: Startup = EARLIEST) -> StreamingQuery:
         """Start following both tables in one pass over ``source``, or resume."""
@@ -147,10 +149,12 @@ class JoinedView:
         changed = self._children.batch(batch_id)
         if batch_id == 0:
             return changed
-        parents = broadcast_if_small(self._parents.batch(batch_id).select(*self._as_foreign_key()))
+        key, parents = self.child.key, self._parents.batch(batch_id).select(self._as_foreign_key())
         # Superseded versions match too. That only adds children, and saves combining them all.
-        of_changed = self._children.stored(batch_id).join(parents, self.foreign_key, "left_semi")
-        return self._children.state(batch_id, among=changed.unionByName(of_changed))
+        shown = self._view.stored(batch_id - 1, near=parents)
+        of_changed = having_key(shown, parents, self.foreign_key, spread_by=F.struct(*key))
+        affected = changed.select(*key).union(of_changed.select(*key))
+        return self._children.state(batch_id, among=affected)
 
     def _parents_of(self, children: DataFrame, batch_id: int) -> DataFrame:
         wanted = children.select(self.foreign_key).toDF(*self.parent.key).distinct()
@@ -167,15 +171,6 @@ class JoinedView:
             self._view.put(joined, batch_id, deleted=F.col(DELETED))
 
 
-@dataclass(frozen=True)
-class Capture:
-    """A table to follow, with its source and starting point."""
-
-    source: ChangeSource
-    table: TableSpec
-    startup: Startup = EARLIEST
-
-
 def _pack(stream: DataFrame, name: str) -> DataFrame:
     """Put one table's actions into a column of their own, so that tables can share a stream."""
     action = F.struct(*(column for column in stream.columns if column != "rejected"))
@@ -189,11 +184,16 @@ def _unpack(batch: DataFrame, name: str) -> DataFrame:
 class SqlView:
     """The result of any deterministic SQL query over captured tables, as add and retract rows.
 
-    After each batch the query runs over the mirrors, and its difference from the last result is
-    published as the next ``version``. Version 0 is the result over the snapshots alone.
+    After each batch, the result's difference from the last one is published as the next
+    ``version``. Version 0 is the result over the snapshots alone. In general the query has to run
+    over the whole mirrors again. Say what kind of query it is, and it runs on less:
 
-    If the query treats the rows with each value of ``independent_by`` separately, and those
-    columns are in every table and in the result, then only the values in a batch are run again.
+    * ``row_wise``: it only filters, projects and unites. It runs on the changed rows alone.
+    * ``totals``: it groups such rows by ``independent_by``, and its other columns are these counts
+      and sums. The first must be ``count(*)``, and none may be null. It too runs on the changed
+      rows.
+    * ``independent_by`` alone: it treats the rows with each value of these columns separately, and
+      they are in every table and in the result. It runs on the rows with the values in a batch.
     """
 
     def __init__(
@@ -203,13 +203,19 @@ class SqlView:
         query: str,
         tables: Mapping[str, Capture],
         independent_by: Sequence[str] = (),
+        row_wise: bool = False,
+        totals: Sequence[str] = (),
     ):
         self.spark, self.query, self.tables = spark, query, tables
+        self.row_wise, self.totals = row_wise, totals
+        keys = {name: capture.table.key for name, capture in tables.items()}
         self._mirrors = {
-            name: KeyedTable(spark, f"{path}/mirrors/{name}", capture.table.key)
-            for name, capture in tables.items()
+            name: KeyedTable(spark, f"{path}/mirrors/{name}", key, lookup_by=key)
+            for name, key in keys.items()
         }
-        self._result = MergeTable(spark, f"{path}/result", independent_by, _net_weights)
+        self._result = MergeTable(
+            spark, f"{path}/result", independent_by, _net_weights, lookup_by=independent_by
+        )
 
     def start(self, job: Job) -> StreamingQuery:
         """Start following the tables, or resume. A faulty query is refused at once."""
@@ -226,7 +232,7 @@ class SqlView:
         def load() -> None:
             for name, mirror in self._mirrors.items():
                 mirror.load(snapshots[name])
-            self._publish(0)
+            self._replace(0, self._run(self._contents(0)))
 
         united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
         outputs = [*self._mirrors.values(), self._result]
@@ -255,21 +261,54 @@ class SqlView:
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         for name, mirror in self._mirrors.items():
             mirror.merge(_unpack(batch, name), batch_id)
-        if key := self._result.key:
-            effects = (mirror.effect_of(batch_id).select(key) for mirror in self._mirrors.values())
-            with cached(reduce(DataFrame.union, effects).distinct()) as affected:
-                self._publish(batch_id, affected)
+        if self.row_wise:
+            self._result.merge(self._run_on_changes(batch_id), batch_id)
+        elif self.totals:
+            self._add_to_totals(batch_id)
+        elif self._result.key:
+            self._rerun_affected(batch_id)
         else:
-            self._publish(batch_id)
+            result = self._run(self._contents(batch_id))
+            self._replace(batch_id, result, self._result.state(batch_id - 1))
 
-    def _publish(self, version: int, affected: DataFrame | None = None) -> None:
-        tables = {name: mirror.read(version) for name, mirror in self._mirrors.items()}
-        if affected is not None:
-            affected, key = broadcast_if_small(affected), self._result.key
-            tables = {name: matching(rows, affected, key) for name, rows in tables.items()}
+    def _contents(self, version: int) -> dict[str, DataFrame]:
+        return {name: mirror.read(version) for name, mirror in self._mirrors.items()}
 
-        difference = self._run(tables).withColumn(_WEIGHT, F.lit(1).cast("long"))
-        if version > 0:
-            previous = self._result.state(version - 1, among=affected)
+    def _run_on_changes(self, version: int) -> DataFrame:
+        """The query's result over a batch's new rows with weight 1, and over its old with -1."""
+        effects = {name: mirror.effect_of(version) for name, mirror in self._mirrors.items()}
+
+        def side(weight: int) -> DataFrame:
+            is_side = F.col(_WEIGHT) == weight
+            tables = {name: rows.where(is_side).drop(_WEIGHT) for name, rows in effects.items()}
+            return self._run(tables).withColumn(_WEIGHT, F.lit(weight).cast("long"))
+
+        return side(1).union(side(-1))
+
+    def _add_to_totals(self, version: int) -> None:
+        with cached(self._run_on_changes(version)) as changes:
+            previous = self._result.state(version - 1, among=changes)
+            sums = (
+                F.sum(F.col(name) * F.col(_WEIGHT)).cast(previous.schema[name].dataType).alias(name)
+                for name in self.totals
+            )
+            groups = previous.unionByName(changes).groupBy(*self._result.key).agg(*sums)
+            # Without GROUP BY, a query has its one row even over no input.
+            remains = (F.col(self.totals[0]) > 0) | (not self._result.key)
+            self._replace(version, groups.where(remains).select(changes.columns[:-1]), previous)
+
+    def _rerun_affected(self, version: int) -> None:
+        key = self._result.key
+        effects = (mirror.effect_of(version).select(key) for mirror in self._mirrors.values())
+        with cached(reduce(DataFrame.union, effects).distinct()) as affected:
+            tables = {
+                name: having_key(rows, affected, key, F.struct(*self._mirrors[name].key))
+                for name, rows in self._contents(version).items()
+            }
+            self._replace(version, self._run(tables), self._result.state(version - 1, affected))
+
+    def _replace(self, version: int, rows: DataFrame, previous: DataFrame | None = None) -> None:
+        difference = rows.withColumn(_WEIGHT, F.lit(1).cast("long"))
+        if previous is not None:
             difference = difference.unionByName(previous.withColumn(_WEIGHT, -F.col(_WEIGHT)))
         self._result.merge(difference, version)

@@ -1,13 +1,14 @@
 """Comparing Spark results with DuckDB's."""
 
 from collections import Counter
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.plans.sql import equivalent_sql
 
@@ -62,3 +63,16 @@ def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         frame.explain()
     return text.getvalue()
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files, by the session's own task metrics."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Stages that were skipped may be forgotten already.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
