@@ -1,9 +1,11 @@
 """Flagging hours in which a table's feed behaves unlike itself."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.temporal import MICROS_PER_HOUR, period_number
+from changeflow.functions.temporal import MICROS_PER_HOUR, instant, period_number
 from changeflow.operators.monitoring import with_lag
 from changeflow.session import materialized
 
@@ -15,9 +17,6 @@ _SERIES = ["feed", "table_name"]
 # The alert that a surge of each operation raises.
 _SURGES = {"d": "mass_delete", "u": "runaway_updates", "c": "insert_flood"}
 
-# A silence is reported hour by hour for this many days after the last sign of life.
-_SILENT_DAYS = 7
-
 # The spread of the square root of a Poisson count. No series is taken to be steadier.
 _LEAST_SPREAD = 0.5
 
@@ -50,17 +49,15 @@ def _measurements(changes: DataFrame) -> DataFrame:
 
 
 def _with_empty_hours(measured: DataFrame) -> DataFrame:
-    """Add a zero for each count in the hours without one, up to the feed's last delivery."""
-    deliveries = measured.where(F.col("alert") == "no_deliveries")
-    feed_ends = deliveries.groupBy("feed").agg(F.max("hour").alias("last_hour"))
-    next_delivery = F.lead("hour").over(Window.partitionBy(*_SERIES).orderBy("hour"))
-    until = F.least(next_delivery - 1, "last_hour", F.col("hour") + 24 * _SILENT_DAYS)
-    zeros = (
-        deliveries.join(feed_ends, "feed")
-        .withColumn("until", until)
-        .select(*_SERIES, F.explode(F.sequence("hour", "until")).alias("hour"))
-        .withColumn("alert", F.explode(F.lit([*_SURGES.values(), "no_deliveries"])))
-    )
+    """Add a zero for each count in the hours without one, on the days that a series delivered.
+
+    Wholly silent days are left out, so an outage of any length cannot become what is usual.
+    """
+    midnight = (F.col("hour") - F.pmod("hour", F.lit(24))).alias("midnight")
+    days = measured.where(F.col("alert") == "no_deliveries").select(*_SERIES, midnight).distinct()
+    zeros = days.select(
+        *_SERIES, F.explode(F.sequence("midnight", F.col("midnight") + 23)).alias("hour")
+    ).withColumn("alert", F.explode(F.lit([*_SURGES.values(), "no_deliveries"])))
     return (
         measured.unionByName(zeros, allowMissingColumns=True)
         .repartition(*_SERIES, "alert")
@@ -69,37 +66,81 @@ def _with_empty_hours(measured: DataFrame) -> DataFrame:
     )
 
 
-def hourly_alerts(changes: DataFrame, threshold: float = 4.0, min_messages: int = 10) -> DataFrame:
+def _deviation() -> Column:
+    alert, observed, expected = F.col("alert"), F.col("observed"), F.col("expected")
+    return (
+        F.when(alert == "high_lag", F.log1p(observed) - F.log1p(expected))
+        .when(alert == "no_deliveries", F.sqrt(expected) - F.sqrt(observed))
+        .otherwise(F.sqrt(observed) - F.sqrt(expected))
+    )
+
+
+def _with_baseline(hours: DataFrame) -> DataFrame:
+    """Add what is ``expected`` at that hour of day, and the ``spread`` of the series around it."""
+    series = [*_SERIES, "alert"]
+    same_time = Window.partitionBy(*series, F.pmod("hour", F.lit(24)))
+    is_silent = (F.col("alert") == "no_deliveries") & (F.col("observed") == 0)
+    spread = F.percentile(F.when(~is_silent, F.abs(_deviation())), 0.9)
+    spread = F.greatest(
+        spread.over(Window.partitionBy(*series)) / _NORMAL_P90, F.lit(_LEAST_SPREAD)
+    )
+    usual = F.percentile("observed", 0.5).over(same_time)
+    return hours.withColumn("expected", usual).withColumn("spread", spread)
+
+
+def _silences(deliveries: DataFrame, end: Column) -> DataFrame:
+    """One row per unbroken run of ``hours`` without a delivery, up to the hour ``end``."""
+    series = Window.partitionBy(*_SERIES, "alert")
+    day = F.collect_set(F.struct(F.pmod("hour", F.lit(24)).alias("time"), "expected")).over(series)
+    resumed = F.least(F.lead("hour").over(series.orderBy("hour")), end)
+    first, length = F.col("hour"), F.col("hours")
+
+    def missed(total: Column, usual: Column) -> Column:
+        times = F.ceil((length - F.pmod(usual["time"] - first, F.lit(24))) / 24)
+        return total + times * usual["expected"]
+
+    return (
+        deliveries.withColumn("day", day)
+        .where(F.col("observed") > 0)
+        .withColumn("hours", resumed - first - 1)
+        .where(length > 0)
+        .withColumn("hour", first + 1)
+        .withColumns({"observed": F.lit(0.0), "expected": F.aggregate("day", F.lit(0.0), missed)})
+        .withColumn("messages", F.col("expected"))
+        .drop("day")
+    )
+
+
+def hourly_alerts(
+    changes: DataFrame, threshold: float = 4.0, min_messages: int = 10, now: datetime | None = None
+) -> DataFrame:
     """The hours in which a table, or a whole feed, strays from what is usual for it.
 
     ``changes`` are inserts, updates and deletes with a ``feed`` column. The ``alert`` is one of
     ``mass_delete``, ``runaway_updates`` and ``insert_flood``, by source time, or ``no_deliveries``
-    and ``high_lag`` (in seconds), by arrival time. ``expected`` is the median for that hour of day.
-    ``score`` is the distance from it in robust standard deviations, on a square-root scale for
-    counts and a logarithmic one for lag, so the incidents themselves hardly move the baseline.
-    Hours that concern fewer than ``min_messages`` raise nothing.
+    and ``high_lag`` (in seconds), by arrival time. A silence is one alert that lasts any number of
+    ``hours``. One that has not ended lasts until ``now``, by default the last arrival in any feed.
+
+    ``expected`` is the median for that hour of day, summed over the alert's hours. ``score`` is the
+    distance from it in robust standard deviations, on a square-root scale for counts and a
+    logarithmic one for lag, so the incidents themselves hardly move the baseline. What concerns
+    fewer than ``min_messages`` raises nothing.
 
     Only the first aggregation sees messages. The rest works on one row per table and hour.
     """
-    hours = _with_empty_hours(materialized(_measurements(changes), "hourly-measurements"))
-    alert, observed, expected = F.col("alert"), F.col("observed"), F.col("expected")
-    series = [*_SERIES, "alert"]
-    deviation = (
-        F.when(alert == "high_lag", F.log1p(observed) - F.log1p(expected))
-        .when(alert == "no_deliveries", F.sqrt(expected) - F.sqrt(observed))
-        .otherwise(F.sqrt(observed) - F.sqrt(expected))
-    )
-    usual = F.percentile(observed, 0.5).over(Window.partitionBy(*series, F.pmod("hour", F.lit(24))))
-    spread = F.percentile(F.abs(deviation), 0.9).over(Window.partitionBy(*series)) / _NORMAL_P90
-    scored = hours.withColumn("expected", usual).withColumn(
-        "score", deviation / F.greatest(spread, F.lit(_LEAST_SPREAD))
-    )
-    matters = F.when(alert == "no_deliveries", (observed == 0) & (expected >= min_messages))
-    return scored.where(
-        (F.col("score") >= threshold) & matters.otherwise(F.col("messages") >= min_messages)
-    ).select(
+    measured = materialized(_measurements(changes), "hourly-measurements")
+    is_delivery = F.col("alert") == "no_deliveries"
+    last_arrival = measured.where(is_delivery).agg(F.max("hour")).scalar()
+    end = period_number(instant(now), MICROS_PER_HOUR) if now else last_arrival
+
+    hours = _with_baseline(_with_empty_hours(measured))
+    single_hours = hours.where(~is_delivery).withColumn("hours", F.lit(1))
+    spans = single_hours.unionByName(_silences(hours.where(is_delivery), end))
+    scored = spans.withColumn("score", _deviation() / F.col("spread"))
+    return scored.where((F.col("score") >= threshold) & (F.col("messages") >= min_messages)).select(
         *_SERIES,
         F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        "hours",
         "alert",
         *(F.round(name, 3).alias(name) for name in ("observed", "expected", "score")),
     )

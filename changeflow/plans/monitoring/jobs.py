@@ -76,8 +76,13 @@ def key_change_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag hours of both feeds that suggest mass deletes, runaway updates or broken capture."""
+def feed_anomaly_alerts(
+    spark: SparkSession, data_dir: str, now: datetime | None = None
+) -> DataFrame:
+    """Flag hours of both feeds that suggest mass deletes, runaway updates or broken capture.
+
+    Pass ``now`` when watching live feeds, or nothing can tell that both have stopped.
+    """
     site = Site(spark, data_dir)
 
     def labelled(changes: DataFrame, feed: str, table_name: Column) -> DataFrame:
@@ -87,4 +92,4 @@ def feed_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     mysql = labelled(site.mysql_changes(), "mysql", F.concat_ws(".", "db", "table_name"))
     oracle = labelled(site.oracle_changes(), "oracle", F.col("full_name"))
-    return anomalies.hourly_alerts(mysql.union(oracle))
+    return anomalies.hourly_alerts(mysql.union(oracle), now=now)
