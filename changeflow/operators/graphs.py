@@ -1,16 +1,16 @@
 """Following links of any length in a logarithmic number of passes.
 
 Each pass is written to the shared folder, so a lost executor costs one pass and plans stay
-small. Joins are salted, as very many nodes may point to the same one.
+small. Joins are salted or split, as very many nodes may point to the same one.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.skew import lookup
-from changeflow.session import materialized
+from changeflow.session import Keep, materialized
 
 # So few walks cannot overload a task. They skip the salting, and take several hops in each pass.
 _FEW_WALKS = 20_000
@@ -81,32 +81,35 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
-def _relabel(frame: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    mapping = roots.toDF(column, "_root")
-    joined = lookup(frame, mapping, [column], spread_by=F.struct(*frame.columns))
-    return joined.withColumn(column, F.coalesce("_root", column)).select(*frame.columns)
+def merge_stars(edges: DataFrame, keep: Keep) -> DataFrame:
+    """Rewire ``(node, root)`` edges until each node has one, to the least node of its component.
+
+    That least node has no row. In a pass, each node's edge to its least neighbour jumps one step
+    on, and its other edges move to that neighbour (Liu and Tarjan, 2019). Each pass is stored, and
+    only reaches a hub's edges through a join that Spark can split.
+    """
+    node, root = F.col("node"), F.col("root")
+    while True:
+        downward = F.greatest(node, root).alias("node"), F.least(node, root).alias("root")
+        edges = keep(edges.where(node != root).select(*downward).distinct())
+        ends = edges.select(F.explode(F.array(node, root)).alias("end"), root).groupBy("end")
+        ends = ends.agg(F.min(root).alias("least"), F.count("*").alias("degree"))
+        inner = keep(ends.where("degree > 1 AND least < end").drop("degree"))
+        if inner.isEmpty():
+            return edges
+        edges = edges.join(inner.toDF("node", "below_node"), "node", "left")
+        edges = edges.join(inner.toDF("root", "below_root"), "root", "left").select(
+            F.coalesce(F.nullif("below_node", root), node).alias("node"),
+            F.coalesce("below_root", root).alias("root"),
+        )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges ``(a, b)`` with the least node they are connected to.
 
-    Returns ``node`` and ``component`` for every node that has a neighbour. In each pass a node
-    hooks onto its least neighbour and the resulting trees are contracted, which at least halves
-    the number of nodes every second pass.
+    Returns ``node`` and ``component`` for every node that has a neighbour.
     """
-    levels: list[DataFrame] = []
-    while True:
-        links = edges.where(F.col("a") != F.col("b"))
-        links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialized(links.distinct(), "edges")
-        if edges.isEmpty():
-            break
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
-        hooks = ends.groupBy("node").agg(F.nullif(F.min("a"), F.col("node")).alias("next"))
-        trees = follow_chains(hooks.withColumn("label", F.col("node")))
-        levels.append(trees.select("node", F.col("end").alias("component")))
-        edges = _relabel(_relabel(edges, "a", levels[-1]), "b", levels[-1])
-
-    if not levels:
-        return edges.toDF("node", "component")
-    return reduce(lambda upper, lower: _relabel(lower, "component", upper), reversed(levels))
+    edges = edges.select("a", "b").toDF("node", "root")
+    stars = merge_stars(edges, partial(materialized, purpose="edges"))
+    roots = stars.select("root").distinct().select("root", "root")
+    return stars.union(roots).toDF("node", "component")
