@@ -14,7 +14,6 @@ A statement gives a list of *edits*. Each has ``db``, ``table_name`` and one of
 ``set_key``           Makes ``key_columns`` the primary key. A column edit may set them too.
 ====================  =========================================================================
 
-``if_absent`` marks the edits of a ``CREATE TABLE IF NOT EXISTS``, which leave an existing table be.
 Indexes, comments, character sets and other options give no edit.
 """
 
@@ -24,20 +23,11 @@ from pyspark.sql import functions as F
 _NAME = r"(?:`[^`]+`|[\w$]+)"
 _QUOTED = r"(?:'(?:[^'\\]++|\\.|'')*+'|\"(?:[^\"\\]++|\\.)*+\"|`[^`]*+`)"
 _COMMENT = r"/\*.*?\*/|(?:--\s|#)[^\n]*"
-
-
-def _balanced(depth: int) -> str:
-    """A pattern for text with balanced brackets that nest no deeper than ``depth``."""
-    inner = rf"|\({_balanced(depth - 1)}\)" if depth else ""
-    return rf"(?:[^()'\"`]++|{_QUOTED}{inner})*+"
-
-
-_BALANCED = _balanced(8)
-_LIST_ITEM = rf"(?s)(?:[^,()'\"`]++|{_QUOTED}|\({_BALANCED}\))++"
+_LIST_TOKEN = rf"(?s)(?:[^,()'\"`]++|{_QUOTED})++|."
 
 _TABLE = rf"(?:(?<db>{_NAME})\s*\.\s*)?(?<table>{_NAME})"
 _OTHER = rf"(?:(?<otherDb>{_NAME})\s*\.\s*)?(?<other>{_NAME})"
-_CREATE = rf"CREATE\s+TABLE\s+(?<optional>IF\s+NOT\s+EXISTS\s+)?{_TABLE}\s*"
+_CREATE = rf"CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?{_TABLE}\s*"
 
 # Words that start something other than a column in a table's definition.
 _NO_COLUMNS = "PRIMARY|UNIQUE|KEY|INDEX|CONSTRAINT|FOREIGN|FULLTEXT|SPATIAL|CHECK|PARTITION"
@@ -83,8 +73,23 @@ class _Match:
         return F.btrim(self[group], F.lit("`"))
 
     def items(self, group: str) -> Column:
-        """A group that holds a comma list, as an array."""
-        return F.regexp_extract_all(self[group], F.lit(_LIST_ITEM), 0)
+        """The comma list that a group starts with, up to a bracket that it did not open."""
+
+        def read(state: Column, token: Column) -> Column:
+            depth = state["depth"] + (token == "(").cast("int") - (token == ")").cast("int")
+            items = state["items"]
+            longer = F.array(F.concat(F.element_at(items, -1), token))
+            items = (
+                F.when(depth < 0, items)
+                .when((depth == 0) & (token == ","), F.array_append(items, ""))
+                .otherwise(F.concat(F.slice(items, 1, F.size(items) - 1), longer))
+            )
+            following = F.struct(depth.alias("depth"), items.alias("items"))
+            return F.when(state["depth"] < 0, state).otherwise(following)
+
+        tokens = F.regexp_extract_all(self[group], F.lit(_LIST_TOKEN), 0)
+        start = F.struct(F.lit(0).alias("depth"), F.lit([""]).alias("items"))
+        return F.aggregate(tokens, start, read)["items"]
 
 
 def _single_clauses(clause: Column) -> Column:
@@ -106,12 +111,11 @@ def split_statement(ddl: Column, db: Column) -> Column:
             F.lit(kind).alias("kind"),
             F.coalesce(head.name("db"), db).alias("db"),
             head.name("table").alias("table_name"),
-            head["optional"].isNotNull().alias("if_absent"),
         )
         return F.transform(texts, lambda part: F.struct(*about, part.alias("text")))
 
     alter = _Match(text, rf"ALTER\s+TABLE\s+{_TABLE}\s+(?<list>.*?)")
-    create = _Match(text, rf"{_CREATE}\((?!\s*LIKE\b)(?<list>{_BALANCED})\).*")
+    create = _Match(text, rf"{_CREATE}\((?!\s*LIKE\b)(?<list>.*)")
     rename = _Match(text, r"RENAME\s+TABLES?\s+(?<list>.*?)")
     drop = _Match(text, r"DROP\s+TABLES?\s+(?:IF\s+EXISTS\s+)?(?<list>.*?)")
     whole = parts("whole", F.array(text), _Match(text, ".*"))
@@ -160,7 +164,6 @@ def _edit(action: str, match: _Match, part: Column) -> Column:
         F.upper(match["type"]).alias("type_name"),
         _default(match).alias("default"),
         _key_columns(match).alias("key_columns"),
-        (part["if_absent"] | match["optional"].isNotNull()).alias("if_absent"),
     )
 
 

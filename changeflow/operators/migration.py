@@ -5,8 +5,10 @@ worked out first, on their own. Each row change is then mapped straight from the
 logged under to its table's final name and columns, and the log is replayed once.
 """
 
+from functools import partial
+
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,38 +17,49 @@ from changeflow.functions import json_values as js
 from changeflow.functions.columns import with_computed
 from changeflow.functions.ddl import edit_of, split_statement
 from changeflow.operators import table_eras
-from changeflow.operators.changelog import ORDER, actions, applicable, last_per_key, live_rows
-from changeflow.operators.graphs import connected_components
-from changeflow.operators.schemas import TABLE, catalog_keys, integer_key, is_schema_change
-from changeflow.operators.skew import Timeline, broadcast_if_small, later
+from changeflow.operators.changelog import (
+    DELETED,
+    ORDER,
+    actions,
+    first_deliveries,
+    last_per_key,
+    live_rows,
+    position_columns,
+)
+from changeflow.operators.graphs import merge_stars
+from changeflow.operators.schemas import TABLE, catalog_keys, first_entries
+from changeflow.operators.skew import lookup_catalog
 from changeflow.session import materialized
-from changeflow.sources.messages import may_mention
 
 # Sent to executors with the job, so that they need not have this package installed.
 cloudpickle.register_pickle_by_value(table_eras)
 
+#: What identifies a stored row: its table's name and ``era`` when it was logged, and its key.
+ENTRY_KEY = ["row_key", *TABLE, "era"]
+
+_LOG_FILES_PER_STRETCH = 1024
 _POSITION = "struct<log_file:int, log_pos:bigint, log_row:bigint>"
-_COLUMN = "struct<name:string, type_name:string, default:string, member:string, logged_as:string>"
+_COLUMN = (
+    "struct<name:string, type_name:string, default:string, member:string, retyped:boolean, "
+    "made_integer:boolean>"
+)
 _ERAS = (
-    f"db string, table_name string, since {_POSITION}, until {_POSITION}, target_db string, "
-    f"target_table string, key_members array<string>, columns array<{_COLUMN}>"
+    f"db string, table_name string, since {_POSITION}, until {_POSITION}, fate string, "
+    f"target_db string, target_table string, key_members array<string>, columns array<{_COLUMN}>"
 )
 
-# The MySQL types to which values are converted. Values retyped to any other stay as logged.
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "MEDIUMINT", "INT", "INTEGER", "BIGINT", "YEAR")
-_NUMBER_TYPES = ("DECIMAL", "NUMERIC", "FLOAT", "DOUBLE", "REAL")
+# The MySQL types whose values are JSON numbers and JSON strings.
+_NUMBER_TYPES = (*table_eras.INTEGER_TYPES, "DECIMAL", "NUMERIC", "FLOAT", "DOUBLE", "REAL")
 _TEXT_TYPES = ("CHAR", "VARCHAR", "TINYTEXT", "TEXT", "MEDIUMTEXT", "LONGTEXT", "ENUM", "SET")
 
 
-def schema_edits(messages: DataFrame) -> DataFrame:
-    """One row per ``part`` of each of a feed's statements, with its ``text`` and its edit.
+def schema_edits(statements: DataFrame) -> DataFrame:
+    """One row per ``part`` of each statement, with its ``text`` and its edit.
 
     See ``functions.ddl`` for an edit's fields. A part that was not taken as a structural change has
-    a null ``action``, so that one can check what was passed over. Redeliveries count once.
+    a null ``action``. Of the statements at one position, only the first delivered counts.
     """
-    statements = messages.where(may_mention("ddl") & is_schema_change())
-    distinct = statements.select("db", "position", "ddl").distinct()
-    parts = distinct.select(
+    parts = first_deliveries(statements.select("db", "position", "delivery_id", "ddl")).select(
         "position", F.posexplode(split_statement(F.col("ddl"), F.col("db"))).alias("part", "_part")
     )
     edit = F.inline(F.array(edit_of(F.col("_part"))))
@@ -55,6 +68,7 @@ def schema_edits(messages: DataFrame) -> DataFrame:
 
 def _catalog_edits(catalog: DataFrame) -> DataFrame:
     """The catalog as edits that come before the log: create each table, add columns, set keys."""
+    catalog = first_entries(catalog)
     columns = catalog.select(
         F.col("db_name").alias("db"),
         "table_name",
@@ -69,46 +83,47 @@ def _catalog_edits(catalog: DataFrame) -> DataFrame:
 
 
 def _without_repeated_truncations(edits: DataFrame) -> DataFrame:
-    """Drop each truncation that the table's next edit repeats.
+    """Drop each truncation that the table's next edit repeats, within a long stretch of the log.
 
     Truncations are the one edit that recurs as a matter of routine. Without them, what is left
-    of a table's edits grows with its migrations and not with the length of the log.
+    of a table's edits grows with its migrations and hardly with the length of the log.
     """
     truncates = F.col("action") == "truncate"
-    edits = edits.withColumn(ORDER, F.struct("position", "part"))
-    following = later(F.min, F.struct(ORDER, truncates.alias("truncates")))
-    scanned = Timeline(edits, TABLE).scan(edits, _next=following)
-    is_repeated = truncates & F.col("_next.truncates").eqNullSafe(True)
-    return scanned.where(~is_repeated).drop(ORDER, "_next")
+    stretch = F.floor(F.col("position.log_file") / _LOG_FILES_PER_STRETCH)
+    in_order = Window.partitionBy(*TABLE, stretch).orderBy("position", "part")
+    is_repeated = truncates & F.lead(truncates, default=False).over(in_order)
+    return edits.withColumn("_repeated", is_repeated).where(~F.col("_repeated")).drop("_repeated")
 
 
 def find_eras(edits: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The eras of all tables that exist after ``edits``, starting from ``catalog``.
+    """The eras of all tables, from ``catalog`` on through ``edits``.
 
-    Tables are worked out independently, except those linked by a rename or a copied definition.
+    Tables are worked out independently, except those that a renaming or copying statement links.
     """
     edits = _without_repeated_truncations(edits.where(F.col("action").isNotNull()).drop("text"))
     edits = edits.unionByName(_catalog_edits(catalog), allowMissingColumns=True)
     edits = materialized(edits, "schema-edits")
     name = F.struct(*TABLE)
     other = F.struct(F.col("other_db").alias("db"), F.col("other_table").alias("table_name"))
-    links = edits.where(F.col("other_table").isNotNull()).select(name.alias("a"), other.alias("b"))
+    first = F.min(name).over(Window.partitionBy("position"))
+    links = edits.where(F.col("other_table").isNotNull()).withColumn("root", first)
+    links = links.select(F.explode(F.array(name, other)).alias("node"), "root")
+    families = merge_stars(links, partial(materialized, purpose="table-families"))
 
     drops_database = F.col("action") == "drop_database"
-    names = edits.where(~drops_database).select(*TABLE).union(links.select("b.*")).distinct()
+    names = edits.where(~drops_database).select(*TABLE).union(links.select("node.*")).distinct()
     dropped = edits.where(drops_database).drop("table_name").join(names, "db")
     per_table = edits.where(~drops_database).unionByName(
         dropped.withColumn("action", F.lit("drop_table"))
     )
 
     schema = to_arrow_schema(StructType.fromDDL(_ERAS))
-    eras = (
-        per_table.join(connected_components(links), name == F.col("node"), "left")
-        .withColumn("component", F.to_json(F.coalesce("component", name)))
-        .groupBy("component")
+    return (
+        per_table.join(families, name == F.col("node"), "left")
+        .withColumn("family", F.to_json(F.coalesce("root", name)))
+        .groupBy("family")
         .applyInArrow(lambda family: table_eras.find_eras(family, schema), _ERAS)
     )
-    return materialized(eras, "table-eras")
 
 
 def final_catalog(eras: DataFrame) -> DataFrame:
@@ -124,45 +139,142 @@ def final_catalog(eras: DataFrame) -> DataFrame:
     )
 
 
-def _migrated_value(members: Column, column: Column) -> Column:
-    """A final column's value: as logged, or its default if it is newer; converted if retyped."""
-    logged = F.try_element_at(members, column["member"])
-    value = F.when(column["member"].isNull(), column["default"].cast("variant")).otherwise(logged)
-    text, new_type = value.cast("string"), column["type_name"]
-    number = F.when(text.try_cast("double").isNotNull(), F.try_parse_json(text))
-    return (
-        F.when(column["logged_as"] == new_type, value)
-        .when(new_type.isin(*_INTEGER_TYPES), text.try_cast("decimal(20,0)").cast("variant"))
-        .when(new_type.isin(*_NUMBER_TYPES), number)
-        .when(new_type.isin(*_TEXT_TYPES), text.cast("variant"))
-        .otherwise(value)
+def _era_id() -> Column:
+    """Identifies, among the eras of one name, all that decides how an era's changes are stored."""
+    return F.xxhash64(F.to_json(F.struct("since", "until", "fate", "key_members")))
+
+
+def _covers(stretch: Column) -> Column:
+    position = F.col("position")
+    return (stretch["since"].isNull() | (position > stretch["since"])) & (
+        stretch["until"].isNull() | (position <= stretch["until"])
     )
 
 
-def migrated_tables(changes: DataFrame, eras: DataFrame) -> DataFrame:
-    """The rows of all tables with an integer key, as ``row_json`` under their final schemas."""
-    eras, position = broadcast_if_small(eras), F.col("position")
-    in_era = (F.col("since").isNull() | (position > F.col("since"))) & (
-        F.col("until").isNull() | (position <= F.col("until"))
+def _with_stretch(changes: DataFrame, stretches: DataFrame, *details: Column | str) -> DataFrame:
+    """Give each change the ``stretch`` of its table's log that it lies in, or null."""
+    listed = F.collect_list(F.struct("since", "until", *details)).alias("stretch")
+    joined = lookup_catalog(
+        changes, stretches.groupBy(*TABLE).agg(listed), TABLE, F.col("position")
     )
-    located = changes.join(eras.drop("columns"), TABLE).where(in_era)
+    return with_computed(joined, stretch=F.get(F.filter("stretch", _covers), 0))
+
+
+def with_era(changes: DataFrame, eras: DataFrame) -> DataFrame:
+    """Add each change's ``era``, the ``fate`` of that, its ``key_members`` and its target table."""
+    details = _era_id().alias("era"), "fate", "key_members", "target_db", "target_table"
+    # Where a name stands for no table, its changes are stored as if it never had.
+    located = _with_stretch(changes, eras.where(F.col("fate") != "unknown_table"), *details)
+    located = located.select("*", "stretch.*").drop("stretch", "since", "until")
+    return located.fillna({"era": 0, "fate": "unknown_table"})
+
+
+def redrawn_stretches(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The stretches of each table's log that ``new`` eras store differently from ``old`` ones."""
+    old, new = (eras.withColumn("era", _era_id()) for eras in (old, new))
+    changed = new.where(F.col("fate") != "superseded").join(old, [*TABLE, "era"], "anti")
+    return changed.unionByName(old.join(new, TABLE, "anti")).select(*TABLE, "since", "until")
+
+
+def inside(changes: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The changes that lie in one of ``stretches``."""
+    return _with_stretch(changes, stretches).where(F.col("stretch").isNotNull()).drop("stretch")
+
+
+def _key_text(image: str) -> Column:
+    """A JSON image's key values joined by ``|``; null if one is missing.
+
+    It is their text, so that a row keeps its key when the key's column is retyped.
+    """
+
+    def key_of(members: Column) -> Column:
+        parts = F.transform(
+            "key_members", lambda name: js.plain_text(F.try_element_at(members, name))
+        )
+        escaped = F.transform(parts, lambda part: F.regexp_replace(part, r"[\\|]", r"\\$0"))
+        joined = F.aggregate(escaped, F.lit(""), lambda key, part: F.concat(key, F.lit("|"), part))
+        return F.substr(joined, F.lit(2))
 
-    def keyed(image: str) -> Column:
-        row_key = integer_key(F.col(image), F.col("key_members"))
-        return F.struct(row_key.alias("row_key"), "target_db", "target_table")
+    return F.transform(F.array(js.members(js.parse(F.col(image)))), key_of)[0]
 
-    key = ["row_key", "target_db", "target_table"]
-    rekeyed = with_computed(
-        located, before=keyed("before"), after=keyed("after"), row=F.col("after")
+
+def entries(changes: DataFrame) -> DataFrame:
+    """The actions, by ``ENTRY_KEY``, of changes :func:`with_era` whose images are JSON text.
+
+    A change that cannot be applied gives an entry of its own, which names the ``problem``.
+    """
+    fate, is_delete = F.col("fate"), F.col("op") == "d"
+    keyed = with_computed(
+        changes.where(fate != "superseded"), _old=_key_text("before"), _new=_key_text("after")
+    )
+    has_key = F.when(is_delete, F.col("_old")).otherwise(F.col("_new")).isNotNull()
+    problem = F.when(fate != "mirrored", fate).when(~has_key, "no_key")
+    own_key = F.concat_ws("\\", F.lit(""), "position.*", "delivery_id")
+
+    def image(key: Column) -> Column:
+        return F.struct(key.alias("row_key"), *TABLE, "era")
+
+    steps = keyed.withColumns(
+        {
+            "problem": problem,
+            "row": F.when(is_delete, F.col("before")).otherwise(F.col("after")),
+            "op": F.when(problem.isNull(), F.col("op")).otherwise("c"),
+            "before": image(F.col("_old")),
+            "after": image(F.when(problem.isNull(), F.col("_new")).otherwise(own_key)),
+        }
+    )
+    row = F.when(~F.col(DELETED), F.col("row"))
+    return actions(steps, ENTRY_KEY, row=row, problem=F.col("problem"))
+
+
+def _migrated_member(members: Column, column: Column) -> Column:
+    """A present column as a JSON member: its value as logged, or its default if it is newer.
+
+    A retyped value keeps its text, and takes the new JSON type if that text fits it. Only digits
+    that became an integer change, as they lose their leading zeros.
+    """
+
+    def quoted(text: Column) -> Column:
+        return F.to_json(text.cast("variant"))
+
+    logged = F.try_element_at(members, column["member"])
+    value = F.when(column["member"].isNull(), column["default"].cast("variant")).otherwise(logged)
+    text, new_type = js.plain_text(value), F.when(column["retyped"], column["type_name"])
+    as_integer = F.regexp_replace(text, r"\A0+(?=[0-9]+\z)", "")
+    text = F.when(column["made_integer"], as_integer).otherwise(text)
+    written = (
+        F.when(new_type.isin(*_NUMBER_TYPES) & js.is_number_text(text), text)
+        .when(new_type.isin(*_TEXT_TYPES), quoted(text))
+        .otherwise(js.to_text(value))
+    )
+    return F.concat(quoted(column["name"]), F.lit(":"), F.coalesce(written, F.lit("null")))
+
+
+def migrated_rows(stored: DataFrame, eras: DataFrame) -> DataFrame:
+    """The rows that ``stored`` :func:`entries` leave, as ``row_json`` under the present schemas.
+
+    A change that could not be applied is a row too, with its image as logged, no ``row_key``, and a
+    ``problem``: ``unknown_table``, ``no_primary_key``, or ``no_key`` if its image lacks the key.
+    """
+    stored = stored.withColumn("position", F.struct(*position_columns(stored)))
+    located = with_era(stored.withColumnRenamed("era", "stored_era"), eras)
+    current = located.where(F.col("era") == F.col("stored_era")).select(
+        *ENTRY_KEY,
+        *(F.coalesce(a, b).alias(a) for a, b in zip(["target_db", "target_table"], TABLE)),
+        *("row", "problem", DELETED, ORDER),
     )
-    era = F.struct(*TABLE, "since")
-    steps = actions(applicable(rekeyed, key), key, row=F.col("row"), era=era)
-    survivors = live_rows(last_per_key(steps, key)).withColumn("row", js.members(F.col("row")))
+    survivors = live_rows(last_per_key(current, ["row_key", "target_db", "target_table"]))
 
-    values = F.transform("columns", lambda column: _migrated_value(F.col("row"), column))
-    return survivors.join(eras.select(era.alias("era"), "columns"), "era").select(
+    columns = eras.select(*TABLE, _era_id().alias("era"), "columns")
+    described = lookup_catalog(survivors, columns, [*TABLE, "era"], F.col("row_key"))
+    described = with_computed(described, members=js.members(js.parse(F.col("row"))))
+    members = F.transform("columns", lambda column: _migrated_member(F.col("members"), column))
+    migrated = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    applied = F.col("problem").isNull()
+    return described.select(
         F.col("target_db").alias("db"),
         F.col("target_table").alias("table_name"),
-        "row_key",
-        js.lossless_json(F.map_from_arrays(F.col("columns.name"), values)).alias("row_json"),
+        F.when(applied, F.col("row_key")).alias("row_key"),
+        F.when(applied, migrated).otherwise(F.col("row")).alias("row_json"),
+        "problem",
     )

@@ -33,6 +33,13 @@ def accept_schema_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def first_entries(catalog: DataFrame) -> DataFrame:
+    """The catalog with only the lowest ``column_id`` of a column that it lists twice."""
+    first = F.min(F.struct("column_id", "type_name", "is_key")).alias("first")
+    columns = ["db_name", "table_name", "column_name"]
+    return catalog.groupBy(*columns).agg(first).select(*columns, "first.*")
+
+
 def catalog_keys(catalog: DataFrame) -> DataFrame:
     """The ``key_columns`` of each catalogued table that has a key, in catalog order."""
     ordered = F.sort_array(F.collect_list(F.struct("column_id", "column_name")))

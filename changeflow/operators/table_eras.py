@@ -1,101 +1,154 @@
 """Applying one table's schema edits in order. Runs inside tasks, on statements and never on rows.
 
-An *era* is a stretch of the log in which a table kept its name and columns. For each era whose
-rows still exist, the result says which table they are in now, and under which member each of that
-table's present columns was logged.
+An *era* is a stretch of the log in which a name stood for one table with the same columns, or for
+none. For each era whose rows still exist, the result says which table they are in now, and under
+which member each of that table's present columns was logged.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from itertools import groupby
 
 import pyarrow as pa
 
+INTEGER_TYPES = ("TINYINT", "SMALLINT", "MEDIUMINT", "INT", "INTEGER", "BIGINT", "YEAR")
 
-@dataclass(eq=False)
+Name = tuple[str, str]
+
+
+class _Refused(Exception):
+    """An edit needs a missing table or column, or a name that is taken."""
+
+
+@dataclass(frozen=True)
 class _Column:
+    """``types`` lists every type that the column was given. Renames keep its ``identity``."""
+
     name: str
-    type_name: str
-    default: str | None = None
+    types: tuple[str, ...]
+    default: str | None
+    identity: object = field(default_factory=object)
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Table:
-    columns: list[_Column] = field(default_factory=list)
-    key: list[_Column] = field(default_factory=list)
-    since: dict | None = None
-    eras: list[dict] = field(default_factory=list)
-
-    def find(self, name: str) -> _Column | None:
-        return next((c for c in self.columns if c.name.lower() == name.lower()), None)
-
-    def find_as_logged(self, name: str) -> _Column | None:
-        """The column that had ``name`` before the current statement, as its clauses assume."""
-        logged = self.eras[-1]["logged"] if self.eras else {}
-        return next((c for c, (was, _) in logged.items() if was.lower() == name.lower()), None)
-
-    def end_era(self, name: tuple[str, str], position: dict | None) -> None:
-        logged = {column: (column.name, column.type_name) for column in self.columns}
-        self.eras.append({"name": name, "since": self.since, "until": position, "logged": logged})
-        self.since = position
-
-    def empty_copy(self, since: dict) -> "_Table":
-        copies = {column: replace(column) for column in self.columns}
-        return _Table(list(copies.values()), [copies[column] for column in self.key], since)
-
-    def edit_columns(self, edit: dict) -> None:
-        column = self.find_as_logged(edit["column"] or "")
-        if edit["action"] == "add_column" and not self.find(edit["column"]):
-            self.columns.append(_Column(edit["column"], edit["type_name"], edit["default"]))
-        elif edit["action"] == "change_column" and column:
-            column.name = edit["new_name"] or column.name
-            column.type_name = edit["type_name"] or column.type_name
-        elif edit["action"] == "drop_column" and column in self.columns:
-            self.columns.remove(column)
-        key = [self.find(name) for name in edit["key_columns"] or []] or self.key
-        self.key = [column for column in key if column in self.columns]
-
-
-def _apply(tables: dict[tuple[str, str], _Table], edit: dict) -> None:
-    name, other = (edit["db"], edit["table_name"]), (edit["other_db"], edit["other_table"])
-    action, position = edit["action"], edit["position"]
-    if action == "create_table":
-        if name not in tables or not edit["if_absent"]:
-            tables[name] = tables.get(other, _Table()).empty_copy(position)
-    elif table := tables.get(name):
-        if edit["if_absent"] and table.since != position:
-            return
-        if table.since != position:
-            table.end_era(name, position)
-        if action == "truncate":
-            table.eras.clear()
-        elif action == "drop_table":
-            del tables[name]
-        elif action == "rename_table":
-            tables[other] = tables.pop(name)
-        else:
-            table.edit_columns(edit)
-
-
-def _order(edit: dict) -> tuple:
-    """Log order. Within a statement, names are given up before they are taken again."""
-    steps = {"create_table": -1, "add_column": 1, "set_key": 2, "rename_table": 3}
-    return list((edit["position"] or {}).values()), steps.get(edit["action"], 0), edit["part"]
+    """``contents`` stays the same for as long as the table keeps its rows."""
+
+    columns: tuple[_Column, ...] = ()
+    key: tuple[object, ...] = ()
+    contents: object = field(default_factory=object)
+
+    def column(self, name: str) -> _Column:
+        for column in self.columns:
+            if column.name == name:
+                return column
+        raise _Refused
+
+    def edited(self, edit: dict) -> "_Table":
+        columns, types = self.columns, (edit["type_name"],) if edit["type_name"] else ()
+        if edit["action"] == "add_column":
+            columns += (_Column(edit["column"], types, edit["default"]),)
+        elif edit["action"] == "drop_column":
+            dropped = self.column(edit["column"])
+            columns = tuple(column for column in columns if column is not dropped)
+        elif edit["action"] == "change_column":
+            old = self.column(edit["column"])
+            new = replace(old, name=edit["new_name"] or old.name, types=old.types + types)
+            columns = tuple(new if column is old else column for column in columns)
+        if len({column.name for column in columns}) < len(columns):
+            raise _Refused
+        table = replace(self, columns=columns)
+        key = [table.column(name).identity for name in edit["key_columns"] or ()] or self.key
+        remaining = [column.identity for column in columns]
+        return replace(table, key=tuple(part for part in key if part in remaining))
+
+
+def _applied(tables: dict[Name, _Table], statement: list[dict]) -> dict[Name, _Table]:
+    """The tables after a statement's edits. If one is refused, the statement does nothing."""
+    after = dict(tables)
+    try:
+        for edit in statement:
+            name, other = (edit["db"], edit["table_name"]), (edit["other_db"], edit["other_table"])
+            match edit["action"]:
+                case "drop_table":
+                    after.pop(name, None)
+                case "create_table" if name not in after and (other in after or other[1] is None):
+                    after[name] = replace(after.get(other, _Table()), contents=object())
+                case "rename_table" if name in after and other not in after:
+                    after[other] = after.pop(name)
+                case "truncate" if name in after:
+                    after[name] = replace(after[name], contents=object())
+                case "add_column" | "drop_column" | "change_column" | "set_key" if name in after:
+                    after[name] = after[name].edited(edit)
+                case _:
+                    raise _Refused
+    except _Refused:
+        return tables
+    return after
+
+
+def _statements(edits: list[dict]) -> Iterator[list[dict]]:
+    """Edits by statement, in log order. Those of the catalog have no position and each stand alone.
+
+    A statement's clauses apply from left to right, but they all name the table as it was before,
+    and its key may be declared ahead of the key's columns.
+    """
+    steps = {"create_table": -1, "set_key": 1, "rename_table": 2}
+
+    def place(edit: dict) -> list[int]:
+        return list((edit["position"] or {}).values())
+
+    edits = sorted(edits, key=lambda e: (place(e), steps.get(e["action"], 0), e["part"] or 0))
+    for position, group in groupby(edits, place):
+        yield from [list(group)] if position else ([edit] for edit in group)
+
+
+def _mapping(then: _Table | None, survivors: dict[object, tuple[Name, _Table]]) -> dict:
+    """What has become of the rows that were logged while a table was as ``then``."""
+    if then is None or then.contents not in survivors:
+        return {"fate": "superseded" if then else "unknown_table"}
+    (db, name), now = survivors[then.contents]
+    logged = {column.identity: column for column in then.columns}
+
+    def source_of(column: _Column) -> dict:
+        old = logged.get(column.identity)
+        later_types = column.types[len(old.types) if old else 0 :]
+        is_key = column.identity in now.key
+        return {
+            "name": column.name,
+            "type_name": column.types[-1],
+            "default": column.default,
+            "member": old and old.name,
+            "retyped": bool(later_types),
+            "made_integer": not is_key and any(name in INTEGER_TYPES for name in later_types),
+        }
+
+    return {
+        "fate": "mirrored" if now.key else "no_primary_key",
+        "target_db": db,
+        "target_table": name,
+        "key_members": [logged[part].name if part in logged else None for part in now.key],
+        "columns": list(map(source_of, now.columns)),
+    }
 
 
 def find_eras(edits: pa.Table, schema: pa.Schema) -> pa.Table:
     """The eras of a table and of those that it traded names with, given all their edits."""
-    tables: dict[tuple[str, str], _Table] = {}
-    for edit in sorted(edits.to_pylist(), key=_order):
-        _apply(tables, edit)
-
-    rows = []
-    for name, table in tables.items():
-        table.end_era(name, None)
-        # After a lost statement two columns can share a name. The later one is kept.
-        table.columns = list({column.name: column for column in table.columns}.values())
-        for era in table.eras:
-            logged = {column: era["logged"].get(column, (None, None)) for column in table.columns}
-            columns = [(c.name, c.type_name, c.default, *logged[c]) for c in table.columns]
-            key = [logged[column][0] for column in table.key]
-            values = (*era["name"], era["since"], era["until"], *name, key, columns)
-            rows.append(dict(zip(schema.names, values, strict=True)))
+    tables: dict[Name, _Table] = {}
+    since, eras = {}, []
+    for statement in _statements(edits.to_pylist()):
+        after, position = _applied(tables, statement), statement[0]["position"]
+        for name in tables.keys() | after.keys():
+            if tables.get(name) != after.get(name):
+                if position:
+                    eras.append((name, since.get(name), position, tables.get(name)))
+                since[name] = position
+        tables = after
+    eras += ((name, start, None, tables.get(name)) for name, start in since.items())
+
+    survivors = {table.contents: (name, table) for name, table in tables.items()}
+    rows = [
+        {"db": db, "table_name": name, "since": start, "until": end, **_mapping(table, survivors)}
+        for (db, name), start, end, table in eras
+    ]
     return pa.Table.from_pylist(rows, schema)

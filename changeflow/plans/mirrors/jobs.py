@@ -5,11 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.model import TableSpec
-from changeflow.operators import migration
-from changeflow.operators.schemas import TABLE
 from changeflow.plans.site import EMPLOYEES, FROM_FIRST_START, PLAIN_TYPES, TEACHERS, USERS, Site
 from changeflow.sinks.database import JdbcTable, StandInTable
 from changeflow.streaming.database_sync import start_database_sync
+from changeflow.streaming.migrations import MigratingMirror
 from changeflow.streaming.mirrors import (
     EvolvingMirror,
     Mirror,
@@ -19,7 +18,6 @@ from changeflow.streaming.mirrors import (
     WarehouseTable,
 )
 from changeflow.streaming.multi_table import DatabaseMirror, ShardMirror
-from changeflow.streaming.startup import Initial
 
 ORDER_SHARDS = TableSpec(
     "shop_[0-9]+",
@@ -82,9 +80,7 @@ def normalized_mirror(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Mirror ``teacher_info`` for a target that only has text, doubles and signed integers."""
     site = Site(spark, data_dir, work_dir)
     mirror = NormalizedMirror(spark, site.folder("teacher_info"), TEACHERS, PLAIN_TYPES)
-    # This log holds nothing from before the snapshot, so all of it applies.
-    startup = Initial(replace(site.teacher_snapshot, resume_at={}))
-    mirror.start(site.job, site.teacher_log, startup).awaitTermination()
+    mirror.start(site.job, site.teacher_log, site.from_teacher_snapshot).awaitTermination()
     return mirror.read()
 
 
@@ -161,13 +157,22 @@ def whole_database_mirror(
 def apply_ddl_to_targets(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the MySQL server's tables with all schema statements applied in log order.
+    """Mirror the MySQL server's tables with all schema statements applied in log order.
 
     Tables and columns are created, renamed, retyped, emptied and dropped as the source's were.
-    The job also publishes how it read each statement, and the catalog that results.
+    Changes that fit no table or lack their key are listed among the rows, with their ``problem``.
     """
     site = Site(spark, data_dir, work_dir)
-    edits = site.publish("statements", migration.schema_edits(site.mysql.read(spark)))
-    eras = migration.find_eras(edits, site.catalog())
-    site.publish("catalog", migration.final_catalog(eras))
-    return site.publish("tables", migration.migrated_tables(site.mysql_changes(), eras), *TABLE)
+    mirror = MigratingMirror(spark, site.folder("server"))
+    mirror.start(site.job, site.mysql, site.catalog()).awaitTermination()
+    return mirror.read()
+
+
+def migrating_server_mirror(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Mirror both MySQL feeds as one log, through table swaps and renamed or retyped keys."""
+    site = Site(spark, data_dir, work_dir)
+    mirror = MigratingMirror(spark, site.folder("server"))
+    mirror.start(site.job, site.mysql_with_migrations, site.catalog()).awaitTermination()
+    return mirror.read()

@@ -26,6 +26,10 @@ _TEACHER = {
     "card_no": pa.decimal128(20, 0),
     "grad_year": _INT,
 }
+_MESSAGE = {
+    **{"msg_id": _LONG, "topic": _TEXT, "msg_key": _TEXT},
+    **{"payload": _TEXT, "arrived_at": _INSTANT},
+}
 SCHEMAS = {
     "user_info": _USER,
     "user_info2": _USER,
@@ -41,10 +45,8 @@ SCHEMAS = {
         "before_row": pa.struct(_TEACHER),
         "after_row": pa.struct(_TEACHER),
     },
-    "mysql_feed": {
-        **{"msg_id": _LONG, "topic": _TEXT, "msg_key": _TEXT},
-        **{"payload": _TEXT, "arrived_at": _INSTANT},
-    },
+    "mysql_feed": _MESSAGE,
+    "migration_feed": _MESSAGE,
     "oracle_feed": {"msg_id": _LONG, "payload": _TEXT, "arrived_at": _INSTANT},
     "source_columns": {
         **{"column_id": _LONG, "db_name": _TEXT, "table_name": _TEXT},

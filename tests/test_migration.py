@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.ddl import edit_of, split_statement
 from changeflow.plans.mirrors import jobs
-from changeflow.sinks.tables import VersionedTable
+from changeflow.sinks.tables import BatchTable
+from changeflow.streaming.migrations import MigratingMirror
 from tests import samples
 from tests.compare import rows_of
 
@@ -21,8 +22,13 @@ EDITS = {
     "ALTER TABLE t RENAME TO u": ["rename_table d t d u"],
     "CREATE TABLE u LIKE t": ["create_table d u d t"],
     "CREATE TABLE IF NOT EXISTS t (id INT PRIMARY KEY)": [
-        "create_table d t True",
-        "add_column d t id INT ['id'] True",
+        "create_table d t",
+        "add_column d t id INT ['id']",
+    ],
+    f"CREATE TABLE t (a INT CHECK {'(' * 40}a, 1{')' * 40}, b INT) PARTITION BY HASH (a, b)": [
+        "create_table d t",
+        "add_column d t a INT",
+        "add_column d t b INT",
     ],
     "CREATE TABLE t (\n a INT, -- first, of two\n `key` ENUM('x,', ')') DEFAULT 'x,',\n"
     " KEY by_a (a), CONSTRAINT pk PRIMARY KEY (a DESC, `key`(4))\n) ENGINE=InnoDB COMMENT='(c)'": [
@@ -61,18 +67,31 @@ def test_statements_are_recognised(spark):
     assert found == EDITS
 
 
-def migrate(spark, tmp_path, catalog, log):
-    """Run the job on statements and ``(table, new row)`` pairs, delivered twice and backwards."""
-    contents = [
+def delivered(log: list, first_pos: int = 0) -> list[dict]:
+    """Message contents for statements and ``(table, new row)`` pairs."""
+    return [
         samples.statement(entry, pos, db="d", table=None)
         if isinstance(entry, str)
         else samples.mysql_change("c", pos, after=entry[1], db=entry[0][0], table=entry[0][2:])
-        for pos, entry in enumerate(log)
+        for pos, entry in enumerate(log, first_pos)
+    ]
+
+
+def migrate(spark, tmp_path, catalog, log, runs=1):
+    """Run the job on a log that is delivered twice and out of order, over some ``runs``.
+
+    Gives each row, and once each problem, with its table.
+    """
+    contents = delivered(log) * 2
+    random.Random(0).shuffle(contents)
+    samples.write_tables(tmp_path, {"source_columns": samples.catalog(catalog)})
+    for run in range(runs):
+        samples.deliver(tmp_path, "mysql_feed", samples.messages(contents)[run::runs])
+        result = jobs.apply_ddl_to_targets(spark, tmp_path, tmp_path / "work")
+    rows = result.where("problem IS NULL").union(result.where("problem IS NOT NULL").distinct())
+    return [
+        (f"{db}.{name}", problem or json.loads(row)) for db, name, _, row, problem in rows_of(rows)
     ]
-    feed = samples.messages(contents[::-1] * 2)
-    samples.write_tables(tmp_path, {"mysql_feed": feed, "source_columns": samples.catalog(catalog)})
-    rows = rows_of(jobs.apply_ddl_to_targets(spark, tmp_path, tmp_path / "work"))
-    return [(f"{db}.{table}", json.loads(row)) for db, table, _, row in rows]
 
 
 def test_column_changes_reach_the_rows_logged_before_them(spark, tmp_path):
@@ -81,7 +100,7 @@ def test_column_changes_reach_the_rows_logged_before_them(spark, tmp_path):
         "ALTER TABLE t RENAME COLUMN name TO alias, ADD rank_no INT DEFAULT 5, DROP note",
         ("d.t", {"id": 2, "alias": "Bo", "age": None, "rank_no": None}),
         ("d.t", {"id": 3, "alias": "Cy", "age": 1, "rank_no": 1}),
-        "ALTER TABLE t CHANGE id user_id BIGINT, MODIFY AGE VARCHAR(9), ADD note TEXT",
+        "ALTER TABLE t CHANGE id user_id BIGINT, MODIFY age VARCHAR(9), ADD note TEXT",
         "CREATE TABLE IF NOT EXISTS t (other INT PRIMARY KEY)",
         ("d.t", {"user_id": 3, "alias": "Cy", "age": "n/a", "rank_no": 2, "note": "new"}),
     ]
@@ -91,7 +110,7 @@ def test_column_changes_reach_the_rows_logged_before_them(spark, tmp_path):
         {"user_id": 2, "alias": "Bo", "age": None, "rank_no": None, "note": None},
         {"user_id": 3, "alias": "Cy", "age": "n/a", "rank_no": 2, "note": "new"},
     ]
-    columns = VersionedTable(spark, f"{tmp_path}/work/catalog").read().where("column_id <= 3")
+    columns = MigratingMirror(spark, f"{tmp_path}/work/server").catalog().where("column_id <= 3")
     assert rows_of(columns, "column_id", "column_name", "type_name", "is_key") == [
         (1, "user_id", "BIGINT", True),
         (2, "alias", "TEXT", False),
@@ -99,25 +118,66 @@ def test_column_changes_reach_the_rows_logged_before_them(spark, tmp_path):
     ]
 
 
-def test_retyped_numbers_keep_their_digits(spark, tmp_path):
+def test_retyped_values_keep_their_text_but_for_leading_zeros_of_integers(spark, tmp_path):
     log = [
-        ("d.t", {"id": 1, "big": 2**63 - 1, "price": 2.5, "code": "12.5", "word": "true"}),
+        ("d.t", {"id": 1, "big": 10**45, "price": 2.5, "code": "12.5", "word": "true", "n": "007"}),
         "ALTER TABLE t MODIFY big NUMERIC, MODIFY price INT, MODIFY code REAL, MODIFY word REAL",
+        "ALTER TABLE t MODIFY n INT",
+        "ALTER TABLE t MODIFY n CHAR(5)",
     ]
-    catalog = {"d.t": "*id INT, big BIGINT, price DECIMAL, code TEXT, word TEXT"}
+    catalog = {"d.t": "*id INT, big BIGINT, price DECIMAL, code TEXT, word TEXT, n TEXT"}
     ((_, row),) = migrate(spark, tmp_path, catalog, log)
-    assert row == {"id": 1, "big": 2**63 - 1, "price": 3, "code": 12.5, "word": None}
+    assert row == {"id": 1, "big": 10**45, "price": 2.5, "code": 12.5, "word": "true", "n": "7"}
 
 
-def test_the_clauses_of_one_statement_take_effect_together(spark, tmp_path):
+def test_a_statement_applies_from_left_to_right_and_wholly_or_not_at_all(spark, tmp_path):
     log = [
         ("d.t", {"id": 1, "a": "A", "b": "B"}),
-        "ALTER TABLE t RENAME TO u, RENAME COLUMN a TO b, RENAME COLUMN b TO a",
+        "ALTER TABLE t RENAME TO u, RENAME COLUMN a TO c, RENAME COLUMN b TO a, CHANGE c b TEXT",
+        "ALTER TABLE u DROP a, DROP missing",
+        "ALTER TABLE u ADD c INT, RENAME COLUMN a TO b",
+        "RENAME TABLE u TO v, missing TO w",
+        "CREATE TABLE u (other INT PRIMARY KEY)",
     ]
     migrated = migrate(spark, tmp_path, {"d.t": "*id INT, a TEXT, b TEXT"}, log)
     assert migrated == [("d.u", {"id": 1, "b": "A", "a": "B"})]
 
 
+def test_every_change_is_applied_superseded_or_listed_with_its_problem(spark, tmp_path):
+    log = [
+        "CREATE TABLE p (a VARCHAR(9), b VARCHAR(9), PRIMARY KEY (a, b))",
+        *(("d.p", {"a": a, "b": b}) for a, b in [("x|", "y"), ("x", "|y"), ("x", None)]),
+        ("d.e", {"id": 1, "v": "stale"}),
+        "ALTER TABLE e MODIFY id VARCHAR(20)",
+        *(("d.e", {"id": key, "v": "new"}) for key in ("1", "k")),
+        "CREATE TABLE keyless (v INT)",
+        ("d.keyless", {"v": 1}),
+    ]
+    assert migrate(spark, tmp_path, {"d.e": "*id INT, v TEXT"}, log) == [
+        ("d.e", {"id": "1", "v": "new"}),
+        ("d.e", {"id": "k", "v": "new"}),
+        ("d.keyless", "no_primary_key"),
+        ("d.p", "no_key"),
+        ("d.p", {"a": "x|", "b": "y"}),
+        ("d.p", {"a": "x", "b": "|y"}),
+    ]
+
+
+def test_a_later_run_merges_only_new_changes_and_those_of_altered_tables(spark, tmp_path):
+    catalog = samples.catalog({"d.a": "*id INT", "d.b": "*id INT"})
+    samples.write_tables(tmp_path, {"source_columns": catalog})
+    runs = [
+        [("d.a", {"id": 1}), ("d.b", {"id": 2})], [("d.a", {"id": 3})], ["ALTER TABLE b ADD n INT"]
+    ]
+    for number, log in enumerate(runs):
+        feed = samples.messages(delivered(log, 10 * number), 10 * number)
+        samples.deliver(tmp_path, "mysql_feed", feed)
+        result = jobs.apply_ddl_to_targets(spark, tmp_path, tmp_path)
+    merged = BatchTable(spark, f"{tmp_path}/server/rows").batches(since=1)
+    assert rows_of(merged, "_batch", "row_key") == [(1, "3"), (2, "2")]
+    assert rows_of(result, "row_json") == [('{"id":1}',), ('{"id":2,"n":null}',), ('{"id":3}',)]
+
+
 def test_tables_are_created_swapped_emptied_and_dropped(spark, tmp_path):
     log = [
         *((table, {"id": 1}) for table in ("d.t", "d.emptied", "d.again", "e.t", "d.unlisted")),
@@ -138,6 +198,7 @@ def test_tables_are_created_swapped_emptied_and_dropped(spark, tmp_path):
         ("d.emptied", {"id": 4}),
         ("d.t", {"id": 2}),
         ("d.t", {"id": 3}),
+        ("d.unlisted", "unknown_table"),
         ("f.t_old", {"id": 1}),
     ]
 
@@ -181,13 +242,13 @@ def random_history(seed: int, steps: int) -> tuple[list, dict]:
     return log, tables
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_a_random_history_equals_applying_each_statement_to_every_row(spark, tmp_path, seed):
-    log, tables = random_history(seed, steps=600)
+@pytest.mark.parametrize("runs", [1, 2, 3])
+def test_a_random_history_equals_applying_each_statement_to_every_row(spark, tmp_path, runs):
+    log, tables = random_history(seed=runs - 1, steps=600)
     expected = {
         (f"d.{name}", key): row for name in tables for key, row in tables[name]["rows"].items()
     }
-    migrated = migrate(spark, tmp_path, {}, log)
+    migrated = migrate(spark, tmp_path, {}, log, runs)
     assert {(table, row["id"]): row for table, row in migrated} == expected
     assert len(migrated) == len(expected) > 20
 
@@ -212,3 +273,16 @@ def test_on_the_sample_feed_it_agrees_with_the_mirrors(spark, data_dir):
 
     survivors = {str(row.id) for row in jobs.truncate_aware_mirror(spark, data_dir).collect()}
     assert set(table(migrated, "cdc_test", "user_info_bak")) == survivors
+    unknown = migrated.where("problem = 'unknown_table'").select("db", "table_name").distinct()
+    assert rows_of(unknown) == [("shop_0", "order_info_00_tmp")]
+
+
+def test_on_the_migration_feed_each_row_has_the_final_columns(spark, data_dir, tmp_path):
+    mirrored = jobs.migrating_server_mirror(spark, data_dir, tmp_path)
+    rows = mirrored.where("db LIKE 'club%'").collect()
+    catalog, columns = MigratingMirror(spark, f"{tmp_path}/server").catalog(), {}
+    for column in catalog.sort("column_id").collect():
+        columns.setdefault((column.db_name, column.table_name), []).append(column.column_name)
+    applied = [row for row in rows if row.problem is None]
+    assert all(list(json.loads(row.row_json)) == columns[row[:2]] for row in applied)
+    assert len({row[:3] for row in applied}) == len(applied) > len(rows) / 2
