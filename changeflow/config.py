@@ -2,13 +2,14 @@
 
 A description has the job's ``kind``, its ``state_dir``, optionally an ``interval``, and the
 sections ``source``, ``table``, ``startup``, ``capture`` and ``target``, as far as its kind needs
-them. An unknown setting is an error, so that a typo cannot quietly change what is captured.
+them. A setting or section that the kind does not use is an error, so that a mistake cannot
+quietly change what is captured.
 """
 
 import os
 import string
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.model import TableSpec
 from changeflow.operators.normalize import Conversions
-from changeflow.operators.selection import OwnerTables
+from changeflow.operators.selection import ListedTables, OwnerTables
 from changeflow.sinks.connectors import CompactedTopic, WarehouseConnector
 from changeflow.sinks.database import JdbcTable, UpsertTarget
 from changeflow.sinks.folders import OutputFolder
@@ -69,6 +70,14 @@ def _source(table: TableSpec | None, type: str, **feed: Any) -> ChangeSource:
     return FlatRecords.at(table=table, **feed) if source is FlatRecords else source(_feed(**feed))
 
 
+def _tables(source: ChangeSource, capture: Section) -> feeds.Tables:
+    return (OwnerTables if isinstance(source, OracleMessages) else ListedTables)(**capture)
+
+
+def _conversions(formats: Section | None = None, **flags: bool) -> Conversions:
+    return Conversions.from_settings(formats or {}, **flags)
+
+
 def _database_table(
     spark: SparkSession, spec: TableSpec, properties: Section | None = None, **settings: Any
 ) -> JdbcTable:
@@ -105,15 +114,14 @@ class _Parts:
     source: ChangeSource
     table: TableSpec | None
     startup: Startup
-    capture: Section = field(default_factory=dict)
+    tables: feeds.Tables | None
 
     def mirror(self, kind: Callable[..., Any], path: str, **settings: Any) -> StreamingQuery:
         mirror = kind(self.job.spark, path, self.table, **settings)
         return mirror.start(self.job, self.source, self.startup)
 
-    def normalized_mirror(self, path: str, formats: Section, **flags: bool) -> StreamingQuery:
-        conversions = Conversions.from_settings(formats, **flags)
-        return self.mirror(mirrors.NormalizedMirror, path, conversions=conversions)
+    def normalized_mirror(self, path: str, **convert: Any) -> StreamingQuery:
+        return self.mirror(mirrors.NormalizedMirror, path, conversions=_conversions(**convert))
 
     def database_sync(self, **settings: Any) -> StreamingQuery:
         target = _database_table(self.job.spark, self.table, **settings)
@@ -125,24 +133,56 @@ class _Parts:
         target = kind(self.table.key, options=_from_environment(options), **settings)
         return start_database_sync(self.job, self.source, self.table, target, self.startup)
 
-    def feed(self, start: Callable, topic: str | None = None, **sink: Any) -> StreamingQuery:
+    def feed(
+        self, start: Callable, topic: str | None = None, convert: Section | None = None, **sink: Any
+    ) -> StreamingQuery:
+        return start(
+            self.job,
+            self.source,
+            _message_sink(self.job.spark, **sink),
+            self.startup,
+            self.table,
+            topic,
+            tables=self.tables,
+            conversions=None if convert is None else _conversions(**convert),
+        )
+
+    def listed_feeds(self, topics: Section, **sink: Any) -> StreamingQuery:
         destination = _message_sink(self.job.spark, **sink)
-        return start(self.job, self.source, destination, self.startup, self.table, topic)
+        return feeds.start_listed_feeds(
+            self.job, self.source, destination, self.tables, topics, self.startup
+        )
+
+    def converted_feed(
+        self, catalog: str, convert: Section, topic: str | None = None, **sink: Any
+    ) -> StreamingQuery:
+        return feeds.start_converted_feed(
+            self.job,
+            self.source,
+            _message_sink(self.job.spark, **sink),
+            self.job.spark.read.parquet(catalog),
+            _conversions(**convert),
+            self.startup,
+            self.tables,
+            topic,
+        )
 
     def route_inserts(self, topic_prefix: str, **sink: Any) -> StreamingQuery:
-        topics, tables = _message_sink(self.job.spark, **sink), OwnerTables(**self.capture)
+        topics = _message_sink(self.job.spark, **sink)
+        if self.table and self.tables.names != [self.table.name.upper()]:
+            raise ValueError("a job that starts from one snapshot can capture only that table")
         return feeds.start_routing(
-            self.job, self.source, topics, tables, topic_prefix, self.startup
+            self.job, self.source, topics, self.tables, topic_prefix, self.startup
         )
 
     def oracle_feed(self, path: str) -> StreamingQuery:
-        output, tables = OutputFolder(self.job.spark, path), OwnerTables(**self.capture)
-        return feeds.start_oracle_feed(self.job, self.source, output, tables, self.startup)
+        output = OutputFolder(self.job.spark, path)
+        return feeds.start_oracle_feed(self.job, self.source, output, self.tables, self.startup)
 
     def replay(self, path: str) -> StreamingQuery:
-        output = OutputFolder(self.job.spark, path)
+        output, listed = OutputFolder(self.job.spark, path), self.tables
         return feeds.start_replay(
-            self.job, self.source, output, **self.capture, startup=self.startup
+            self.job, self.source, output, listed.databases, listed.tables, self.startup
         )
 
     def retract_feed(self, path: str) -> StreamingQuery:
@@ -151,7 +191,9 @@ class _Parts:
 
     def landing(self, path: str) -> StreamingQuery:
         output = OutputFolder(self.job.spark, path, feeds.LANDING_FOLDERS)
-        return feeds.start_landing(self.job, self.source, output, self.startup)
+        return feeds.start_landing(
+            self.job, self.source, output, self.startup, self.table, self.tables
+        )
 
 
 # Each kind of job, with the method that starts it and that method's leading arguments.
@@ -168,6 +210,8 @@ _KINDS = {
     "compacted_topic": (_Parts.connector_sync, CompactedTopic),
     "compact_feed": (_Parts.feed, feeds.start_compact_feed),
     "full_feed": (_Parts.feed, feeds.start_full_feed),
+    "listed_feeds": (_Parts.listed_feeds,),
+    "converted_feed": (_Parts.converted_feed,),
     "route_inserts": (_Parts.route_inserts,),
     "oracle_feed": (_Parts.oracle_feed,),
     "replay": (_Parts.replay,),
@@ -175,6 +219,24 @@ _KINDS = {
     "landing": (_Parts.landing,),
 }
 
+# Whether a kind needs (True), may have (None) or refuses (False) a table and a capture section.
+# The kinds that are not listed follow one table.
+_SCOPES = {
+    **dict.fromkeys(["compact_feed", "full_feed", "landing"], (None, None)),
+    **dict.fromkeys(["listed_feeds", "oracle_feed", "replay"], (False, True)),
+    "converted_feed": (False, None),
+    "route_inserts": (False, True),
+}
+
+
+def _check_scope(kind: str, startup: Section, **sections: Section | None) -> None:
+    needs_table, needs_capture = _SCOPES.get(kind, (True, False))
+    if kind == "route_inserts" and startup.get("mode") == "initial":
+        needs_table = True
+    for (name, section), needed in zip(sections.items(), (needs_table, needs_capture)):
+        if needed is not None and needed != (section is not None):
+            raise ValueError(f"a {kind} job {'needs a' if needed else 'uses no'} {name} section")
+
 
 def start_job(
     spark: SparkSession,
@@ -190,12 +252,14 @@ def start_job(
 ) -> StreamingQuery:
     """Start or resume the job that the keyword arguments describe."""
     start, *leading = _choose("kind", kind, _KINDS)
+    _check_scope(kind, startup, table=table, capture=capture)
     spec = _table(**table) if table else None
+    changes = _source(spec, **source)
     parts = _Parts(
         Job(spark, state_dir, interval),
-        _source(spec, **source),
+        changes,
         spec,
         _startup(spark, spec, **startup),
-        capture or {},
+        None if capture is None else _tables(changes, capture),
     )
     return start(parts, *leading, **target)

@@ -164,16 +164,19 @@ def replay(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return live_rows(last_per_key(actions(changes, key), key))
 
 
-def retractions(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def retractions(changes: DataFrame, key: Sequence[str], *carried: Column) -> DataFrame:
     """Applicable changes as add and retract rows: ``is_add`` and the image as ``row``.
 
-    An update gives both, or only the add if its old row was not logged.
+    An update gives both, or only the add if its old row was not logged. A rejected change gives one
+    row, which is good for nothing but the ``carried`` columns.
     """
-    return _sides(changes, retracts(key), F.col("op") != "d").select(
+    adds = ~is_usable() | (F.col("op") != "d")
+    return _sides(changes, is_usable() & retracts(key), adds).select(
         "delivery_id",
         "position",
         (~F.col(DELETED)).alias("is_add"),
         F.struct(*_side_values(changes)).alias("row"),
+        *carried,
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.functions import json_values as js
-from changeflow.functions.columns import field_names, fields
+from changeflow.functions.columns import field_names, fields, with_computed
 from changeflow.functions.names import topic_pieces
 from changeflow.model import IMAGES
 from changeflow.operators.changelog import null_if_absent
@@ -91,13 +91,30 @@ def open_envelopes(messages: DataFrame, row_type: str = "map<string,variant>") -
 
     Images are read as ``row_type``. This trusts its input; use a message source for raw feeds.
     """
-    source = "struct<file:string,pos:bigint,row:int,ts_ms:bigint>"
+    source = "struct<db:string,table:string,file:string,pos:bigint,row:int,ts_ms:bigint>"
     schema = f"db string, tableName string, op string, source {source}, "
     schema += f"before {row_type}, after {row_type}"
     opened = messages.select("*", F.inline(F.array(F.from_json("value", schema))))
     return opened.withColumnsRenamed({"value": "message", "tableName": "table_name"})
 
 
+def open_any_envelopes(messages: DataFrame) -> DataFrame:
+    """Like :func:`open_envelopes`, for messages that were passed on as their source wrote them.
+
+    Images are variants, null unless they are objects. ``db`` and ``table_name`` are those of a
+    compact message, and ``source_db`` and ``source_table_name`` those of a full one.
+    """
+    js.allow_repeated_members(messages.sparkSession)
+    envelope = F.col("envelope")
+    paths = {"db": "db", "table_name": "tableName", "op": "op"}
+    paths |= {"source_db": "source.db", "source_table_name": "source.table"}
+    parts = {image: js.object_at(envelope, f"$.{image}") for image in IMAGES}
+    for name, path in paths.items():
+        parts[name] = js.string(F.try_variant_get(envelope, f"$.{path}", js.STRICT_STRING))
+    opened = with_computed(messages, envelope=js.parse(F.col("value"))).withColumns(parts)
+    return opened.withColumnRenamed("value", "message")
+
+
 def section_members(messages: DataFrame) -> DataFrame:
     """One row per bare message and member of its ``before``, ``after`` or ``source``.
 

@@ -20,6 +20,7 @@ from changeflow.functions import temporal
 from changeflow.functions.columns import with_computed
 from changeflow.functions.numeric import unsigned_to_long
 from changeflow.model import IMAGES, TableSpec
+from changeflow.operators.schemas import TABLE, first_entries
 from changeflow.operators.skew import broadcast_if_small
 
 # The setting that configures each field of Conversions.
@@ -67,6 +68,8 @@ class Conversions:
     @classmethod
     def from_settings(cls, settings: Mapping[str, str | None], **flags: bool) -> "Conversions":
         """Read ``format.*`` settings. Values are trimmed, and empty ones take the default."""
+        if unknown := settings.keys() - _SETTINGS.keys():
+            raise ValueError(f"unknown format settings {sorted(unknown)}")
         given = {name: (settings.get(setting) or "").strip() for setting, name in _SETTINGS.items()}
         return cls(**{name: value for name, value in given.items() if value}, **flags)
 
@@ -192,3 +195,56 @@ def temporal_fields(changes: DataFrame, catalog: DataFrame, conversions: Convers
     )
     text = conversions.convert_encoded(F.col("sql_type"), F.col("number"), F.col("moment"))
     return decoded.where(value).withColumn("value_text", text).drop("value", "number", "moment")
+
+
+def with_temporal_columns(changes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the ``temporal_columns`` of each change's table: ``name`` and ``sql_type``, in order."""
+    sql_type = F.upper("type_name")
+    column = F.struct("column_id", F.col("column_name").alias("name"), sql_type.alias("sql_type"))
+    tables = (
+        first_entries(catalog)
+        .where(sql_type.isin(*_TEMPORAL_PARTS))
+        .groupBy(F.col("db_name").alias("db"), "table_name")
+        .agg(F.sort_array(F.collect_list(column)).alias("temporal_columns"))
+    )
+    return changes.join(broadcast_if_small(tables), TABLE, "left")
+
+
+def convert_messages(changes: DataFrame, catalog: DataFrame, conversions: Conversions) -> DataFrame:
+    """Add each JSON message as ``value``, with its images' catalogued dates and times as text.
+
+    Everything else in it stays as it is. A value that cannot be converted becomes null, and is
+    listed in ``unconverted`` with its image and name.
+    """
+    conversions.check(changes.sparkSession)
+
+    def converted(image: Column) -> Column:
+        def member(column: Column) -> Column:
+            value = F.try_element_at(image["members"], column["name"])
+            moment = temporal.instant_from_utc_text(js.string(value))
+            text = conversions.convert_encoded(column["sql_type"], js.integer(value), moment)
+            named = {"image": image["name"], "name": column["name"], "value": value, "text": text}
+            return F.struct(*(part.alias(name) for name, part in named.items()))
+
+        return F.filter(F.transform("temporal_columns", member), lambda m: js.has_value(m["value"]))
+
+    def section(name: Column, content: Column) -> Column:
+        def member(member_name: Column, value: Column) -> Column:
+            found = F.filter("_times", lambda t: (t["image"] == name) & (t["name"] == member_name))
+            return F.when(F.size(found) > 0, found[0]["text"].cast("variant")).otherwise(value)
+
+        rewritten = F.to_variant_object(F.transform_values(js.members(content), member))
+        return F.when(F.array_contains("_times.image", name), rewritten).otherwise(content)
+
+    images = (
+        F.struct(F.lit(i).alias("name"), js.members(F.col(i)).alias("members")) for i in IMAGES
+    )
+    times = F.flatten(F.transform(F.array(*images), converted))
+    listed = with_temporal_columns(changes, catalog)
+    listed = with_computed(listed, _times=F.when(F.col("temporal_columns").isNotNull(), times))
+    rewritten = js.to_text(F.transform_values(js.members(F.col("envelope")), section))
+    return with_computed(
+        listed,
+        value=F.when(F.size("_times") > 0, rewritten).otherwise(F.col("payload")),
+        unconverted=F.filter("_times", lambda time: time["text"].isNull()),
+    ).drop("_times", "temporal_columns")

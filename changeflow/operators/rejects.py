@@ -54,7 +54,13 @@ def rejected() -> Column:
     return F.when(~is_usable(), details).alias("rejected")
 
 
-def with_rejects(output: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the rejects of ``changes`` to an output that was built from its usable rows."""
-    rejects = changes.where(~is_usable()).select(rejected())
-    return output.unionByName(rejects, allowMissingColumns=True)
+def with_reports(output: DataFrame, findings: Column, reason: str) -> DataFrame:
+    """Add a quarantine row for each accepted row that has ``findings``, which is still published.
+
+    The record in the quarantine holds the row's ``value`` and that array.
+    """
+    own = F.col("rejected")
+    record = lossless_json(F.struct("value", findings.alias("findings")))
+    report = F.struct(F.lit(reason).alias("reason"), record.alias("record"))
+    verdicts = F.when(own.isNull() & (F.size(findings) > 0), F.array(own, report))
+    return output.withColumn("rejected", F.explode(verdicts.otherwise(F.array(own))))

@@ -1,7 +1,9 @@
 """Choosing the tables, columns and rows that a consumer gets."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.columns import all_of, fields
 from changeflow.functions.names import list_entries, matches_any
 from changeflow.operators.changelog import has_key, value_names
+from changeflow.operators.rejects import is_usable
 
 
 def is_captured(databases: Sequence[str], tables: Sequence[str]) -> Column:
@@ -22,6 +25,27 @@ def is_captured(databases: Sequence[str], tables: Sequence[str]) -> Column:
     return matches_any(F.col("db"), databases) & listed_table
 
 
+@dataclass(frozen=True)
+class ListedTables:
+    """MySQL tables, chosen by lists of patterns as for :func:`is_captured`."""
+
+    databases: Sequence[str]
+    tables: Sequence[str]
+
+    def __post_init__(self):
+        if isinstance(self.databases, str) or isinstance(self.tables, str):
+            raise ValueError("databases and tables must be lists of patterns")
+
+    @classmethod
+    def named(cls, databases: Sequence[str], tables: Sequence[str]) -> Self:
+        """Just the databases and ``db.table`` names that are given, as plain text."""
+        return cls(list(map(re.escape, databases)), list(map(re.escape, tables)))
+
+    def contains_change(self) -> Column:
+        """Whether a MySQL change is of one of the tables."""
+        return is_captured(self.databases, self.tables)
+
+
 @dataclass(frozen=True)
 class OwnerTables:
     """Tables of one Oracle schema: those in the comma list ``table_list``, or all without one.
@@ -33,6 +57,12 @@ class OwnerTables:
     owner_name: str
     table_list: str | None = None
 
+    @property
+    def names(self) -> list[str]:
+        """The listed tables' names, in upper case."""
+        entries = (entry.strip(" ") for entry in (self.table_list or "").upper().split(","))
+        return list(dict.fromkeys(filter(None, entries)))
+
     def contains_change(self) -> Column:
         """Whether an Oracle change is of one of the tables."""
         in_schema = (F.col("db") == self.service_name.strip(" ").upper()) & (
@@ -40,8 +70,7 @@ class OwnerTables:
         )
         if self.table_list is None:
             return in_schema
-        tables = list_entries(F.lit(self.table_list.upper()))
-        return in_schema & F.array_contains(tables, F.col("table_name"))
+        return in_schema & F.col("table_name").isin(self.names)
 
 
 def configured_tables(settings: DataFrame, defaults: OwnerTables) -> DataFrame:
@@ -80,14 +109,15 @@ def project(changes: DataFrame, columns: Sequence[str], key: Sequence[str]) -> D
 
 
 def filter_rows(
-    changes: DataFrame, key: Sequence[str], condition: Callable[[Column], Column]
+    changes: DataFrame, key: Sequence[str], condition: Callable[[Column], Column], *carried: Column
 ) -> DataFrame:
     """The changes of the view that holds only the rows that meet ``condition``.
 
     A row that comes to meet it is an insert, and one that ceases to is a delete. Where the old
     image cannot tell, the row is taken to have been in the view: a needless delete is harmless,
     while a missed one leaves a stale row for good. The result has ``delivery_id``, ``position``,
-    ``op`` and ``row``, in which a delete has only the key.
+    ``op`` and ``row``, in which a delete has only the key, and the ``carried`` columns. A rejected
+    change gives one row, which is good for nothing but those.
     """
     before, after, op = F.col("before"), F.col("after"), F.col("op")
     old_image = F.when(has_key("before", key), before).otherwise(after)
@@ -101,9 +131,11 @@ def filter_rows(
         *fields(F.when(is_exit, old_image).otherwise(after), key),
         *fields(F.when(~is_exit, after), value_names(changes, key)),
     )
-    return sides.where(F.when(is_exit, leaves & ~stays).otherwise(enters)).select(
+    counts = F.when(~is_usable(), is_exit).when(is_exit, leaves & ~stays).otherwise(enters)
+    return sides.where(counts).select(
         "delivery_id",
         "position",
         F.when(is_exit, "d").when(stays, "u").otherwise("c").alias("op"),
         row.alias("row"),
+        *carried,
     )

@@ -1,18 +1,23 @@
 """Change feeds published to files and topics. Each job returns what it wrote, as read back."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions import json_values as js
-from changeflow.functions.columns import fields
+from changeflow.functions.columns import field_names, fields
 from changeflow.model import IMAGES
-from changeflow.operators.envelopes import open_envelopes
+from changeflow.operators.envelopes import open_any_envelopes, open_envelopes
+from changeflow.operators.normalize import with_temporal_columns
 from changeflow.operators.routing import keyed_messages
-from changeflow.operators.selection import OwnerTables
+from changeflow.operators.selection import ListedTables, OwnerTables
 from changeflow.plans.site import (
     DEFAULT_ORACLE_TABLES,
     FROM_FIRST_START,
+    PLAIN_TYPES,
     REPLAY_FROM_MILLIS,
+    TEACHERS,
     TOPIC_PREFIX,
     USERS,
     Site,
@@ -22,15 +27,25 @@ from changeflow.sources.messages import BareMessages
 from changeflow.streaming import feeds
 from changeflow.streaming.deduplication import CleanFeed
 from changeflow.streaming.fanout import Fanout
-from changeflow.streaming.startup import EARLIEST, FromTimestamp
+from changeflow.streaming.startup import EARLIEST, Capture, FromTimestamp
+
+#: The MySQL tables that consumers may see. The last stays out, as its database is not listed.
+PUBLISHED_TABLES = ListedTables.named(
+    ["cdc_test", "school_test"],
+    ["cdc_test.user_info", "school_test.teacher_info", "cdc_test2.user_info"],
+)
 
 
 def _member_counts() -> list[Column]:
     return [F.array_size(F.map_keys(image)).alias(f"{image}_fields") for image in IMAGES]
 
 
+def _subject_row() -> Column:
+    return F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+
+
 def _routed_rows(topics: TopicFolders) -> DataFrame:
-    row = F.parse_json("value")
+    row = js.parse(F.col("value"))
     return topics.read().select(
         "topic",
         F.col("value").alias("message"),
@@ -84,7 +99,7 @@ def text_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
 def fixed_topic_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Send the changes of all MySQL tables to the one topic ``cdc_test``, as compact JSON."""
     site = Site(spark, data_dir, work_dir)
-    topics = TopicFolders(spark, site.folder("topics"))
+    topics = TopicFolders(spark, site.folder("topics"), few_topics=True)
     source = BareMessages(site.mysql.feed)
     feeds.start_compact_feed(site.job, source, topics, topic="cdc_test").awaitTermination()
     ids = (js.integer(F.col(image)["id"]).alias(f"{image}_id") for image in IMAGES)
@@ -93,12 +108,96 @@ def fixed_topic_sink(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
+def listed_tables_feed_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Publish only the listed MySQL tables, as compact and as full messages in a topic each."""
+    site = Site(spark, data_dir, work_dir)
+    topics = TopicFolders(spark, site.folder("topics"), few_topics=True)
+    formats = {"compact": "compact", "full": "full"}
+    query = feeds.start_listed_feeds(site.job, site.mysql, topics, PUBLISHED_TABLES, formats)
+    query.awaitTermination()
+    is_full = F.col("topic") == "full"
+    names = (
+        F.when(is_full, F.col(f"source_{name}")).otherwise(F.col(name)).alias(name)
+        for name in ("db", "table_name")
+    )
+    return open_any_envelopes(topics.read()).select(
+        F.col("topic").alias("format"),
+        "message",
+        *names,
+        "op",
+        *(js.member_count(F.col(image)).alias(f"{image}_fields") for image in IMAGES),
+        js.integer(js.member(_subject_row(), "id")).alias("row_id"),
+        js.string(js.member(_subject_row(), "name")).alias("name"),
+    )
+
+
+def converted_json_feed_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Republish the MySQL feed with the dates and times that the catalog lists as readable text."""
+    site = Site(spark, data_dir, work_dir)
+    output = site.output("messages")
+    query = feeds.start_converted_feed(site.job, site.mysql, output, site.catalog(), PLAIN_TYPES)
+    query.awaitTermination()
+
+    def times(image: str) -> Column:
+        texts = F.transform(
+            "temporal_columns", lambda column: js.string(F.try_element_at(image, column["name"]))
+        )
+        return F.concat_ws("|", texts).alias(f"{image}_times")
+
+    def nulls(image: str) -> Column:
+        return F.zeroifnull(F.array_size(F.filter(F.map_values(image), F.is_variant_null)))
+
+    opened = open_any_envelopes(output.read()).select(
+        "message",
+        *(F.col(f"source_{name}").alias(name) for name in ("db", "table_name")),
+        "op",
+        *(js.members(F.col(image)).alias(image) for image in IMAGES),
+    )
+    null_fields = sum(map(nulls, IMAGES)).alias("null_fields")
+    return with_temporal_columns(opened, site.catalog()).select(
+        "message", "db", "table_name", "op", *map(times, IMAGES), null_fields
+    )
+
+
+def multi_table_initial_feed_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Publish users and teachers from their snapshots on, as one feed in plain types."""
+    site = Site(spark, data_dir, work_dir)
+    lines = JsonLines(spark, site.folder("lines"))
+    as_logged = replace(site.teacher_log, complete_deletes=False)
+    captures = [
+        Capture(site.user_log, USERS, site.from_user_snapshot),
+        Capture(as_logged, TEACHERS, site.from_teacher_snapshot),
+    ]
+    feeds.start_tables_feed(site.job, captures, lines, PLAIN_TYPES).awaitTermination()
+    either_row = (
+        "struct<id:bigint, name:string, age:int, city:string, born_on:string, contract_end:string, "
+        "shift_start:string, hired_at:string, updated_at:string, salary:double, fund_units:double, "
+        "card_no:bigint, grad_year:int>"
+    )
+    opened = open_envelopes(lines.read(), either_row)
+    return opened.select(
+        "message",
+        "source.db",
+        F.col("source.table").alias("table_name"),
+        "op",
+        *fields("source", ["file", "pos", "row", "ts_ms"], "source_"),
+        F.col("before").isNotNull().alias("has_before"),
+        *fields(_subject_row(), field_names(opened, "after")),
+    )
+
+
 def oracle_insert_routing_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Send each new row of three Oracle tables to the topic named after its table."""
     site = Site(spark, data_dir, work_dir)
-    topics = TopicFolders(spark, site.folder("topics"))
+    topics = TopicFolders(spark, site.folder("topics"), few_topics=True)
     feeds.start_routing(
         site.job, site.oracle, topics, DEFAULT_ORACLE_TABLES, TOPIC_PREFIX, FROM_FIRST_START
     ).awaitTermination()

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.columns import any_of
 from changeflow.functions.temporal import hour_start
 from changeflow.model import TableSpec
 from changeflow.operators import history, lineage, transactions
@@ -86,7 +87,9 @@ def enrich_changes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     is_employee, is_department = map(site.oracle.is_table, (EMPLOYEES, DEPARTMENTS))
     # One row type with the members needed from either table, so that the feed is parsed once.
     either = TableSpec(EMPLOYEES.db, "either", "ID bigint, NAME string, DEPT_ID bigint", ("ID",))
-    changes = with_typed_images(site.oracle_changes().where(is_employee | is_department), either)
+    mentioned = any_of(may_mention(t.name, ignore_case=True) for t in (EMPLOYEES, DEPARTMENTS))
+    changes = site.oracle_changes().where(mentioned & (is_employee | is_department))
+    changes = with_typed_images(changes, either)
     columns = ["delivery_id", "op", "position", "before", "after"]
     changes = materialized(changes.select(*columns, is_employee.alias("is_employee")), "changes")
 

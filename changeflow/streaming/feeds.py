@@ -4,40 +4,65 @@ None of them keeps state beyond its place in the input. Records that a job canno
 its output and end in the sink's quarantine.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow.functions import json_values as js
 from changeflow.functions.temporal import utc_date
 from changeflow.model import IMAGES, TableSpec
 from changeflow.operators import envelopes, routing, selection
 from changeflow.operators.changelog import null_if_absent, require_key, retractions
-from changeflow.operators.normalize import Conversions, normalize_changes, times_out_of_range
+from changeflow.operators.normalize import (
+    Conversions,
+    convert_messages,
+    normalize_changes,
+    times_out_of_range,
+)
 from changeflow.operators.rejects import (
     NO_CONTENT,
     fail_on,
     is_usable,
     rejected,
-    usable,
-    with_rejects,
+    with_reports,
     without_reasons,
 )
 from changeflow.operators.schemas import accept_schema_changes, is_schema_change
-from changeflow.operators.selection import OwnerTables
+from changeflow.operators.selection import ListedTables, OwnerTables
 from changeflow.operators.skew import broadcast_if_small
 from changeflow.sinks.folders import OutputFolder
 from changeflow.sinks.messages import MessageSink
 from changeflow.sources.base import ChangeSource
 from changeflow.sources.messages import MySqlMessages, OracleMessages, may_mention
+from changeflow.sources.snapshots import Snapshot
 from changeflow.streaming.job import Job
-from changeflow.streaming.startup import EARLIEST, LATEST, Startup
+from changeflow.streaming.startup import EARLIEST, LATEST, Capture, InitialTables, Startup
+
+Tables = ListedTables | OwnerTables
 
 #: The folders of a landing area.
 LANDING_FOLDERS = ("db", "table_name", "change_date")
 
 
+def _captured(
+    job: Job,
+    source: ChangeSource,
+    startup: Startup,
+    table: TableSpec | None = None,
+    tables: Tables | None = None,
+    conversions: Conversions | None = None,
+) -> DataFrame:
+    changes = startup.open(job, source, table)
+    if tables:
+        changes = source.where(changes, tables.contains_change())
+    if conversions and table is None:
+        raise ValueError("conversions need a table with source types, or else a catalog")
+    return normalize_changes(changes, table, conversions) if conversions else changes
+
+
 def start_compact_feed(
     job: Job,
     source: ChangeSource,
@@ -46,15 +71,18 @@ def start_compact_feed(
     table: TableSpec | None = None,
     topic: str | None = None,
     strict: bool = False,
+    tables: Tables | None = None,
+    conversions: Conversions | None = None,
 ) -> StreamingQuery:
     """Publish changes as compact messages, which name their table as their topic does.
 
-    Without a ``table`` the whole feed is published, with no row schemas. All messages go to
-    ``topic`` if one is given. Null payloads, which only mark a key as deleted, are skipped. A
-    ``strict`` job fails on a topic that names no table, instead of setting the record aside.
+    One ``table`` is published in its types, after any ``conversions``. Otherwise the chosen
+    ``tables``, or all, are published with no row schemas. All messages go to ``topic`` if one is
+    given. Null payloads, which only mark a key as deleted, are skipped. A ``strict`` job fails on a
+    topic that names no table, instead of setting the record aside.
     """
-    changes = without_reasons(startup.open(job, source, table), "null_payload")
-    changes = envelopes.label_by_topic(changes)
+    changes = _captured(job, source, startup, table, tables, conversions)
+    changes = envelopes.label_by_topic(without_reasons(changes, "null_payload"))
     if strict:
         changes = fail_on(changes, "bad_topic")
     return sink.start(job, _messages(changes, envelopes.compact_envelope(changes), topic))
@@ -67,15 +95,101 @@ def start_full_feed(
     startup: Startup = EARLIEST,
     table: TableSpec | None = None,
     topic: str | None = None,
+    tables: Tables | None = None,
+    conversions: Conversions | None = None,
 ) -> StreamingQuery:
-    """Publish changes as full messages, whose position lets consumers replay them."""
-    changes = without_reasons(startup.open(job, source, table), "null_payload")
+    """Like :func:`start_compact_feed`, with full messages, which consumers can replay."""
+    changes = _captured(job, source, startup, table, tables, conversions)
+    changes = without_reasons(changes, "null_payload")
     return sink.start(job, _messages(changes, envelopes.full_envelope(changes), topic))
 
 
-def _messages(changes: DataFrame, value: Column, topic: str | None) -> DataFrame:
+def _messages(changes: DataFrame, value: Column, topic: str | None, *carried: str) -> DataFrame:
     destination = F.lit(topic) if topic else F.concat_ws(".", "db", "table_name")
-    return changes.select(destination.alias("topic"), value.alias("value"), rejected())
+    return changes.select(destination.alias("topic"), value.alias("value"), rejected(), *carried)
+
+
+def start_listed_feeds(
+    job: Job,
+    source: MySqlMessages,
+    sink: MessageSink,
+    tables: ListedTables,
+    topics: Mapping[str, str],
+    startup: Startup = EARLIEST,
+) -> StreamingQuery:
+    """Publish just the listed tables in one pass, in each format for which ``topics`` has a topic.
+
+    A ``full`` message is the payload as it came. A change whose topic names no table has no
+    ``compact`` one, and goes to the quarantine in its place.
+    """
+    changes = without_reasons(_captured(job, source, startup, tables=tables), "null_payload")
+    # Snapshot rows come without a payload.
+    whole = F.coalesce("payload", envelopes.full_envelope(changes))
+    changes = envelopes.label_by_topic(changes.withColumn("_full", F.when(is_usable(), whole)))
+    values = {
+        "full": F.col("_full"), "compact": F.when(is_usable(), envelopes.compact_envelope(changes))
+    }
+    if not topics or not topics.keys() <= values.keys():
+        raise ValueError(f"topics must be given for some of {list(values)}, not {list(topics)}")
+
+    def outlet(topic: Column, value: Column, reject: Column) -> Column:
+        return F.struct(topic.alias("topic"), value.alias("value"), reject.alias("rejected"))
+
+    nothing = F.lit(None)
+    reject = rejected() if "compact" in topics else F.when(F.col("_full").isNull(), rejected())
+    outlets = [outlet(F.lit(topic), values[name], nothing) for name, topic in topics.items()]
+    rows = changes.select(F.inline(F.array(*outlets, outlet(nothing, nothing, reject))))
+    return sink.start(job, rows.where(F.col("value").isNotNull() | F.col("rejected").isNotNull()))
+
+
+def start_converted_feed(
+    job: Job,
+    source: MySqlMessages,
+    sink: MessageSink,
+    catalog: DataFrame,
+    conversions: Conversions,
+    startup: Startup = EARLIEST,
+    tables: ListedTables | None = None,
+    topic: str | None = None,
+) -> StreamingQuery:
+    """Republish whole messages with the dates and times that ``catalog`` lists as readable text.
+
+    A message with a value that cannot be converted is published with a null there, and is reported
+    in the quarantine as ``unconverted_value``.
+    """
+    changes = without_reasons(_captured(job, source, startup, tables=tables), "null_payload")
+    changes = convert_messages(changes, catalog, conversions)
+    messages = _messages(changes, F.col("value"), topic, "unconverted")
+    messages = with_reports(messages, F.col("unconverted"), "unconverted_value")
+    return sink.start(job, messages.drop("unconverted"))
+
+
+def start_tables_feed(
+    job: Job,
+    captures: Sequence[Capture],
+    sink: MessageSink,
+    conversions: Conversions,
+    topic: str | None = None,
+) -> StreamingQuery:
+    """Publish several tables, each from its own log and start, as one feed of full messages.
+
+    Images are in plain types. A message with a ``TIME`` that is no time of day is published with a
+    null there, and is reported in the quarantine as ``time_out_of_range``.
+    """
+
+    def messages(capture: Capture) -> DataFrame:
+        changes = capture.startup.open(job, capture.source, capture.table)
+        changes = _converted(without_reasons(changes, "null_payload"), capture.table, conversions)
+        return _messages(changes, envelopes.full_envelope(changes), topic, "times_out_of_range")
+
+    united = reduce(DataFrame.union, map(messages, captures))
+    united = with_reports(united, F.col("times_out_of_range"), "time_out_of_range")
+    return sink.start(job, united.drop("times_out_of_range"))
+
+
+def _converted(changes: DataFrame, table: TableSpec, conversions: Conversions) -> DataFrame:
+    findings = F.concat(*(times_out_of_range(F.col(image), table) for image in IMAGES))
+    return normalize_changes(changes.withColumn("times_out_of_range", findings), table, conversions)
 
 
 def start_routing(
@@ -93,6 +207,23 @@ def start_routing(
     return sink.start(job, route(without_reasons(changes, *NO_CONTENT), topic_prefix))
 
 
+def start_initial_routing(
+    job: Job,
+    source: OracleMessages,
+    sink: MessageSink,
+    tables: OwnerTables,
+    topic_prefix: str,
+    snapshots: Sequence[Snapshot],
+) -> StreamingQuery:
+    """Fill Oracle tables' topics from their ``snapshots``, and go on as :func:`start_routing`.
+
+    A snapshot as of an SCN resumes at the next ``commit_scn``. Each listed table must have one.
+    """
+    if missing := set(tables.names) - {snapshot.table.name.upper() for snapshot in snapshots}:
+        raise ValueError(f"there is no snapshot of {', '.join(sorted(missing))}")
+    return start_routing(job, source, sink, tables, topic_prefix, InitialTables(snapshots))
+
+
 def start_decoded_feed(
     job: Job,
     source: ChangeSource,
@@ -106,9 +237,9 @@ def start_decoded_feed(
     """
     changes = startup.open(job, source, table)
     is_typed = dict(changes.dtypes)["after"] != "variant"
-    changes = changes.withColumns(
-        {name: null_if_absent(changes, name) if is_typed else F.to_json(name) for name in IMAGES}
-    )
+    for name in IMAGES:
+        image = null_if_absent(changes, name) if is_typed else js.to_text(F.col(name))
+        changes = changes.withColumn(name, image)
     names = ["delivery_id", "db", "schema_name", "table_name", "op", "tx_id", "changed_at"]
     present = [name for name in names if name in changes.columns]
     return output.start(job, changes.select(*present, "position.*", "before", "after", rejected()))
@@ -171,13 +302,18 @@ def start_configured_feeds(
 
 
 def start_landing(
-    job: Job, source: MySqlMessages, output: OutputFolder, startup: Startup = EARLIEST
+    job: Job,
+    source: MySqlMessages,
+    output: OutputFolder,
+    startup: Startup = EARLIEST,
+    table: TableSpec | None = None,
+    tables: ListedTables | None = None,
 ) -> StreamingQuery:
     """Land a raw feed by table and UTC date of change; give ``output`` the ``LANDING_FOLDERS``.
 
-    Rebalancing gives each folder a few large files per batch, and still splits a busy table's.
+    If a ``table`` or ``tables`` are given, the others stay out.
     """
-    landed = startup.open(job, source).select(
+    landed = _captured(job, source, startup, table, tables).select(
         "msg_id",
         "db",
         "table_name",
@@ -186,7 +322,7 @@ def start_landing(
         "payload",
         rejected(),
     )
-    return output.start(job, landed.hint("rebalance", *LANDING_FOLDERS))
+    return output.start(job, landed)
 
 
 def start_retract_feed(
@@ -198,7 +334,7 @@ def start_retract_feed(
 ) -> StreamingQuery:
     """Publish a table as add and retract rows, so that consumers can undo old values."""
     changes = require_key(startup.open(job, source, table), table.key)
-    return output.start(job, with_rejects(retractions(usable(changes), table.key), changes))
+    return output.start(job, retractions(changes, table.key, rejected()))
 
 
 def start_filtered_feed(
@@ -211,8 +347,7 @@ def start_filtered_feed(
 ) -> StreamingQuery:
     """Publish the changes of just those rows of a table that meet ``condition``."""
     changes = require_key(startup.open(job, source, table), table.key)
-    view_changes = selection.filter_rows(usable(changes), table.key, condition)
-    return output.start(job, with_rejects(view_changes, changes))
+    return output.start(job, selection.filter_rows(changes, table.key, condition, rejected()))
 
 
 def start_normalized_feed(
@@ -228,12 +363,7 @@ def start_normalized_feed(
     ``times_out_of_range`` keeps the values that were no time of day. The query's progress counts
     them per batch, as the observed metric ``normalization``.
     """
-    changes = startup.open(job, source, table)
-    findings = F.concat(*(times_out_of_range(F.col(image), table) for image in IMAGES))
-    converted = normalize_changes(
-        changes.withColumn("times_out_of_range", findings), table, conversions
-    )
-    records = converted.select(
+    records = _converted(startup.open(job, source, table), table, conversions).select(
         source.record_key(table).alias("key"),
         "op",
         "position.*",

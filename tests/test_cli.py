@@ -17,6 +17,7 @@ from changeflow.streaming.mirrors import Mirror
 from tests.compare import assert_matches_sql
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
+FOLDER_EXAMPLES = ("route_inserts", "replay", "listed_feeds")
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def test_the_mirror_example(spark, odd_dir, tmp_path, example):
 
 @pytest.mark.parametrize(
     ("name", "sink"),
-    [("compact_feed", JsonLines), ("route_inserts", OutputFolder), ("replay", OutputFolder)],
+    [("compact_feed", JsonLines), *((name, OutputFolder) for name in FOLDER_EXAMPLES)],
 )
 def test_the_feed_examples(spark, tmp_path, example, name, sink):
     cli.main(["start", str(example(name))])

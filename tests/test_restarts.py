@@ -1,13 +1,17 @@
 """Streaming jobs give the same result however their input is cut, ordered and interrupted."""
 
+import os
 import random
+import time
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from changeflow.plans.catalog import ready_jobs
 from changeflow.plans.site import USERS, Site
+from changeflow.plans.views.jobs import ADULTS_BY_DECADE
 from changeflow.sinks.tables import BatchTable
 from changeflow.sources import feeds
 from changeflow.streaming.job import Job
@@ -25,12 +29,15 @@ STREAMED_TABLES = {
         *("compact_feed_job", "full_feed_job", "retract_stream", "filtered_change_feed"),
         *("stream_city_totals", "start_latest"),
     ],
-    "teacher_changes": ["normalized_mirror", "normalized_change_feed"],
+    "teacher_changes": [
+        "normalized_mirror", "normalized_change_feed", "multi_table_initial_feed_job"
+    ],
     "mysql_feed": [
         *("json_feed_mirror", "truncate_aware_mirror", "schema_evolving_mirror"),
         *("sharded_table_merge", "whole_database_mirror", "multi_db_replay_job"),
         *("fixed_topic_sink", "resumable_feed", "schema_change_feed", "mysql_change_scan"),
         *("stream_drop_redeliveries", "stream_hourly_change_counts"),
+        *("listed_tables_feed_job", "converted_json_feed_job"),
     ],
     "oracle_feed": [
         *("oracle_employee_mirror", "partial_update_mirror", "oracle_table_feed_job"),
@@ -68,6 +75,43 @@ def test_shuffled_deliveries_with_repeated_batches(spark, tmp_path, table, name)
     assert_matches_sql(result, name, data_dir, ignore=any_copy)
 
 
+@pytest.mark.parametrize(
+    ("query", "kind"),
+    [
+        (None, {}),
+        ("SELECT upper(city) AS city FROM user_info WHERE age > 0", {"row_wise": True}),
+        ("SELECT count(*) n, nvl(sum(age), 0) years FROM user_info", {"totals": ["n", "years"]}),
+    ],
+)
+def test_a_sql_view_follows_shuffled_deliveries_with_repeated_batches(spark, tmp_path, query, kind):
+    tables = samples.odd_tables(seed=2)
+    records = random.Random(0).sample(tables["user_changes"], len(tables["user_changes"]))
+    data_dir = samples.write_tables(tmp_path, {**tables, "user_changes": []})
+    work_dir = tmp_path / "work"
+    for delivery in records[:100], records[100:-25], records[-25:]:
+        samples.deliver(data_dir, "user_changes", delivery)
+        changes = JOBS["continuous_sql_view"](spark, data_dir, work_dir, query, **kind)
+        forget_last_commit(work_dir)
+
+    users = JOBS["mirror_table"](spark, data_dir)
+    direct = spark.sql((query or ADULTS_BY_DECADE).replace("user_info", "{users}"), users=users)
+    net = F.sum(F.when(F.col("is_add"), 1).otherwise(-1) * F.col("copies")).alias("net")
+    summed = changes.groupBy(direct.columns).agg(net).where("net <> 0")
+    assert rows_of(summed) == rows_of(direct.groupBy(direct.columns).count()) != []
+
+
+@pytest.mark.parametrize("name", ["resumable_feed", "stream_drop_redeliveries", "mirror_table"])
+def test_a_file_dated_a_year_back_is_still_read(spark, tmp_path, name):
+    data_dir, long_ago = samples.write_tables(tmp_path, {}), time.time() - 365 * 86_400
+    for number in 1, 2:
+        message = samples.mysql_change("c", number, after={"id": number})
+        samples.deliver(data_dir, "mysql_feed", samples.messages([message], first_id=number))
+        samples.deliver(data_dir, "user_changes", [record(number, "c", number, after=(number,))])
+        for backfill in tmp_path.glob("*.parquet/part-0002.parquet"):
+            os.utime(backfill, (long_ago, long_ago))
+        assert JOBS[name](spark, data_dir, tmp_path / "work").count() == number
+
+
 def test_a_failure_between_sinks_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch):
     append = BatchTable.append
 
