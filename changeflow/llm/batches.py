@@ -19,7 +19,7 @@ _SLICE_BYTES = 2 << 20
 
 
 def slices(values: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs of about ``size`` bytes or elements, each value staying whole."""
+    """Cut texts or lists into runs of about ``size`` bytes or elements, between values."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     reached = np.cumsum(np.asarray(measure(values).fill_null(0)), dtype=np.int64)
     return (slice(start, stop) for start, stop in pairwise(run_offsets(reached // size).tolist()))

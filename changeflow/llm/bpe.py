@@ -36,14 +36,14 @@ def encode_documents(docs: DataFrame, codec: "WordBpe") -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, codec: "WordBpe") -> DataFrame:
-    """Add the ``decoded`` text of ``token_ids``. Null and unknown ids are skipped; null is empty."""
+    """Add the ``decoded`` text of ``token_ids``. Nulls and unknown ids give no text."""
     spellings = codec.spellings
     decoded = in_slices(lambda ids: _decode(ids, spellings), F.col("token_ids"), "string", 1 << 20)
     return encoded.withColumn("decoded", decoded)
 
 
 class WordBpe:
-    """A lower-casing, byte-level BPE tokenizer that drops white space and marks the ends of words."""
+    """A lower-casing, byte-level BPE tokenizer that drops white space and marks word ends."""
 
     def __init__(self, tokenizer_json: str):
         """Load the text of a ``tokenizers`` file, refusing any other kind of tokenizer."""
@@ -63,9 +63,13 @@ class WordBpe:
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]]
         self.merges = Merges(merges, len(self.spellings))
         endings = "", model["end_of_word_suffix"]
-        self._symbols = np.array([[ids[char + end] for end in endings] for char in _byte_alphabet()])
+        self._symbols = np.array(
+            [[ids[char + end] for end in endings] for char in _byte_alphabet()]
+        )
 
-        specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
+        specials = sorted(
+            (token["content"] for token in spec["added_tokens"]), key=len, reverse=True
+        )
         self._specials = pa.array(specials, pa.string())
         self._special_ids = pa.array([[ids[token]] for token in specials], pa.list_(pa.int32()))
         self._special = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")

@@ -53,7 +53,7 @@ class Merges:
         return tokens, offsets_of(np.bincount(words, minlength=len(failed)))
 
     def speculate(self, symbols: np.ndarray, offsets: np.ndarray) -> Pieces:
-        """Split each word greedily into the longest tokens, by walking the trie from every symbol."""
+        """Split each word greedily into the longest tokens, walking the trie from all symbols."""
         longest, length = symbols.copy(), np.ones(len(symbols), np.int64)
         starts, nodes, depth = np.arange(len(symbols)), np.zeros(len(symbols), np.int64), 0
         while len(starts):
@@ -142,7 +142,7 @@ class Merges:
         return np.array([token for token in tokens if token >= 0])
 
     def _trie(self, merges: Sequence[tuple[int, int, int]]) -> tuple[pd.Index, np.ndarray]:
-        """Edges ``(node, symbol)``, of which number ``i`` leads to node ``i + 1``; and nodes' tokens.
+        """Edges ``(node, symbol)``, the ``i``-th leading to node ``i + 1``; and each node's token.
 
         It leaves out the tokens that merging never gives, not even for their own spelling.
         """

@@ -87,8 +87,8 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training sequences.
 
-    Returns ``conv_id``, ``part``, the formatted ``text``, its ``input_ids``, their ``loss_mask``, and
-    the ``loss_spans`` of characters that the masked tokens cover. A conversation of over
+    Returns ``conv_id``, ``part``, the formatted ``text``, its ``input_ids``, their ``loss_mask``,
+    and the ``loss_spans`` of characters that the masked tokens cover. A conversation of over
     ``max_chars`` is cut between turns into parts, which different tasks encode and ``part`` orders.
 
     A null role or text is an empty one. Null turn numbers come last, ties are ordered by role and
@@ -97,7 +97,7 @@ def format_conversations(
     turns = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")),
     )
     ordered = (
         _in_sections(turns, max_chars)
@@ -122,9 +122,10 @@ def format_conversations(
 def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Read formatted conversations back, to show that formatting and masking lost nothing.
 
-    Per ``conv_id``: ``n_turns``, ``turns_sha256`` of each role and text with a line feed after both,
-    ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask, and ``formatted_chars``.
-    Parts are streamed through the hashes, so a conversation need not fit into memory.
+    Per ``conv_id``: ``n_turns``, ``turns_sha256`` of each role and text with a line feed after
+    both, ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask, and
+    ``formatted_chars``. Parts are streamed through the hashes, so a conversation need not fit into
+    memory.
     """
 
     def digest(conv_id: int | None, parts: Iterable[tuple]) -> dict:
@@ -174,7 +175,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _packed(sized: Iterable[tuple[int, object]], limit: int) -> Iterator[list]:
-    """Pack ``(size, item)`` pairs into lists of at most ``limit`` in total, or of one larger item."""
+    """Pack ``(size, item)`` pairs into lists of at most ``limit``, or of one larger item."""
     items, total = [], 0
     for size, item in sized:
         if items and total + size > limit:

@@ -16,9 +16,9 @@ _MARKERS = {
 class ChatTemplate:
     r"""Writes ``<s>``, and then each text between the two markers of its role.
 
-    A role without markers is spelled out: ``[ROLE]tool[/ROLE]text[/TURN]``. Inside a text, a control
-    string gets a backslash after its first character, as in ``<\/s>``, and one that already has
-    backslashes there gets one more. All other text stays as it is.
+    A role without markers is spelled out: ``[ROLE]tool[/ROLE]text[/TURN]``. Inside a text, a
+    control string gets a backslash after its first character, as in ``<\/s>``, and one that already
+    has backslashes there gets one more. All other text stays as it is.
     """
 
     def __init__(self, markers: Mapping[str, tuple[str, str]] = _MARKERS, also: Sequence[str] = ()):

@@ -1,15 +1,13 @@
 """Connected components of duplicate links.
 
 A task that finds links merges them into stars before it emits them, so a group of copies leaves it
-as one edge per member and never as pairs. Joining the stars of all tasks then takes few passes.
+as one edge per member and never as pairs. ``graphs.merge_stars`` then joins them in few passes.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.session import Keep
-
 
 def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes of one task, the least node that the given edges connect it to."""
@@ -23,29 +21,6 @@ def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return least
 
 
-def merge_stars(edges: DataFrame, keep: Keep) -> DataFrame:
-    """Rewire ``(node, root)`` edges until each node has one, to the least node of its component.
-
-    That least node has no row. In a pass, each node's edge to its least neighbour jumps one step on,
-    and its other edges move to that neighbour (Liu and Tarjan, 2019). Each pass is stored, and only
-    reaches a hub's edges through a join that Spark can split.
-    """
-    node, root = F.col("node"), F.col("root")
-    while True:
-        downward = F.greatest(node, root).alias("node"), F.least(node, root).alias("root")
-        edges = keep(edges.where(node != root).select(*downward).distinct())
-        ends = edges.select(F.explode(F.array(node, root)).alias("end"), root).groupBy("end")
-        ends = ends.agg(F.min(root).alias("least"), F.count("*").alias("degree"))
-        inner = keep(ends.where("degree > 1 AND least < end").drop("degree"))
-        if inner.isEmpty():
-            return edges
-        edges = edges.join(inner.toDF("node", "below_node"), "node", "left")
-        edges = edges.join(inner.toDF("root", "below_root"), "root", "left").select(
-            F.coalesce(F.nullif("below_node", root), node).alias("node"),
-            F.coalesce("below_root", root).alias("root"),
-        )
-
-
 def with_component(frame: DataFrame, node: str, stars: DataFrame) -> DataFrame:
     """Add the ``component`` of column ``node``: its root in ``stars``, or else itself."""
     joined = frame.join(stars.toDF(node, "component"), node, "left")

@@ -28,7 +28,7 @@ def document_key() -> Column:
 
 
 def valid_text() -> Column:
-    """The ``text`` column with U+FFFD in place of bytes that are not UTF-8, which Python rejects."""
+    """The ``text`` column with U+FFFD for bytes that are not UTF-8, which Python would reject."""
     return F.make_valid_utf8(F.col("text").cast("string"))
 
 

@@ -63,7 +63,9 @@ def _characters(text: Column) -> Column:
 
 
 def _segment_key(text: Column, indexed_length: Column, segment: int, shift: int, of: int) -> Column:
-    start, stop = ((indexed_length.cast("long") * i / of).cast("int") for i in (segment, segment + 1))
+    start, stop = (
+        (indexed_length.cast("long") * i / of).cast("int") for i in (segment, segment + 1)
+    )
     part = F.substring(text, start + shift + 1, stop - start)
     return F.xxhash64(indexed_length, F.lit(segment), part)
 

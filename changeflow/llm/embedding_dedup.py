@@ -19,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.components import least_connected, merge_stars, with_component
+from changeflow.llm.components import least_connected, with_component
 from changeflow.llm.documents import KEY_TYPE, digest, row_key
 from changeflow.llm.ragged import to_arrow
 from changeflow.llm.vectors import is_usable, matrix_of
+from changeflow.operators.graphs import merge_stars
 from changeflow.session import Keep, materialized, scratch_tables
 
 _CELL = ["space", "table", "cell"]
-# Half a window's width, in standard deviations of the projected distance of a pair at the threshold.
+# Half a window's width, in standard deviations of the projection of a pair at the threshold.
 _HALF_WINDOW = 1.5
 
 
@@ -34,8 +35,8 @@ _HALF_WINDOW = 1.5
 class CollisionPlan:
     """Finds a pair at ``min_cosine`` with probability ``recall``, and closer pairs more surely.
 
-    Half of the permitted misses go to the cells, and half to the collision count. A cell has at most
-    ``cell_size`` vectors on average; one with over ``tile_size`` is cut into tiles.
+    Half of the permitted misses go to the cells, and half to the collision count. A cell has at
+    most ``cell_size`` vectors on average; one with over ``tile_size`` is cut into tiles.
     """
 
     min_cosine: float = 0.98
@@ -47,7 +48,9 @@ class CollisionPlan:
 
     def __post_init__(self):
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1 and 0 < self.projections < 256):
-            raise ValueError("min_cosine and recall must be inside 0 to 1, and projections 1 to 255")
+            raise ValueError(
+                "min_cosine and recall must be inside 0 to 1, and projections 1 to 255"
+            )
 
     @property
     def min_collisions(self) -> int:
@@ -94,9 +97,10 @@ def near_duplicate_vectors(vectors: DataFrame, plan: CollisionPlan = CollisionPl
     with each other. A null id takes part, but names a component only if that has no other.
     """
     vector = F.col("embedding")
+    takes_part = F.col("label").isNotNull() & is_usable(vector)
     rows = vectors.select(
         row_key("vec_id", "label", "embedding").alias("row"),
-        F.when(F.col("label").isNotNull() & is_usable(vector), digest("label", vector)).alias("value"),
+        F.when(takes_part, digest("label", vector)).alias("value"),
         F.struct("label", F.size(vector).alias("length")).alias("space"),
         vector.alias("vector"),
     )
@@ -183,7 +187,8 @@ def _link(tile: pa.Table, plan: CollisionPlan) -> pa.Table:
     cosines = matrix[queries] @ matrix[others].T / np.outer(lengths[queries], lengths[others])
     query, other = np.nonzero(candidates & (cosines >= plan.min_cosine))
     left, right = queries[query], others[other]
-    n_links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    n_links = np.bincount(left, copies[right], len(tile))
+    n_links += np.bincount(right, copies[left], len(tile))
     linked = np.flatnonzero(n_links)
     return pa.table(
         {

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from changeflow.llm.batches import in_slices
-from changeflow.llm.components import merge_stars, with_component
+from changeflow.llm.components import with_component
 from changeflow.llm.documents import KEY_TYPE, document_key, free_name, keyed_texts, with_text
 from changeflow.llm.jaccard_tiles import all_links, spanning_links
 from changeflow.llm.shingles import SKETCH_TYPE, Similarity
+from changeflow.operators.graphs import merge_stars
 from changeflow.session import Keep, materialized, scratch_tables
 
 # What a set weighs in a block besides its shingles, which also bounds the number of sets in it.

@@ -1,7 +1,7 @@
 """Searching one tile of the Jaccard join, which is what a single task holds at a time.
 
-A tile's rows are shingle sets: the ``doc`` and its known ``component``, the set's full ``size``, the
-``shingles`` that other sets have too, and whether the row is ``indexed``, ``searches`` or both.
+A tile's rows are shingle sets: the ``doc`` and its known ``component``, the set's full ``size``,
+the ``shingles`` that other sets have too, and whether the row is ``indexed``, ``searches`` or both.
 """
 
 from collections.abc import Iterator
@@ -39,7 +39,9 @@ def all_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
 
 def _numbered(keys: pa.ChunkedArray) -> tuple[np.ndarray, pa.ChunkedArray]:
     """Number row keys in their order; also return the distinct keys by number."""
-    values = list(zip(*(field.cast(pa.int64()).fill_null(0).to_pylist() for field in keys.flatten())))
+    values = list(
+        zip(*(field.cast(pa.int64()).fill_null(0).to_pylist() for field in keys.flatten()))
+    )
     rows = {value: row for row, value in enumerate(values)}
     numbers = {value: number for number, value in enumerate(sorted(rows))}
     return np.array([numbers[value] for value in values]), keys.take([rows[v] for v in numbers])

@@ -57,7 +57,7 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, at a Jaccard similarity of 0.8 over 5-word shingles."""
+    """Each document's group of near duplicates, at a Jaccard similarity of 0.8."""
     return similar_groups(read_table(spark, data_dir, "documents"))
 
 
@@ -68,7 +68,7 @@ def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those that patterns find."""
+    """Each document's spans of personal data, with counts and a digest of the pattern matches."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -98,8 +98,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether the model could have seen its label."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    scored = score_toxicity(
+        read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)
+    )
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
@@ -109,7 +111,9 @@ def word_codec(tokenizer_dir: str | None = None) -> WordBpe:
     return WordBpe(read_tokenizer("word_bpe_49k.json", tokenizer_dir))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of BPE tokens, and digests of their ids and of their decoded text."""
     codec = word_codec(tokenizer_dir)
     encoded = encode_documents(read_table(spark, data_dir, "documents"), codec)

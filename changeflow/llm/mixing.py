@@ -49,7 +49,9 @@ def mix_sources(
         raise ValueError("target_entropy must be from 0 to 1")
     key = F.struct("source", document_key().alias("key"))
     tokens = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
-    measured = docs.select(key.alias("doc"), F.greatest(tokens, F.lit(0)).cast("long").alias("size"))
+    measured = docs.select(
+        key.alias("doc"), F.greatest(tokens, F.lit(0)).cast("long").alias("size")
+    )
     with scratch_tables(docs.sparkSession, "mixing") as keep:
         sizes = measured.groupBy("doc").agg(
             F.sum("size").alias("tokens"), F.max("size").alias("n_tokens")
@@ -91,7 +93,9 @@ def source_quotas(
             break
     weight = F.pow(share, chosen.exponent) / chosen.norm
     quota = F.round(weight * budget).cast("long")
-    return totals.withColumns({"exponent": F.lit(chosen.exponent), "weight": weight, "quota": quota})
+    return totals.withColumns(
+        {"exponent": F.lit(chosen.exponent), "weight": weight, "quota": quota}
+    )
 
 
 def _moments(totals: DataFrame, share: Column, exponents: list[float]) -> list[Row]:
@@ -126,7 +130,9 @@ def _draws(sizes: DataFrame, quotas: DataFrame, block_tokens: int, seed: int) ->
     blocks = members.groupBy(*block).agg(F.sum("tokens").alias("tokens"))
     blocks = blocks.select(*block, _tokens_before(block[:2], "block", seed).alias("block_start"))
     start = F.col("epoch") * total + F.col("block_start") + _tokens_before(block, "doc", seed)
-    placed = members.join(blocks, block).withColumn("position", (start + F.col("tokens") / 2) / quota)
+    placed = members.join(blocks, block).withColumn(
+        "position", (start + F.col("tokens") / 2) / quota
+    )
 
     drawn = placed.where((F.col("position") < 1) | ((F.col("epoch") + 1) * total <= quota))
     draw = F.struct("n_tokens", F.col("weight").alias("source_weight"), "epoch", "position")

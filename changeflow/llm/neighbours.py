@@ -50,8 +50,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Find each query's ``k`` nearest ``vectors``, other than those with its own id.
 
-    Both frames have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1), ``vec_id``
-    and ``score``, the exact Euclidean distance; ties go to the smaller id.
+    Both frames have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1),
+    ``vec_id`` and ``score``, the exact Euclidean distance; ties go to the smaller id.
 
     Rows take no part if the id is null, or if the vector is null or zero, has a null or non-finite
     component, or does not have the most common length. Repeated rows count once. Different vectors
@@ -79,7 +79,9 @@ def nearest_neighbours(
 
 def _usable(frame: DataFrame) -> DataFrame:
     frame = frame.where(F.col("vec_id").isNotNull() & is_usable(F.col("embedding")))
-    return frame.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    return frame.select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")
+    )
 
 
 def _fit(rows: DataFrame, k: int, plan: ForestPlan) -> Forest:
@@ -101,7 +103,9 @@ def _leaves(forest: Forest) -> Column:
 
 def _picks(forest: Forest, n_leaves: int) -> Column:
     def pick(vectors: pa.Array) -> pa.Array:
-        picks = [list(islice(forest.nearest_leaves(query), n_leaves)) for query in matrix_of(vectors)]
+        picks = [
+            list(islice(forest.nearest_leaves(query), n_leaves)) for query in matrix_of(vectors)
+        ]
         return pa.array(picks, pa.list_(pa.int64()))
 
     return in_slices(pick, F.col("vector"), "array<long>", size=1 << 16)
@@ -111,7 +115,8 @@ def _leaves_needed(
     forest: Forest, index: DataFrame, queries: DataFrame, k: int, plan: ForestPlan
 ) -> int:
     """The number of leaves in which the sampled queries meet enough of their true neighbours."""
-    sample = bounded_sample(queries, F.col("id"), plan.calibration_queries, queries.count()).toArrow()
+    sample = bounded_sample(queries, F.col("id"), plan.calibration_queries, queries.count())
+    sample = sample.toArrow()
     if not len(sample):
         return 1
 
@@ -134,7 +139,8 @@ def _leaves_needed(
 def _search(index: DataFrame, queries: DataFrame, k: int, plan: ForestPlan) -> DataFrame:
     """Each query's nearest in each block of its leaves. Queries stream past one block at a time."""
     members, visitors = (
-        frame.select("id", "vector", F.explode("leaves").alias("leaf")) for frame in (index, queries)
+        frame.select("id", "vector", F.explode("leaves").alias("leaf"))
+        for frame in (index, queries)
     )
     blocks = F.ceil(F.count("*") / plan.block_size).alias("blocks")
     # A row per leaf, and there are fewer of those than trees times fitted rows.
@@ -161,7 +167,8 @@ def _search(index: DataFrame, queries: DataFrame, k: int, plan: ForestPlan) -> D
             if found:
                 yield _best(*map(np.asarray, pa.concat_batches(found).columns), k)
 
-    return rows.repartition("tile").sortWithinPartitions("tile", "visits").mapInArrow(rerank, _FOUND)
+    in_order = rows.repartition("tile").sortWithinPartitions("tile", "visits")
+    return in_order.mapInArrow(rerank, _FOUND)
 
 
 def _nearest(queries: pa.RecordBatch | pa.Table, rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
@@ -171,7 +178,8 @@ def _nearest(queries: pa.RecordBatch | pa.Table, rows: pa.RecordBatch, k: int) -
     """
     query_ids, points = np.asarray(queries["id"]), matrix_of(queries["vector"])
     ids, vectors = np.asarray(rows["id"]), matrix_of(rows["vector"])
-    squares, step, found = np.square(vectors).sum(axis=1), max(1, _DISTANCES_AT_ONCE // len(ids)), []
+    squares, step = np.square(vectors).sum(axis=1), max(1, _DISTANCES_AT_ONCE // len(ids))
+    found = []
     for start in range(0, len(points), step):
         some, some_ids = points[start : start + step], query_ids[start : start + step]
         scale = np.square(some).sum(axis=1)[:, None] + squares

@@ -18,7 +18,7 @@ Example = tuple[str, list[Span]]
 
 @dataclass(frozen=True)
 class SemiCrf:
-    """``weights[feature, kind]`` score segments, and ``transitions[kind, next kind]`` neighbours."""
+    """``weights[feature, kind]`` score segments, and ``transitions[kind, next]`` neighbours."""
 
     kinds: tuple[str, ...]
     weights: np.ndarray
@@ -62,7 +62,9 @@ def best_path(
     for position in sorted(starting.keys() | ending.keys()):
         arrived = ending.pop(position, {})
         for end, first, kind, score in starting.get(position, ()):
-            ways = ((total + follows[last][kind], chain) for last, (total, chain) in arrived.items())
+            ways = (
+                (total + follows[last][kind], chain) for last, (total, chain) in arrived.items()
+            )
             total, chain = max([outside, *ways], key=lambda path: path[0])
             if kind not in ending[end] or total + score > ending[end][kind][0]:
                 ending[end][kind] = total + score, ((end, first, kind), chain)

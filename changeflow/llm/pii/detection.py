@@ -17,7 +17,9 @@ from changeflow.llm.pii.patterns import Span, pattern_spans
 from changeflow.llm.pii.segments import MAY_HOLD_ENTITY
 from changeflow.llm.ragged import offsets_of, owners
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+)
 _FINDINGS = pa.struct({"spans": pa.list_(_SPAN), "redacted": pa.string()})
 _DECODED_AT_ONCE = 1 << 18
 
@@ -26,8 +28,8 @@ _DECODED_AT_ONCE = 1 << 18
 def default_model() -> SemiCrf:
     """A model fitted on generated lines, which takes a few seconds and always ends the same.
 
-    Besides the patterns' kinds, also in local and spelled-out forms, it knows secrets, national ids,
-    IBANs, birth dates, street addresses, and names that a title or label introduces.
+    Besides the patterns' kinds, also in local and spelled-out forms, it knows secrets, national
+    ids, IBANs, birth dates, street addresses, and names that a title or label introduces.
     """
     return fit_crf(generated_examples())
 
@@ -35,9 +37,9 @@ def default_model() -> SemiCrf:
 def find_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
     """Add the ``spans`` of personal data in each whole ``text``, and the ``redacted`` text.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether it was
-    found ``by_pattern``. Spans are ordered by start. Pattern spans always stay, and the model adds
-    those of its entities that no pattern span covers. Redaction writes ``[KIND]`` for a span.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether it
+    was found ``by_pattern``. Spans are ordered by start. Pattern spans always stay, and the model
+    adds those of its entities that no pattern span covers. Redaction writes ``[KIND]`` for a span.
 
     Null and empty texts have no spans and stay as they are. Rows are read one by one, with no
     shuffle, so ids and repeats do not matter. Invalid UTF-8 reads as U+FFFD.
@@ -62,8 +64,12 @@ def scan(texts: pa.Array, model: SemiCrf) -> pa.StructArray:
 
     changed = pa.array(map(bool, spans), pa.bool_())
     redacted = [_redact(texts[row].as_py(), found) for row, found in enumerate(spans) if found]
-    redacted = pc.replace_with_mask(texts.cast(pa.string()), changed, pa.array(redacted, pa.string()))
-    return pa.StructArray.from_arrays([pa.array(spans, pa.list_(_SPAN)), redacted], fields=_FINDINGS)
+    redacted = pc.replace_with_mask(
+        texts.cast(pa.string()), changed, pa.array(redacted, pa.string())
+    )
+    return pa.StructArray.from_arrays(
+        [pa.array(spans, pa.list_(_SPAN)), redacted], fields=_FINDINGS
+    )
 
 
 def _spans_by_line(lines: pa.Array, model: SemiCrf) -> Iterator[list[tuple]]:

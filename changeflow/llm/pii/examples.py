@@ -1,8 +1,8 @@
 """Generated training lines for the default model. Every name, number and secret in them is made up.
 
-A template marks an entity as ``«kind:value»``. In it, ``#`` is a random digit, ``{field}`` is filled
-by :func:`_fields`, and ``(a¦b)`` picks one alternative. Templates without a mark are look-alikes
-that the model must leave alone.
+A template marks an entity as ``«kind:value»``. In it, ``#`` is a random digit, ``{field}`` is
+filled by :func:`_fields`, and ``(a¦b)`` picks one alternative. Templates without a mark are
+look-alikes that the model must leave alone.
 """
 
 import re
@@ -80,7 +80,9 @@ def _fields(random: Random) -> dict[str, Callable[[], str]]:
         made = some(alphabet, least, 44) + some(string.digits, 1, 1) + some("abcdef", 1, 1)
         return random.choice([made, made, made.upper()])
 
-    fields = {name: lambda words=words: random.choice(words) for name, words in (CUES | PARTS).items()}
+    fields = {
+        name: lambda words=words: random.choice(words) for name, words in (CUES | PARTS).items()
+    }
     fields["word"] = word
     for name in ("word", "title", "month", "street"):
         fields[name.title()] = lambda plain=fields[name]: plain().title()
@@ -104,7 +106,9 @@ def generated_examples(count: int = 6000, seed: int = 0) -> list[Example]:
     """Lines of random words with entities and look-alikes in them, and the entities' spans."""
     random = Random(seed)
     fields = _fields(random)
-    filler = ["{word}", "{word}", "{word}", "{word},", "{word}.", "{Word}", "{WORD}", "{is}", "{at}", "|"]
+    filler = [
+        "{word}", "{word}", "{word}", "{word},", "{word}.", "{Word}", "{WORD}", "{is}", "{at}", "|"
+    ]
 
     def line() -> Example:
         parts = random.choices(filler, k=random.randint(0, 2))

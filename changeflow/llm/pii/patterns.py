@@ -35,7 +35,9 @@ def pattern_spans(text: str) -> list[Span]:
     if any(digit in text for digit in string.digits):
         numeric = ("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone)
         for kind, pattern, check in numeric:
-            spans += (Span(kind, *found.span()) for found in pattern.finditer(text) if check(found[0]))
+            spans += (
+                Span(kind, *found.span()) for found in pattern.finditer(text) if check(found[0])
+            )
     return sorted(spans, key=lambda span: span.start)
 
 

@@ -118,12 +118,13 @@ class Tokens:
         return np.isin(self._fine, _hashed(classes))
 
     def candidates(self) -> Iterator[tuple[np.ndarray, int]]:
-        """For each length up to ``MAX_TOKENS``, the first tokens of the segments that may be one."""
+        """For each length up to ``MAX_TOKENS``, the first tokens of the possible entities."""
         firsts = np.flatnonzero(self._may_start)
         for length in range(1, MAX_TOKENS + 1):
             firsts = firsts[self._breaks[firsts + length] == self._breaks[firsts]]
             triggered = self._triggers[firsts + length] > self._triggers[firsts]
-            yield firsts[self._may_end[firsts + length - 1] & (triggered | self._cued[firsts])], length
+            possible = self._may_end[firsts + length - 1] & (triggered | self._cued[firsts])
+            yield firsts[possible], length
 
     def features(self, first: np.ndarray, length: int) -> np.ndarray:
         """The hashed features of the segments ``first:first + length``, a row for each."""

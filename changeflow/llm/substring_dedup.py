@@ -251,4 +251,5 @@ def _cut(text: bytes | None, starts: pa.Array | None, window: int) -> tuple:
     word_at = np.append(np.flatnonzero(~blank & np.append(True, blank[:-1])), len(text))
     kept = b"".join(text[a:b] for a, b in zip([0, *word_at[ends]], [*word_at[firsts], len(text)]))
     spans = list(zip(firsts.tolist(), ends.tolist()))
-    return kept.rstrip() if ends[-1] == n_words else kept, n_words, int((ends - firsts).sum()), spans
+    kept = kept.rstrip() if ends[-1] == n_words else kept
+    return kept, n_words, int((ends - firsts).sum()), spans

@@ -1,8 +1,8 @@
 """A text classifier over bags of subwords (Joulin, Grave, Bojanowski and Mikolov, 2017).
 
 A word's vector is the sum of the vectors of the word itself and of its character n-grams. A text is
-the average of its words, and a linear softmax labels that average. A misspelling that was never seen
-still shares most n-grams, and so most of its vector, with the word it stands for.
+the average of its words, and a linear softmax labels that average. A misspelling that was never
+seen still shares most n-grams, and so most of its vector, with the word it stands for.
 """
 
 import string
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from changeflow.llm.batches import slices
-from changeflow.llm.ragged import offsets_of, owners, ranges, sums
+from changeflow.llm.ragged import offsets_of, owners, ranges
 from changeflow.llm.words import Fingerprints, scrambled
 
 _NGRAM_LENGTHS = (3, 4, 5, 6)
@@ -63,7 +63,9 @@ class _Bags:
 
     def word_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Triples of a text, one of its distinct words, and how often it has that."""
-        pairs, counts = np.unique(owners(self.offsets) * self.n_distinct + self.words, return_counts=True)
+        pairs, counts = np.unique(
+            owners(self.offsets) * self.n_distinct + self.words, return_counts=True
+        )
         return *np.divmod(pairs, self.n_distinct), counts
 
     def shares(self, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,7 +94,9 @@ class SubwordClassifier:
         """Each text's probability of each class. A text without words has the zero vector."""
         return self.classify(*_Bags(texts).shares(self.vocabulary), len(texts))
 
-    def classify(self, text: np.ndarray, subword: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    def classify(
+        self, text: np.ndarray, subword: np.ndarray, weight: np.ndarray, n: int
+    ) -> np.ndarray:
         """The same for ``n`` texts given as weighted subwords.
 
         Both layers are linear, so vectors go through the output layer first and are averaged after.
@@ -141,7 +145,7 @@ def fit_classifier(
 def _telling_subwords(
     texts: pa.Array, labels: np.ndarray, n_classes: int, limit: int
 ) -> tuple[pd.Index, np.ndarray]:
-    """The subwords whose rates differ between classes both surely and widely, and how far to trust each.
+    """The subwords whose rates differ surely and widely between classes, and the trust in each.
 
     There are far more subwords than texts, so without this a model would learn its texts by heart.
     """

@@ -23,15 +23,18 @@ def fit_toxicity(
     """Fit a model on the texts of ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     Of each class it takes a sample of at most ``rows_per_class`` ids, and of their whole, distinct
-    texts as many as start within ``bytes_per_class``. Null ids and labels are ignored, and an id with
-    both labels is toxic. The empty text is always a clean example, so without labels nothing is toxic.
+    texts as many as start within ``bytes_per_class``. Null ids and labels are ignored, and an id
+    with both labels is toxic. The empty text is always a clean example, so without labels nothing
+    is toxic.
     """
     toxic = F.col("toxic").cast("int")
     labels = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     sizes = dict(labels.groupBy("toxic").count().collect())
     clean, flagged = (
-        bounded_sample(labels.where(toxic == label), F.col("doc_id"), rows_per_class, sizes.get(label, 0))
+        bounded_sample(
+            labels.where(toxic == label), F.col("doc_id"), rows_per_class, sizes.get(label, 0)
+        )
         for label in (0, 1)
     )
     texts = docs.select("doc_id", F.coalesce(valid_text(), F.lit("")).alias("text"))
@@ -55,10 +58,14 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     return docs.withColumn("score", _score(model))
 
 
-def drop_toxic(docs: DataFrame, model: SubwordClassifier, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: SubwordClassifier, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, unchanged."""
     return docs.where(_score(model) < threshold)
 
 
 def _score(model: SubwordClassifier) -> Column:
-    return in_slices(lambda texts: pa.array(model.probabilities(texts)[:, 1]), valid_text(), "double")
+    return in_slices(
+        lambda texts: pa.array(model.probabilities(texts)[:, 1]), valid_text(), "double"
+    )

@@ -41,7 +41,9 @@ def test_any_text_is_encoded_as_by_the_library(codec, expected):
     points = [*range(0x3000), *range(0xE000, 0x110000, 97)]
     texts += [f"a{char}b {char}. 1{char}'s" for char in map(chr, points)]
     texts += [unit * count for unit in ("a", "ha", "!", "é") for count in (*range(140), 3001)]
-    texts += [" ".join(words(chance, 5000, "etaoinshrdlu")), "".join(words(chance, 2000, "etaoinsh"))]
+    texts += [
+        " ".join(words(chance, 5000, "etaoinshrdlu")), "".join(words(chance, 2000, "etaoinsh"))
+    ]
     ids = codec.encode(pa.array(texts))
     found = zip(map(tuple, ids.to_pylist()), codec.decode(ids).to_pylist())
     assert [text for text, ours in zip(texts, found) if ours != expected(text)] == []
@@ -58,7 +60,9 @@ def test_a_proposal_passes_the_pair_checks_exactly_if_it_is_right(codec):
 
 
 def test_odd_rows_have_defined_results(spark, codec, expected):
-    docs = [(1, None), (2, ""), (None, " \n"), (3, "Twice"), (3, "Twice"), (4, "long text. " * 50_000)]
+    docs = [
+        (1, None), (2, ""), (None, " \n"), (3, "Twice"), (3, "Twice"), (4, "long text. " * 50_000)
+    ]
     result = decode_documents(encode_documents(frame(spark, docs), codec), codec)
     rows = result.collect()
     found = Counter((row.doc_id, tuple(row.token_ids), row.decoded) for row in rows)

@@ -55,7 +55,7 @@ def test_odd_rows_have_defined_results(spark):
     long_text = "a long reply " * 50_000
     rows = [
         *[(1, None, "user", "last"), (1, 5, "assistant", None), (1, -2, None, "first")],
-        *[(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 1, "assistant", "c"), (2, 1, "assistant", "c")],
+        *[(2, 0, "user", "b"), (2, 0, "user", "a"), *[(2, 1, "assistant", "c")] * 2],
         *[(None, 0, "tool", "no id"), (3, 0, "user", ""), (3, 1, "assistant", long_text)],
     ]
     result = jobs.chat_round_trip(frame(spark, rows, TURNS)).collect()

@@ -38,10 +38,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         current = materialized(stage(spark, current, str(tmp_path)), name)
         results.append(current.collect())
 
-    polite, shortened, distinct, mixed, encoded = (Counter(r.doc_id for r in rows) for rows in results)
+    polite, shortened, distinct, mixed, encoded = (
+        Counter(r.doc_id for r in rows) for rows in results
+    )
     assert set(polite) == set(range(30, 125))
     assert polite - shortened == Counter([120])
-    assert [(row.text, row.n_chars) for row in results[1] if row.doc_id == 121] == [("its own line", 12)]
+    assert [(r.text, r.n_chars) for r in results[1] if r.doc_id == 121] == [("its own line", 12)]
     assert shortened - distinct == Counter([50, 122])
     assert set(mixed) < set(distinct) and all(mixed[n] >= 3 for n in distinct if n % 8 == 0)
     assert {row.epoch for row in results[3]} == {"mine"}

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from changeflow.llm import divide_skip, jobs
-from changeflow.llm.components import least_connected, merge_stars
+from changeflow.llm.components import least_connected
 from changeflow.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from changeflow.llm.shingles import Similarity
+from changeflow.operators.graphs import merge_stars
 from changeflow.session import scratch_tables
 from tests.llm.corpus import edited, frame, keeps_extra_columns, least_reachable, words
 
@@ -78,7 +79,7 @@ def test_components_of_long_chains_and_stars(spark):
 @pytest.mark.parametrize(
     ("similarity", "block_shingles"), [(Similarity(), 1500), (Similarity(60, 2), 400_000)]
 )
-def test_groups_equal_those_of_all_pairs_however_small_the_blocks(spark, similarity, block_shingles):
+def test_groups_equal_those_of_all_pairs_at_any_block_size(spark, similarity, block_shingles):
     docs = drifting_texts(seed=1)
     groups = similar_groups(frame(spark, docs.items()), similarity, block_shingles)
     assert sorted(groups.collect()) == brute_force(docs, similarity)

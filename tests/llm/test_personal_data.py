@@ -69,7 +69,9 @@ def test_the_dynamic_programs_agree_with_listing_all_labellings(seed):
     assert crf.best_path(segments, transitions) == paths[weights.argmax()]
 
     first, extra = np.nonzero(np.isfinite(scores[:, :, 0]))
-    found = crf.marginals(np.exp(scores[:, :, None]), np.exp(transitions), (first, extra, 0 * first))
+    found = crf.marginals(
+        np.exp(scores[:, :, None]), np.exp(transitions), (first, extra, 0 * first)
+    )
     assert found[0] == pytest.approx(np.average(used, 0, weights)[first, extra])
     assert found[1] == pytest.approx(np.average(followed, 0, weights))
 
@@ -79,7 +81,9 @@ def test_pattern_spans_are_those_of_the_plain_expressions():
     pieces = [*"@..+-( \n%é😀0", "a", "x.y", "1.2", "25", "256", "0007", "4111 1111", "424242424242"]
     texts = ["".join(chance.choices(pieces, k=14)) for _ in range(6000)]
     found = scan(pa.array(texts), default_model()).field("spans").to_pylist()
-    ours = [[(s["kind"], s["start"], s["end"]) for s in spans if s["by_pattern"]] for spans in found]
+    ours = [
+        [(s["kind"], s["start"], s["end"]) for s in spans if s["by_pattern"]] for spans in found
+    ]
     assert ours == list(map(plain_matches, texts))
     assert {span[0] for spans in ours for span in spans} == set(PATTERNS)
 
@@ -102,7 +106,7 @@ def test_the_model_adds_what_patterns_miss_and_leaves_clean_text_alone(spark):
         "Ask Dr. Ada Example at 12 Sample Street, or call 212-555-0199.": (
             "Ask Dr. [NAME] at [ADDRESS], or call [PHONE]."
         ),
-        "She was born on 1970-01-15, SSN 000-12-3456": "She was born on [BIRTH_DATE], SSN [NATIONAL_ID]",
+        "Born on 1970-01-15, SSN 000-12-3456": "Born on [BIRTH_DATE], SSN [NATIONAL_ID]",
     }
     clean = [
         "Licensed under the Sample License, Version 2.0. Copyright (c) 2019 Example Works",

@@ -37,14 +37,17 @@ def test_it_removes_what_comparing_all_windows_would(spark, window, max_subtree_
 
     def text() -> str:
         shared = chance.choice(passages)[chance.randrange(window) :]
-        tokens = words(chance, chance.randrange(9)) + edited(chance, shared, 2, ["a", "A", "a\xa0b"])
+        tokens = words(chance, chance.randrange(9))
+        tokens += edited(chance, shared, 2, ["a", "A", "a\xa0b"])
         return "".join(word + chance.choice([" ", "\n", "\t\x0b "]) for word in tokens)
 
     docs = [(chance.randrange(-20, 60), text()) for _ in range(90)]
     long_text = " ".join(words(chance, 30_000))
     docs += [docs[0], (None, docs[1][1]), (70, None), (71, ""), (72, long_text), (73, long_text)]
     rows = remove_repeated_passages(frame(spark, docs), window, max_subtree_leaves).collect()
-    found = [(r.doc_id, r.n_words, r.n_removed, tuple((r.text or "").encode().split())) for r in rows]
+    found = [
+        (r.doc_id, r.n_words, r.n_removed, tuple((r.text or "").encode().split())) for r in rows
+    ]
     assert Counter(found) == Counter(brute_force(docs, window))
     assert keeps_extra_columns(rows)
 

@@ -1,4 +1,4 @@
-"""The toxicity classifier, by its accuracy on held-out texts. The insults are made up for the tests."""
+"""The toxicity classifier, by its held-out accuracy. The insults are made up for the tests."""
 
 import zlib
 from random import Random
@@ -42,7 +42,8 @@ def test_odd_rows_have_defined_scores_and_the_whole_text_counts(spark, model):
     docs = [(1, None), (2, ""), (None, " \n"), (3, "snorkwit"), (3, "snorkwit"), (4, toxic_ending)]
     rows = score_toxicity(frame(spark, docs), model).collect()
     scores = [row.score for row in rows]
-    assert 0 <= scores[0] == scores[1] == scores[2] < 0.5 < scores[5] and scores[3] == scores[4] <= 1
+    assert 0 <= scores[0] == scores[1] == scores[2] < 0.5 < scores[5]
+    assert scores[3] == scores[4] <= 1
     assert keeps_extra_columns(rows)
     assert score_toxicity(frame(spark, []), model).collect() == []
 
