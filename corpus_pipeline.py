@@ -24,12 +24,14 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that had nothing else. ``n_chars`` follows the text."""
+    """Remove repeated lines, and the documents that had nothing else."""
 
     def shorten(rows: DataFrame) -> DataFrame:
         untouched = F.col("n_removed_lines") == 0
         kept = remove_repeated_lines(rows).where(untouched | F.col("text").rlike(WORD))
-        return kept.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
+        return kept.withColumn(
+            "n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
+        )
 
     return keeping_columns(docs, ["doc_id", "text", "n_chars"], shorten)
 
