@@ -17,7 +17,7 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 
 from changeflow.llm.batches import in_slices, utf8
 from changeflow.llm.bpe_merges import Merges
-from changeflow.llm.documents import valid_text
+from changeflow.llm.documents import valid_text, with_fields
 from changeflow.llm.ragged import offsets_of, to_arrow
 
 # Larger slices repeat more of their words.
@@ -42,6 +42,17 @@ def decode_documents(encoded: DataFrame, codec: "WordBpe") -> DataFrame:
     return encoded.withColumn("decoded", decoded)
 
 
+def encode_and_decode(docs: DataFrame, codec: "WordBpe") -> DataFrame:
+    """Both of the above in one Python worker per task, which takes half the memory of two."""
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+
+    result_type = "struct<token_ids: array<int>, decoded: string>"
+    return with_fields(docs, in_slices(round_trip, valid_text(), result_type))
+
+
 class WordBpe:
     """A lower-casing, byte-level BPE tokenizer that drops white space and marks word ends."""
 
