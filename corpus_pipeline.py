@@ -7,7 +7,7 @@ costs at most part of one stage. All stages but the last return the columns that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.bpe import decode_documents, encode_documents
+from changeflow.llm.bpe import encode_and_decode
 from changeflow.llm.documents import keeping_columns
 from changeflow.llm.jaccard_join import drop_near_duplicates
 from changeflow.llm.jobs import read_table, toxicity_model, word_codec
@@ -48,8 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its ``token_ids``, their number, and a digest of the text they decode to."""
-    codec = word_codec()
-    return decode_documents(encode_documents(docs, codec), codec).select(
+    return encode_and_decode(docs, word_codec()).select(
         "doc_id",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
