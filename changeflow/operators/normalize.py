@@ -21,7 +21,7 @@ from changeflow.functions.columns import with_computed
 from changeflow.functions.numeric import unsigned_to_long
 from changeflow.model import IMAGES, TableSpec
 from changeflow.operators.schemas import TABLE, first_entries
-from changeflow.operators.skew import broadcast_if_small
+from changeflow.operators.skew import lookup_catalog
 
 # The setting that configures each field of Conversions.
 _SETTINGS = {
@@ -181,7 +181,8 @@ def temporal_fields(changes: DataFrame, catalog: DataFrame, conversions: Convers
         .groupBy(F.col("db_name").alias("db"), "table_name", "column_name")
         .agg(F.min_by(F.upper("type_name"), "column_id").alias("sql_type"))
     )
-    listed = changes.join(broadcast_if_small(columns), ["db", "table_name"]).select(
+    listed = lookup_catalog(changes, columns, TABLE, F.col("delivery_id"))
+    listed = listed.where(F.col("sql_type").isNotNull()).select(
         "msg_id",
         *columns.columns,
         F.try_element_at(js.members(F.col("after")), "column_name").alias("value"),
@@ -197,7 +198,7 @@ def temporal_fields(changes: DataFrame, catalog: DataFrame, conversions: Convers
     return decoded.where(value).withColumn("value_text", text).drop("value", "number", "moment")
 
 
-def with_temporal_columns(changes: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_temporal_columns(changes: DataFrame, catalog: DataFrame, spread_by: Column) -> DataFrame:
     """Add the ``temporal_columns`` of each change's table: ``name`` and ``sql_type``, in order."""
     sql_type = F.upper("type_name")
     column = F.struct("column_id", F.col("column_name").alias("name"), sql_type.alias("sql_type"))
@@ -207,7 +208,7 @@ def with_temporal_columns(changes: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(F.col("db_name").alias("db"), "table_name")
         .agg(F.sort_array(F.collect_list(column)).alias("temporal_columns"))
     )
-    return changes.join(broadcast_if_small(tables), TABLE, "left")
+    return lookup_catalog(changes, tables, TABLE, spread_by)
 
 
 def convert_messages(changes: DataFrame, catalog: DataFrame, conversions: Conversions) -> DataFrame:
@@ -240,7 +241,7 @@ def convert_messages(changes: DataFrame, catalog: DataFrame, conversions: Conver
         F.struct(F.lit(i).alias("name"), js.members(F.col(i)).alias("members")) for i in IMAGES
     )
     times = F.flatten(F.transform(F.array(*images), converted))
-    listed = with_temporal_columns(changes, catalog)
+    listed = with_temporal_columns(changes, catalog, F.col("delivery_id"))
     listed = with_computed(listed, _times=F.when(F.col("temporal_columns").isNotNull(), times))
     rewritten = js.to_text(F.transform_values(js.members(F.col("envelope")), section))
     return with_computed(

@@ -20,6 +20,7 @@ _PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 64
 _PIECE = "_piece"
 _BROADCAST_BYTES = 32 << 20
+_STREAM_SALTS = 32
 
 
 def _sample_cuts(points: DataFrame) -> list[Row]:
@@ -150,6 +151,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Colu
     for hot_key, pieces in Counter(cut.key for cut in cuts).items():
         keys_by_salts[1 << pieces.bit_length()].append(hot_key)
     salts = F.coalesce(*(F.when(key.isin(keys), n) for n, keys in keys_by_salts.items()), F.lit(1))
+    return _salted_join(rows, table, on, spread_by, salts)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column, salts: Column
+) -> DataFrame:
     scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [*on, "_salt"], "left").drop("_salt")
@@ -177,14 +184,19 @@ def lookup_catalog(
     spread_by: Column,
     max_bytes: int = _BROADCAST_BYTES,
 ) -> DataFrame:
-    """:func:`lookup` in a table that is usually small, which is broadcast if it measures so."""
+    """Left-join ``rows`` to a usually small table: broadcast if it measures so, else salted.
+
+    A stream cannot be sampled for its hot keys, so there every key gets the same number of salts.
+    """
     if _is_small(table, max_bytes):
         return rows.join(F.broadcast(table), list(on), "left")
+    if rows.isStreaming:
+        return _salted_join(rows, table, on, spread_by, F.lit(_STREAM_SALTS))
     return lookup(rows, table, on, spread_by)
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
-    """Prepare a table that is usually small to be joined to a stream with very uneven keys.
+    """Prepare a table that is usually small to be joined to rows with very uneven keys.
 
     The table is measured, and broadcast only if its rows take at most ``max_bytes`` as JSON. A
     larger one is written out, which gives a shuffled join whose hot partitions Spark can split.

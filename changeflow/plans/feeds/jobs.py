@@ -158,7 +158,7 @@ def converted_json_feed_job(
         *(js.members(F.col(image)).alias(image) for image in IMAGES),
     )
     null_fields = sum(map(nulls, IMAGES)).alias("null_fields")
-    return with_temporal_columns(opened, site.catalog()).select(
+    return with_temporal_columns(opened, site.catalog(), F.col("message")).select(
         "message", "db", "table_name", "op", *map(times, IMAGES), null_fields
     )
 

@@ -32,7 +32,7 @@ from changeflow.operators.rejects import (
 )
 from changeflow.operators.schemas import accept_schema_changes, is_schema_change
 from changeflow.operators.selection import ListedTables, OwnerTables
-from changeflow.operators.skew import broadcast_if_small
+from changeflow.operators.skew import lookup_catalog
 from changeflow.sinks.folders import OutputFolder
 from changeflow.sinks.messages import MessageSink
 from changeflow.sources.base import ChangeSource
@@ -294,8 +294,10 @@ def start_configured_feeds(
 
     See ``selection.configured_tables`` for the settings. Give ``output`` folders by ``job_id``.
     """
-    routes = broadcast_if_small(selection.configured_tables(settings, defaults))
-    routed = startup.open(job, source).join(routes, ["db", "schema_name", "table_name"], "left")
+    routes = selection.configured_tables(settings, defaults)
+    routed = lookup_catalog(
+        startup.open(job, source), routes, ["db", "schema_name", "table_name"], F.col("delivery_id")
+    )
     wanted = routed.where(F.col("job_id").isNotNull() | ~is_usable())
     columns = ["job_id", "msg_id", "table_name", "op", "payload"]
     return output.start(job, wanted.select(*columns, rejected()))

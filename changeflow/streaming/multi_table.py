@@ -14,7 +14,7 @@ from changeflow.functions.names import matches_any
 from changeflow.model import IMAGES, TableSpec
 from changeflow.operators.changelog import DELETED, ORDER, actions_and_rejects
 from changeflow.operators.schemas import TABLE, catalog_keys, integer_key
-from changeflow.operators.skew import broadcast_if_small
+from changeflow.operators.skew import lookup_catalog
 from changeflow.sinks.tables import CounterTable, KeyedTable
 from changeflow.sources.messages import MySqlMessages, with_typed_images
 from changeflow.streaming.job import Job
@@ -64,8 +64,8 @@ class DatabaseMirror:
         self, job: Job, source: MySqlMessages, catalog: DataFrame, startup: Startup = EARLIEST
     ) -> StreamingQuery:
         """Start following ``source``, or resume from the job's saved progress."""
-        keys = broadcast_if_small(catalog_keys(catalog))
-        changes = startup.open(job, source).join(keys, TABLE, "left")
+        keys = catalog_keys(catalog)
+        changes = lookup_catalog(startup.open(job, source), keys, TABLE, F.col("delivery_id"))
 
         def keyed(image: str) -> Column:
             columns = F.col("key_columns")

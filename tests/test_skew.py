@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from changeflow.operators.skew import Timeline, broadcast_if_small, earlier, later, lookup
+from changeflow.operators.skew import (
+    Timeline,
+    broadcast_if_small,
+    earlier,
+    later,
+    lookup,
+    lookup_catalog,
+)
 from tests.compare import physical_plan, rows_of
 
 ROWS = 30_000
@@ -77,3 +84,15 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, skewed, many_tasks):
     assert "BroadcastHashJoin" in physical_plan(small)
     assert "Broadcast" not in physical_plan(large)
     assert small.count() == large.count()
+
+
+def test_a_stream_is_salted_to_meet_a_catalog_beyond_the_limit(spark, tmp_path):
+    rows = spark.range(300).withColumn("key", F.col("id") % 3)
+    rows.write.parquet(f"{tmp_path}/rows")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/rows")
+    table = spark.range(2).selectExpr("id AS key", "-id AS found")
+    writer = lookup_catalog(stream, table, ["key"], F.col("id"), max_bytes=0).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+    writer.start(f"{tmp_path}/joined").awaitTermination()
+    joined = spark.read.parquet(f"{tmp_path}/joined")
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
