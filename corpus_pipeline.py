@@ -2,6 +2,7 @@
 
 Each stage is written as Parquet to the shared folder and read again by the next, so a lost executor
 costs at most part of one stage. All stages but the last return the columns that they were given.
+Columns that a stage does not name never affect it, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,18 @@ from changeflow.session import materialized
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on the corpus's labels finds toxic."""
+    """Drop the documents that a classifier fitted on the corpus's labels finds toxic.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that had nothing else."""
+    """Remove repeated lines, and the documents that had nothing else.
+
+    ``n_chars`` follows a shortened text. Null, empty and blank texts stay, and so do repeated rows.
+    """
 
     def shorten(rows: DataFrame) -> DataFrame:
         untouched = F.col("n_removed_lines") == 0
@@ -37,17 +44,26 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their 5-word shingles."""
+    """Keep the first of each group of documents that share 80% of their 5-word shingles.
+
+    A null id comes last. Texts without words are in no group, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources: sample the large ones, and repeat documents of the small ones."""
+    """Even out the sources: sample the large ones, and repeat documents of the small ones.
+
+    A null source counts as one source, and texts without words are drawn at their source's rate.
+    """
     return keeping_columns(docs, ["doc_id", "text", "source"], mix_sources)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its ``token_ids``, their number, and a digest of the text they decode to."""
+    """Give each row its ``token_ids``, their number, and a digest of the text they decode to.
+
+    Null and empty texts have no tokens. A document that was drawn twice has two rows.
+    """
     return encode_and_decode(docs, word_codec()).select(
         "doc_id",
         "source",
