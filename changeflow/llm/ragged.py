@@ -32,14 +32,6 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(boundary)
 
 
-def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of each list, zero for an empty one."""
-    filled = np.diff(offsets) > 0
-    totals = np.zeros((len(filled), *values.shape[1:]), values.dtype)
-    totals[filled] = np.add.reduceat(values, offsets[:-1][filled])
-    return totals
-
-
 def from_arrow(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of Arrow lists of numbers. A null list is empty."""
     lengths = np.asarray(pc.list_value_length(lists).fill_null(0))

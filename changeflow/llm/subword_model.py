@@ -1,8 +1,8 @@
 """A text classifier over bags of subwords (Joulin, Grave, Bojanowski and Mikolov, 2017).
 
-A word's vector is the sum of the vectors of the word itself and of its character n-grams. A text is
-the average of its words, and a linear softmax labels that average. A misspelling that was never
-seen still shares most n-grams, and so most of its vector, with the word it stands for.
+A word's subwords are its character n-grams and the word itself. A text is the average of the
+vectors of its distinct words' subwords, and a linear softmax labels that average. A misspelling
+that was never seen still shares most n-grams, and so most vectors, with the word it stands for.
 """
 
 import string
@@ -14,12 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from changeflow.llm.batches import slices
-from changeflow.llm.ragged import offsets_of, owners, ranges
+from changeflow.llm.ragged import offsets_of, owners, ranges, run_offsets
 from changeflow.llm.words import Fingerprints, scrambled
 
 _NGRAM_LENGTHS = (3, 4, 5, 6)
 # Every subword is taken to have been seen this often more, evenly in all classes.
 _SMOOTHING = 4
+# Every average includes this many zero vectors, so one stray subword cannot decide a short text.
+_PADDING = 100
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class Training:
     """Settings of :func:`fit_classifier`.
 
     Only the ``vocabulary`` subwords that differ most between the classes get a vector; all others
-    have the zero vector. ``sparsity`` pulls a vector to zero unless many texts need it.
+    are passed over. ``sparsity`` pulls a vector to zero unless many texts need it.
     """
 
     dimensions: int = 8
@@ -61,24 +63,23 @@ class _Bags:
             subwords.append(characters.of(ranges(starts, counts), n))
         self.word_of, self.subwords = np.concatenate(word_of), np.concatenate(subwords)
 
-    def word_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Triples of a text, one of its distinct words, and how often it has that."""
-        pairs, counts = np.unique(
-            owners(self.offsets) * self.n_distinct + self.words, return_counts=True
-        )
-        return *np.divmod(pairs, self.n_distinct), counts
+    def distinct_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a text and one of its words, each once."""
+        pairs = np.sort(owners(self.offsets) * self.n_distinct + self.words)
+        return np.divmod(pairs[run_offsets(pairs)[:-1]], self.n_distinct)
 
     def shares(self, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse matrix that averages subword vectors: triples of text, subword and weight."""
         subwords = vocabulary.get_indexer(self.subwords)
         word_of, subwords = self.word_of[subwords >= 0], subwords[subwords >= 0]
         per_word = np.bincount(word_of, minlength=self.n_distinct)
-        text, word, count = self.word_counts()
+        text, word = self.distinct_words()
         subwords = subwords[np.argsort(word_of)][ranges(offsets_of(per_word)[word], per_word[word])]
-        weights = np.repeat(count / np.diff(self.offsets)[text], per_word[word])
-        cells = np.repeat(text, per_word[word]) * len(vocabulary) + subwords
-        cells, cell = np.unique(cells, return_inverse=True)
-        return *np.divmod(cells, len(vocabulary)), np.bincount(cell, weights)
+        text = np.repeat(text, per_word[word])
+        bag_sizes = np.bincount(text) + _PADDING
+        cells, counts = np.unique(text * len(vocabulary) + subwords, return_counts=True)
+        text, subwords = np.divmod(cells, len(vocabulary))
+        return text, subwords, counts / bag_sizes[text]
 
 
 @dataclass(frozen=True)
@@ -152,7 +153,7 @@ def _telling_subwords(
     counts = []
     for part in slices(texts):
         bags = _Bags(texts[part])
-        text, word, _ = bags.word_counts()
+        text, word = bags.distinct_words()
         by_word = np.zeros((bags.n_distinct, n_classes), np.int32)
         np.add.at(by_word, (word, labels[part][text]), 1)
         counts.append(pd.DataFrame(by_word[bags.word_of], bags.subwords))

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from changeflow.llm import jobs
-from changeflow.llm.bpe import WordBpe, decode_documents, encode_documents
+from changeflow.llm.bpe import WordBpe, decode_documents, encode_and_decode, encode_documents
 from changeflow.llm.tokenizer_files import read_tokenizer
 from tests.compare import physical_plan
 from tests.llm.corpus import frame, keeps_extra_columns, words
@@ -59,16 +59,20 @@ def test_a_proposal_passes_the_pair_checks_exactly_if_it_is_right(codec):
     assert rejected == wrong and 0 < len(wrong) < 4000
 
 
-def test_odd_rows_have_defined_results(spark, codec, expected):
+@pytest.mark.parametrize(
+    "round_trip",
+    [encode_and_decode, lambda docs, codec: decode_documents(encode_documents(docs, codec), codec)],
+)
+def test_odd_rows_have_defined_results(spark, codec, expected, round_trip):
     docs = [
         (1, None), (2, ""), (None, " \n"), (3, "Twice"), (3, "Twice"), (4, "long text. " * 50_000)
     ]
-    result = decode_documents(encode_documents(frame(spark, docs), codec), codec)
+    result = round_trip(frame(spark, docs), codec)
     rows = result.collect()
     found = Counter((row.doc_id, tuple(row.token_ids), row.decoded) for row in rows)
     assert found == Counter((doc_id, *expected(text)) for doc_id, text in docs)
     assert keeps_extra_columns(rows) and "Exchange" not in physical_plan(result)
-    assert decode_documents(encode_documents(frame(spark, []), codec), codec).collect() == []
+    assert round_trip(frame(spark, []), codec).collect() == []
 
 
 def test_invalid_bytes_are_replaced_and_unknown_ids_skipped(spark, codec, expected):
