@@ -33,6 +33,8 @@ _NUMBER_MARK = uuid.uuid4().hex
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NUMBER_KEPT_BY_VARIANT = r"-?(?:\d{1,38}+|[\d.]{1,38}+(?<!0))(?![\d.eE])"
+# A quicker test, which most messages fail: for a fraction, an exponent or a 39th digit.
+_MAY_NEED_MARK = r"[0-9]{1,38}+(?:[.eE][-+0-9.eE]++[\s,\]}]|[0-9])"
 # Everything up to the next number that needs a mark, and that number.
 _NEXT_TO_MARK = rf'\G((?:{_STRING}|[^"\d-]++|{_NUMBER_KEPT_BY_VARIANT})*+)({_NUMBER})(?=\s*[,\]}}])'
 
@@ -53,7 +55,8 @@ def allow_repeated_members(spark: SparkSession) -> None:
 
 
 def _marked(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_TO_MARK, f'$1"{_NUMBER_MARK}$2"')
+    marked = F.regexp_replace(text, _NEXT_TO_MARK, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(_MAY_NEED_MARK), marked).otherwise(text)
 
 
 def _unmarked(text: Column) -> Column:
