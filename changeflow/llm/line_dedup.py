@@ -38,7 +38,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
     with scratch_tables(docs.sparkSession, "line-dedup") as keep:
         lines = keep(_distinct_lines(occurrences, max_edits, min_length))
         near = _near_copies(lines, texts, max_edits, keep)
-        removals = materialized(_removals(occurrences, lines, near), "removed-lines")
+        verdicts = keep(_verdicts(lines, near))
+        removals = materialized(_removals(occurrences, verdicts), "removed-lines")
     return apply_decisions(docs, removals, _without_lines)
 
 
@@ -131,14 +132,17 @@ def _near_copies(lines: DataFrame, texts: DataFrame, max_edits: int, keep: Keep)
     return near.select("digest")
 
 
-def _removals(occurrences: DataFrame, lines: DataFrame, near: DataFrame) -> DataFrame:
-    """Per document, the ``numbers`` of the lines to remove."""
+def _verdicts(lines: DataFrame, near: DataFrame) -> DataFrame:
+    """Where each line with a repeat ``stays_at``: its first place, or nowhere for a near copy."""
     repeated = lines.where(F.col("copies") > 1).select("digest", "first")
-    # A near copy has no place where it stays; any other line stays where it comes first.
-    stays_at = F.when(F.bool_and(F.col("first").isNotNull()), F.min("first"))
-    verdicts = repeated.unionByName(near, allowMissingColumns=True).groupBy("digest")
+    stays_at = F.when(F.bool_and(F.col("first").isNotNull()), F.min("first")).alias("stays_at")
+    return repeated.unionByName(near, allowMissingColumns=True).groupBy("digest").agg(stays_at)
+
+
+def _removals(occurrences: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per document, the ``numbers`` of the lines to remove."""
     return (
-        occurrences.join(verdicts.agg(stays_at.alias("stays_at")), "digest")
+        occurrences.join(verdicts, "digest")
         .where(~F.col("place").eqNullSafe(F.col("stays_at")))
         .groupBy("place.doc")
         .agg(F.collect_set("place.number").alias("numbers"))
