@@ -7,12 +7,13 @@ This is a segment-partition edit join (Pass-Join; Li, Deng, Wang and Feng, 2011)
 3. Lines that met under a key are verified by banded, bit-parallel edit distance.
 
 The first two steps shuffle only hashes. The third is a semi-join: a line needs just one earlier
-match, so no pairs are emitted, and crowded keys are first divided by character strands.
+match, so no pairs are emitted, and crowded keys are divided by character strands and into blocks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.columns import all_of
 from changeflow.llm import edit_distance
 from changeflow.llm.documents import apply_decisions, digest, keyed_texts, with_text
 from changeflow.session import Keep, materialized, scratch_tables
@@ -20,11 +21,14 @@ from changeflow.session import Keep, materialized, scratch_tables
 _BLANKS = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, block_lines: int = 4096
+) -> DataFrame:
     """Remove each line that is within ``max_edits`` character edits of any earlier input line.
 
     Lines end at line feeds, and are ordered by ``doc_id`` and then by their place in the text.
     Those under ``min_length`` characters only match exact copies, and blank ones always stay.
+    A task compares lines with about ``block_lines`` others at a time.
 
     Returns every row of ``docs`` with the remaining lines as ``text``, and with ``n_lines`` and
     ``n_removed_lines``. Null and empty texts stay as they are and have no lines. A null id comes
@@ -37,7 +41,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
     occurrences = _occurrences(texts)
     with scratch_tables(docs.sparkSession, "line-dedup") as keep:
         lines = keep(_distinct_lines(occurrences, max_edits, min_length))
-        near = _near_copies(lines, texts, max_edits, keep)
+        near = _near_copies(lines, texts, max_edits, block_lines, keep)
         verdicts = keep(_verdicts(lines, near))
         removals = materialized(_removals(occurrences, verdicts), "removed-lines")
     return apply_decisions(docs, removals, _without_lines)
@@ -102,8 +106,8 @@ def _fetch(lines: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _buckets(meetings: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Divide each key's lines by strand, and keep one bucket for each set of several lines."""
+def _buckets(meetings: DataFrame, suspects: DataFrame, keep: Keep) -> DataFrame:
+    """Divide each key's lines by strand, and keep one ``bucket`` per set of ``n`` > 1 lines."""
     strands = suspects.select("line_id", F.col("strands.hash").alias("strands"))
     entries = (
         meetings.join(strands, "line_id")
@@ -113,23 +117,43 @@ def _buckets(meetings: DataFrame, suspects: DataFrame) -> DataFrame:
     members = F.struct(F.count("*").alias("n"), F.min("line_id"), F.bit_xor("line_id"))
     sets = entries.groupBy("bucket").agg(members.alias("members")).where(F.col("members.n") > 1)
     chosen = sets.groupBy("members").agg(F.min("bucket").alias("bucket"))
-    return entries.join(chosen, "bucket", "left_semi")
+    return entries.join(keep(chosen.select("bucket", "members.n")), "bucket")
 
 
-def _near_copies(lines: DataFrame, texts: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
-    """The ``digest`` of each distinct line that is similar to an earlier, different one."""
-    meetings = keep(_meetings(lines))
-    met = lines.join(meetings, F.col("digest.high") == F.col("line_id"), "left_semi")
-    suspects = keep(_fetch(met, texts, max_edits))
-    entries = keep(_buckets(meetings, suspects).join(suspects, "line_id"))
+def _matched(later: DataFrame, earlier: DataFrame, on: list[str], max_edits: int) -> DataFrame:
+    """The ``digest`` of each ``later`` line that is similar to an ``earlier`` one of its group."""
     matches = (
-        (F.col("later.bucket") == F.col("earlier.bucket"))
+        all_of(F.col(f"later.{name}") == F.col(f"earlier.{name}") for name in on)
         & (F.col("later.place") > F.col("earlier.place"))
         & edit_distance.strands_allow(F.col("later.strands"), F.col("earlier.strands"), max_edits)
         & edit_distance.within_edits(F.col("later.line"), F.col("earlier.line"), max_edits)
     )
-    near = entries.alias("later").join(entries.alias("earlier"), matches, "left_semi")
-    return near.select("digest")
+    return later.alias("later").join(earlier.alias("earlier"), matches, "semi").select("digest")
+
+
+def _near_copies(
+    lines: DataFrame, texts: DataFrame, max_edits: int, block_lines: int, keep: Keep
+) -> DataFrame:
+    """The ``digest`` of each distinct line that is similar to an earlier, different one.
+
+    The first line of a crowded bucket settles all its own near copies at one comparison each. Only
+    the other lines go on to meet every block of their buckets.
+    """
+    meetings = keep(_meetings(lines))
+    met = lines.join(meetings, F.col("digest.high") == F.col("line_id"), "left_semi")
+    suspects = keep(_fetch(met, texts, max_edits))
+    entries = keep(_buckets(meetings, suspects, keep).join(suspects, "line_id"))
+
+    blocks = F.ceil(F.col("n") / block_lines)
+    crowded = entries.where(F.col("n") > block_lines)
+    first = F.min(F.struct("place", "line", "strands")).alias("first")
+    firsts = keep(crowded.groupBy("bucket").agg(first).select("bucket", "first.*"))
+    settled = keep(_matched(crowded, firsts, ["bucket"], max_edits))
+
+    unsettled = entries.join(settled, "digest", "anti")
+    later = unsettled.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    earlier = entries.withColumn("block", F.pmod("line_id", blocks))
+    return settled.union(_matched(later, earlier, ["bucket", "block"], max_edits))
 
 
 def _verdicts(lines: DataFrame, near: DataFrame) -> DataFrame:

@@ -65,8 +65,8 @@ def test_the_distance_is_exact_and_no_filter_loses_a_pair(spark, max_edits):
             assert found or not len(left) >= len(right) > 2 * max_edits
 
 
-@pytest.mark.parametrize(("max_edits", "min_length"), [(2, 20), (3, 7)])
-def test_it_removes_what_comparing_all_lines_would(spark, max_edits, min_length):
+@pytest.mark.parametrize(("max_edits", "min_length", "block"), [(2, 20, 4096), (3, 7, 3)])
+def test_it_removes_what_comparing_all_lines_would(spark, max_edits, min_length, block):
     chance = Random(1)
     templates = ["".join(chance.choices(LETTERS, k=length)) for length in (0, 3, 8, 19, 21, 34, 45)]
 
@@ -74,7 +74,7 @@ def test_it_removes_what_comparing_all_lines_would(spark, max_edits, min_length)
         return "".join(edited(chance, chance.choice(templates), chance.randrange(7), LETTERS))
 
     texts = ["\n".join(line() for _ in range(chance.randint(1, 6))) for _ in range(110)]
-    result = remove_repeated_lines(frame(spark, enumerate(texts)), max_edits, min_length)
+    result = remove_repeated_lines(frame(spark, enumerate(texts)), max_edits, min_length, block)
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
     expected = brute_force(texts, max_edits, min_length)
     assert [row.text for row in result.sort("doc_id").collect()] == expected
