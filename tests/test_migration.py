@@ -1,7 +1,12 @@
 """Carrying schema statements over to mirrored tables."""
 
+import copy
 import json
+import math
 import random
+import re
+from collections import Counter
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import functions as F
@@ -277,12 +282,70 @@ def test_on_the_sample_feed_it_agrees_with_the_mirrors(spark, data_dir):
     assert rows_of(unknown) == [("shop_0", "order_info_00_tmp")]
 
 
-def test_on_the_migration_feed_each_row_has_the_final_columns(spark, data_dir, tmp_path):
+def apply_edit(tables: dict, edit) -> None:
+    """Apply an edit to every row at once. Raises if a name is missing or taken."""
+    name, action, column = (edit.db, edit.table_name), edit.action, edit.column
+    if action == "drop_table":
+        tables.pop(name, None)
+        return
+    if action in ("create_table", "rename_table"):
+        target = (edit.other_db, edit.other_table) if edit.other_table else name
+        assert target not in tables
+        empty = {"columns": [], "key": [], "rows": {}}
+        tables[target] = tables.pop(name) if edit.other_table else empty
+        return
+    table, new_name = tables[name], edit.new_name or column
+    if action == "truncate":
+        table["rows"] = {}
+    if action in ("drop_column", "change_column"):
+        table["columns"].remove(column)
+    table["key"] = edit.key_columns or [new_name if c == column else c for c in table["key"]]
+    values = [row.pop(column, edit.default) for row in table["rows"].values()]
+    if action in ("add_column", "change_column"):
+        assert new_name not in table["columns"]
+        table["columns"].append(new_name)
+        to_integer = edit.type_name in ("INT", "BIGINT") and new_name not in table["key"]
+        for row, value in zip(table["rows"].values(), values):
+            is_digits = to_integer and re.fullmatch("[0-9]+", str(value))
+            row[new_name] = str(int(value)) if is_digits else value
+
+
+def apply_change(table: dict, op: str, before: dict, after: dict) -> None:
+    old, new = (tuple(image.get(column) for column in table["key"]) for image in (before, after))
+    if table["key"] and None not in (old if op == "d" else new):
+        table["rows"].pop(old if op in "ud" else new, None)
+        if op != "d":
+            table["rows"][new] = {column: after.get(column) for column in table["columns"]}
+
+
+def with_numbers_as_text(image: str | None) -> dict:
+    return json.loads(image or "{}", parse_int=str, parse_float=str)
+
+
+def test_on_the_migration_feed_it_equals_replaying_row_by_row(spark, data_dir, tmp_path):
     mirrored = jobs.migrating_server_mirror(spark, data_dir, tmp_path)
-    rows = mirrored.where("db LIKE 'club%'").collect()
-    catalog, columns = MigratingMirror(spark, f"{tmp_path}/server").catalog(), {}
-    for column in catalog.sort("column_id").collect():
-        columns.setdefault((column.db_name, column.table_name), []).append(column.column_name)
-    applied = [row for row in rows if row.problem is None]
-    assert all(list(json.loads(row.row_json)) == columns[row[:2]] for row in applied)
-    assert len({row[:3] for row in applied}) == len(applied) > len(rows) / 2
+    edits = MigratingMirror(spark, f"{tmp_path}/server").edits().sort("part").collect()
+    passed_over = [edit.text for edit in edits if edit.action is None]
+    assert [t for t in passed_over if not re.search("(?i)index|comment|database|=", t)] == []
+
+    changes = BatchTable(spark, f"{tmp_path}/server/changes").stored().where("db LIKE 'club%'")
+    log = [(change.position, change.delivery_id, change) for change in changes.collect()]
+    log += [(position, math.inf, None) for position in {edit.position for edit in edits}]
+    tables = {}
+    for position, _, change in sorted(log):
+        if change is None:
+            edited = copy.deepcopy(tables)
+            with suppress(AssertionError, KeyError, ValueError):
+                for edit in (edit for edit in edits if edit.action and edit.position == position):
+                    apply_edit(edited, edit)
+                tables = edited
+        elif table := tables.get((change.db, change.table_name)):
+            images = map(with_numbers_as_text, (change.before, change.after))
+            apply_change(table, change.op, *images)
+
+    rows = mirrored.where("db LIKE 'club%' AND problem IS NULL").collect()
+    found = Counter((r[:2], frozenset(with_numbers_as_text(r.row_json).items())) for r in rows)
+    expected = [
+        (name, frozenset(r.items())) for name in tables for r in tables[name]["rows"].values()
+    ]
+    assert found == Counter(expected) and len(expected) > 100
