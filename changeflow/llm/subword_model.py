@@ -22,6 +22,7 @@ _NGRAM_LENGTHS = (3, 4, 5, 6)
 _SMOOTHING = 4
 # Every average includes this many zero vectors, so one stray subword cannot decide a short text.
 _PADDING = 100
+_FIT_SLICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ def fit_classifier(
 
     Each class weighs the same in the loss, however many texts it has.
     """
-    parts = list(slices(texts))
+    parts = list(slices(texts, _FIT_SLICE_BYTES))
     vocabulary, trust = _telling_subwords(texts, labels, n_classes, training.vocabulary)
     shares = [_Bags(texts[part]).shares(vocabulary) for part in parts]
     shares = [(text + part.start, *rest) for part, (text, *rest) in zip(parts, shares)]
@@ -143,6 +144,26 @@ def fit_classifier(
     return model
 
 
+def _class_counts(
+    texts: pa.Array, labels: np.ndarray, n_classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords that occur more than once, and in how many of each class's words they do."""
+    known, counts = np.empty(0, np.int64), np.empty((0, n_classes), np.int32)
+    for part in slices(texts, _FIT_SLICE_BYTES):
+        bags = _Bags(texts[part])
+        text, word = bags.distinct_words()
+        subwords, number = np.unique(bags.subwords, return_inverse=True)
+        at = np.searchsorted(known, subwords)
+        new = at == np.searchsorted(known, subwords, "right")
+        known, counts = np.insert(known, at[new], subwords[new]), np.insert(counts, at[new], 0, 0)
+        at = np.searchsorted(known, subwords)
+        for label in range(n_classes):
+            uses = np.bincount(word[labels[part][text] == label], minlength=bags.n_distinct)
+            counts[at, label] += np.bincount(number, uses[bags.word_of]).astype(np.int32)
+    repeated = counts.sum(axis=1) > 1
+    return known[repeated], counts[repeated]
+
+
 def _telling_subwords(
     texts: pa.Array, labels: np.ndarray, n_classes: int, limit: int
 ) -> tuple[pd.Index, np.ndarray]:
@@ -150,22 +171,13 @@ def _telling_subwords(
 
     There are far more subwords than texts, so without this a model would learn its texts by heart.
     """
-    counts = []
-    for part in slices(texts):
-        bags = _Bags(texts[part])
-        text, word = bags.distinct_words()
-        by_word = np.zeros((bags.n_distinct, n_classes), np.int32)
-        np.add.at(by_word, (word, labels[part][text]), 1)
-        counts.append(pd.DataFrame(by_word[bags.word_of], bags.subwords))
-        counts = [pd.concat(counts).groupby(level=0, sort=False).sum()]
-
-    observed = counts[0].to_numpy()
+    subwords, observed = _class_counts(texts, labels, n_classes)
     class_shares = (observed.sum(axis=0) + 1) / (observed.sum() + n_classes)
     expected = observed.sum(axis=1, keepdims=True) * class_shares
     surprise = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=1)
     contrast = np.ptp(np.log(observed / class_shares + _SMOOTHING), axis=1) + 1e-3
     best = np.argsort(-surprise * contrast, kind="stable")[:limit]
-    return counts[0].index[best], np.square(contrast[best] / contrast[best].max())
+    return pd.Index(subwords[best]), np.square(contrast[best] / contrast[best].max(initial=1e-3))
 
 
 class _Adam:
