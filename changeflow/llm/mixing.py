@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.documents import apply_decisions, document_key
 from changeflow.llm.words import WORD
-from changeflow.operators.skew import lookup
+from changeflow.operators.skew import lookup_catalog
 from changeflow.session import materialized, scratch_tables
 
 # One aggregation evaluates every midpoint that the next few halvings could ask for.
@@ -121,7 +121,7 @@ def _draws(sizes: DataFrame, quotas: DataFrame, block_tokens: int, seed: int) ->
     total, quota = F.col("total"), F.col("quota")
     # The blocks of a huge source grow, so that it has about as many blocks as a block has tokens.
     n_blocks = F.ceil(F.least(total / block_tokens, F.sqrt(total)))
-    members = lookup(sizes, quotas, ["source"], spread_by=F.col("doc")).where(quota > 0)
+    members = lookup_catalog(sizes, quotas, ["source"], spread_by=F.col("doc")).where(quota > 0)
     members = members.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc"), n_blocks))
     epochs = F.sequence(F.lit(0), F.ceil(quota / total).cast("int") - 1)
     members = members.withColumn("epoch", F.explode(epochs))
