@@ -15,6 +15,8 @@ BUCKET = "_bucket"
 _LABEL_SUFFIX = "_folder"
 _BUCKETS = 1 << 16
 _RANGES_PER_SCAN = 256
+# Skipping fewer buckets than this saves less than testing every row for one more range costs.
+_LEAST_GAP = 64
 
 
 def with_folder_columns(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -61,7 +63,7 @@ def buckets_of(wanted: DataFrame, names: Sequence[str]) -> Column:
     It lists ranges of buckets, leaving out the widest gaps between the wanted ones.
     """
     buckets = sorted(wanted.agg(F.collect_set(_bucket(names))).first()[0])
-    gaps = [(before, after) for before, after in pairwise(buckets) if after > before + 1]
+    gaps = [(before, after) for before, after in pairwise(buckets) if after > before + _LEAST_GAP]
     gaps = nlargest(_RANGES_PER_SCAN - 1, gaps, key=lambda gap: gap[1] - gap[0])
     ends = sorted([*buckets[:1], *chain.from_iterable(gaps), *buckets[-1:]])
 
