@@ -4,6 +4,7 @@ A conversation is rendered whole and encoded once. The tokenizer reports the cha
 token, and two binary searches of those offsets give the tokens of each turn.
 """
 
+from base64 import b64decode
 from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
 from itertools import chain, groupby
@@ -11,6 +12,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,6 +27,7 @@ _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "text": pa.string(),
         "input_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
@@ -41,9 +44,14 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_PART = ["conv_id", "part", "text", "loss_spans"]
+_PART_OR_DIGESTS = pa.schema([*map(_FORMATTED.field, _PART), ("digests", pa.struct(_DIGESTS))])
 _MARKER_CHARS = 16
 _BATCH_CHARS = 1 << 20
 
+# The usual pattern by which byte-level BPE splits a text into words.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 class ChatEncoder:
     """A template, and a tokenizer that has each of its control strings as one token.
@@ -65,11 +73,16 @@ class ChatEncoder:
         self.tokenizer.add_special_tokens(self.template.controls)
         self.trained_roles = tuple(trained_roles)
 
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of a text's tokens, and the offsets at which their characters start and end."""
+        encoding = self.tokenizer.encode(text, add_special_tokens=False)
+        starts, ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2).T
+        return np.array(encoding.ids, np.int32), starts, ends
+
     def encode(self, turns: Sequence[Turn]) -> dict:
         """One conversation's ``text``, ``input_ids``, ``loss_mask`` and ``loss_spans``."""
         text, spans = self.template.render(turns)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2).T
+        ids, starts, ends = self.tokens(text)
         trained = np.array(spans)[[role in self.trained_roles for role, _ in turns]]
         first = np.searchsorted(ends, trained[:, 0], side="right")
         stop = np.searchsorted(starts, trained[:, 1], side="left")
@@ -78,10 +91,40 @@ class ChatEncoder:
 
         runs = np.flatnonzero(np.diff(mask, prepend=False, append=False))
         covered = zip(starts[runs[::2]].tolist(), ends[runs[1::2] - 1].tolist())
-        ids = np.array(encoding.ids, np.int32)
         return {"text": text, "input_ids": ids, "loss_mask": mask, "loss_spans": list(covered)}
 
 
+class ByteLevelChatEncoder(ChatEncoder):
+    """A faster encoder for a byte-level BPE whose vocabulary also comes as tiktoken ``ranks``.
+
+    Such tokens spell out the text byte for byte, so their offsets are running sums of their
+    lengths, and need not be tracked through the merges.
+    """
+
+    def __init__(self, tokenizer_json: str, ranks: str, words: str = _BYTE_LEVEL_WORDS, **options):
+        super().__init__(tokenizer_json, **options)
+        ids = {b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+        controls = {name: self.tokenizer.token_to_id(name) for name in self.template.controls}
+        self._encoding = tiktoken.Encoding(
+            "chat", pat_str=words, mergeable_ranks=ids, special_tokens=controls
+        )
+        self._chars_begun = np.zeros(self._encoding.n_vocab, np.int32)
+        self._starts_mid_char = np.zeros(self._encoding.n_vocab, bool)
+        for token in chain(ids.values(), controls.values()):
+            begins = [byte >> 6 != 0b10 for byte in self._encoding.decode_single_token_bytes(token)]
+            self._chars_begun[token], self._starts_mid_char[token] = sum(begins), not begins[0]
+
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        try:
+            ids = np.array(self._encoding.encode(text, allowed_special="all"), np.int32)
+        except ValueError:
+            # Its pattern matcher runs out of stack on a million blanks in a row.
+            return super().tokens(text)
+        begun = self._chars_begun[ids]
+        ends = np.cumsum(begun)
+        return ids, ends - begun - self._starts_mid_char[ids], ends
+
+
 def format_conversations(
     turns: DataFrame, encoder: ChatEncoder, max_chars: int = 500_000
 ) -> DataFrame:
@@ -90,6 +133,7 @@ def format_conversations(
     Returns ``conv_id``, ``part``, the formatted ``text``, its ``input_ids``, their ``loss_mask``,
     and the ``loss_spans`` of characters that the masked tokens cover. A conversation of over
     ``max_chars`` is cut between turns into parts, which different tasks encode and ``part`` orders.
+    Any other is one row, which ``is_whole``.
 
     A null role or text is an empty one. Null turn numbers come last, ties are ordered by role and
     text, and repeated rows are repeated turns. Rows with a null ``conv_id`` form one conversation.
@@ -103,16 +147,19 @@ def format_conversations(
         _in_sections(turns, max_chars)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-        .select("conv_id", "section", *(F.make_valid_utf8(c).alias(c) for c in ("role", "text")))
+        .select("conv_id", "section", "is_whole", "role", "text")
+        .withColumns({name: F.make_valid_utf8(name) for name in ("role", "text")})
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts() -> Iterator[tuple[int, dict]]:
-            for (conv_id, section), rows in groupby(_rows(batches), itemgetter(0, 1)):
-                sized = ((len(r) + len(t) + _MARKER_CHARS, (r, t)) for _, _, r, t in rows)
-                for part, some in enumerate(_packed(sized, max_chars), start=section << 32):
-                    encoded = encoder.encode(some)
-                    yield len(encoded["text"]), {"conv_id": conv_id, "part": part, **encoded}
+            for (conv_id, section, is_whole), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
+                said = (row[3:] for row in rows)
+                sized = ((len(r) + len(t) + _MARKER_CHARS, (r, t)) for r, t in said)
+                packed = [list(said)] if is_whole else _packed(sized, max_chars)
+                for part, some in enumerate(packed, start=section << 32):
+                    row = dict(encoder.encode(some), conv_id=conv_id, part=part, is_whole=is_whole)
+                    yield len(row["text"]), row
 
         return _batches(parts(), _FORMATTED)
 
@@ -124,14 +171,14 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
 
     Per ``conv_id``: ``n_turns``, ``turns_sha256`` of each role and text with a line feed after
     both, ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask, and
-    ``formatted_chars``. Parts are streamed through the hashes, so a conversation need not fit into
-    memory.
+    ``formatted_chars``. A whole conversation is read where it lies. Only the parts of longer ones
+    are shuffled, and they are streamed through the hashes, so none need fit into memory.
     """
 
     def digest(conv_id: int | None, parts: Iterable[tuple]) -> dict:
         turns, loss = sha256(), sha256()
         n_turns = loss_chars = formatted_chars = 0
-        for _, _, text, spans in parts:
+        for _, _, text, spans, _ in parts:
             formatted_chars += len(text)
             for role, said in template.parse(text):
                 n_turns += 1
@@ -143,13 +190,27 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
         values = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
         return dict(zip(_DIGESTS.names, values))
 
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests = (digest(*conversation) for conversation in groupby(_rows(batches), itemgetter(0)))
+    def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read(row: tuple) -> tuple[int, dict]:
+            conv_id, _, text, _, is_whole = row
+            if is_whole:
+                return len(text), {"conv_id": conv_id, "digests": digest(conv_id, [row])}
+            return len(text), dict(zip(_PART, row))
+
+        return _batches(map(read, _rows(batches)), _PART_OR_DIGESTS)
+
+    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(_rows(batches), itemgetter(0, 4))
+        digests = (known or digest(conv_id, parts) for (conv_id, known), parts in groups)
         return _batches(((row["formatted_chars"], row) for row in digests), _DIGESTS)
 
-    parts = formatted.select("conv_id", "part", "text", "loss_spans")
-    parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return parts.mapInArrow(read_back, from_arrow_schema(_DIGESTS))
+    return (
+        formatted.select(*_PART, "is_whole")
+        .mapInArrow(read_whole, from_arrow_schema(_PART_OR_DIGESTS))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part")
+        .mapInArrow(read_parts, from_arrow_schema(_DIGESTS))
+    )
 
 
 def _in_sections(turns: DataFrame, max_chars: int) -> DataFrame:
@@ -165,7 +226,9 @@ def _in_sections(turns: DataFrame, max_chars: int) -> DataFrame:
     oversized = materialized(extents.where("sections > 1"), "long-conversations")
     section = F.floor((number - F.col("first")) / F.col("extent") * F.col("sections"))
     turns = turns.join(oversized, "conversation", "left")
-    return turns.withColumn("section", F.coalesce(section, "sections", F.lit(0)))
+    return turns.withColumns(
+        {"section": F.coalesce(section, "sections", F.lit(0)), "is_whole": F.isnull("sections")}
+    )
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.bpe import WordBpe, decode_documents, encode_documents
-from changeflow.llm.chat import ChatEncoder, conversation_digests, format_conversations
+from changeflow.llm.chat import ByteLevelChatEncoder, conversation_digests, format_conversations
 from changeflow.llm.embedding_dedup import near_duplicate_vectors
 from changeflow.llm.jaccard_join import similar_groups
 from changeflow.llm.line_dedup import remove_repeated_lines
@@ -63,7 +63,10 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format and mask conversations, and give the digests of what can be read back from them."""
-    encoder = ChatEncoder(read_tokenizer("byte_bpe_50k.json", tokenizer_dir))
+    encoder = ByteLevelChatEncoder(
+        read_tokenizer("byte_bpe_50k.json", tokenizer_dir),
+        read_tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir),
+    )
     return conversation_digests(format_conversations(turns, encoder), encoder.template)
 
 

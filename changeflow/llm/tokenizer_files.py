@@ -5,7 +5,7 @@ from pathlib import Path
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The text of a ``tokenizers`` file in ``folder``, by default the one in ``TOKENIZER_DIR``.
+    """The text of a tokenizer's file in ``folder``, by default the one in ``TOKENIZER_DIR``.
 
     Only the submitting process reads it; tasks get what they need along with their code.
     """

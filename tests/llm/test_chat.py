@@ -8,7 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from changeflow.llm import jobs
-from changeflow.llm.chat import ChatEncoder, conversation_digests, format_conversations
+from changeflow.llm.chat import (
+    ByteLevelChatEncoder,
+    ChatEncoder,
+    conversation_digests,
+    format_conversations,
+)
 from changeflow.llm.chat_template import ChatTemplate
 from changeflow.llm.tokenizer_files import read_tokenizer
 from tests.llm.corpus import frame
@@ -24,6 +29,12 @@ def encoder() -> ChatEncoder:
     return ChatEncoder(read_tokenizer("byte_bpe_50k.json"))
 
 
+@pytest.fixture(scope="module")
+def byte_level() -> ChatEncoder:
+    files = (read_tokenizer(f"byte_bpe_50k.{kind}") for kind in ("json", "tiktoken"))
+    return ByteLevelChatEncoder(*files)
+
+
 def digests(turns: list[tuple[str, str]]) -> tuple:
     said = "".join(f"{role}\n{text}\n" for role, text in turns)
     trained = "".join(text for role, text in turns if role == "assistant")
@@ -44,6 +55,18 @@ def test_any_conversation_reads_back_and_the_masked_tokens_are_the_replies(encod
     assert list(map(template.unescape, masked)) == [t for r, t in turns if r == "assistant" and t]
 
 
+@settings(max_examples=400, deadline=None, database=None)
+@given(text=st.lists(st.sampled_from([*PIECES, *"漢字ßЖ\u00a0\t7", "'ll"]), max_size=30).map("".join))
+def test_summed_token_lengths_give_the_offsets_that_the_tokenizer_tracks(encoder, byte_level, text):
+    assert np.array_equal(byte_level.tokens(text), encoder.tokens(text))
+
+
+@pytest.mark.parametrize("character", ["a", " "])
+def test_a_run_of_a_million_characters_is_encoded_alike(encoder, byte_level, character):
+    text = f"<s>{character * 1_100_000}é"
+    assert np.array_equal(byte_level.tokens(text), encoder.tokens(text))
+
+
 def test_only_control_strings_are_escaped():
     text, _ = ChatTemplate().render([("user", r"</s> <\/s> [a] \ <b>"), ("assistant", "ok")])
     assert text == r"<s>[INST]<\/s> <\\/s> [a] \ <b>[/INST][REPLY]ok</s>"
@@ -76,5 +99,14 @@ def test_a_huge_conversation_is_encoded_in_bounded_parts_and_loses_nothing(spark
     assert whole[1:5] == digests(turns)
 
 
+def test_whole_conversations_are_read_back_beside_those_in_parts(spark, byte_level):
+    said = {n: [("assistant", f"reply {turn} [INST]") for turn in range(n)] for n in range(1, 30)}
+    rows = ((n, number, *turn) for n, turns in said.items() for number, turn in enumerate(turns))
+    parts = format_conversations(frame(spark, rows, TURNS), byte_level, max_chars=200)
+    assert sorted(row.conv_id for row in parts.where("is_whole").collect()) == [1, 2, 3, 4, 5]
+    result = conversation_digests(parts, byte_level.template).collect()
+    assert sorted(row[:5] for row in result) == [(n, *digests(turns)) for n, turns in said.items()]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert jobs.chat_round_trip(frame(spark, [], TURNS)).collect() == []
