@@ -12,6 +12,7 @@ many independent tables as the recall demands, and collisions are counted cell b
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -36,7 +37,9 @@ class CollisionPlan:
     """Finds a pair at ``min_cosine`` with probability ``recall``, and closer pairs more surely.
 
     Half of the permitted misses go to the cells, and half to the collision count. A cell has at
-    most ``cell_size`` vectors on average; one with over ``tile_size`` is cut into tiles.
+    most ``cell_size`` vectors on average; one with over ``tile_size`` is cut into tiles. Each table
+    shuffles a copy of the vectors, and more vectors need more tables, so ``tables_per_pass`` of
+    them are searched at a time. That bounds the disk in use, and does not affect the result.
     """
 
     min_cosine: float = 0.98
@@ -44,6 +47,7 @@ class CollisionPlan:
     projections: int = 32
     cell_size: int = 512
     tile_size: int = 1024
+    tables_per_pass: int = 3
     seed: int = 0
 
     def __post_init__(self):
@@ -107,9 +111,7 @@ def near_duplicate_vectors(vectors: DataFrame, plan: CollisionPlan = CollisionPl
     with scratch_tables(vectors.sparkSession, "embedding-dedup") as keep:
         distinct = rows.where(F.col("value").isNotNull()).groupBy("value", "space", "vector")
         distinct = keep(distinct.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
-        tiles = _tiles(_in_cells(distinct, plan, keep), plan, keep)
-        schema = f"node {KEY_TYPE}, root {KEY_TYPE}, n_links long"
-        found = keep(tiles.groupBy(*_CELL, "tile").applyInArrow(lambda t: _link(t, plan), schema))
+        found = _links(distinct, plan, keep)
 
         stars = merge_stars(found.select("node", "root"), keep)
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -133,11 +135,26 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
-def _in_cells(distinct: DataFrame, plan: CollisionPlan, keep: Keep) -> DataFrame:
-    """A row per vector and ``table``, with its ``cell`` there and its cells in ``earlier`` ones."""
+def _links(distinct: DataFrame, plan: CollisionPlan, keep: Keep) -> DataFrame:
+    """What :func:`_link` finds in all tiles. A pass frees its shuffle files before the next."""
     bits = F.greatest(F.ceil(F.log2(F.count("*") / plan.cell_size)), F.lit(0))
     spaces = keep(distinct.groupBy("space").agg(bits.alias("bits")))
-    sized = distinct.drop("value").join(spaces, "space")
+    n_tables = plan.tables(spaces.agg(F.max("bits")).first()[0] or 0)
+    located = _in_cells(distinct.drop("value").join(spaces, "space"), plan, keep)
+    blocks = F.ceil(F.count("*") / plan.tile_size).alias("blocks")
+    crowded = keep(located.groupBy(*_CELL).agg(blocks).where("blocks > 1"))
+
+    def search(first: int) -> DataFrame:
+        in_pass = F.col("table").between(first, first + plan.tables_per_pass - 1)
+        tiles = _tiles(located.where(in_pass), crowded).groupBy(*_CELL, "tile")
+        schema = f"node {KEY_TYPE}, root {KEY_TYPE}, n_links long"
+        return keep(tiles.applyInArrow(lambda tile: _link(tile, plan), schema))
+
+    return reduce(DataFrame.unionByName, map(search, range(0, n_tables, plan.tables_per_pass)))
+
+
+def _in_cells(sized: DataFrame, plan: CollisionPlan, keep: Keep) -> DataFrame:
+    """A row per vector and ``table``, with its ``cell`` there and its cells in ``earlier`` ones."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,10 +170,8 @@ def _in_cells(distinct: DataFrame, plan: CollisionPlan, keep: Keep) -> DataFrame
     return located.withColumn("earlier", F.slice("cells", 1, F.col("table"))).drop("cells", "bits")
 
 
-def _tiles(located: DataFrame, plan: CollisionPlan, keep: Keep) -> DataFrame:
+def _tiles(located: DataFrame, crowded: DataFrame) -> DataFrame:
     """Cut crowded cells into blocks, and give each two blocks of a cell a ``tile`` to meet in."""
-    blocks = F.ceil(F.count("*") / plan.tile_size).alias("blocks")
-    crowded = keep(located.groupBy(*_CELL).agg(blocks).where("blocks > 1"))
     located = located.join(crowded, _CELL, "left").fillna({"blocks": 1})
     located = located.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
 
