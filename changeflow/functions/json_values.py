@@ -33,8 +33,9 @@ _NUMBER_MARK = uuid.uuid4().hex
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NUMBER_KEPT_BY_VARIANT = r"-?(?:\d{1,38}+|[\d.]{1,38}+(?<!0))(?![\d.eE])"
-# A quicker test, which most messages fail: for a fraction, an exponent or a 39th digit.
-_MAY_NEED_MARK = r"[0-9]{1,38}+(?:[.eE][-+0-9.eE]++[\s,\]}]|[0-9])"
+# A quicker test, which most messages fail: for a 39th place, an exponent or a padded fraction.
+# It opens with a plain class of what can precede a number, so most characters cost one lookup.
+_MAY_NEED_MARK = r"[-:,\[ \t\r\n]\d(?:[\d.]{38}|[\d.]*+[eE]|\d*+\.\d++(?<=0)[\s,\]}])"
 # Everything up to the next number that needs a mark, and that number.
 _NEXT_TO_MARK = rf'\G((?:{_STRING}|[^"\d-]++|{_NUMBER_KEPT_BY_VARIANT})*+)({_NUMBER})(?=\s*[,\]}}])'
 
