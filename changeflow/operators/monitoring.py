@@ -1,5 +1,6 @@
 """Measuring a feed: progress, volume, lag, hot keys and gaps in delivery."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.temporal import hour_start, period_number, utc_date
 from changeflow.operators.changelog import subject_key
 from changeflow.operators.schemas import TABLE
-from changeflow.session import materialized
+from changeflow.session import materialized, shuffle_partitions
 
 # 2^14 registers give a standard error of 0.8% in 8 KB per group.
 _SKETCH_BITS = 14
@@ -74,15 +75,29 @@ def changed_keys(changes: DataFrame) -> DataFrame:
     )
 
 
+def _frequent_hashes(keys: DataFrame, min_share: float) -> list[int]:
+    """At most ``4 / min_share`` values of ``hash``, among them all with over ``min_share``.
+
+    Each task merges the sketches of some input partitions, and their estimates are added up. A
+    sketch of this size leaves out only values with under half that share of its own rows.
+    """
+    size = math.ceil(4 / min_share)
+    sketch = F.call_function("approx_top_k", F.col("hash"), F.lit(size), F.lit(4 * size))
+    group = F.spark_partition_id() % shuffle_partitions(keys.sparkSession)
+    named = keys.withColumn("group", group).groupBy("group").agg(sketch.alias("top"))
+    totals = named.select(F.inline("top")).groupBy("item").agg(F.sum("count").alias("count"))
+    return [row.item for row in totals.sort(F.desc("count")).take(size)]
+
+
 def hot_keys(changes: DataFrame, key: Sequence[str], min_share: float) -> DataFrame:
     """The keys with more than ``min_share`` of all changes, without shuffling all keys.
 
-    A frequent-items sketch of ``2 / min_share`` counters names candidates and misses none. A
-    second scan counts just those, so the counts are in fact exact.
+    Frequent-items sketches name candidates and miss none. A second scan counts just those, so the
+    counts are in fact exact.
     """
     keys = changes.select(F.struct(*subject_key(key)).alias("key"))
     keys = keys.withColumn("hash", F.xxhash64("key"))
-    candidates = keys.freqItems(["hash"], support=min_share / 2).first()[0]
+    candidates = _frequent_hashes(keys, min_share)
     counts = keys.groupBy(F.when(F.col("hash").isin(candidates), F.col("key")).alias("key")).count()
     return (
         counts.withColumn("total_changes", counts.agg(F.sum("count")).scalar())
