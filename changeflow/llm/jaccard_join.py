Shuffle the shingle samples of jaccard_join (op9) once

Symptom: Grouping near-duplicate documents shuffled 618 MB for 0.10 GB of input.
Evidence: The samples crossed the network four times: twice to drop exact copies (52 MB each), once to count their shingles (62 MB) and once to join the counts back (73 MB).
Fix: Count the shingles that a set has to itself instead of those it shares. One aggregation gives them, copies included, so both joins on the samples go; common shingles are still reduced before the shuffle.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 941 -> 772 s, shuffle 3.01 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.52 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 352 -> 268 MB; at 6 GB of input CPU 6258 -> 5148 s, shuffle 45.51 -> 28.04 GB, spill 5.35 -> 5.55 GB, read 29.74 -> 28.19 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 0.6 GB of input CPU 836 -> 702 s, shuffle 1.29 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.96 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 210 -> 176 MB.

@@ -117,9 +117,10 @@ def _prepare(
     texts = keyed_texts(docs)
     sketch = in_slices(similarity.sketches, F.col("text"), SKETCH_TYPE)
     with scratch_tables(docs.sparkSession, "shingle-samples") as keep_briefly:
-        sketches = keep_briefly(texts.select("doc", sketch.alias("of")).select("doc", "of.*"))
-        distinct = sketches.where("size > 0").groupBy("digest")
-        sets = keep_briefly(distinct.agg(F.min("doc").alias("set")))
+        sketches = texts.select("doc", sketch.alias("of")).select("doc", "of.*")
+        # A plain number keeps postings small, and tells rows apart whatever their ids are.
+        sketches = keep_briefly(sketches.withColumn("owner", F.monotonically_increasing_id()))
+        sets = keep_briefly(_distinct_sets(sketches))
         membership = keep(sketches.join(sets, "digest", "left").select("doc", "size", "set"))
         suspects = _suspects(sketches, sets, keep_briefly)
         shingles = in_slices(similarity.sets, F.col("text"), "array<long>")
@@ -132,16 +133,36 @@ def _repeated(postings: DataFrame) -> DataFrame:
     return postings.groupBy("shingle").count().where("count > 1")
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Per ``digest``: the ``set``, its least ``owner`` and the number of its ``copies``.
+
+    If a set has a partner, at most ``spare`` of its sampled shingles are in no other set's sample.
+    """
+    equal = sketches.where("size > 0").groupBy("digest")
+    return equal.agg(
+        F.min("doc").alias("set"),
+        F.min("owner").alias("owner"),
+        F.count("*").alias("copies"),
+        F.max(F.size("sample") - F.col("sample_overlap")).alias("spare"),
+    )
+
+
 def _suspects(sketches: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
-    """The ``doc`` of each distinct set with enough sampled shingles that others sampled too."""
-    samples = sketches.join(sets.select(F.col("set").alias("doc")), "doc", "left_semi")
-    # A plain id keeps the postings small. Sets that share one pool their hits, which loses none.
-    owner = F.coalesce("doc.id", F.lit(0)).alias("owner")
-    postings = samples.select(owner, F.explode("sample").alias("shingle"))
-    hits = postings.join(keep(_repeated(postings)).hint("shuffle_hash"), "shingle", "left_semi")
-    hits = keep(hits.groupBy("owner").count())
-    enough = samples.select("doc", "sample_overlap", owner).join(hits, "owner")
-    return enough.where("count >= sample_overlap").select("doc").distinct()
+    """The ``doc`` of each distinct set with enough sampled shingles that others sampled too.
+
+    A shingle is in one set's sample alone if its least owner is that set's, and it was sampled just
+    as often as the set has copies. Finding these takes one aggregation, in which each task reduces
+    a common shingle to one row. Counting the shared ones would take a join with all postings too.
+    """
+    postings = sketches.select("owner", F.explode("sample").alias("shingle"))
+    shingles = postings.groupBy("shingle").agg(
+        F.min("owner").alias("owner"), F.count("*").alias("copies")
+    )
+    holders = ["owner", "copies"]
+    # A task has few shingles of any one set, so counting before the shuffle would only cost memory.
+    unshared = keep(shingles.repartition(*holders).groupBy(*holders).count())
+    counted = sets.join(unshared, holders, "left").fillna({"count": 0})
+    return counted.where("count <= spare").select(F.col("set").alias("doc"))
 
 
 def _shared_shingles(suspects: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:

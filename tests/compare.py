@@ -65,8 +65,8 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
-def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the tasks of ``action`` read from files, by the session's own task metrics."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The session's own task metrics for each stage of ``action``."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first_job = context.dagScheduler().numTotalJobs()
     action()
@@ -75,4 +75,14 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     # Stages that were skipped may be forgotten already.
     known = filter(tracker.getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the tasks of ``action`` wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))

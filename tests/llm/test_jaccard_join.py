@@ -14,6 +14,7 @@ from changeflow.llm.jaccard_join import drop_near_duplicates, similar_groups, si
 from changeflow.llm.shingles import Similarity
 from changeflow.operators.graphs import merge_stars
 from changeflow.session import scratch_tables
+from tests.compare import bytes_shuffled
 from tests.llm.corpus import edited, frame, keeps_extra_columns, least_reachable, words
 
 
@@ -115,6 +116,30 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert Counter(groups) == Counter((row[0], *expected) for row, expected in ODD_ROWS)
 
 
+def test_copies_and_shared_or_null_ids_hide_no_partner(spark):
+    chance = Random(3)
+    texts = [None, "", *drifting_texts(seed=3).values()]
+    rows = [(chance.choice([None, chance.randrange(60)]), text) for text in texts]
+    rows = [row for row in rows for _ in range(chance.randint(1, 3))]
+    rows.sort(key=lambda row: (row[0] is None, row[0]))
+    by_row = brute_force({number: text for number, (_, text) in enumerate(rows)})
+    expected = Counter((rows[number][0], size, rows[least][0]) for number, size, least in by_row)
+    docs = frame(spark, chance.sample(rows, len(rows))).repartition(5)
+    assert Counter(similar_groups(docs).collect()) == expected
+
+
+def shuffled_per_word(spark, texts: list[list[str]]) -> float:
+    docs = frame(spark, enumerate(map(" ".join, texts)))
+    return bytes_shuffled(spark, lambda: similar_groups(docs)) / sum(map(len, texts))
+
+
+def test_the_samples_of_unrelated_documents_are_shuffled_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    chance = Random(4)
+    texts = [words(chance, 1000) for _ in range(150)]
+    assert shuffled_per_word(spark, texts + texts[:50]) < 11
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = frame(spark, (row for row, _ in ODD_ROWS[:-2]))
     kept = drop_near_duplicates(docs)
