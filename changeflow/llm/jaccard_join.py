Narrow the postings that jaccard_join (op9) orders by rarity

Symptom: Ordering the shared shingles of candidate documents took 199 of the 448 MB shuffled for 0.10 GB of input.
Evidence: Every posting carried a three-field document key and the set's size (81 MB), and 64-bit fingerprints, which do not compress, travelled on into the regrouping (55 MB) and the search blocks (38 MB).
Fix: Postings carry only a row number, and a shared shingle goes by a serial number once it is counted. They are regrouped as flat rows, and key and size are joined back once per set.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 941 -> 772 s, shuffle 3.01 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.52 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 352 -> 268 MB; at 6 GB of input CPU 6258 -> 5148 s, shuffle 45.51 -> 28.04 GB, spill 5.35 -> 5.55 GB, read 29.74 -> 28.19 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 0.6 GB of input CPU 836 -> 702 s, shuffle 1.29 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.96 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 210 -> 176 MB.

@@ -124,15 +124,12 @@ def _prepare(
         membership = keep(sketches.join(sets, "digest", "left").select("doc", "size", "set"))
         suspects = _suspects(sketches, sets, keep_briefly)
         shingles = in_slices(similarity.sets, F.col("text"), "array<long>")
-        suspects = keep(with_text(suspects, texts).select("doc", shingles.alias("shingles")))
+        suspects = with_text(suspects, texts).select("doc", "owner", shingles.alias("shingles"))
+        suspects = keep(suspects.withColumn("size", F.size("shingles").cast("long")))
     records = keep(_shared_shingles(suspects, similarity, keep))
     return membership, records, keep(_neighbourhoods(records, keep))
 
 
-def _repeated(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("shingle").count().where("count > 1")
-
-
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """Per ``digest``: the ``set``, its least ``owner`` and the number of its ``copies``.
 
@@ -148,7 +145,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _suspects(sketches: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
-    """The ``doc`` of each distinct set with enough sampled shingles that others sampled too.
+    """The ``doc`` and ``owner`` of each set with enough sampled shingles that others sampled too.
 
     A shingle is in one set's sample alone if its least owner is that set's, and it was sampled just
     as often as the set has copies. Finding these takes one aggregation, in which each task reduces
@@ -162,20 +159,24 @@ def _suspects(sketches: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
     # A task has few shingles of any one set, so counting before the shuffle would only cost memory.
     unshared = keep(shingles.repartition(*holders).groupBy(*holders).count())
     counted = sets.join(unshared, holders, "left").fillna({"count": 0})
-    return counted.where("count <= spare").select(F.col("set").alias("doc"))
+    return counted.where("count <= spare").select(F.col("set").alias("doc"), "owner")
 
 
 def _shared_shingles(suspects: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """Each set's ``size`` and the ``shingles`` that others have, rarest first, if they are enough.
 
-    Any similar set has one of the first ``prefix`` of them.
+    Any similar set has one of the first ``prefix`` of them. From here on a shingle goes by a serial
+    number, which compresses in a shuffle as its fingerprint does not.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    postings = suspects.select("doc", size, F.explode("shingles").alias("shingle"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    sets = postings.join(keep(_repeated(postings)), "shingle").groupBy("doc", "size")
+    postings = suspects.select("owner", F.explode("shingles").alias("shingle"))
+    repeated = postings.groupBy("shingle").count().where("count > 1")
+    repeated = keep(repeated.withColumn("number", F.monotonically_increasing_id()))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "number")))["number"]
+    # Collecting before the shuffle would wrap the few shingles that a task has of a set in a list.
+    shared = postings.join(repeated, "shingle").repartition("owner").groupBy("owner")
+    sets = suspects.drop("shingles").join(shared.agg(by_rarity.alias("shingles")), "owner")
     prefix = F.size("shingles") - F.ceil(F.col("size") * similarity.percent / 100) + 1
-    return sets.agg(by_rarity.alias("shingles")).withColumn("prefix", prefix).where("prefix > 0")
+    return sets.drop("owner").withColumn("prefix", prefix).where("prefix > 0")
 
 
 def _neighbourhoods(records: DataFrame, keep: Keep) -> DataFrame:

@@ -140,6 +140,14 @@ def test_the_samples_of_unrelated_documents_are_shuffled_once(spark, setting):
     assert shuffled_per_word(spark, texts + texts[:50]) < 11
 
 
+def test_near_copies_are_shuffled_as_narrow_postings(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    chance = Random(5)
+    originals = [words(chance, 1000) for _ in range(40)]
+    texts = [edited(chance, text, 5, text) for text in originals * 4]
+    assert shuffled_per_word(spark, texts) < 60
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = frame(spark, (row for row, _ in ODD_ROWS[:-2]))
     kept = drop_near_duplicates(docs)
