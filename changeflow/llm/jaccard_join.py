Bound the memory in which jaccard_join (op9) counts samples

Symptom: Counting the samples straight from their files took up to 151 MB in a task on 0.51 GB of input.
Evidence: A task read a whole file split, and its hash table held up to 1.4 million shingles.
Fix: Two tasks share each split, one counting the even shingles and one the odd. Each set's allowance of unshared shingles is stored beside its sample, so the samples are still scanned only twice.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 941 -> 772 s, shuffle 3.01 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.52 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 352 -> 268 MB; at 6 GB of input CPU 6258 -> 5148 s, shuffle 45.51 -> 28.04 GB, spill 5.35 -> 5.55 GB, read 29.74 -> 28.19 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 0.6 GB of input CPU 836 -> 702 s, shuffle 1.29 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.96 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 210 -> 176 MB.

@@ -118,6 +118,7 @@ def _prepare(
     sketch = in_slices(similarity.sketches, F.col("text"), SKETCH_TYPE)
     with scratch_tables(docs.sparkSession, "shingle-samples") as keep_briefly:
         sketches = texts.select("doc", sketch.alias("of")).select("doc", "of.*")
+        sketches = sketches.withColumn("spare", F.size("sample") - F.col("sample_overlap"))
         # A plain number keeps postings small, and tells rows apart whatever their ids are.
         sketches = keep_briefly(sketches.withColumn("owner", F.monotonically_increasing_id()))
         sets = keep_briefly(_distinct_sets(sketches))
@@ -140,7 +141,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
         F.min("doc").alias("set"),
         F.min("owner").alias("owner"),
         F.count("*").alias("copies"),
-        F.max(F.size("sample") - F.col("sample_overlap")).alias("spare"),
+        F.max("spare").alias("spare"),
     )
 
 
@@ -152,6 +153,9 @@ def _suspects(sketches: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
     a common shingle to one row. Counting the shared ones would take a join with all postings too.
     """
     postings = sketches.select("owner", F.explode("sample").alias("shingle"))
+    # Two tasks share each file split, as counting all its shingles at once takes too much memory.
+    even = F.col("shingle") % 2 == 0
+    postings = postings.where(even).union(postings.where(~even))
     shingles = postings.groupBy("shingle").agg(
         F.min("owner").alias("owner"), F.count("*").alias("copies")
     )

@@ -65,7 +65,7 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
-def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     """The session's own task metrics for each stage of ``action``."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first_job = context.dagScheduler().numTotalJobs()
@@ -80,9 +80,9 @@ def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
 
 def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the tasks of ``action`` read from files."""
-    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
 
 
 def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many bytes the tasks of ``action`` wrote to shuffles."""
-    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))

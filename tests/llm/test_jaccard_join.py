@@ -14,7 +14,7 @@ from changeflow.llm.jaccard_join import drop_near_duplicates, similar_groups, si
 from changeflow.llm.shingles import Similarity
 from changeflow.operators.graphs import merge_stars
 from changeflow.session import scratch_tables
-from tests.compare import bytes_shuffled
+from tests.compare import bytes_shuffled, stages_of
 from tests.llm.corpus import edited, frame, keeps_extra_columns, least_reachable, words
 
 
@@ -148,6 +148,14 @@ def test_near_copies_are_shuffled_as_narrow_postings(spark, setting):
     assert shuffled_per_word(spark, texts) < 60
 
 
+def test_a_task_counts_half_the_sampled_shingles_of_a_file(spark):
+    """A set of 1,000 shingles has 251 in its sample."""
+    chance = Random(6)
+    docs = frame(spark, ((n, " ".join(words(chance, 1004))) for n in range(100))).coalesce(1)
+    scans = [s for s in stages_of(spark, lambda: similar_groups(docs)) if s.inputRecords()]
+    assert max(s.shuffleWriteRecords() / s.numTasks() for s in scans) <= 100 * 251 / 2
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = frame(spark, (row for row, _ in ODD_ROWS[:-2]))
     kept = drop_near_duplicates(docs)
